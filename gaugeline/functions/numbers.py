@@ -3,15 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's cast also accepts NaN, infinities, hex floats and a trailing d or f. Each of those holds
-# one of these letters, and looking for them costs far less than matching a regular expression.
-_NOT_DECIMAL = ", ".join(f"'%{letter}%'" for letter in "dfnxDFNX")
-
 
 def to_number(column: str) -> Column:
-    """The named text column as a double; an exponent is allowed."""
-    is_decimal = f"`{column}` != '' AND `{column}` NOT LIKE ALL ({_NOT_DECIMAL})"
-    return F.expr(f"CASE WHEN {is_decimal} THEN try_cast(`{column}` AS double) END")
+    """The named text column as a double; an exponent is allowed.
+
+    Spark's cast also accepts ``NaN``, ``Infinity`` and ``1d``. All of those end in a letter, and
+    testing the last character costs far less than matching a regular expression.
+    """
+    plausible = f"`{column}` != '' AND substring(rtrim(`{column}`), -1) <= '9'"
+    return F.expr(f"CASE WHEN {plausible} THEN try_cast(`{column}` AS double) END")
 
 
 def to_integer(column: str) -> Column:

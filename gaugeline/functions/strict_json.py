@@ -36,6 +36,6 @@ def parse_array(text: Column, element_type: str) -> Column:
     return F.transform(F.array(parsed), lambda it: F.when(it["fault"].isNull(), it["value"]))[0]
 
 
-def is_string(value: Column) -> Column:
-    """Whether a variant is a JSON string; null for a null variant."""
-    return F.schema_of_variant(value) == "STRING"
+def json_type(value: Column) -> Column:
+    """A variant's type, such as ``STRING``, or ``VOID`` for JSON null."""
+    return F.schema_of_variant(value)

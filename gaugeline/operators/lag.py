@@ -8,25 +8,31 @@ makes all who serve it look late, so each is measured against the freshest credi
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.measures import is_credible, times_queries, totals, weighted_mean
+from gaugeline.functions.measures import is_credible, per_query, times_queries, totals
 from gaugeline.operators.relational import with_group_totals
-from gaugeline.operators.rollups import COHORT
+from gaugeline.operators.rollups import COHORT, sums_by
 from gaugeline.settings import DEFAULTS, Settings
 
 
 def indexer_deployment_lag(attempts: DataFrame, block_times: DataFrame) -> DataFrame:
     """Each indexer's daily lag on a deployment. An unlisted chain has no figure in seconds."""
-    return (
-        attempts.groupBy("indexer", *COHORT)
-        .agg(*totals("query_count"), weighted_mean("avg_blocks_behind").alias("blocks_behind"))
-        .join(block_times, "chain", "left")
-        .selectExpr(
-            "indexer",
-            *COHORT,
-            "query_count",
-            "blocks_behind",
-            "blocks_behind * block_time_sec AS seconds_behind",
-        )
+    return _in_seconds(sums_by(attempts, "indexer", *COHORT), block_times)
+
+
+def lag_from_sums(allocation_days: DataFrame, block_times: DataFrame) -> DataFrame:
+    """The same from allocation-days, where those are at hand already."""
+    sums = totals("query_count", "blocks_behind_x_queries")
+    return _in_seconds(allocation_days.groupBy("indexer", *COHORT).agg(*sums), block_times)
+
+
+def _in_seconds(sums: DataFrame, block_times: DataFrame) -> DataFrame:
+    blocks = per_query("blocks_behind_x_queries")
+    return sums.join(block_times, "chain", "left").select(
+        "indexer",
+        *COHORT,
+        "query_count",
+        blocks.alias("blocks_behind"),
+        (blocks * F.col("block_time_sec")).alias("seconds_behind"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.buckets import BUCKET_SECONDS, DAY_SECONDS, epoch_of, utc_day
 from gaugeline.functions.calldata import message_members, payload_message, topic_label
 from gaugeline.functions.numbers import nearest_integer, to_number
-from gaugeline.functions.strict_json import is_string
+from gaugeline.functions.strict_json import json_type
 from gaugeline.operators.relational import union_all
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.topics import TOPICS
@@ -31,23 +31,24 @@ POSTING_COLUMNS = (
 _DATED_EPOCHS = (epoch_of(date.min), epoch_of(date.max) + DAY_SECONDS - 1)
 
 
+def _with_sender(calls: DataFrame) -> DataFrame:
+    return calls.selectExpr("*", "address AS feed", "lower(tx_from) AS sender")
+
+
+def _from_publishers(calls: DataFrame, publishers: DataFrame) -> DataFrame:
+    return _with_sender(calls).join(publishers.selectExpr("address AS sender"), "sender", "semi")
+
+
 def with_senders(calls: DataFrame, publishers: DataFrame) -> DataFrame:
-    """Stored calls with ``feed``, the lower-cased ``sender`` and whether it is ``listed``."""
+    """All stored calls with ``feed``, the lower-cased ``sender`` and whether it is ``listed``."""
     listed = publishers.selectExpr("address AS sender", "true AS listed")
-    return (
-        calls.withColumns({"feed": F.col("address"), "sender": F.lower("tx_from")})
-        .join(listed, "sender", "left")
-        .withColumn("listed", F.col("listed").isNotNull())
-    )
+    return _with_sender(calls).join(listed, "sender", "left").fillna(False, "listed")
 
 
 def published_calls(calls: DataFrame, publishers: DataFrame) -> DataFrame:
     """The calls that a listed publisher sent. The list holds for every feed at all times."""
-    return (
-        with_senders(calls, publishers)
-        .where("listed")
-        .selectExpr("block_number", "log_index", "feed", "sender AS publisher")
-    )
+    published = _from_publishers(calls, publishers)
+    return published.selectExpr("block_number", "log_index", "feed", "sender AS publisher")
 
 
 def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
@@ -69,7 +70,7 @@ def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
             {
                 "topic": topic_label(field("topic")),
                 "cid": field("hash"),
-                "cid_is_string": is_string(field("hash", "variant")),
+                "cid_is_string": json_type(field("hash", "variant")) == "STRING",
                 "bucket_end": field("timestamp"),
             }
         )
@@ -83,8 +84,7 @@ def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
 
 def postings(calls: DataFrame, publishers: DataFrame) -> DataFrame:
     """The documents that listed publishers named, with topic, bucket and day."""
-    published = with_senders(calls, publishers).where("listed")
-    return unpack_payloads(published).select(*POSTING_COLUMNS)
+    return unpack_payloads(_from_publishers(calls, publishers)).select(*POSTING_COLUMNS)
 
 
 def is_accepted(settings: Settings = DEFAULTS) -> Column:

@@ -168,7 +168,7 @@ def indexer_trailing(attempts: DataFrame, days: int, settings: Settings = DEFAUL
         .groupBy("indexer", "day")
         .agg(*totals(*SUMS), F.count_if(is_bad(settings)).alias("bad_buckets"))
     )
-    period = Window.partitionBy("indexer").orderBy("day").rangeBetween(1 - days, 0)
+    period = Window.partitionBy("indexer").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     trailing = daily.select(
         "indexer",
         "day",

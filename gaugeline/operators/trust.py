@@ -10,6 +10,7 @@ on *claims*, one per document and bucket, which are thousands of times fewer tha
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,15 +20,12 @@ from gaugeline.functions.numbers import nearest_integer, to_integer, to_number
 from gaugeline.operators.postings import is_accepted
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.topics import EPOCHS, Topic
-from gaugeline.workspace import broadcast_if_small, estimated_bytes, materialize
+from gaugeline.workspace import broadcast_if_small, is_tiny, materialize
 
 FEED_BUCKET = ("feed", "day", "start_epoch")
 DOCUMENT = ("block_number", "document_log_index")
 NAMING_CALL = ("block_number", "source_log_index")
 
-# Below this size, shuffling the rows is cheaper than the extra jobs that avoid it.
-SMALL_INPUT_BYTES = 32 * 1024 * 1024
-
 
 def with_numbers(rows: DataFrame, topic: Topic) -> DataFrame:
     """Stored rows with ``address`` as ``feed``, and with epochs and measures as numbers."""
@@ -99,18 +97,21 @@ def filter_by_claims(
 
     Nearly all claims are kept, so the few that are not are worked out first and measured. If they
     can be broadcast the rows are filtered where they are read and never shuffled; otherwise the
-    same anti-join runs as a shuffle. With ``lazy`` no job runs here, so that filters added later
-    still reach the scan.
+    same anti-join runs as a shuffle.
+
+    A row carries its own claim, so ``choose`` can also judge the rows directly. That is done for
+    input too small to repay the extra jobs, and with ``lazy``, which runs no job here so that
+    filters added later still reach the scan.
     """
-    claims = bucket_claims(rows, lineage)
-    key = claims.columns
-    if lazy or estimated_bytes(rows) <= SMALL_INPUT_BYTES:
-        return rows.join(choose(claims), key, "left_semi")
-    claims = materialize(claims)
-    left_out = broadcast_if_small(claims.join(choose(claims), key, "left_anti"))
-    return rows.join(left_out, key, "left_anti")
+    if lazy or is_tiny(rows):
+        return choose(rows)
+    claims = materialize(bucket_claims(rows, lineage))
+    left_out = broadcast_if_small(claims.join(choose(claims), claims.columns, "left_anti"))
+    return rows.join(left_out, claims.columns, "left_anti")
 
 
-def first_documents(trusted: DataFrame, lazy: bool = False) -> DataFrame:
+def first_documents(
+    trusted: DataFrame, lazy: bool = False, order: Sequence[str] = DOCUMENT
+) -> DataFrame:
     """Of rows that are already trusted, all those of each bucket's first document."""
-    return filter_by_claims(trusted, DOCUMENT, first_claims, lazy)
+    return filter_by_claims(trusted, order, partial(first_claims, order=order), lazy)

@@ -54,15 +54,19 @@ class Views:
         rows = trust.with_day(trust.with_numbers(self._read(topic.rows_table, topic), topic))
         return rows if self.days is None else rows.where(F.col("day").isin(list(self.days)))
 
-    def _trusted_claims(self, topic: Topic, claims: DataFrame) -> DataFrame:
+    def _keep_trusted(self, topic: Topic, claims: DataFrame) -> DataFrame:
         calls = self._read("payload_calls", topic)
         published = postings.published_calls(calls, self.tables["publishers"])
         documents = self._read(topic.documents_table, topic)
         return trust.trusted_claims(claims, documents, published, self.settings)
 
+    def trusted_claims(self, topic: Topic) -> DataFrame:
+        """The buckets and documents of a topic's trusted rows, without reading any measure."""
+        return self._keep_trusted(topic, trust.bucket_claims(self.typed(topic), _LINEAGE))
+
     def trusted(self, topic: Topic) -> DataFrame:
         """A topic's rows from accepted documents of listed publishers, reposts included."""
-        choose = partial(self._trusted_claims, topic)
+        choose = partial(self._keep_trusted, topic)
         rows = trust.filter_by_claims(self.typed(topic), _LINEAGE, choose, self.lazy)
         return rows.selectExpr(*facts.trusted_columns(topic))
 
@@ -70,18 +74,15 @@ class Views:
         """A topic's trusted rows from the first document of each feed and bucket."""
 
         def choose(claims: DataFrame) -> DataFrame:
-            return trust.first_claims(self._trusted_claims(topic, claims))
+            return trust.first_claims(self._keep_trusted(topic, claims))
 
         return trust.filter_by_claims(self.typed(topic), _LINEAGE, choose, self.lazy)
 
     @cached_property
     def counted_buckets(self) -> DataFrame:
-        """The topic, feed, day and start of every bucket that has facts.
-
-        Any trusted claim gives its bucket a winner, so no measure has to be read.
-        """
+        """The topic, feed, day and start of every bucket that has facts."""
         return union_all(
-            self._trusted_claims(topic, trust.bucket_claims(self.typed(topic), _LINEAGE))
+            self.trusted_claims(topic)
             .selectExpr("feed", "day", "start_epoch AS bucket_start")
             .withColumn("topic", F.lit(topic.label))
             for topic in TOPICS
@@ -178,19 +179,18 @@ class Views:
         return lag.indexer_seconds_behind(self.seconds_behind, self.settings)
 
 
-class FactViews(Views):
-    """Views whose rows come from the day-partitioned fact tables in ``facts_dir``.
-
-    Those rows are already trusted and typed, and a filter on ``day`` opens only that day's files.
-    """
+class TrustedViews(Views):
+    """Views whose rows come from tables that are already trusted and typed."""
 
-    def __init__(self, spark: SparkSession, facts_dir: str, *args, **kwargs):
+    def __init__(self, trusted_rows: Mapping[Topic, DataFrame], *args, **kwargs):
         super().__init__(*args, **kwargs)
-        self.spark = spark
-        self.facts_dir = facts_dir
+        self._trusted_rows = trusted_rows
+
+    def trusted_claims(self, topic: Topic) -> DataFrame:
+        return trust.bucket_claims(self.trusted(topic), trust.DOCUMENT)
 
     def trusted(self, topic: Topic) -> DataFrame:
-        return fact_table(self.spark, self.facts_dir, topic).read(self.days)
+        return self._trusted_rows[topic]
 
     def counted(self, topic: Topic) -> DataFrame:
         return trust.first_documents(self.trusted(topic), self.lazy)
@@ -204,6 +204,12 @@ def open_views(
     facts_dir: str | None = None,
     lazy: bool = False,
 ) -> Views:
-    """The views over a data folder, for one day or all, optionally served from fact tables."""
-    arguments = (Tables(spark, data_dir), settings, None if day is None else [day], lazy)
-    return FactViews(spark, facts_dir, *arguments) if facts_dir else Views(*arguments)
+    """The views over a data folder, for one day or all.
+
+    With ``facts_dir`` the rows come from its fact tables, where a day is a folder of its own.
+    """
+    tables, days = Tables(spark, data_dir), None if day is None else [day]
+    if not facts_dir:
+        return Views(tables, settings, days, lazy)
+    trusted_rows = {topic: fact_table(spark, facts_dir, topic).read(days) for topic in TOPICS}
+    return TrustedViews(trusted_rows, tables, settings, days, lazy)

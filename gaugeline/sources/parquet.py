@@ -13,10 +13,8 @@ from gaugeline.workspace import in_parallel, output_folder
 
 MAX_ROWS_PER_FILE = 2_000_000
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 Schema = StructType | str
-PartitionValue = date | int | None
+PartitionValue = date | int | str
 
 
 def read_parquet(
@@ -53,7 +51,8 @@ class PartitionedTable:
 
     def read(self, values: Collection[PartitionValue] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        return read_parquet(self.spark, self.schema, self._folders(values), basePath=self.path)
+        folders = [self._folder(value) for value in sorted(self.partitions(values))]
+        return read_parquet(self.spark, self.schema, folders, basePath=self.path)
 
     def write(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for, and leave the others alone."""
@@ -64,27 +63,38 @@ class PartitionedTable:
     def replace(self, frame: DataFrame, values: Collection[PartitionValue] | None = None) -> None:
         """Make ``frame`` the whole content of the given partitions, or of all.
 
-        Unlike :meth:`write`, this also empties those that ``frame`` has no rows for.
+        Unlike :meth:`write`, this also empties those that ``frame`` has no rows for. They are the
+        ones whose files the write left as they were.
         """
-        before = {folder: files.names_in(self.spark, folder) for folder in self._folders(values)}
+        before = {value: self._files(value) for value in self.partitions(values)}
         self.write(frame)
-        stale = [path for path, names in before.items() if files.names_in(self.spark, path) == names]
-        in_parallel(self.spark, [partial(self._empty, folder) for folder in stale])
-
-    def _empty(self, folder: str) -> None:
-        self.read([]).drop(*self.by).write.parquet(folder, mode="overwrite")
+        stale = [value for value, names in before.items() if self._files(value) == names]
+        in_parallel(self.spark, [partial(self._empty, value) for value in stale])
 
-    def _folders(self, values: Collection[PartitionValue] | None) -> list[str]:
+    def partitions(self, among: Collection[PartitionValue] | None = None) -> set[str]:
+        """The values that have a folder, as text."""
         prefix = f"{self.by[0]}="
-        names = {name for name in files.names_in(self.spark, self.path) if name.startswith(prefix)}
-        if values is not None:
-            names &= {f"{prefix}{_NULL_PARTITION if value is None else value}" for value in values}
-        return [f"{self.path}/{name}" for name in sorted(names)]
-
-
-def partitions_of(frame: DataFrame, column: str = "day") -> list[PartitionValue]:
-    """The distinct values of a partition column: one per folder, however many rows there are."""
-    return [row[0] for row in frame.select(column).distinct().collect()]
+        names = files.names_in(self.spark, self.path)
+        present = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return present if among is None else present & {str(value) for value in among}
+
+    def partitions_holding(self, inner_values: Collection[PartitionValue]) -> set[str]:
+        """The values under which the second partition column has any of ``inner_values``."""
+        inner = [f"{self.by[1]}={value}" for value in inner_values]
+        return {
+            value
+            for value in self.partitions()
+            if any(files.exists(self.spark, f"{self._folder(value)}/{name}") for name in inner)
+        }
+
+    def _files(self, value: str) -> set[str]:
+        return files.names_in(self.spark, self._folder(value))
+
+    def _empty(self, value: str) -> None:
+        self.read([]).drop(*self.by).write.parquet(self._folder(value), mode="overwrite")
+
+    def _folder(self, value: str) -> str:
+        return f"{self.path}/{self.by[0]}={value}"
 
 
 def publish(frame: DataFrame, output_dir: str | None, table: str) -> DataFrame:

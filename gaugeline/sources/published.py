@@ -1,8 +1,9 @@
 """The published tables that later runs read again, with their declared schemas."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.sources.parquet import PartitionedTable
+from gaugeline.sources import files
+from gaugeline.sources.parquet import PartitionedTable, read_parquet
 from gaugeline.topics import Topic
 
 _SERIES = "deployment string, chain string, gateway string"
@@ -15,6 +16,10 @@ _BUCKET_FIGURES = (
     "worst_bucket_success_rate double, worst_bucket_queries double"
 )
 _WEIGHTED_SUMS = "latency_x_queries double, blocks_behind_x_queries double"
+_BAD_BUCKET = (
+    "indexer string, day date, bucket_start bigint, query_count double, num_200 double, "
+    "success_rate double"
+)
 
 DAY_TABLES = {
     "allocation_bucket": (
@@ -30,9 +35,33 @@ DAY_TABLES = {
         "indexer string, day date, seconds_behind_peers double, "
         "share_queries_over_5min_behind double, share_with_block_time double"
     ),
+    "bad_buckets": _BAD_BUCKET,
+    "alerts": f"{_BAD_BUCKET}, streak bigint",
+    "feed_days": (
+        "feed string, day date, topic string, buckets_posted bigint, buckets_stored bigint, "
+        "unresolved_documents bigint, closing_block bigint, newest_bucket_start bigint, "
+        "last_post_time bigint, is_final boolean"
+    ),
+}
+
+WHOLE_TABLES = {
+    "feed_freshness": (
+        "feed string, topic string, newest_bucket_start bigint, newest_bucket_end bigint, "
+        "buckets bigint, last_post_block bigint, last_post_time bigint, "
+        "post_ahead_of_newest_bucket_secs bigint"
+    ),
+    "posting_gaps": (
+        "feed string, topic string, gap_start bigint, gap_end bigint, missing_buckets bigint"
+    ),
 }
 
 
+def whole_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """One of the :data:`WHOLE_TABLES` in an output folder; empty before it is first published."""
+    path = f"{output_dir}/{name}"
+    return read_parquet(spark, WHOLE_TABLES[name], [path] if files.exists(spark, path) else [])
+
+
 def day_table(spark: SparkSession, output_dir: str, name: str) -> PartitionedTable:
     """One of the :data:`DAY_TABLES` in an output folder."""
     return PartitionedTable(spark, f"{output_dir}/{name}", DAY_TABLES[name])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.sources import files
 from gaugeline.sources.commits import Commits
+from gaugeline.sources.document_files import read_document_files
 from gaugeline.sources.parquet import read_parquet
 from gaugeline.sources.schemas import SCHEMAS, STORE_TABLES
 
@@ -18,15 +19,26 @@ def table_path(folder: str, name: str) -> str:
 class Tables(Mapping[str, DataFrame]):
     """A folder's tables by name. Each is listed when first asked for and then stays fixed.
 
-    With ``additions``, the store tables also hold what later runs have committed there, and the
-    folder itself need not have a store yet.
+    Args:
+        spark: The session to read with.
+        folder: The data folder.
+        additions: Commits that extend the store tables. The folder then need not have a store yet.
+        documents_dir: A folder of JSON files to read in place of ``fetched_documents``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, additions: Commits | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        additions: Commits | None = None,
+        documents_dir: str | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         self.additions = additions
         self._opened: dict[str, DataFrame] = {}
+        if documents_dir:
+            self._opened["fetched_documents"] = read_document_files(spark, documents_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:

@@ -42,26 +42,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and continue from a Parquet copy in the shared folder.
 
     This cuts the lineage, outlives lost executors and gives the optimizer a true size. The copy
-    lasts until the application exits.
+    lasts until the application exits. It is read in ``spark``, by default the frame's session.
     """
-    spark = frame.sparkSession
+    spark = spark or frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
     files.discard_at_exit(spark, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's size estimate, which rests on file sizes and runs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether Spark would broadcast ``frame`` unasked, judging by file sizes. Runs no job."""
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    conf = frame.sparkSession._jsparkSession.sessionState().conf()
+    return estimate <= conf.autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat, materialized frame and tell whether it is small enough to broadcast."""
+    if is_tiny(frame):
+        return True
     text_bytes = [
         F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"
     ]
