@@ -78,7 +78,7 @@ def write_daily_facts(
     return fact_summary(spark, output_dir)
 
 
-def refresh_indexer_daily(
+def apply_new_documents(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
@@ -113,6 +113,14 @@ def refresh_indexer_daily(
     return days
 
 
+def refresh_indexer_daily(
+    spark: SparkSession, data_dir: str, output_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Bring the published indexer-day table up to date, and return the days that were rewritten."""
+    days = apply_new_documents(spark, data_dir, output_dir, settings=settings)
+    return day_table(spark, output_dir, "indexer_daily").read(days)
+
+
 def upsert_indexer_daily(
     spark: SparkSession,
     data_dir: str,
@@ -131,9 +139,9 @@ def upsert_indexer_daily(
     documents = Tables(spark, data_dir)[INDEXER.documents_table]
     cut = documents.where(F.col("block_timestamp") >= epoch_of(day)).agg(F.min("_seq")).first()[0]
 
-    refresh_indexer_daily(spark, data_dir, output_dir, cut, settings)
+    apply_new_documents(spark, data_dir, output_dir, cut, settings)
     earlier = materialize(table.read().selectExpr(*INDEXER_DAY, "true AS existed"))
-    touched = refresh_indexer_daily(spark, data_dir, output_dir, settings=settings)
+    touched = apply_new_documents(spark, data_dir, output_dir, settings=settings)
 
     change = (
         F.when(F.col("existed").isNull(), "inserted")

@@ -1,7 +1,8 @@
 """Jobs that grow the store.
 
 The store's own files are never changed. New calls, documents and rows are committed under
-``<output_dir>/store_additions``, and :func:`open_store` reads both as one.
+``<output_dir>/store_additions``. Give the data folder itself as ``output_dir``, and every other job
+sees them as part of the store.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,12 @@ from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.operators.relational import union_all
 from gaugeline.plans.ingest import landed_calls, resolve_fetched
 from gaugeline.plans.views import Views
-from gaugeline.sources.commits import Commits
 from gaugeline.sources.parquet import publish
-from gaugeline.sources.tables import Tables
+from gaugeline.sources.tables import Tables, store_additions
 from gaugeline.topics import TOPICS
 from gaugeline.workspace import materialize, output_folder
 
 
-def open_store(spark: SparkSession, data_dir: str, output_dir: str) -> Tables:
-    """The tables of ``data_dir`` together with the additions committed under ``output_dir``."""
-    return Tables(spark, data_dir, Commits(spark, f"{output_dir}/store_additions"))
-
-
 def _plan_commits(
     store: Tables, resolution: Resolution, new_calls: DataFrame | None = None, parts: int = 1
 ) -> Iterator[dict[str, DataFrame]]:
@@ -65,7 +60,7 @@ def merge_landing(
     ``max_commits``, loses at most one of them. The next run adds exactly what is still missing.
     """
     output_dir = output_folder(spark, output_dir)
-    store = open_store(spark, data_dir, output_dir)
+    store = Tables(spark, data_dir, merged_dir=output_dir)
     known_calls = store["payload_calls"].selectExpr(*CALL_KEY, "true AS known")
     decoded = calls.decoded_calls(landed_calls(store)).distinct()
     landed = materialize(decoded.join(known_calls, CALL_KEY, "left"))
@@ -75,9 +70,9 @@ def merge_landing(
 
     commits = _plan_commits(store, resolution, landed.where("known IS NULL"), parts)
     for tables in islice(commits, max_commits):
-        store.additions.append(tables)
+        store_additions(spark, output_dir).append(tables)
 
-    merged = postings.document_records(open_store(spark, data_dir, output_dir))
+    merged = postings.document_records(Tables(spark, data_dir, merged_dir=output_dir))
     return publish(_merge_report(requests, resolution, merged), output_dir, "merge_report")
 
 
@@ -110,7 +105,7 @@ def resume_ingest_merge(
     output_dir = output_folder(spark, output_dir)
     merge_landing(spark, data_dir, output_dir=output_dir, parts=2, max_commits=1)
     merge_landing(spark, data_dir, output_dir=output_dir)
-    merged = open_store(spark, data_dir, output_dir)
+    merged = Tables(spark, data_dir, merged_dir=output_dir)
     return storing.inventory(merged, before=Tables(spark, data_dir))
 
 
@@ -123,7 +118,7 @@ def resolve_backlog(
     published. Returns the outcome for each document that was waiting.
     """
     output_dir = output_folder(spark, output_dir)
-    store = open_store(spark, data_dir, output_dir)
+    store = Tables(spark, data_dir, merged_dir=output_dir)
     views = Views(store)
     # As everywhere, a document belongs to the block's first call naming it, whoever sent that.
     backlog = (
@@ -138,7 +133,7 @@ def resolve_backlog(
     )
     resolution = resolve_fetched(backlog, store)
     for tables in _plan_commits(store, resolution):
-        store.additions.append(tables)
+        store_additions(spark, output_dir).append(tables)
 
     outcomes = resolution.outcomes
     waiting = outcomes.where("outcome != 'resolved'")

@@ -1,6 +1,7 @@
 """Appends to several tables that become visible together."""
 
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
 
@@ -29,18 +30,19 @@ class Commits:
         """Whether the commit of that name was completed."""
         return files.exists(self.spark, f"{self.folder}/{name}/{_MARKER}")
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that hold the committed parts of a table."""
-        commits = (f"{self.folder}/{name}" for name in files.names_in(self.spark, self.folder))
-        return sorted(
-            f"{commit}/{table}"
-            for commit in commits
-            if {_MARKER, table} <= files.names_in(self.spark, commit)
-        )
+    def snapshot(self) -> dict[str, list[str]]:
+        """For each table, the folders of its parts that are committed at this moment."""
+        parts = defaultdict(list)
+        for name in sorted(files.names_in(self.spark, self.folder)):
+            entries = files.names_in(self.spark, f"{self.folder}/{name}")
+            if _MARKER in entries:
+                for table in entries - {_MARKER}:
+                    parts[table].append(f"{self.folder}/{name}/{table}")
+        return parts
 
     def read(self, table: str, schema: Schema) -> DataFrame:
         """All committed rows of a table."""
-        return read_parquet(self.spark, schema, self.paths(table))
+        return read_parquet(self.spark, schema, self.snapshot()[table])
 
     def append(self, tables: Mapping[str, DataFrame], name: str | None = None) -> None:
         """Add rows to all of ``tables`` or to none. Repeating a completed ``name`` does nothing."""

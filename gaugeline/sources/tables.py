@@ -1,6 +1,7 @@
 """The input tables of a data folder, as batches and as streams."""
 
 from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +9,7 @@ from gaugeline.sources import files
 from gaugeline.sources.commits import Commits
 from gaugeline.sources.document_files import read_document_files
 from gaugeline.sources.parquet import read_parquet
-from gaugeline.sources.schemas import SCHEMAS, STORE_TABLES
+from gaugeline.sources.schemas import SCHEMAS, SETTINGS_TABLES, STORE_TABLES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,13 +17,21 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def store_additions(spark: SparkSession, folder: str) -> Commits:
+    """What merges have added to the store tables under ``folder``."""
+    return Commits(spark, f"{folder}/store_additions")
+
+
 class Tables(Mapping[str, DataFrame]):
     """A folder's tables by name. Each is listed when first asked for and then stays fixed.
 
+    The store tables include the folder's :func:`store_additions`, all as of the same commit. A
+    settings table may also be ``<name>.csv``, so that it can be edited by hand.
+
     Args:
         spark: The session to read with.
         folder: The data folder.
-        additions: Commits that extend the store tables. The folder then need not have a store yet.
+        merged_dir: A folder whose additions count too. The store may then start out empty.
         documents_dir: A folder of JSON files to read in place of ``fetched_documents``.
     """
 
@@ -30,19 +39,18 @@ class Tables(Mapping[str, DataFrame]):
         self,
         spark: SparkSession,
         folder: str,
-        additions: Commits | None = None,
+        merged_dir: str | None = None,
         documents_dir: str | None = None,
     ):
         self.spark = spark
         self.folder = folder
-        self.additions = additions
+        self.merged_dir = merged_dir
+        self.documents_dir = documents_dir
         self._opened: dict[str, DataFrame] = {}
-        if documents_dir:
-            self._opened["fetched_documents"] = read_document_files(spark, documents_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_parquet(self.spark, SCHEMAS[name], self._paths(name))
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -51,12 +59,24 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def _paths(self, name: str) -> list[str]:
-        base = table_path(self.folder, name)
-        if self.additions is None or name not in STORE_TABLES:
-            return [base]
-        added = self.additions.paths(name)
-        return [base, *added] if files.exists(self.spark, base) else added
+    @cached_property
+    def _additions(self) -> list[dict[str, list[str]]]:
+        folders = {self.folder, self.merged_dir or self.folder}
+        distinct = {files.qualified(self.spark, folder) for folder in folders}
+        return [store_additions(self.spark, folder).snapshot() for folder in sorted(distinct)]
+
+    def _open(self, name: str) -> DataFrame:
+        schema, base = SCHEMAS[name], table_path(self.folder, name)
+        if name == "fetched_documents" and self.documents_dir:
+            return read_document_files(self.spark, self.documents_dir)
+        if name in SETTINGS_TABLES and not files.exists(self.spark, base):
+            path = f"{self.folder}/{name}.csv"
+            return self.spark.read.csv(path, schema, header=True, comment="#", mode="FAILFAST")
+        if name in STORE_TABLES and (self.merged_dir or any(self._additions)):
+            paths = [base] if files.exists(self.spark, base) else []
+            paths += [path for parts in self._additions for path in parts.get(name, ())]
+            return read_parquet(self.spark, schema, paths)
+        return read_parquet(self.spark, schema, [base])
 
 
 def read_stream(
