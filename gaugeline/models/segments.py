@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import is_credible
@@ -18,30 +18,33 @@ _AXES = {
 }
 
 
-def _with_points(days: DataFrame) -> DataFrame:
-    """Add ``point``: each axis scaled to mean 0 and deviation 1, or 0 where it is constant."""
-    scales = days.selectExpr(
+def _scales(days: DataFrame) -> Row:
+    """The mean and deviation of each axis; the deviation is null where the axis is constant."""
+    return days.selectExpr(
         *(
             f"struct(avg({axis}), if(min({axis}) < max({axis}), stddev_pop({axis}), NULL))"
             for axis in _AXES.values()
         )
     ).first()
-    coordinates = (
-        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(_AXES.values(), scales, strict=True)
-    )
-    return days.withColumn("point", F.array(*coordinates))
 
 
 def segment(indexer_days: DataFrame, count: int = 5, settings: Settings = DEFAULTS) -> DataFrame:
-    """The credible, fully measured indexer-days with their ``point`` and k-means ``segment``."""
+    """The credible, fully measured indexer-days with their ``point`` and k-means ``segment``.
+
+    Each axis of a point is scaled to mean 0 and deviation 1, so that none outweighs the others.
+    """
     days = materialize(
         indexer_days.where(is_credible(settings))
         .where("indexer IS NOT NULL AND success_rate >= 0 AND latency_ms >= 0 AND blocks_behind >= 0")
         .select("indexer", "day", "query_count", "success_rate", "latency_ms", "blocks_behind")
     )
-    points = _with_points(days)
-    if days.isEmpty():
+    scales = _scales(days)
+    coordinates = (
+        (F.expr(axis) - mean) / deviation if deviation else F.lit(0.0)
+        for axis, (mean, deviation) in zip(_AXES.values(), scales, strict=True)
+    )
+    points = days.withColumn("point", F.array(*coordinates))
+    if not any(deviation for _, deviation in scales):
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
     model = KMeans(k=count, maxIter=40, tol=0.01, seed=1, predictionCol="segment").fit(vectors)

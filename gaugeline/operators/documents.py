@@ -76,15 +76,18 @@ def parse(texts: DataFrame, topic: Topic) -> DataFrame:
     A document that is empty or refused keeps one row with a null ``element``. Every row also has
     the array's length as ``elements`` and a ``reason``, which is null unless refused.
     """
+    content = F.col("content")
+
+    def is_signed(epoch: Column, name: str) -> Column:
+        return (epoch < 0) | ((epoch == 0) & content.rlike(rf'"{name}"\s*:\s*-0'))
 
     def is_misfit(item: Column) -> Column:
         faults = [~json_type(item[name]).isin("STRING", "VOID") for name in topic.names]
-        faults += [item[name] < 0 for name in EPOCHS]
+        faults += [is_signed(item[name], name) for name in EPOCHS]
         return reduce(or_, faults, item.isNull())
 
     # Names are read as variants, because the parser would quietly turn a number into a string.
     # Only a document that fails to parse as declared is parsed again, to learn its length.
-    content = F.col("content")
     length = F.coalesce(F.array_size("items"), F.array_size(parse_array(content, "string")))
     reason = (
         F.when(F.col("elements").isNull(), "not_array")

@@ -58,7 +58,7 @@ def seconds_behind(lags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
     floor = F.col("floor_seconds_behind")
     above_floor = F.greatest(F.col("seconds_behind") - floor, F.lit(0.0))
-    return with_group_totals(lags, COHORT, *_credible_lag(settings)).select(
+    return with_group_totals(lags, COHORT, *_credible_lag(settings), never_null=["day"]).select(
         *lags.columns,
         F.when(has_floor, floor).alias("floor_seconds_behind"),
         F.when(has_floor, above_floor).alias("seconds_behind_peers"),

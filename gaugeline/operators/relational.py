@@ -15,24 +15,40 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_matching_nulls(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    never_null: Sequence[str] = (),
 ) -> DataFrame:
-    """An equi-join in which null keys match each other. Each key comes out once."""
+    """An equi-join in which null keys match each other. Each key comes out once.
+
+    Keys in ``never_null`` are compared plainly, which lets a filter on them reach both sides.
+    """
     twins = {key: f"_other_{key}" for key in keys}
-    same_keys = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    same_keys = " AND ".join(
+        f"`{key}` {'=' if key in never_null else '<=>'} `{twin}`" for key, twin in twins.items()
+    )
     joined = left.join(right.withColumnsRenamed(twins), F.expr(same_keys), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
-def with_group_totals(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+def with_group_totals(
+    frame: DataFrame, keys: Sequence[str], *aggregates: Column, never_null: Sequence[str] = ()
+) -> DataFrame:
     """Attach aggregates of each row's group to the row.
 
     A window would send a whole group to one task. Here the group is combined on the map side,
-    and adaptive execution can split a hot key in the join back.
+    and adaptive execution can split a hot key in the join back. Both sides read the shuffle that
+    produced ``frame`` as long as they use the same columns of it.
     """
-    return join_matching_nulls(frame, frame.groupBy(*keys).agg(*aggregates), keys)
+    for key in never_null:
+        # The optimizer would add this filter to one side only, and the two could share nothing.
+        frame = frame.where(F.col(key).isNotNull())
+    groups = frame.groupBy(*keys).agg(*aggregates)
+    return join_matching_nulls(frame, groups, keys, never_null=never_null)
 
 
 def with_offsets(

@@ -73,3 +73,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
         columns = list(zip(result.columns, types, strict=True))
         assert actual.dtypes == columns, f"{actual.dtypes} is not {columns}"
         _assert_same_rows(actual.toArrow(), result.to_arrow_table())
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a frame and describe the physical plan that adaptive execution settled on."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
