@@ -3,43 +3,35 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeline.functions.strict_json import parse_value
 from gaugeline.topics import TOPICS
 
 # The four-byte selector of the contract method that takes postings as one `bytes` argument.
 POSTING_SELECTOR = "0x53b73447"
 
-_WORD_DIGITS = 64
+WORD_BYTES = 32
 
 
-def is_hex(digits: Column) -> Column:
-    """Whether the text spells whole bytes in hexadecimal."""
-    return ~digits.rlike("[^0-9a-fA-F]") & (F.length(digits) % 2 == 0)
+def hex_bytes(text: Column, skip: int) -> Column:
+    """The bytes that ``text`` spells after ``skip`` characters; null unless whole bytes of hex."""
+    digits = F.substr(text, F.lit(skip + 1))
+    return F.when(F.octet_length(digits) % 2 == 0, F.unhex(digits))
 
 
-def _word(digits: Column, position: Column) -> Column:
-    """The 32-byte number after ``position`` hex digits; null if cut short or above 2^32."""
-    word = F.substr(digits, (position + 1).try_cast("int"), F.lit(_WORD_DIGITS))
-    return F.conv(F.regexp_extract(word, "^0{56}([0-9a-f]{8})", 1), 16, 10).cast("bigint")
+def word_at(data: Column, offset: Column) -> Column:
+    """The 32-byte big-endian number at a byte offset; null if cut short or 2^32 and above."""
+    word = F.hex(bytes_at(data, offset, F.lit(WORD_BYTES)))
+    return F.when(word.startswith("0" * 56), F.conv(F.right(word, F.lit(8)), 16, 10).cast("bigint"))
 
 
-def bytes_argument(arguments: Column) -> Column:
-    """The hex of a call's only ``bytes`` argument, from the lower-case hex after its selector.
+def bytes_at(data: Column, offset: Column, size: Column) -> Column:
+    """``size`` bytes from a byte offset on; null if they reach beyond the data."""
+    wanted = F.substr(data, (offset + 1).try_cast("int"), size.try_cast("int"))
+    return F.when(offset + size <= F.length(data), wanted)
 
-    The first word points to a length, which the bytes follow. The result is null for invalid hex
-    and for a pointer or length that reaches beyond the input.
-    """
-    length_at = _word(arguments, F.lit(0)) * 2
-    start, size = length_at + _WORD_DIGITS, _word(arguments, length_at) * 2
-    content = F.substr(arguments, (start + 1).try_cast("int"), size.try_cast("int"))
-    return F.when(is_hex(arguments) & (start + size <= F.length(arguments)), content)
 
-
-def payload_message(payload: Column) -> Column:
-    """The JSON value in a ``0x`` hex payload, as a variant; null for bad hex, UTF-8 or JSON."""
-    digits = F.substr(payload, F.lit(3))
-    text = F.try_validate_utf8(F.unhex(digits).cast("string"))
-    return F.when(is_hex(digits), parse_value(text))
+def payload_text(payload: Column) -> Column:
+    """The text in a ``0x`` hex payload; null for bad hex or UTF-8."""
+    return F.try_validate_utf8(hex_bytes(payload, skip=2).cast("string"))
 
 
 def message_members(message: Column) -> Column:

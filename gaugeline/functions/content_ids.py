@@ -97,23 +97,32 @@ def tree_height(block_bytes: int = BLOCK_BYTES, links_per_node: int = LINKS_PER_
 
 
 def base58_identifier(multihash: Column) -> Column:
-    """A hex SHA-256 multihash spelled as an identifier."""
+    """A hex SHA-256 multihash spelled as an identifier.
 
-    def shift_in(digits: Column, start: Column) -> Column:
-        """Multiply the base 58 digits, lowest first, by 16^4 and add the next four hex digits."""
+    This is long multiplication on limbs of five base 58 digits, the lowest limb first.
+    """
+    limb_base = 58**5
 
-        def carry_on(state: Column, digit: Column) -> Column:
-            value = digit * 16**4 + state["carry"]
-            return _state(F.array_append(state["done"], value % 58), F.floor(value / 58))
+    def shift_in(limbs: Column, start: Column) -> Column:
+        """Multiply by 16^8 and add the next eight hex digits."""
 
-        incoming = F.conv(F.substr(multihash, start, F.lit(4)), 16, 10).cast("bigint")
+        def carry_on(state: Column, limb: Column) -> Column:
+            value = limb * 16**8 + state["carry"]
+            carry = F.call_function("div", value, F.lit(limb_base))
+            return _state(F.array_append(state["done"], value % limb_base), carry)
+
+        incoming = F.conv(F.substr(padded, start, F.lit(8)), 16, 10).cast("bigint")
         initial = _state(F.array().cast("array<bigint>"), incoming)
-        return F.aggregate(digits, initial, carry_on)["done"]
+        return F.aggregate(limbs, initial, carry_on)["done"]
+
+    def spelled(limb: Column) -> Column:
+        digits = (F.floor(limb / 58**place) % 58 for place in reversed(range(5)))
+        return F.concat(*(F.substr(F.lit(BASE58), digit + 1, F.lit(1)) for digit in digits))
 
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), CID_LENGTH)
-    digits = F.aggregate(_pieces(F.length(multihash), 4), zeros, shift_in)
-    letters = F.transform(digits, lambda digit: F.substr(F.lit(BASE58), digit + 1, F.lit(1)))
-    return F.reverse(F.array_join(letters, ""))
+    padded = F.lpad(multihash, 72, "0")
+    zero = F.array_repeat(F.lit(0).cast("bigint"), 10)
+    limbs = F.aggregate(_pieces(F.length(padded), 8), zero, shift_in)
+    return F.right(F.array_join(F.transform(F.reverse(limbs), spelled), ""), F.lit(CID_LENGTH))
 
 
 def _state(done: Column, carry: Column) -> Column:

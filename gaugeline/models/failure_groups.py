@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.components import connected_components
-from gaugeline.operators.relational import salted_join, with_group_totals
+from gaugeline.operators.relational import attach, salted_join, with_group_totals
 from gaugeline.workspace import materialize
 
 MIN_SHARED = 3
@@ -32,11 +32,10 @@ def _is_link(shared: Column) -> Column:
 
 def _profiles(bad_buckets: DataFrame) -> DataFrame:
     """Each indexer's bad ``buckets`` from rarest to commonest, and a digest of them."""
-    crowds = with_group_totals(
-        bad_buckets.select("indexer", "bucket_start"), ["bucket_start"], F.count("*").alias("crowd")
-    )
+    failures = bad_buckets.select("indexer", "bucket_start")
     return (
-        crowds.groupBy("indexer")
+        with_group_totals(failures, ["bucket_start"], crowd=F.count("*"))
+        .groupBy("indexer")
         .agg(F.sort_array(F.collect_list(F.struct("crowd", "bucket_start"))).alias("buckets"))
         .withColumn("digest", F.sha2(F.to_json("buckets"), 256))
     )
@@ -98,20 +97,15 @@ def failure_groups(bad_buckets: DataFrame) -> DataFrame:
     # Equal profiles are linked with each other, unless they are too small to be linked at all.
     linkable = F.col("size") >= MIN_SHARED
     link_count = F.col("members") - 1 + F.coalesce("neighbours", F.lit(0))
-    placed = materialize(
-        indexers.select("indexer", "digest")
-        .join(profiles, "digest")
-        .join(neighbours, "profile", "left")
-        .join(components, "profile", "left")
-        .select(
-            "indexer",
-            F.coalesce("component", "profile").alias("component"),
-            F.when(~linkable, F.col("indexer")).alias("loner"),
-            F.col("size").cast("bigint").alias("bad_buckets"),
-            F.when(linkable, link_count).otherwise(0).alias("links"),
-        )
+    described = profiles.join(neighbours, "profile", "left").join(components, "profile", "left")
+    placed = attach(indexers.select("indexer", "digest"), described, ["digest"]).select(
+        "indexer",
+        F.coalesce("component", "profile").alias("component"),
+        F.when(~linkable, F.col("indexer")).alias("loner"),
+        F.col("size").cast("bigint").alias("bad_buckets"),
+        F.when(linkable, link_count).otherwise(0).alias("links"),
     )
-    group = [F.min("indexer").alias("group_id"), F.count("*").alias("group_size")]
-    return with_group_totals(placed, ["component", "loner"], *group).select(
-        "indexer", "group_id", "group_size", "bad_buckets", "links"
+    grouped = with_group_totals(
+        placed, ["component", "loner"], group_id=F.min("indexer"), group_size=F.count("*")
     )
+    return grouped.select("indexer", "group_id", "group_size", "bad_buckets", "links")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import is_eligible, totals, weighted_mean
-from gaugeline.operators.relational import union_all
+from gaugeline.operators.relational import attach, union_all
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.workspace import materialize
 
@@ -35,15 +35,16 @@ def fit_effects(pairs: DataFrame, sweeps: int) -> tuple[float, dict[str, DataFra
         deployments = explained.groupBy("deployment").agg(*refit)
         if sweep % _SWEEPS_PER_PLAN == 0 or sweep == sweeps:
             deployments = materialize(deployments)
-        indexers = pairs.join(deployments, "deployment").groupBy("indexer").agg(*refit)
-        explained = pairs.join(indexers, "indexer")
+        indexers = attach(pairs, deployments, ["deployment"]).groupBy("indexer").agg(*refit)
+        explained = attach(pairs, indexers, ["indexer"])
     return mean, {"indexer": indexers, "deployment": deployments}
 
 
 def latency_factors(attempts: DataFrame, sweeps: int = 15) -> DataFrame:
     """A latency factor per indexer and per deployment; above 1 means slower than typical."""
     log_latency = F.log(weighted_mean("avg_latency_ms")).alias("log_latency")
-    _, effects = fit_effects(materialize(_measured(attempts).groupBy(*PAIR).agg(log_latency)), sweeps)
+    pairs = materialize(_measured(attempts).groupBy(*PAIR).agg(log_latency))
+    _, effects = fit_effects(pairs, sweeps)
     return union_all(
         fitted.selectExpr(
             f"'{kind}' AS kind", f"{kind} AS name", "pairs", "exp(effect) AS latency_factor"
@@ -55,7 +56,7 @@ def latency_factors(attempts: DataFrame, sweeps: int = 15) -> DataFrame:
 def latency_anomalies(attempts: DataFrame, cut: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each pair's buckets from the epoch ``cut`` on, against what earlier ones lead one to expect.
 
-    The expectation is the pair's median latency, blended with the product of its two factors as if
+    The expectation is the pair's geometric mean, blended with the product of its two factors as if
     that were one more observation. A new pair thus gets the factors alone, and a new name none.
     """
     cells = materialize(
@@ -68,15 +69,12 @@ def latency_anomalies(attempts: DataFrame, cut: int, settings: Settings = DEFAUL
     pairs = materialize(
         cells.where(F.col("bucket_start") < cut)
         .groupBy(*PAIR)
-        .agg(
-            F.log(F.percentile_approx("latency_ms", 0.5, 100)).alias("log_latency"),
-            F.count("*").alias("seen"),
-        )
+        .agg(F.avg(F.log("latency_ms")).alias("log_latency"), F.count("*").alias("seen"))
     )
     mean, effects = fit_effects(pairs, sweeps=2)
     scored = cells.where(F.col("bucket_start") >= cut).join(pairs, PAIR, "left")
     for kind, fitted in effects.items():
-        scored = scored.join(fitted.selectExpr(kind, f"effect AS {kind}_effect"), kind, "left")
+        scored = attach(scored, fitted.selectExpr(kind, f"effect AS {kind}_effect"), [kind])
     prior = mean + F.col("indexer_effect") + F.col("deployment_effect")
     expected = F.exp((F.col("seen") * F.col("log_latency") + prior) / (F.col("seen") + 1))
     return scored.fillna(0, ["seen", "log_latency", "indexer_effect", "deployment_effect"]).select(

@@ -63,11 +63,12 @@ def quality_score(
             F.sum(F.when(F.col("deployment_queries").isNotNull(), queries)).alias("matched"),
         )
     )
-    peer_latency = (F.sum("latency_x_queries") / F.sum("timed")).alias("peer_latency")
+    peer_latency = F.sum("latency_x_queries") / F.sum("timed")
+    reliability = _clamp(_wilson_lower_bound(_clamp(per_query("num_200")), queries))
     speed = _clamp(F.try_divide(F.col("peer_latency") * F.col("timed"), "latency_x_queries"))
     freshness = 1 / (1 + F.col("seconds_behind_peers") / settings.lag_limit_seconds)
     marks = (
-        with_group_totals(served, COHORT, peer_latency)
+        with_group_totals(served, COHORT, peer_latency=peer_latency)
         .transform(join_matching_nulls, behind.drop("query_count"), ["indexer", *COHORT])
         .groupBy("indexer")
         .agg(
@@ -78,7 +79,7 @@ def quality_score(
             _mean_where_known(freshness).alias("freshness"),
             _clamp(F.try_divide(F.sum("matched"), F.sum("deployment_queries"))).alias("reach"),
         )
-        .withColumn("reliability", _clamp(_wilson_lower_bound(_clamp(per_query("num_200")), queries)))
+        .withColumn("reliability", reliability)
     )
     known = sum(F.col(mark).isNotNull().cast("double") * weight for mark, weight in weights.items())
     product = F.lit(1.0)

@@ -34,8 +34,8 @@ def segment(indexer_days: DataFrame, count: int = 5, settings: Settings = DEFAUL
     Each axis of a point is scaled to mean 0 and deviation 1, so that none outweighs the others.
     """
     days = materialize(
-        indexer_days.where(is_credible(settings))
-        .where("indexer IS NOT NULL AND success_rate >= 0 AND latency_ms >= 0 AND blocks_behind >= 0")
+        indexer_days.where(F.col("indexer").isNotNull() & is_credible(settings))
+        .where("success_rate >= 0 AND latency_ms >= 0 AND blocks_behind >= 0")
         .select("indexer", "day", "query_count", "success_rate", "latency_ms", "blocks_behind")
     )
     scales = _scales(days)

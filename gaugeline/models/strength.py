@@ -38,7 +38,9 @@ def _seats(peer_days: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def peer_strength(peer_days: DataFrame, steps: int = 20, settings: Settings = DEFAULTS) -> DataFrame:
+def peer_strength(
+    peer_days: DataFrame, steps: int = 20, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each indexer's matches, wins and strength, so that hard deployments are not held against it.
 
     Strengths start at 1 and are updated together. One imaginary win and one loss against a player
@@ -47,7 +49,8 @@ def peer_strength(peer_days: DataFrame, steps: int = 20, settings: Settings = DE
     seats = materialize(_seats(peer_days, settings))
     centre = F.expr(f"pow(2, rint(log2(strength) * {_BANDS_PER_DOUBLING}) / {_BANDS_PER_DOUBLING})")
     power_sums = [
-        F.expr(f"sum(pow(1 - strength / centre, {power})) AS sum_{power}") for power in range(_TERMS)
+        F.expr(f"sum(pow(1 - strength / centre, {power})) AS sum_{power}")
+        for power in range(_TERMS)
     ]
     series = reduce(lambda rest, power: f"sum_{power} + ratio * ({rest})", range(_TERMS)[::-1], "0")
     # A cohort's bands include the indexer itself, whose term is taken out again.

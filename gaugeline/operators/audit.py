@@ -11,7 +11,7 @@ from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.operators.relational import join_matching_nulls, union_all, with_group_totals
 from gaugeline.operators.trust import DOCUMENT, NAMING_CALL, named_by, with_numbers
 from gaugeline.topics import INDEXER, Topic
-from gaugeline.workspace import broadcast_if_small, materialize
+from gaugeline.workspace import broadcast_if_small
 
 _ALLOCATION_FIELDS = ("indexer_wallet", "subgraph_deployment_ipfs_hash", "chain", "gateway_id")
 
@@ -37,14 +37,13 @@ def rejected_documents(rows: Mapping[Topic, DataFrame], published: DataFrame) ->
 def superseded_documents(trusted: Mapping[Topic, DataFrame]) -> DataFrame:
     """The trusted documents that lose a bucket to an earlier one, with what they held there."""
     bucket = ["topic", "feed", "bucket_start"]
-    claims = materialize(
+    claims = (
         _tagged(trusted, "feed", "start_epoch AS bucket_start", *DOCUMENT, "cid", "query_count")
         .groupBy(*bucket, *DOCUMENT, "cid")
         .agg(F.count("*").alias("row_count"), *totals("query_count"))
     )
-    winner = F.min(F.struct(*DOCUMENT, "cid")).alias("winner")
     return (
-        with_group_totals(claims, bucket, winner)
+        with_group_totals(claims, bucket, winner=F.min(F.struct(*DOCUMENT, "cid")))
         .where(F.struct(*DOCUMENT) != F.col("winner").dropFields("cid"))
         .groupBy(*bucket, *DOCUMENT)
         .agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.calldata import POSTING_SELECTOR, bytes_argument
+from gaugeline.functions.calldata import POSTING_SELECTOR, WORD_BYTES, bytes_at, hex_bytes, word_at
 from gaugeline.operators.postings import DOCUMENT_KEY, unpack_payloads
 
 CALL_KEY = ["block_number", "log_index"]
@@ -34,15 +34,22 @@ def contract_calls(transactions: DataFrame, feeds: DataFrame) -> DataFrame:
 
 
 def decoded_calls(raw_calls: DataFrame) -> DataFrame:
-    """The calls that carry a well-formed ``payload``, whoever sent it and whatever it says."""
-    payload = F.concat(F.lit("0x"), bytes_argument(F.col("arguments")))
+    """The calls that carry a well-formed ``payload``, whoever sent it and whatever it says.
+
+    The first word of the arguments points to the payload's length, which its bytes follow.
+    """
+    arguments, pointer = F.col("arguments"), F.col("pointer")
+    content = bytes_at(arguments, pointer + WORD_BYTES, F.col("size"))
     return (
         raw_calls.where(F.col("selector") == POSTING_SELECTOR)
-        .withColumn("arguments", F.substr("input", F.lit(_SELECTOR_LENGTH + 1)))
-        # A filter on the payload would be pushed down and decode every call a second time.
-        .withColumn("payload", F.explode(F.array(payload)))
-        .where("payload IS NOT NULL")
-        .drop("selector", "input", "arguments")
+        .withColumn("arguments", hex_bytes(F.col("input"), skip=_SELECTOR_LENGTH))
+        .withColumn("pointer", word_at(arguments, F.lit(0)))
+        .withColumn("size", word_at(arguments, pointer))
+        # Without the generator, the filter would be pushed down and decode each call again.
+        .withColumn("content", F.explode(F.array(content)))
+        .where("content IS NOT NULL")
+        .withColumn("payload", F.concat(F.lit("0x"), F.lower(F.hex("content"))))
+        .drop("selector", "input", "arguments", "pointer", "size", "content")
     )
 
 

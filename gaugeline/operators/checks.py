@@ -62,7 +62,7 @@ def freshness_check(freshness: DataFrame, counted_buckets: DataFrame) -> DataFra
     return (
         freshness.join(typed, ["feed", "topic"], "left")
         .fillna(0, "typed_buckets")
-        .where("NOT (newest_bucket_start <=> typed_newest_bucket_start AND buckets = typed_buckets)")
+        .where("buckets != typed_buckets OR NOT newest_bucket_start <=> typed_newest_bucket_start")
         .select(
             "feed",
             "topic",
@@ -91,11 +91,12 @@ def day_resolution_check(resolution: DataFrame, counted_buckets: DataFrame) -> D
 def day_complete_check(resolution: DataFrame, day: date) -> DataFrame:
     """The topics of ever-active feeds for which ``day`` is not final, silent ones included."""
     in_question = (F.col("day") == day) & (F.col("topic") == F.col("examined"))
-    counts = [F.sum(F.when(in_question, F.col(name)).otherwise(0)).alias(name) for name in DAY_COUNTS]
+    counts = [F.sum(F.when(in_question, F.col(name))).alias(name) for name in DAY_COUNTS]
     return (
         resolution.withColumn("examined", each_topic())
         .groupBy("feed", "examined")
         .agg(*counts)
+        .fillna(0, DAY_COUNTS)
         .where(~is_final())
         .select(
             "feed",

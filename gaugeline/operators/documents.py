@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.strict_json import json_type, parse_array
 from gaugeline.operators.postings import DOCUMENT_KEY
-from gaugeline.operators.relational import salted_join, union_all
+from gaugeline.operators.relational import attach, salted_join, union_all
 from gaugeline.topics import EPOCHS, TOPICS, Topic
 from gaugeline.workspace import fits_broadcast, materialize
 
@@ -36,14 +36,19 @@ def digests(manifest: DataFrame) -> DataFrame:
     return manifest.selectExpr("cid", "lower(sha256) AS sha256").distinct()
 
 
+def with_digests(requests: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Requests with the ``sha256`` expected of them, materialized for :func:`resolve`."""
+    return materialize(requests.join(digests(manifest), "cid", "left"))
+
+
 def distinct_texts(tries: DataFrame) -> DataFrame:
     """Each text fetched for a cid, once. Copies are dropped on the map side too."""
     return tries.select("cid", "sha256", "content").dropDuplicates(["cid", "sha256"])
 
 
-def _integrity_fault(fetched: Column, intact: Column) -> Column:
+def _integrity_fault(intact: Column) -> Column:
     return (
-        F.when(~fetched, "unfetched")
+        F.when(F.col("seen").isNull(), "unfetched")
         .when(F.col("sha256").isNull(), "no_digest")
         .when(~intact, "mismatch")
     )
@@ -51,22 +56,22 @@ def _integrity_fault(fetched: Column, intact: Column) -> Column:
 
 def verify(requests: DataFrame, fetched: DataFrame, manifest: DataFrame) -> DataFrame:
     """Whether each request has an intact fetch, and since when. No text is shuffled."""
-    versions = materialize(
+    intact = F.col("found") == F.col("sha256")
+    verdicts = (
         fetches(fetched)
+        .groupBy("cid", F.col("sha256").alias("found"), F.octet_length("content").alias("bytes"))
+        .agg(F.min("fetched_at").alias("fetched_at"))
+        .join(digests(manifest), "cid", "left")
         .groupBy("cid", "sha256")
         .agg(
-            F.min("fetched_at").alias("verified_at"),
-            F.min(F.octet_length("content")).cast("bigint").alias("content_bytes"),
+            F.lit(True).alias("seen"),
+            F.min(F.when(intact, F.col("fetched_at"))).alias("verified_at"),
+            F.min(F.when(intact, F.col("bytes"))).cast("bigint").alias("content_bytes"),
         )
     )
-    seen = versions.selectExpr("cid", "true AS seen").distinct()
-    status = _integrity_fault(F.col("seen").isNotNull(), F.col("content_bytes").isNotNull())
-    return (
-        requests.join(digests(manifest), "cid", "left")
-        .join(seen, "cid", "left")
-        .join(versions, ["cid", "sha256"], "left")
-        .withColumn("status", status.otherwise("verified"))
-        .select(*DOCUMENT_KEY, "status", "verified_at", "content_bytes")
+    status = _integrity_fault(F.col("content_bytes").isNotNull()).otherwise("verified")
+    return attach(requests, verdicts, ["cid"]).select(
+        *DOCUMENT_KEY, status.alias("status"), "verified_at", "content_bytes"
     )
 
 
@@ -132,7 +137,8 @@ class Resolution:
     @property
     def refusals(self) -> DataFrame:
         """The intact documents that misfit, and why."""
-        return self.outcomes.where("outcome = 'refused'").select(*DOCUMENT_KEY, "reason", "elements")
+        refused = self.outcomes.where("outcome = 'refused'")
+        return refused.select(*DOCUMENT_KEY, "reason", "elements")
 
     def rows(self, topic: Topic, documents: DataFrame | None = None) -> DataFrame:
         """A topic's typed rows, each with the columns of its document.
@@ -150,17 +156,13 @@ class Resolution:
 
 
 def resolve(
-    requests: DataFrame, fetched: DataFrame, manifest: DataFrame, topics: Sequence[Topic] = TOPICS
+    requests: DataFrame, fetched: DataFrame, topics: Sequence[Topic] = TOPICS
 ) -> Resolution:
-    """Verify and parse what ``requests`` ask for under the given topics.
+    """Verify and parse what ``requests`` ask for. They are of ``topics`` and have their digests.
 
     The fetched text is read, hashed, shuffled and parsed once, however often it was fetched and
     in however many blocks it is named. A cid named in n blocks later fans out over √n lanes.
     """
-    labels = [topic.label for topic in topics]
-    requests = materialize(
-        requests.where(F.col("topic").isin(labels)).join(digests(manifest), "cid", "left")
-    )
     wanted = requests.groupBy("topic", "cid", "sha256").agg(
         F.floor(F.sqrt(F.count("*"))).alias("lanes")
     )
@@ -183,15 +185,16 @@ def resolve(
 
     parsed = materialize(union_all(parsed_as(topic) for topic in topics))
     intact = F.col("lanes").isNotNull()
-    first_rows = parsed.where("element IS NULL OR element = 0")
-    verdicts = first_rows.groupBy("topic", "cid").agg(
-        F.lit(True).alias("seen"),
-        *(F.max(F.when(intact, F.col(name))).alias(name) for name in ("lanes", "reason", "elements")),
-    )
-    outcome = (
-        _integrity_fault(F.col("seen").isNotNull(), intact)
-        .when(F.col("reason").isNotNull(), "refused")
-        .otherwise("resolved")
+    of_intact = ("lanes", "reason", "elements")
+    verdicts = (
+        parsed.where("element IS NULL OR element = 0")
+        .groupBy("topic", "cid")
+        .agg(
+            F.lit(True).alias("seen"),
+            *(F.max(F.when(intact, F.col(name))).alias(name) for name in of_intact),
+        )
     )
-    outcomes = requests.join(verdicts, ["topic", "cid"], "left").withColumn("outcome", outcome)
+    fits = F.col("reason").isNull()
+    outcome = _integrity_fault(intact).when(fits, "resolved").otherwise("refused")
+    outcomes = attach(requests, verdicts, ["topic", "cid"]).withColumn("outcome", outcome)
     return Resolution(materialize(outcomes.drop("seen", "sha256")), parsed)

@@ -36,31 +36,32 @@ def _in_seconds(sums: DataFrame, block_times: DataFrame) -> DataFrame:
     )
 
 
-def _credible_lag(settings: Settings) -> list[Column]:
-    lag = F.when(is_credible(settings), F.col("seconds_behind"))
-    return [F.min(lag).alias("floor_seconds_behind"), F.count(lag).alias("credible_peers")]
+def _credible_lag(settings: Settings) -> Column:
+    return F.when(is_credible(settings), F.col("seconds_behind"))
 
 
 def deployment_lag_floor(lags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The least lag among credible peers, for the cohorts that have enough of them."""
-    cohorts = lags.groupBy(*COHORT).agg(*_credible_lag(settings))
-    return cohorts.where(F.col("credible_peers") >= settings.credible_peers)
+    lag = _credible_lag(settings)
+    return (
+        lags.groupBy(*COHORT)
+        .agg(F.min(lag).alias("floor_seconds_behind"), F.count(lag).alias("credible_peers"))
+        .where(F.col("credible_peers") >= settings.credible_peers)
+    )
 
 
-def seconds_behind(lags: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def seconds_behind(lags: DataFrame, settings: Settings = DEFAULTS, lazy: bool = False) -> DataFrame:
     """Each lag with its cohort's floor and its distance above it.
 
     Both are null without a floor, and rows of unknown deployments are not each other's peers.
     Where there is a floor, a lag that is below it or unknown counts as 0.
     """
-    has_floor = F.col("deployment").isNotNull() & (
-        F.col("credible_peers") >= settings.credible_peers
-    )
-    floor = F.col("floor_seconds_behind")
-    above_floor = F.greatest(F.col("seconds_behind") - floor, F.lit(0.0))
-    return with_group_totals(lags, COHORT, *_credible_lag(settings), never_null=["day"]).select(
+    lag = _credible_lag(settings)
+    has_floor = F.col("deployment").isNotNull() & (F.col("peers") >= settings.credible_peers)
+    above_floor = F.greatest(F.col("seconds_behind") - F.col("least"), F.lit(0.0))
+    return with_group_totals(lags, COHORT, lazy, least=F.min(lag), peers=F.count(lag)).select(
         *lags.columns,
-        F.when(has_floor, floor).alias("floor_seconds_behind"),
+        F.when(has_floor, F.col("least")).alias("floor_seconds_behind"),
         F.when(has_floor, above_floor).alias("seconds_behind_peers"),
     )
 

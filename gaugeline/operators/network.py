@@ -7,7 +7,6 @@ from gaugeline.functions.measures import success_rate, totals, weighted_mean
 from gaugeline.operators.relational import join_matching_nulls, with_group_totals, with_offsets
 from gaugeline.operators.rollups import SUMS, sums_by, with_rates
 from gaugeline.settings import DEFAULTS, Settings
-from gaugeline.workspace import materialize
 
 
 def network_rollup(attempts: DataFrame) -> DataFrame:
@@ -61,13 +60,10 @@ def unlisted_chain_traffic(attempts: DataFrame, block_times: DataFrame) -> DataF
     """Each day's traffic on chains whose block time is unknown, which has no lag in seconds."""
     unlisted = F.col("block_time_sec").isNull()
     # Listed chains matter only for the day's total, so they collapse into one row per day.
-    chains = materialize(
+    detail = (F.when(unlisted, F.col(key)).alias(key) for key in ("chain", "deployment", "indexer"))
+    chains = (
         attempts.join(block_times, "chain", "left")
-        .groupBy(
-            "day",
-            unlisted.alias("unlisted"),
-            *(F.when(unlisted, F.col(key)).alias(key) for key in ("chain", "deployment", "indexer")),
-        )
+        .groupBy("day", unlisted.alias("unlisted"), *detail)
         .agg(*totals("query_count"))
         .groupBy("day", "unlisted", "chain")
         .agg(
@@ -77,7 +73,7 @@ def unlisted_chain_traffic(attempts: DataFrame, block_times: DataFrame) -> DataF
         )
     )
     return (
-        with_group_totals(chains, ["day"], F.sum("query_count").alias("day_queries"))
+        with_group_totals(chains, ["day"], day_queries=F.sum("query_count"))
         .where("unlisted")
         .selectExpr(
             "day",

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.buckets import BUCKET_SECONDS, DAY_SECONDS, epoch_of, utc_day
-from gaugeline.functions.calldata import message_members, payload_message, topic_label
+from gaugeline.functions.calldata import message_members, payload_text, topic_label
 from gaugeline.functions.numbers import nearest_integer, to_number
-from gaugeline.functions.strict_json import json_type
-from gaugeline.operators.relational import union_all
+from gaugeline.functions.strict_json import json_type, parse_value
+from gaugeline.operators.relational import attach, union_all
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.topics import TOPICS
 
@@ -64,7 +64,8 @@ def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
 
     start = nearest_integer(to_number("bucket_end") - BUCKET_SECONDS)
     return (
-        calls.withColumn("message", payload_message(F.col(payload)))
+        calls.withColumn("message", payload_text(F.col(payload)))
+        .withColumn("message", parse_value(F.col("message")))
         .withColumn("member", F.explode(message_members(F.col("message"))))
         .withColumns(
             {
@@ -117,4 +118,4 @@ def with_resolution(
         .when(F.col("accepted").isNull(), "not_stored")
         .when(~F.col("accepted"), "unverified")
     )
-    return named.join(held, DOCUMENT_KEY, "left").select(*named.columns, reason.alias("reason"))
+    return attach(named, held, DOCUMENT_KEY).withColumn("reason", reason).drop("accepted")

@@ -15,40 +15,41 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def join_matching_nulls(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    never_null: Sequence[str] = (),
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """An equi-join in which null keys match each other. Each key comes out once.
-
-    Keys in ``never_null`` are compared plainly, which lets a filter on them reach both sides.
-    """
+    """An equi-join in which null keys match each other. Each key comes out once."""
     twins = {key: f"_other_{key}" for key in keys}
-    same_keys = " AND ".join(
-        f"`{key}` {'=' if key in never_null else '<=>'} `{twin}`" for key, twin in twins.items()
-    )
+    same_keys = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
     joined = left.join(right.withColumnsRenamed(twins), F.expr(same_keys), how)
     if how == "full":
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
+def attach(frame: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregate that has one row per key. A null key matches nothing.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A plain
+    join would reuse the aggregate's partitioning and rule that out; a null-safe one does not.
+    """
+    return join_matching_nulls(frame, per_key.dropna(subset=list(keys)), keys)
+
+
 def with_group_totals(
-    frame: DataFrame, keys: Sequence[str], *aggregates: Column, never_null: Sequence[str] = ()
+    frame: DataFrame, keys: Sequence[str], lazy: bool = False, **aggregates: Column
 ) -> DataFrame:
-    """Attach aggregates of each row's group to the row.
+    """Add the named aggregates of each row's group to the row. Null keys form groups too.
 
-    A window would send a whole group to one task. Here the group is combined on the map side,
-    and adaptive execution can split a hot key in the join back. Both sides read the shuffle that
-    produced ``frame`` as long as they use the same columns of it.
+    The frame is computed once, its groups are combined on the map side, and a hot key can be split
+    in the join back. With ``lazy`` no job may run yet, so a window does the work in one pass, at
+    the price of sending each group to one task.
     """
-    for key in never_null:
-        # The optimizer would add this filter to one side only, and the two could share nothing.
-        frame = frame.where(F.col(key).isNotNull())
-    groups = frame.groupBy(*keys).agg(*aggregates)
-    return join_matching_nulls(frame, groups, keys, never_null=never_null)
+    if lazy:
+        group = Window.partitionBy(*keys)
+        return frame.withColumns({name: total.over(group) for name, total in aggregates.items()})
+    frame = materialize(frame)
+    groups = frame.groupBy(*keys).agg(*(total.alias(name) for name, total in aggregates.items()))
+    return join_matching_nulls(frame, groups, keys)
 
 
 def with_offsets(

@@ -38,16 +38,21 @@ _BUCKET_FIGURES = (
 )
 
 
-def sums_by(attempts: DataFrame, *keys: str | Column) -> DataFrame:
-    """The additive :data:`SUMS` of indexer attempts at any grain. Unused ones cost nothing."""
-    return attempts.groupBy(*keys).agg(
-        *totals("query_count", "num_200"),
-        F.sum(times_queries("avg_latency_ms")).alias("latency_x_queries"),
-        F.sum(times_queries("avg_blocks_behind")).alias("blocks_behind_x_queries"),
-        *totals("total_query_fees"),
+def with_numerators(attempts: DataFrame) -> DataFrame:
+    """Indexer attempts with the query-weighted columns that complete the additive :data:`SUMS`."""
+    return attempts.withColumns(
+        {
+            "latency_x_queries": times_queries("avg_latency_ms"),
+            "blocks_behind_x_queries": times_queries("avg_blocks_behind"),
+        }
     )
 
 
+def sums_by(attempts: DataFrame, *keys: str | Column) -> DataFrame:
+    """The :data:`SUMS` of indexer attempts at any grain. Those not used later cost nothing."""
+    return with_numerators(attempts).groupBy(*keys).agg(*totals(*SUMS))
+
+
 def with_rates(sums: DataFrame) -> DataFrame:
     """Add the four per-query figures that follow from :data:`SUMS`."""
     return sums.withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import totals
 from gaugeline.operators.postings import unpack_payloads
+from gaugeline.operators.relational import attach
 from gaugeline.workspace import materialize
 
 
@@ -35,9 +36,8 @@ def publisher_spans(calls: DataFrame) -> DataFrame:
         & (other["last_block"] >= F.col("first_block")),
     )
     count = F.coalesce(F.array_size(overlapping), F.lit(0)).cast("bigint")
-    return spans.join(rosters, "feed", "left").select(
-        *spans.columns, count.alias("overlapping_publishers")
-    )
+    with_roster = attach(spans, rosters, ["feed"])
+    return with_roster.withColumn("overlapping_publishers", count).drop("roster")
 
 
 def unlisted_senders(calls: DataFrame) -> DataFrame:

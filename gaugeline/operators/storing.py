@@ -102,11 +102,12 @@ def inventory(store: Mapping[str, DataFrame], before: Mapping[str, DataFrame]) -
         store[topic.rows_table].select(F.lit(topic.label).alias("topic"), "block_number", "cid")
         for topic in TOPICS
     )
+    counts = rows.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("row_count"))
     return (
         document_records(store)
         .select(*DOCUMENT_KEY)
         .distinct()
         .join(old, DOCUMENT_KEY, "left")
-        .join(rows.groupBy(*DOCUMENT_KEY).agg(F.count("*").alias("row_count")), DOCUMENT_KEY, "left")
+        .join(counts, DOCUMENT_KEY, "left")
         .fillna({"origin": "landed", "row_count": 0})
     )

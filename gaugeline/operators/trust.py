@@ -25,6 +25,7 @@ from gaugeline.workspace import broadcast_if_small, is_tiny, materialize
 FEED_BUCKET = ("feed", "day", "start_epoch")
 DOCUMENT = ("block_number", "document_log_index")
 NAMING_CALL = ("block_number", "source_log_index")
+LINEAGE = (*DOCUMENT, "source_log_index")
 
 
 def with_numbers(rows: DataFrame, topic: Topic) -> DataFrame:
@@ -44,18 +45,22 @@ def with_day(rows: DataFrame) -> DataFrame:
     return rows.where(on_calendar(start)).withColumn("day", utc_day(start))
 
 
-def blocks_of_days(rows: DataFrame, first: date, last: date) -> tuple[int, int]:
-    """The range of blocks that hold stored rows of the given days; an empty range if none does.
+def block_range(rows: DataFrame) -> tuple[int, int]:
+    """The first and last block of some rows; an empty range if there are none.
 
-    This reads two narrow columns. The store is written roughly in block order, so the range then
-    lets Parquet statistics skip the rest of history in rows, documents and calls alike.
+    The store is written roughly in block order, so a filter on such a range lets Parquet
+    statistics skip the rest of history in rows, documents and calls alike.
     """
-    start = to_integer("start_epoch")
-    in_days = rows.where(start.between(epoch_of(first), epoch_of(last) + DAY_SECONDS - 1))
-    low, high = in_days.agg(F.min("block_number"), F.max("block_number")).first()
+    low, high = rows.agg(F.min("block_number"), F.max("block_number")).first()
     return (0, -1) if low is None else (low, high)
 
 
+def blocks_of_days(rows: DataFrame, first: date, last: date) -> tuple[int, int]:
+    """The range of blocks that hold stored rows of the given days, from two narrow columns."""
+    start = to_integer("start_epoch")
+    return block_range(rows.where(start.between(epoch_of(first), epoch_of(last) + DAY_SECONDS - 1)))
+
+
 def named_by(rows: DataFrame, calls: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows or claims whose naming call is among ``calls``; with ``left_anti``, the others."""
     naming = calls.selectExpr("block_number", "log_index AS source_log_index")

@@ -102,9 +102,8 @@ def apply_new_documents(
     if last_seq is None:
         return []
 
-    nearby_rows = store[INDEXER.rows_table].where(F.col("block_number").between(*blocks))
-    arrivals = ChainMap({INDEXER.documents_table: new, INDEXER.rows_table: nearby_rows}, store)
-    claims = Views(arrivals, settings).trusted_claims(INDEXER)
+    arrivals = ChainMap({INDEXER.documents_table: new}, store)
+    claims = Views(arrivals, settings, blocks=tuple(blocks)).trusted_claims(INDEXER)
     days = sorted(row.day for row in claims.select("day").distinct().collect())
     if days:
         views = Views(ChainMap({INDEXER.documents_table: visible}, store), settings, days)

@@ -31,17 +31,16 @@ def landed_calls(landing: Tables) -> DataFrame:
     return calls.contract_calls(landing["landed_transactions"], landing["feeds"])
 
 
-def landed_requests(landing: Tables) -> DataFrame:
-    """The documents that landed calls ask for."""
-    return calls.document_requests(calls.namings(calls.decoded_calls(landed_calls(landing))))
+def landed_requests(landing: Tables, topics: Sequence[Topic] = TOPICS) -> DataFrame:
+    """The documents of the given topics that landed calls ask for."""
+    named = calls.namings(calls.decoded_calls(landed_calls(landing)))
+    return calls.document_requests(named.where(F.col("topic").isin([it.label for it in topics])))
 
 
-def resolve_fetched(
-    requests: DataFrame, landing: Tables, topics: Sequence[Topic] = TOPICS
-) -> Resolution:
-    """Resolve requests against what has been fetched so far."""
-    owned = requests.drop("naming_calls")
-    return documents.resolve(owned, landing["fetched_documents"], landing["digest_manifest"], topics)
+def resolve_landed(landing: Tables, topics: Sequence[Topic] = TOPICS) -> Resolution:
+    """What becomes of those requests, given what has been fetched so far."""
+    requests = documents.with_digests(landed_requests(landing, topics), landing["digest_manifest"])
+    return documents.resolve(requests, landing["fetched_documents"], topics)
 
 
 def contract_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +92,7 @@ def refused_documents(
     """Quarantine the intact documents that do not fit their topic, and count them per topic."""
     output_dir = output_folder(spark, output_dir)
     landing = Tables(spark, data_dir, documents_dir=documents_dir)
-    resolution = resolve_fetched(landed_requests(landing).select(*DOCUMENT_KEY), landing)
-    refusals = publish(resolution.refusals, output_dir, "refused_documents")
+    refusals = publish(resolve_landed(landing).refusals, output_dir, "refused_documents")
     counts = refusals.groupBy("topic").agg(F.count("*").alias("documents"))
     publish(counts, output_dir, "refused_document_counts")
     return refusals
@@ -107,9 +105,13 @@ def ingest_topic(landing: Tables, topic: Topic, output_dir: str | None = None) -
     """
     folder = f"{output_folder(landing.spark, output_dir)}/ingested_documents"
     ingested = IngestedDocuments(landing.spark, folder)
-    requests = materialize(landed_requests(landing).where(F.col("topic") == topic.label))
-    pending = requests.select(*DOCUMENT_KEY).join(ingested.settled(), DOCUMENT_KEY, "anti")
-    resolution = resolve_fetched(pending, landing, [topic])
+    settled = ingested.settled().withColumn("settled", F.lit(True))
+    requests = documents.with_digests(
+        landed_requests(landing, [topic]).join(settled, DOCUMENT_KEY, "left"),
+        landing["digest_manifest"],
+    )
+    pending = requests.where("settled IS NULL").select(*DOCUMENT_KEY, "sha256")
+    resolution = documents.resolve(pending, landing["fetched_documents"], [topic])
     ingested.append(
         namings=requests.join(ingested.namings(), [*DOCUMENT_KEY, "source_log_index"], "anti"),
         documents=resolution.documents,
@@ -147,7 +149,8 @@ def _by_publishers(resolution: Resolution, publishers: DataFrame, how: str) -> D
 
 def landed_attempts(resolution: Resolution, publishers: DataFrame) -> DataFrame:
     """The five-minute facts of resolved documents, under the same rules as for the store."""
-    trusted = trust.with_day(resolution.rows(INDEXER, _by_publishers(resolution, publishers, "semi")))
+    published = _by_publishers(resolution, publishers, "semi")
+    trusted = trust.with_day(resolution.rows(INDEXER, published))
     counted = trust.first_documents(materialize(trusted), order=_LANDED_DOCUMENT)
     return facts.indexer_attempts(counted, (*_LANDED_DOCUMENT, "element"))
 
@@ -166,7 +169,7 @@ def landed_indexer_daily(
     """
     output_dir = output_folder(spark, output_dir)
     landing = Tables(spark, data_dir, documents_dir=documents_dir)
-    resolution = resolve_fetched(landed_requests(landing), landing, [INDEXER])
+    resolution = resolve_landed(landing, [INDEXER])
     strangers = _by_publishers(resolution, landing["publishers"], "anti")
     rejected = strangers.select(*DOCUMENT_KEY, "tx_from", "row_count")
     counted = landed_attempts(resolution, landing["publishers"])

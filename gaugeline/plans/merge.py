@@ -11,16 +11,15 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators import calls, postings, storing
+from gaugeline.operators import calls, documents, postings, storing
 from gaugeline.operators.calls import CALL_KEY, OWNER
 from gaugeline.operators.documents import Resolution
 from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.operators.relational import union_all
-from gaugeline.plans.ingest import landed_calls, resolve_fetched
+from gaugeline.plans.ingest import landed_calls
 from gaugeline.plans.views import Views
 from gaugeline.sources.parquet import publish
 from gaugeline.sources.tables import Tables, store_additions
-from gaugeline.topics import TOPICS
 from gaugeline.workspace import materialize, output_folder
 
 
@@ -39,8 +38,8 @@ def _plan_commits(
         occupied = union_all([occupied, new_calls.select(*CALL_KEY)])
     placed = storing.assign_slots(resolution.documents, occupied, first_seq, parts)
     for part in sorted(row.part for row in placed.select("part").distinct().collect()):
-        documents = placed.where(F.col("part") == part)
-        yield pending | storing.stored_documents_and_rows(resolution, documents)
+        in_part = placed.where(F.col("part") == part)
+        yield pending | storing.stored_documents_and_rows(resolution, in_part)
         pending = {}
     if pending:
         yield pending
@@ -64,35 +63,36 @@ def merge_landing(
     known_calls = store["payload_calls"].selectExpr(*CALL_KEY, "true AS known")
     decoded = calls.decoded_calls(landed_calls(store)).distinct()
     landed = materialize(decoded.join(known_calls, CALL_KEY, "left"))
-    requests = materialize(calls.document_requests(calls.namings(landed)).drop("naming_calls"))
-    missing = requests.join(postings.document_records(store), DOCUMENT_KEY, "anti")
-    resolution = resolve_fetched(missing, store)
+    requests = documents.with_digests(
+        _flag_held(calls.document_requests(calls.namings(landed)), store, "present"),
+        store["digest_manifest"],
+    )
+    resolution = documents.resolve(requests.where("present IS NULL"), store["fetched_documents"])
 
     commits = _plan_commits(store, resolution, landed.where("known IS NULL"), parts)
     for tables in islice(commits, max_commits):
         store_additions(spark, output_dir).append(tables)
 
-    merged = postings.document_records(Tables(spark, data_dir, merged_dir=output_dir))
-    return publish(_merge_report(requests, resolution, merged), output_dir, "merge_report")
+    examined = union_all([requests.where("present"), resolution.outcomes])
+    merged = Tables(spark, data_dir, merged_dir=output_dir)
+    return publish(_merge_report(_flag_held(examined, merged, "held")), output_dir, "merge_report")
+
 
+def _flag_held(requests: DataFrame, store: Tables, flag: str) -> DataFrame:
+    """Add a column that is true where the store has a record of the document, verified or not."""
+    held = postings.document_records(store).selectExpr(*DOCUMENT_KEY, f"true AS {flag}").distinct()
+    return requests.join(held, DOCUMENT_KEY, "left")
 
-def _merge_report(requests: DataFrame, resolution: Resolution, merged: DataFrame) -> DataFrame:
-    held = merged.selectExpr(*DOCUMENT_KEY, "true AS held").distinct()
-    outcome = F.col("outcome")
+
+def _merge_report(requests: DataFrame) -> DataFrame:
     fate = (
-        F.when(outcome.isNull(), "already_present")
+        F.when(F.col("present"), "already_present")
         .when(F.col("held"), "stored")
-        .when(outcome == "resolved", "left_for_next_run")
-        .when(outcome == "refused", "refused")
+        .when(F.col("outcome") == "resolved", "left_for_next_run")
+        .when(F.col("outcome") == "refused", "refused")
         .otherwise("unresolved")
     )
-    return (
-        requests.select(*DOCUMENT_KEY)
-        .join(resolution.outcomes, DOCUMENT_KEY, "left")
-        .join(held, DOCUMENT_KEY, "left")
-        .groupBy("topic", fate.alias("fate"))
-        .agg(F.count("*").alias("documents"))
-    )
+    return requests.groupBy("topic", fate.alias("fate")).agg(F.count("*").alias("documents"))
 
 
 def resume_ingest_merge(
@@ -131,7 +131,8 @@ def resolve_backlog(
         .where("posted")
         .select(*DOCUMENT_KEY, "owner.*")
     )
-    resolution = resolve_fetched(backlog, store)
+    requests = documents.with_digests(backlog, store["digest_manifest"])
+    resolution = documents.resolve(requests, store["fetched_documents"])
     for tables in _plan_commits(store, resolution):
         store_additions(spark, output_dir).append(tables)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators import checks, recompute, rollups
-from gaugeline.plans.ingest import landed_attempts, landed_requests, resolve_fetched
+from gaugeline.plans.ingest import landed_attempts, resolve_landed
 from gaugeline.plans.parameters import REPORT_DAY
 from gaugeline.plans.views import open_views
 from gaugeline.settings import DEFAULTS, Settings
@@ -55,7 +55,7 @@ def day_report_export(
 
 def _parity_differences(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     landing = Tables(spark, data_dir)
-    resolution = resolve_fetched(landed_requests(landing), landing, [INDEXER])
+    resolution = resolve_landed(landing, [INDEXER])
     served = rollups.indexer_daily(landed_attempts(resolution, landing["publishers"]), settings)
     recomputed = indexer_daily_from_documents(spark, data_dir, settings=settings)
     return checks.parity_check(recomputed, served)

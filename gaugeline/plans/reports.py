@@ -6,10 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.functions.measures import totals
-from gaugeline.operators import deployments, indexers, network, outages, rollups, sketches
-from gaugeline.plans.views import open_views
+from gaugeline.operators import deployments, facts, indexers, network, outages, rollups, sketches
+from gaugeline.operators.trust import FEED_BUCKET, LINEAGE
+from gaugeline.plans.views import Views, open_views
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.parquet import publish, publish_by_day
+from gaugeline.sources.tables import Tables
+from gaugeline.topics import INDEXER
+from gaugeline.workspace import materialize
 
 
 def allocation_weekly(
@@ -38,10 +42,18 @@ def verification_switch_impact(
 ) -> DataFrame:
     """What the daily figures become when unverified documents are counted too."""
     strict, lenient = (
-        open_views(spark, data_dir, replace(settings, require_verified=required)).indexer_attempts
+        Views(Tables(spark, data_dir), replace(settings, require_verified=required))
         for required in (True, False)
     )
-    return indexers.verification_impact(strict, lenient)
+    # The rows are read once. Each policy then chooses among the documents' sums.
+    sums = materialize(
+        facts.indexer_attempts(strict.typed(INDEXER), ("start_epoch", *LINEAGE))
+        .groupBy("indexer", "bucket_start", *FEED_BUCKET, *LINEAGE)
+        .agg(*totals("query_count", "num_200"))
+    )
+    return indexers.verification_impact(
+        strict.keep_counted(INDEXER, sums), lenient.keep_counted(INDEXER, sums)
+    )
 
 
 def indexer_chart(
@@ -55,12 +67,8 @@ def indexer_chart(
 ) -> DataFrame:
     """Publish the performance chart: daily figures, lag, share of all traffic and finality."""
     views = open_views(spark, data_dir, settings, day, facts_dir)
-    table = indexers.chart(
-        views.indexer_daily,
-        views.indexer_seconds_behind,
-        views.indexer_attempts,
-        views.day_resolution,
-    )
+    lags = views.indexer_seconds_behind
+    table = indexers.chart(views.indexer_attempts, lags, views.day_resolution, settings)
     return publish_by_day(table, output_dir, "indexer_chart", day)
 
 

@@ -2,7 +2,8 @@
 -- uses: postings, day_finality
 WITH days AS (
     SELECT feed,
-           unnest(range(min(bucket_start) // 86400 * 86400, max(bucket_start) + 1, 86400)) AS midnight
+           unnest(range(min(bucket_start) // 86400 * 86400, max(bucket_start) + 1, 86400))
+               AS midnight
     FROM postings
     WHERE bucket_start BETWEEN 1000080000 AND 9999935999
     GROUP BY feed

@@ -10,6 +10,7 @@ WITH sources AS (
 )
 SELECT d.indexer, d.day, indexer_url, query_count, success_rate, latency_ms, total_query_fees,
        bad_buckets, seconds_behind_peers, share_queries_over_5min_behind, share_with_block_time,
-       query_count / nullif(sum(query_count) OVER (PARTITION BY d.day), 0) AS network_share, is_final
+       query_count / nullif(sum(query_count) OVER (PARTITION BY d.day), 0) AS network_share,
+       is_final
 FROM indexer_daily_with_lag d
 JOIN sources s ON s.day = d.day AND s.indexer IS NOT DISTINCT FROM d.indexer

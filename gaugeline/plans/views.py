@@ -14,8 +14,6 @@ from gaugeline.sources.published import fact_table
 from gaugeline.sources.tables import Tables
 from gaugeline.topics import INDEXER, QUERY, TOPICS, Topic
 
-_LINEAGE = (*trust.DOCUMENT, "source_log_index")
-
 
 class Views:
     """The derived results of one store, each built when first used.
@@ -25,6 +23,7 @@ class Views:
         settings: Thresholds and switches.
         days: Restrict the typed rows, and all that rests on them, to these UTC days.
         lazy: Run no job while building a result, so that later filters still reach the scans.
+        blocks: Restrict the typed rows, and their documents and calls, to this range of blocks.
     """
 
     def __init__(
@@ -33,50 +32,57 @@ class Views:
         settings: Settings = DEFAULTS,
         days: Collection[date] | None = None,
         lazy: bool = False,
+        blocks: tuple[int, int] | None = None,
     ):
         self.tables = tables
         self.settings = settings
         self.days = days
         self.lazy = lazy
-        self._blocks: dict[Topic, tuple[int, int]] = {}
+        self._blocks = dict.fromkeys(TOPICS, blocks)
 
     def _read(self, table: str, topic: Topic) -> DataFrame:
-        """A store table, narrowed to the blocks in which the topic has rows of the chosen days."""
-        if not self.days:
-            return self.tables[table]
-        if topic not in self._blocks:
+        """A store table, narrowed to the blocks that matter for the topic's rows."""
+        if self.days and not self._blocks[topic]:
             rows = self.tables[topic.rows_table]
             self._blocks[topic] = trust.blocks_of_days(rows, min(self.days), max(self.days))
-        return self.tables[table].where(F.col("block_number").between(*self._blocks[topic]))
-
-    def typed(self, topic: Topic) -> DataFrame:
-        """All of a topic's rows that have a day, trusted or not, with numbers as numbers."""
-        rows = trust.with_day(trust.with_numbers(self._read(topic.rows_table, topic), topic))
-        return rows if self.days is None else rows.where(F.col("day").isin(list(self.days)))
+        frame, blocks = self.tables[table], self._blocks[topic]
+        return frame.where(F.col("block_number").between(*blocks)) if blocks else frame
 
-    def _keep_trusted(self, topic: Topic, claims: DataFrame) -> DataFrame:
+    def _choose_trusted(self, topic: Topic, claims: DataFrame) -> DataFrame:
         calls = self._read("payload_calls", topic)
         published = postings.published_calls(calls, self.tables["publishers"])
         documents = self._read(topic.documents_table, topic)
         return trust.trusted_claims(claims, documents, published, self.settings)
 
+    def _choose_counted(self, topic: Topic, claims: DataFrame) -> DataFrame:
+        return trust.first_claims(self._choose_trusted(topic, claims))
+
+    def keep_trusted(self, topic: Topic, rows: DataFrame) -> DataFrame:
+        """Of typed rows or their sums per document, those that are trusted."""
+        choose = partial(self._choose_trusted, topic)
+        return trust.filter_by_claims(rows, trust.LINEAGE, choose, self.lazy)
+
+    def keep_counted(self, topic: Topic, rows: DataFrame) -> DataFrame:
+        """Of typed rows or their sums per document, those that are counted."""
+        choose = partial(self._choose_counted, topic)
+        return trust.filter_by_claims(rows, trust.LINEAGE, choose, self.lazy)
+
+    def typed(self, topic: Topic) -> DataFrame:
+        """All of a topic's rows that have a day, trusted or not, with numbers as numbers."""
+        rows = trust.with_day(trust.with_numbers(self._read(topic.rows_table, topic), topic))
+        return rows if self.days is None else rows.where(F.col("day").isin(list(self.days)))
+
     def trusted_claims(self, topic: Topic) -> DataFrame:
         """The buckets and documents of a topic's trusted rows, without reading any measure."""
-        return self._keep_trusted(topic, trust.bucket_claims(self.typed(topic), _LINEAGE))
+        return self._choose_trusted(topic, trust.bucket_claims(self.typed(topic), trust.LINEAGE))
 
     def trusted(self, topic: Topic) -> DataFrame:
         """A topic's rows from accepted documents of listed publishers, reposts included."""
-        choose = partial(self._keep_trusted, topic)
-        rows = trust.filter_by_claims(self.typed(topic), _LINEAGE, choose, self.lazy)
-        return rows.selectExpr(*facts.trusted_columns(topic))
+        return self.keep_trusted(topic, self.typed(topic)).selectExpr(*facts.trusted_columns(topic))
 
     def counted(self, topic: Topic) -> DataFrame:
         """A topic's trusted rows from the first document of each feed and bucket."""
-
-        def choose(claims: DataFrame) -> DataFrame:
-            return trust.first_claims(self._keep_trusted(topic, claims))
-
-        return trust.filter_by_claims(self.typed(topic), _LINEAGE, choose, self.lazy)
+        return self.keep_counted(topic, self.typed(topic))
 
     @cached_property
     def counted_buckets(self) -> DataFrame:
@@ -172,7 +178,7 @@ class Views:
 
     @cached_property
     def seconds_behind(self) -> DataFrame:
-        return lag.seconds_behind(self.indexer_deployment_lag, self.settings)
+        return lag.seconds_behind(self.indexer_deployment_lag, self.settings, self.lazy)
 
     @cached_property
     def indexer_seconds_behind(self) -> DataFrame:

@@ -10,6 +10,8 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default of 100 generated classes is fewer than one streaming batch uses.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes seconds per JVM, and the names here are plain ASCII.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.

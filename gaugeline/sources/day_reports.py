@@ -29,9 +29,9 @@ def write_day_reports(entries: DataFrame, folder: str) -> None:
         entry,
         F.when(F.lead("day").over(in_report).isNull(), "\n]}").otherwise(","),
     )
-    lines = entries.withColumn("line", line).sortWithinPartitions("day", order).select("day", "line")
-    writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.option("maxRecordsPerFile", 0).partitionBy("day").text(folder)
+    lines = entries.withColumn("line", line).sortWithinPartitions("day", order)
+    writer = lines.select("day", "line").write.mode("overwrite").partitionBy("day")
+    writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).text(folder)
 
 
 def read_day_reports(spark: SparkSession, folder: str) -> DataFrame:

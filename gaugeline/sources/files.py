@@ -34,6 +34,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def discard(spark: SparkSession, scratch_folder: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    system, location = _locate(spark, scratch_folder)
+    system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, scratch_folder: str) -> None:
     """Have a scratch folder that this run has just made removed when the application exits."""
     system, location = _locate(spark, scratch_folder)

@@ -25,7 +25,8 @@ class _PostingMatcher(StreamingJob):
 
     def source(self) -> DataFrame:
         named = postings.postings(self.arrivals("payload_calls"), self.tables()["publishers"])
-        documents = {topic.documents_table: self.arrivals(topic.documents_table) for topic in TOPICS}
+        names = [topic.documents_table for topic in TOPICS]
+        documents = {name: self.arrivals(name) for name in names}
         return union_all([named, postings.document_records(documents)])
 
     def resolved(self, batch: DataFrame, batch_id: int) -> tuple[set[str], DataFrame]:
@@ -50,7 +51,7 @@ class UnresolvedPostings(_PostingMatcher):
         return self._waiting().read().drop("span")
 
     def _waiting(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/waiting", _WAITING, by=("span",))
+        return self.partitioned("waiting", _WAITING, "span")
 
 
 class FeedHealth(_PostingMatcher):
@@ -62,11 +63,12 @@ class FeedHealth(_PostingMatcher):
         spans, resolved = self.resolved(batch, batch_id)
         # A day's postings can lie in several spans, so each span's part of a day is kept apart.
         marks = health.merge_marks(health.posting_marks(resolved), also_by=["span"])
-        buckets = PartitionedTable(self.spark, f"{self.folder}/buckets", marks.schema, ("day", "span"))
+        buckets = self.partitioned("buckets", marks.schema, "day", "span")
         buckets.write(marks)
         touched = buckets.partitions_holding(spans)
         days = day_table(self.spark, self.folder, "feed_days")
-        days.write(health.feed_days(buckets.read(touched)).withColumn("is_final", health.is_final()))
+        refreshed = health.feed_days(buckets.read(touched))
+        days.write(refreshed.withColumn("is_final", health.is_final()))
         freshness = health.feed_freshness(days.read(), self.tables()["feeds"])
         publish(freshness, self.folder, "feed_freshness")
 

@@ -23,6 +23,8 @@ class Ingest(StreamingJob):
     A stream-stream join lets a request wait for an intact fetch, or the fetch for a request, for
     as long as it takes. Its state holds no text: a fetch is remembered as the file it came in,
     which is read again once the two meet. Arrived files must therefore stay in place.
+
+    Feeds and digests are listed when the job starts, and a fetch is judged by those.
     """
 
     name = "ingest"
@@ -51,7 +53,7 @@ class Ingest(StreamingJob):
         servable = batch.where("file IS NOT NULL")
         paths = [unquote(row.file) for row in servable.select("file").distinct().collect()]
         fetched = read_parquet(self.spark, SCHEMAS["fetched_documents"], paths)
-        resolution = documents.resolve(servable.select(*DOCUMENT_KEY), fetched, manifest=servable)
+        resolution = documents.resolve(servable.select(*DOCUMENT_KEY, "sha256"), fetched)
         self.ingested.append(
             namings=batch.where("file IS NULL"),
             documents=resolution.documents,

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,8 @@ BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 
 Result = TypeVar("Result")
 
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -45,16 +49,34 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once and continue from a Parquet copy in the shared folder.
 
-    This cuts the lineage, outlives lost executors and gives the optimizer a true size. The copy
-    lasts until the application exits. It is read in ``spark``, by default the frame's session.
+    This cuts the lineage, outlives lost executors and gives the optimizer a true size. The copy is
+    read in ``spark``, by default the frame's session, and lasts until the application exits or the
+    enclosing :func:`short_lived_copies` ends.
     """
     spark = spark or frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
-    files.discard_at_exit(spark, path)
+    copies = _short_lived.get()
+    if copies is None:
+        files.discard_at_exit(spark, path)
+    else:
+        copies.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_copies(spark: SparkSession) -> Iterator[None]:
+    """On leaving, discard the copies that :func:`materialize` made inside, as streams must."""
+    copies: list[str] = []
+    token = _short_lived.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for path in copies:
+            files.discard(spark, path)
+
+
 def is_tiny(frame: DataFrame) -> bool:
     """Whether Spark would broadcast ``frame`` unasked, judging by file sizes. Runs no job."""
     estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -66,9 +88,8 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat, materialized frame and tell whether it is small enough to broadcast."""
     if is_tiny(frame):
         return True
-    text_bytes = [
-        F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"
-    ]
+    texts = [name for name, kind in frame.dtypes if kind == "string"]
+    text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
     row_bytes = sum(text_bytes, F.lit(8 * (len(frame.columns) + 1)))
     return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
@@ -82,5 +103,6 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
         return [future.result() for future in running]

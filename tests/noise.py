@@ -5,7 +5,7 @@ Few names and few distinct figures make ties, thresholds and collisions frequent
 
 from random import Random
 
-from gaugeline.topics import INDEXER, TOPICS, Topic
+from gaugeline.topics import TOPICS, Topic
 from tests.folders import (
     FEED,
     OTHER_FEED,
@@ -74,7 +74,8 @@ def _message(random: Random, cid: str, start: int, topic: Topic):
 
 
 def _fetch(folder: DataFolder, random: Random, cid: str, text: str, topic: Topic) -> None:
-    for content in random.choices([text] * 5 + [None, text[:-3], text + " "], k=random.randrange(4)):
+    outcomes = [text] * 5 + [None, text[:-3], text + " "]
+    for content in random.choices(outcomes, k=random.randrange(4)):
         folder.fetch(cid, content, topic, random.choice([".json"] * 4 + [".json.gz", ".tmp"]))
     digest = random.choice([str.lower, str.upper])
     for _ in range(random.choice([0, 1, 1, 1, 1, 1, 2])):
@@ -84,7 +85,8 @@ def _fetch(folder: DataFolder, random: Random, cid: str, text: str, topic: Topic
 
 def _store(folder: DataFolder, random: Random, cid: str, start: int, topic: Topic) -> None:
     columns, elements = _call_columns(random, start), _elements(random, topic, start)
-    senders = random.choice([[columns["tx_from"]]] * 8 + [[STRANGER, PUBLISHER], [PUBLISHER, STRANGER]])
+    races = [[STRANGER, PUBLISHER], [PUBLISHER, STRANGER]]
+    senders = random.choice([[columns["tx_from"]]] * 8 + races)
     message = _message(random, cid, start, topic)
     calls = [folder.call(message, **columns | {"tx_from": sender}) for sender in senders]
     verified = random.choice(["true"] * 8 + ["false", None])
@@ -102,10 +104,10 @@ def _land(folder: DataFolder, random: Random, cid: str, start: int, topic: Topic
     for _ in range(random.choice([0, 1, 1, 1, 2, 6])):
         call_input = calldata(_message(random, cid, start, topic))
         faulty = [call_input.upper(), call_input[:150], call_input + "zz", "0x", "0x12345678"]
+        ignored = [{"address": None}, {"call_depth": 1}, {"block_number": 4}]
         call = folder.land_call(
             random.choice([call_input] * 25 + faulty),
-            **_call_columns(random, start)
-            | random.choice([{}] * 20 + [{"address": None}, {"call_depth": 1}, {"block_number": 4}]),
+            **_call_columns(random, start) | random.choice([{}] * 20 + ignored),
         )
         folder.rows["landed_transactions"] += [call] * random.choice([0, 0, 0, 2])
 

@@ -5,12 +5,14 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from gaugeline.functions import buckets, calldata, numbers, strict_json
+from gaugeline.operators.calls import decoded_calls
 from tests.folders import MIDNIGHT
 
 
 def evaluated(spark, expression, inputs, kind="string") -> dict:
     """What ``expression`` makes of each input, given to it as the column ``text``."""
-    frame = spark.range(1).select(F.explode(F.lit(list(inputs)).cast(f"array<{kind}>")).alias("text"))
+    values = F.lit(list(inputs)).cast(f"array<{kind}>")
+    frame = spark.range(1).select(F.explode(values).alias("text"))
     return dict(frame.select("text", expression).collect())
 
 
@@ -60,7 +62,11 @@ def test_bytes_argument_follows_the_pointer_and_stays_within_the_input(spark):
         word(32) + word(2**64 + 1) + "ab": None,
         "": None,
     }
-    assert evaluated(spark, calldata.bytes_argument(F.col("text")), expected) == expected
+    raw = spark.range(1).select(F.explode(F.lit(list(expected))).alias("case"))
+    selector = F.lit(calldata.POSTING_SELECTOR)
+    calls = raw.withColumns({"selector": selector, "input": F.concat(selector, "case")})
+    decodable = {case: f"0x{digits}" for case, digits in expected.items() if digits is not None}
+    assert dict(decoded_calls(calls).collect()) == decodable
 
 
 def test_an_array_must_be_the_whole_text(spark):

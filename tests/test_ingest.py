@@ -73,7 +73,8 @@ def test_one_intact_fetch_is_enough_whatever_came_before_or_after(spark, folder)
 
 
 def test_rerunning_call_ingestion_adds_only_what_is_new(spark, folder, output_dir):
-    kept = folder.land_call(calldata(b"\x01").upper(), block_number=START_BLOCK, address=FEED.upper())
+    shouted = calldata(b"\x01").upper()
+    kept = folder.land_call(shouted, block_number=START_BLOCK, address=FEED.upper())
     folder.rows["landed_transactions"].append(kept)
     folder.land_call("0x12345678")
     for columns in ({"block_number": START_BLOCK - 1}, {"call_depth": 1}, {"address": None}):
@@ -143,5 +144,6 @@ def test_documents_can_be_ingested_straight_from_files(spark, folder, documents_
     folder.rows["fetched_documents"].clear()
     (documents_dir / f"{bucket(1)}_{cid}.json.gz").write_bytes(gzip.compress(text.encode()))
 
-    days = ingest.landed_indexer_daily(spark, folder.write(), documents_dir=str(documents_dir.parent))
+    root = str(documents_dir.parent)
+    days = ingest.landed_indexer_daily(spark, folder.write(), documents_dir=root)
     assert only(days)["success_rate"] == 0.75

@@ -32,7 +32,7 @@ def figures(views) -> dict[str, tuple]:
 
 
 def test_only_credible_peers_set_the_floor(views):
-    floors = tuples(views.deployment_lag_floor, "deployment", "floor_seconds_behind", "credible_peers")
+    floors = tuples(views.deployment_lag_floor.drop("chain", "day"))
     assert floors == [("QmD", 12, 3), (None, 0, 3)]
 
 

@@ -22,7 +22,8 @@ def data(folder) -> str:
     folder.declare(stored, replay)
     elements = [attempt("new", 2, latency=1e-7), attempt(None, None)]
     folder.land(document_text(bucket(1), elements), bucket(1), block_number=50, log_index=1)
-    folder.land(document_text(bucket(1), [result()]), bucket(1), QUERY, block_number=50, log_index=2)
+    results = document_text(bucket(1), [result()])
+    folder.land(results, bucket(1), QUERY, block_number=50, log_index=2)
     folder.land("[]", bucket(2), block_number=60)
     folder.land("[5]", bucket(3))
     folder.land_call(calldata(posting("QmNeverFetched", bucket(4))))

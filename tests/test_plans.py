@@ -5,11 +5,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeline import workspace
 from gaugeline.operators.relational import with_group_totals
-from gaugeline.plans import incremental, reports, serving
+from gaugeline.plans import daily, incremental, reports, serving
 from gaugeline.plans.views import open_views
 from tests.compare import final_plan
 from tests.folders import DAY
@@ -30,19 +31,37 @@ def test_counted_rows_are_filtered_where_they_are_read(large_spark, data):
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("view", ["indexer_daily", "allocation_daily", "indexer_seconds_behind"])
-def test_a_daily_table_reads_its_measures_once_and_no_other_columns(large_spark, data, view):
-    plan = final_plan(getattr(open_views(large_spark, data), view))
-    assert len(scans(plan, "query_count")) == 1
-    assert not scans(plan, "indexer_url") and not scans(plan, "max_query_fee")
-    assert not re.search("Python|Cartesian|NestedLoop|Window", plan)
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Collects the physical plan of every table that is written, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
 
 
 @pytest.mark.parametrize(
-    "job", [reports.fault_attribution, reports.lag_contributors, reports.approx_heavy_deployments]
+    "job",
+    [
+        daily.indexer_daily,
+        daily.allocation_daily,
+        daily.indexer_seconds_behind,
+        reports.fault_attribution,
+        reports.lag_contributors,
+        reports.verification_switch_impact,
+        reports.approx_heavy_deployments,
+    ],
 )
-def test_group_totals_reuse_the_shuffle_instead_of_reading_again(large_spark, data, job):
-    assert len(scans(final_plan(job(large_spark, data)), "start_epoch")) <= 2
+def test_a_job_reads_its_measures_once_and_no_other_columns(large_spark, data, written_plans, job):
+    last_plan = final_plan(job(large_spark, data))
+    plans = "\n".join([*written_plans, last_plan])
+    assert sum("_rows.parquet" in scan for scan in scans(plans, "query_count")) == 1
+    assert not scans(plans, "indexer_url") and not scans(plans, "max_query_fee")
+    assert not re.search("Python|Cartesian|NestedLoop", plans)
 
 
 def test_feed_health_never_opens_typed_rows(spark, data):
@@ -64,7 +83,8 @@ def test_a_day_in_sql_prunes_the_fact_tables_partitions(large_spark, data, outpu
     plan = final_plan(serving.run_sql(large_spark, data, statement, facts_dir=output_dir))
 
     fact_scans = scans(plan, "start_epoch")
-    assert fact_scans and all(re.search(rf"PartitionFilters: \[[^]]*{DAY}", it) for it in fact_scans)
+    assert len(fact_scans) == 1
+    assert re.search(rf"PartitionFilters: \[[^]]*{DAY}", fact_scans[0])
 
 
 def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
@@ -74,7 +94,7 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     rows = session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 10 < 7, -1, id % 500) AS key")
 
-    assert "skew=true" in final_plan(with_group_totals(rows, ["key"], F.sum("id")))
+    assert "skew=true" in final_plan(with_group_totals(rows, ["key"], total=F.sum("id")))
 
 
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):

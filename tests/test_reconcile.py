@@ -54,7 +54,7 @@ def test_a_check_that_cannot_run_fails_without_hiding_the_others(spark, output_d
 
 def test_the_first_difference_is_named(spark):
     def table(rows: str):
-        return spark.sql(f"SELECT key, n, double(rate) AS rate FROM VALUES {rows} AS t(key, n, rate)")
+        return spark.sql(f"SELECT key, n, double(rate) AS rate FROM VALUES {rows} t(key, n, rate)")
 
     expected = table(
         "('close', 1, 1), ('far', 1, 1), ('lost', 1, 1), ('both', 1, 1), ('gone', 1, 1),"

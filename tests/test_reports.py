@@ -50,7 +50,8 @@ def test_pooled_deviation_survives_large_means_and_is_zero_for_equal_ones(spark,
         attempt("mixed", 1, latency=20),
     )
 
-    pooled = dict(tuples(reports.pooled_latency(spark, folder.write()), "indexer", "stdev_latency_ms"))
+    days = reports.pooled_latency(spark, folder.write())
+    pooled = dict(tuples(days, "indexer", "stdev_latency_ms"))
     every_query = [mean for mean, queries in means.items() for _ in range(queries)]
     assert pooled["close"] == pytest.approx(statistics.pstdev(every_query), rel=1e-6)
     assert pooled["equal"] == 0
@@ -62,7 +63,8 @@ def test_a_dead_deployment_does_not_blur_the_lag_of_the_others(spark, folder):
     folder.post(bucket(0), dead, attempt("a", 300, blocks=0.5))
 
     top = only(reports.lag_contributors(spark, folder.write()))
-    assert (top["deployment"], top["query_share"], top["blocks_behind_without"]) == ("QmDead", 0.25, 0.5)
+    assert (top["deployment"], top["query_share"]) == ("QmDead", 0.25)
+    assert top["blocks_behind_without"] == 0.5
 
 
 @pytest.fixture(params=["generated", "noisy"])
@@ -90,7 +92,8 @@ def test_latency_quantiles_are_within_half_a_percent(spark, data):
 
     assert len(estimates) == len(groups)
     for estimate in estimates:
-        rows = sorted(groups[estimate["chain"], estimate["day"]], key=lambda it: it["avg_latency_ms"])
+        group = groups[estimate["chain"], estimate["day"]]
+        rows = sorted(group, key=lambda it: it["avg_latency_ms"])
         reached = list(accumulate(row["query_count"] for row in rows))
         assert estimate["measured_queries"] == reached[-1]
         for percent in (50, 95, 99):

@@ -68,11 +68,13 @@ def test_an_indexer_is_judged_on_its_totals_across_allocations(spark, data, days
 
 
 def test_the_earlier_of_two_equal_buckets_is_the_worst(days):
-    assert (days["tie"]["worst_bucket_start"], days["tie"]["worst_bucket_queries"]) == (bucket(0), 100)
+    assert days["tie"]["worst_bucket_start"] == bucket(0)
+    assert days["tie"]["worst_bucket_queries"] == 100
 
 
 def test_no_traffic_has_no_rates(days):
-    assert [days["idle"][name] for name in ("success_rate", "latency_ms", "buckets")] == [None, None, 1]
+    figures = ("success_rate", "latency_ms", "buckets")
+    assert [days["idle"][name] for name in figures] == [None, None, 1]
 
 
 def test_the_observed_count_beats_the_proportion(days):

@@ -32,7 +32,8 @@ def test_the_leaderboard_breaks_ties_by_name_and_puts_nulls_last(large_spark, fo
     folder.post(bucket(-1), attempt("yesterday", 999))
 
     board = serving.daily_leaderboard(large_spark, folder.write(), day=DAY).collect()
-    assert [(row.place, (row.indexer, row.query_count)) for row in board] == [*enumerate(volumes, 1)]
+    assert [(row.indexer, row.query_count) for row in board] == volumes
+    assert [row.place for row in board] == [1, 2, 3, 4, 5, 6]
 
 
 def test_ids_are_found_missing_or_malformed(spark, folder, tmp_path):
