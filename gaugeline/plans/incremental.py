@@ -106,7 +106,8 @@ def apply_new_documents(
     claims = Views(arrivals, settings, blocks=tuple(blocks)).trusted_claims(INDEXER)
     days = sorted(row.day for row in claims.select("day").distinct().collect())
     if days:
-        views = Views(ChainMap({INDEXER.documents_table: visible}, store), settings, days)
+        tables = ChainMap({INDEXER.documents_table: visible}, Tables(spark, data_dir, days=days))
+        views = Views(tables, settings, days)
         day_table(spark, output_dir, "indexer_daily").replace(views.indexer_daily, days)
     progress.append({"applied": spark.range(last_seq, last_seq + 1, 1, 1).toDF("last_seq")})
     return days

@@ -16,6 +16,7 @@ from gaugeline.operators.documents import Resolution
 from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.commits import Commits
+from gaugeline.sources.document_files import document_inventory, read_document_files
 from gaugeline.sources.ingested import IngestedDocuments
 from gaugeline.sources.parquet import publish, publish_by_day
 from gaugeline.sources.tables import Tables
@@ -68,6 +69,11 @@ def document_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select(*DOCUMENT_KEY, "source_log_index", "feed", "tx_from", "naming_calls")
 
 
+def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List a folder of plain and gzipped JSON documents with their sizes, digests and lengths."""
+    return document_inventory(read_document_files(spark, data_dir))
+
+
 def verified_documents(
     spark: SparkSession, data_dir: str, *, documents_dir: str | None = None
 ) -> DataFrame:

@@ -214,7 +214,8 @@ def open_views(
 
     With ``facts_dir`` the rows come from its fact tables, where a day is a folder of its own.
     """
-    tables, days = Tables(spark, data_dir), None if day is None else [day]
+    days = None if day is None else [day]
+    tables = Tables(spark, data_dir, days=days)
     if not facts_dir:
         return Views(tables, settings, days, lazy)
     trusted_rows = {topic: fact_table(spark, facts_dir, topic).read(days) for topic in TOPICS}

@@ -3,6 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def read_parquet(
     return frame if frame.columns == declared.names else frame.select(*declared.names)
 
 
+def listed_files(paths: DataFrame) -> list[str]:
+    """The distinct files in a column of ``_metadata.file_path`` values, as readers take them."""
+    return sorted(unquote(row[0]) for row in paths.distinct().collect())
+
+
 def bounded_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that starts a new file before one grows too large."""
     return frame.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)

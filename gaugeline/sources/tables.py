@@ -1,15 +1,23 @@
 """The input tables of a data folder, as batches and as streams."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeline.functions.buckets import DAY_SECONDS, epoch_of, utc_day
+from gaugeline.functions.numbers import to_integer
 from gaugeline.sources import files
 from gaugeline.sources.commits import Commits
 from gaugeline.sources.document_files import read_document_files
-from gaugeline.sources.parquet import read_parquet
+from gaugeline.sources.parquet import listed_files, read_parquet
 from gaugeline.sources.schemas import SCHEMAS, SETTINGS_TABLES, STORE_TABLES
+from gaugeline.topics import TOPICS
+from gaugeline.workspace import is_tiny
+
+_ROW_TABLES = {topic.rows_table for topic in TOPICS}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -33,6 +41,7 @@ class Tables(Mapping[str, DataFrame]):
         folder: The data folder.
         merged_dir: A folder whose additions count too. The store may then start out empty.
         documents_dir: A folder of JSON files to read in place of ``fetched_documents``.
+        days: Leave out the files of typed rows that hold nothing of these days.
     """
 
     def __init__(
@@ -41,16 +50,21 @@ class Tables(Mapping[str, DataFrame]):
         folder: str,
         merged_dir: str | None = None,
         documents_dir: str | None = None,
+        days: Collection[date] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.merged_dir = merged_dir
         self.documents_dir = documents_dir
+        self.days = days
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            table = self._open(name)
+            if self.days and name in _ROW_TABLES and not is_tiny(table):
+                table = read_parquet(self.spark, table.schema, _files_holding(table, self.days))
+            self._opened[name] = table
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -79,6 +93,19 @@ class Tables(Mapping[str, DataFrame]):
         return read_parquet(self.spark, schema, [base])
 
 
+def _files_holding(rows: DataFrame, days: Collection[date]) -> list[str]:
+    """The files with stored rows of the given days, found in one pass over one column.
+
+    Parquet statistics can test only the epoch's text. Ten digits sort like their number, and any
+    sign or padding sorts below "1".
+    """
+    text = F.col("start_epoch")
+    first, end = epoch_of(min(days)), epoch_of(max(days)) + DAY_SECONDS
+    plausible = text.between(str(first), str(end)) | (text < "1")
+    holding = rows.where(plausible & utc_day(to_integer("start_epoch")).isin(list(days)))
+    return listed_files(holding.select("_metadata.file_path"))
+
+
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,7 +1,5 @@
 """Continuous ingestion of transactions and fetched documents."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from gaugeline.operators import calls, documents
 from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.operators.relational import union_all
 from gaugeline.sources.ingested import IngestedDocuments
-from gaugeline.sources.parquet import read_parquet
+from gaugeline.sources.parquet import listed_files, read_parquet
 from gaugeline.sources.schemas import SCHEMAS
 from gaugeline.streaming.job import StreamingJob
 from gaugeline.topics import TOPICS
@@ -51,7 +49,7 @@ class Ingest(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, self.spark)
         servable = batch.where("file IS NOT NULL")
-        paths = [unquote(row.file) for row in servable.select("file").distinct().collect()]
+        paths = listed_files(servable.select("file"))
         fetched = read_parquet(self.spark, SCHEMAS["fetched_documents"], paths)
         resolution = documents.resolve(servable.select(*DOCUMENT_KEY, "sha256"), fetched)
         self.ingested.append(

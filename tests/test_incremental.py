@@ -8,7 +8,7 @@ from gaugeline.plans.views import open_views
 from gaugeline.sources import parquet
 from gaugeline.sources.published import day_table
 from tests.compare import assert_same, tuples
-from tests.folders import DAY, attempt, bucket
+from tests.folders import DAY, attempt, bucket, write_table
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -42,6 +42,20 @@ def test_one_day_is_the_same_from_the_store_and_from_the_fact_tables(
     assert opened and all(f"day={DAY}" in path for path in opened)
 
 
+def test_one_day_reads_only_the_store_files_that_hold_it(large_spark, folder):
+    starts = {"before": bucket(-1), "first": bucket(0), "after": bucket(288)}
+    starts["padded"] = f" +{bucket(9)}"
+    for name, start in starts.items():
+        folder.post(bucket(0), attempt(name, start_epoch=start))
+    for row in folder.rows.pop("attempt_rows"):
+        path = folder.path / "attempt_rows.parquet" / f"{row['indexer_wallet']} part.parquet"
+        write_table("attempt_rows", [row], path)
+
+    views = open_views(large_spark, folder.write(), day=DAY)
+    assert tuples(views.indexer_daily, "indexer") == [("first",), ("padded",)]
+    assert len(views.tables["attempt_rows"].inputFiles()) == 2
+
+
 def test_a_day_without_rows_publishes_nothing(spark, noisy_folder):
     silent_day = DAY + timedelta(days=400)
     assert daily.indexer_daily(spark, str(noisy_folder.path), day=silent_day).isEmpty()
@@ -55,7 +69,8 @@ def test_a_late_earlier_document_rewrites_its_day_alone(spark, folder, output_di
     untouched = files_of(table.path, NEXT_DAY)
 
     folder.post(bucket(0), attempt("late"), block_number=10)
-    assert incremental.apply_new_documents(spark, folder.write(), output_dir) == [DAY]
+    rewritten = incremental.refresh_indexer_daily(spark, folder.write(), output_dir)
+    assert tuples(rewritten, "day") == [(DAY,)]
     assert incremental.apply_new_documents(spark, folder.write(), output_dir) == []
     assert tuples(table.read(), "indexer") == [("late",), ("tomorrow",)]
     assert files_of(table.path, NEXT_DAY) == untouched
