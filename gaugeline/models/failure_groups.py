@@ -1,111 +1,158 @@
 """Groups of indexers that fail in the same buckets, a sign of shared infrastructure.
 
-An indexer's *profile* is the set of its bad buckets, at most 288 numbers per day of history. Two
-indexers are linked if their profiles share at least three buckets and a fifth of their union.
+Two indexers are linked if their sets of bad buckets share at least three and a fifth of their
+union. The links are exact, yet an outage of the whole network does not pair everyone up:
 
-The links are exact, but are not found by pairing everyone who failed in a bucket:
+* A bucket is *crowded* if many indexers failed in it. Indexers with the same crowded buckets and
+  equally many bad ones are of one *kind*. Where crowded buckets alone make a link, they link two
+  whole kinds, so those links are found and counted per kind and never listed.
+* Any other link needs a bucket that is not crowded, where an indexer meets few others.
 
-* Indexers with equal profiles are compared as one.
-* A profile leaves its commonest buckets, such as network-wide outages, out of the search. It holds
-  back fewer than a link needs, so every linked pair still meets in a rarer bucket.
-* Only pairs that the held-back buckets could still lift over the threshold are compared in full.
+The lists of buckets here hold at most 288 numbers per day of history.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.models.components import connected_components
-from gaugeline.operators.relational import attach, salted_join, with_group_totals
+from gaugeline.operators.relational import attach, salted_join, union_all, with_group_totals
 from gaugeline.workspace import materialize
 
 MIN_SHARED = 3
 UNION_PER_SHARED = 5
 
-# A bucket in which many profiles failed is searched in lanes of about this many.
-_PROFILES_PER_LANE = 256
+# More failures than this make a bucket crowded. It shifts work between two exact methods.
+CROWD = 256
 
 
-def _is_link(shared: Column) -> Column:
-    union = F.col("size") + F.col("other_size") - shared
+def _is_link(shared: Column, other_size: str = "other_size") -> Column:
+    union = F.col("size") + F.col(other_size) - shared
     return (shared >= MIN_SHARED) & (UNION_PER_SHARED * shared >= union)
 
 
-def _profiles(bad_buckets: DataFrame) -> DataFrame:
-    """Each indexer's bad ``buckets`` from rarest to commonest, and a digest of them."""
+def _profiles(bad_buckets: DataFrame, crowd: int) -> DataFrame:
+    """Each indexer as a numbered ``node``, with its ``rare`` and ``crowded`` bad buckets."""
     failures = bad_buckets.select("indexer", "bucket_start")
+    is_crowded = F.col("crowd") > crowd
+    crowded = F.collect_list(F.when(is_crowded, F.struct("crowd", "bucket_start")))
     return (
         with_group_totals(failures, ["bucket_start"], crowd=F.count("*"))
         .groupBy("indexer")
-        .agg(F.sort_array(F.collect_list(F.struct("crowd", "bucket_start"))).alias("buckets"))
-        .withColumn("digest", F.sha2(F.to_json("buckets"), 256))
+        .agg(
+            F.count("*").alias("size"),
+            F.collect_list(F.when(~is_crowded, F.col("bucket_start"))).alias("rare"),
+            F.sort_array(crowded).alias("crowded"),
+        )
+        # The sort makes a retried task number its rows the same way.
+        .sortWithinPartitions("indexer")
+        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("kind", F.sha2(F.to_json(F.struct("size", "crowded")), 256))
     )
 
 
-def _links(profiles: DataFrame) -> DataFrame:
-    """The linked pairs ``(one, other)`` of distinct profiles, each found from its smaller side."""
-    size = F.col("size")
-    linkable = profiles.where(size >= MIN_SHARED)
-    least_shared = F.greatest(F.ceil(2 * size / (UNION_PER_SHARED + 1)), F.lit(MIN_SHARED))
-    held_back = F.greatest(F.floor(least_shared / 2), F.lit(MIN_SHARED - 1)).cast("int")
-    lanes = F.ceil(F.col("crowd") / _PROFILES_PER_LANE)
+def _with_crowded_overlap(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``overlap``, the number of crowded buckets that ``one`` and ``other`` share."""
+    starts = nodes.select("node", "crowded.bucket_start")
+    return (
+        pairs.join(starts.toDF("one", "starts"), "one")
+        .join(starts.toDF("other", "other_starts"), "other")
+        .withColumn("overlap", F.size(F.array_intersect("starts", "other_starts")))
+    )
+
 
-    searching = linkable.select(
-        F.col("profile").alias("one"), "size", F.inline(F.slice("buckets", 1, size - held_back))
+def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """In how many buckets two nodes ``met``, where the smaller's ``unseen`` ones allow a link."""
+    partitions = int(smaller.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    others = larger.selectExpr("node AS other", "size AS other_size", "bucket_start", "lanes")
+    ones = smaller.selectExpr("node AS one", "size", "unseen", "bucket_start", "lanes")
+    return (
+        salted_join(ones, others, "bucket_start", salt="one", partitions=partitions)
+        .where("size < other_size OR (size = other_size AND one < other)")
+        .where(F.col("other_size") <= UNION_PER_SHARED * F.col("size"))
+        .groupBy("one", "other", "size", "other_size", "unseen")
+        .agg(F.count("*").alias("met"))
+        .where(_is_link(F.col("met") + F.col("unseen")))
     )
-    searched = linkable.selectExpr("profile AS other", "size AS other_size", "inline(buckets)")
-    meetings = salted_join(
-        searching.withColumn("lanes", lanes).drop("crowd"),
-        searched.withColumn("lanes", lanes).drop("crowd"),
-        key="bucket_start",
-        salt="one",
-        partitions=int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+
+
+def _links_between_kinds(kinds: DataFrame, crowd: int) -> DataFrame:
+    """The pairs of kinds that their crowded buckets alone link.
+
+    The smaller kind leaves its commonest buckets out of the search. It holds back fewer than any
+    link needs, so a linked pair still meets, and pairs that met too rarely are never compared.
+    """
+    size, lanes = F.col("size"), F.ceil(F.col("crowd") / crowd)
+    least_shared = F.greatest(F.ceil(2 * size / (UNION_PER_SHARED + 1)), F.lit(MIN_SHARED))
+    held_back = F.greatest(F.floor(least_shared / 2), F.lit(MIN_SHARED - 1)).cast("int")
+    rarest = F.slice("crowded", 1, F.greatest(F.size("crowded") - held_back, F.lit(0)))
+    searching = kinds.where(F.size("crowded") >= least_shared).select(
+        "node", "size", held_back.alias("unseen"), F.inline(rarest)
     )
-    candidates = (
-        meetings.where("size < other_size OR (size = other_size AND one < other)")
-        .where(F.col("other_size") <= UNION_PER_SHARED * size)
-        .groupBy("one", "other", "size", "other_size")
-        .agg(F.count("*").alias("met"))
-        .where(_is_link(F.col("met") + held_back))
+    searched = kinds.select("node", "size", F.inline("crowded"))
+    candidates = _meetings(*(side.withColumn("lanes", lanes) for side in (searching, searched)))
+    linked = _with_crowded_overlap(candidates, kinds).where(_is_link(F.col("overlap")))
+    return linked.select("one", "other")
+
+
+def _links_through_rare_buckets(profiles: DataFrame) -> DataFrame:
+    """The pairs of indexers that are linked, but would not be by their crowded buckets alone."""
+    failures = profiles.selectExpr(
+        "node", "size", "size(crowded) AS unseen", "explode(rare) AS bucket_start", "1 AS lanes"
     )
-    starts = linkable.select("profile", "buckets.bucket_start")
+    overlap = F.col("overlap")
     return (
-        candidates.join(starts.toDF("one", "starts"), "one")
-        .join(starts.toDF("other", "other_starts"), "other")
-        .where(_is_link(F.size(F.array_intersect("starts", "other_starts"))))
+        _with_crowded_overlap(_meetings(failures, failures), profiles)
+        .where(_is_link(F.col("met") + overlap) & ~_is_link(overlap))
         .select("one", "other")
     )
 
 
-def failure_groups(bad_buckets: DataFrame) -> DataFrame:
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.selectExpr("stack(2, one, other, other, one) AS (node, other)")
+
+
+def failure_groups(bad_buckets: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Each failing indexer's direct links, and the group that chains of links put it in."""
-    indexers = materialize(_profiles(bad_buckets))
-    profiles = materialize(
-        indexers.groupBy("digest")
-        .agg(F.first("buckets").alias("buckets"), F.count("*").alias("members"))
-        .sortWithinPartitions("digest")
-        .withColumns({"profile": F.monotonically_increasing_id(), "size": F.size("buckets")})
+    profiles = materialize(_profiles(bad_buckets, crowd))
+    # A kind goes by the node of its first member.
+    kinds = materialize(
+        profiles.groupBy("kind", "size", "crowded").agg(
+            F.min("node").alias("node"), F.count("*").alias("members")
+        )
     )
-    links = materialize(_links(profiles))
-    neighbours = (
-        links.selectExpr("stack(2, one, other, other, one) AS (profile, other)")
-        .join(profiles.selectExpr("profile AS other", "members"), "other")
-        .groupBy("profile")
-        .agg(F.sum("members").alias("neighbours"))
+    kind_links = materialize(_links_between_kinds(kinds, crowd))
+    own_links = materialize(_links_through_rare_buckets(profiles))
+
+    abroad = (
+        _both_ways(kind_links)
+        .join(kinds.selectExpr("node AS other", "members"), "other")
+        .groupBy("node")
+        .agg(F.sum("members").alias("abroad"))
     )
-    components = connected_components(links).withColumnRenamed("node", "profile")
-
-    # Equal profiles are linked with each other, unless they are too small to be linked at all.
-    linkable = F.col("size") >= MIN_SHARED
-    link_count = F.col("members") - 1 + F.coalesce("neighbours", F.lit(0))
-    described = profiles.join(neighbours, "profile", "left").join(components, "profile", "left")
-    placed = attach(indexers.select("indexer", "digest"), described, ["digest"]).select(
-        "indexer",
-        F.coalesce("component", "profile").alias("component"),
-        F.when(~linkable, F.col("indexer")).alias("loner"),
-        F.col("size").cast("bigint").alias("bad_buckets"),
-        F.when(linkable, link_count).otherwise(0).alias("links"),
+    at_home = F.when(_is_link(F.size("crowded"), "size"), F.col("members") - 1).otherwise(0)
+    reach = kinds.join(abroad, "node", "left").select(
+        "kind",
+        F.col("node").alias("first_member"),
+        (at_home + F.coalesce("abroad", F.lit(0))).alias("by_kind"),
     )
+    degrees = _both_ways(own_links).groupBy("node").agg(F.count("*").alias("own"))
+    indexers = materialize(
+        attach(profiles.join(degrees, "node", "left"), reach, ["kind"]).selectExpr(
+            "indexer",
+            "node",
+            "if(by_kind > 0, first_member, node) AS anchor",
+            "size AS bad_buckets",
+            "by_kind + ifnull(own, 0) AS links",
+        )
+    )
+
+    # A kind with any link is connected as a whole, so its members hang on the first of them.
+    memberships = indexers.selectExpr("node AS one", "anchor AS other")
+    components = connected_components(union_all([kind_links, own_links, memberships]))
     grouped = with_group_totals(
-        placed, ["component", "loner"], group_id=F.min("indexer"), group_size=F.count("*")
+        indexers.join(components, "node"),
+        ["component"],
+        group_id=F.min("indexer"),
+        group_size=F.count("*"),
     )
     return grouped.select("indexer", "group_id", "group_size", "bad_buckets", "links")

@@ -9,7 +9,14 @@ from gaugeline.functions.buckets import BUCKET_SECONDS, on_calendar
 from gaugeline.functions.measures import times_queries, totals
 from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.operators.relational import join_matching_nulls, union_all, with_group_totals
-from gaugeline.operators.trust import DOCUMENT, NAMING_CALL, named_by, with_numbers
+from gaugeline.operators.trust import (
+    DOCUMENT,
+    FEED_BUCKET,
+    LINEAGE,
+    NAMING_CALL,
+    named_by,
+    with_numbers,
+)
 from gaugeline.topics import INDEXER, Topic
 from gaugeline.workspace import broadcast_if_small
 
@@ -34,14 +41,16 @@ def rejected_documents(rows: Mapping[Topic, DataFrame], published: DataFrame) ->
     return rejected.groupBy(*DOCUMENT_KEY).agg(*totals("row_count"))
 
 
-def superseded_documents(trusted: Mapping[Topic, DataFrame]) -> DataFrame:
-    """The trusted documents that lose a bucket to an earlier one, with what they held there."""
+def document_sums(rows: DataFrame) -> DataFrame:
+    """The rows and queries that each document holds in each bucket."""
+    claim = rows.groupBy(*FEED_BUCKET, *LINEAGE, "cid")
+    return claim.agg(F.count("*").alias("row_count"), *totals("query_count"))
+
+
+def superseded_documents(trusted_sums: Mapping[Topic, DataFrame]) -> DataFrame:
+    """Of trusted :func:`document_sums`, those that lose their bucket to an earlier document."""
     bucket = ["topic", "feed", "bucket_start"]
-    claims = (
-        _tagged(trusted, "feed", "start_epoch AS bucket_start", *DOCUMENT, "cid", "query_count")
-        .groupBy(*bucket, *DOCUMENT, "cid")
-        .agg(F.count("*").alias("row_count"), *totals("query_count"))
-    )
+    claims = _tagged(trusted_sums, "*").withColumnRenamed("start_epoch", "bucket_start")
     return (
         with_group_totals(claims, bucket, winner=F.min(F.struct(*DOCUMENT, "cid")))
         .where(F.struct(*DOCUMENT) != F.col("winner").dropFields("cid"))

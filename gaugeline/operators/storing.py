@@ -1,7 +1,7 @@
 """New calls, documents and rows in the store's own layout.
 
 A stored row is identified by its block and a *slot*, its ``log_index``. ``_seq`` records the order
-of storing within a table, so that incremental jobs can tell what is new.
+of storing, so that incremental jobs can tell what is new. All rows of one commit share theirs.
 """
 
 from collections.abc import Mapping
@@ -13,13 +13,12 @@ from gaugeline.functions.numbers import to_text
 from gaugeline.operators.calls import CALL_KEY
 from gaugeline.operators.documents import Resolution
 from gaugeline.operators.postings import DOCUMENT_KEY, document_records
-from gaugeline.operators.relational import union_all, with_offsets
+from gaugeline.operators.relational import union_all
 from gaugeline.sources.schemas import STORE_TABLES
 from gaugeline.topics import EPOCHS, TOPICS
-from gaugeline.workspace import materialize
 
 
-def _position(slot: str, sequence: str) -> list[str]:
+def _position(slot: str, seq: int) -> list[str]:
     return [
         "block_number",
         "block_hash",
@@ -27,64 +26,46 @@ def _position(slot: str, sequence: str) -> list[str]:
         "tx_hash",
         f"{slot} AS log_index",
         "feed AS address",
-        f"{sequence} AS _seq",
+        f"bigint({seq}) AS _seq",
     ]
 
 
-def occupancy(store: Mapping[str, DataFrame]) -> DataFrame:
-    """The highest slot and ``_seq`` that each block has in any store table."""
-    positions = union_all(store[name].select(*CALL_KEY, "_seq") for name in STORE_TABLES)
-    return positions.groupBy("block_number").agg(
-        F.max("log_index").alias("log_index"), F.max("_seq").alias("_seq")
-    )
+def positions(store: Mapping[str, DataFrame]) -> DataFrame:
+    """The block, slot and ``_seq`` of the rows of all store tables."""
+    return union_all(store[name].select(*CALL_KEY, "_seq") for name in STORE_TABLES)
 
 
-def stored_calls(calls: DataFrame, first_seq: int) -> DataFrame:
-    """Decoded calls as rows of the calls table, numbered in chain order."""
-    numbered = with_offsets(calls, [], [F.col(name) for name in CALL_KEY])
-    return numbered.selectExpr(
-        *_position("log_index", f"{first_seq} + offset"), "payload AS _payload", "tx_from"
-    )
+def stored_calls(calls: DataFrame, seq: int) -> DataFrame:
+    """Decoded calls as rows of the calls table."""
+    return calls.selectExpr(*_position("log_index", seq), "payload AS _payload", "tx_from")
 
 
-def assign_slots(
-    documents: DataFrame, occupied: DataFrame, first_seq: int, parts: int = 1
-) -> DataFrame:
-    """Give each document a ``slot`` and a ``seq``, and reserve the following ones for its rows.
+def assign_slots(documents: DataFrame, occupied: DataFrame) -> DataFrame:
+    """Give each document a ``slot`` above all ``occupied`` in its block, and the next to its rows.
 
-    Slots start above all that ``occupied`` lists for the block. ``part`` cuts the documents, in
-    block order, into ``parts`` stretches with about as many rows each. The window holds one row
-    per document named in a block, which the chain's block size limits.
+    The window holds one row per document named in a block, which the chain's block size limits.
     """
     width = F.col("row_count") + 1
-    order = [F.col("block_number"), F.col("topic"), F.col("cid")]
+    earlier = F.sum(width).over(Window.partitionBy("block_number").orderBy("topic", "cid")) - width
     free = occupied.groupBy("block_number").agg((F.max("log_index") + 1).alias("first_free"))
-    in_block = F.col("offset") - F.min("offset").over(Window.partitionBy("block_number"))
-    return materialize(
-        with_offsets(documents, [], order, width)
-        .join(free, "block_number", "left")
-        .select(
-            *documents.columns,
-            (F.coalesce("first_free", F.lit(0)) + in_block).alias("slot"),
-            (F.col("offset") + first_seq).alias("seq"),
-            F.floor(F.col("offset") * parts / F.col("group_weight")).alias("part"),
-        )
-    )
+    return documents.join(free, "block_number").withColumn("slot", F.col("first_free") + earlier)
 
 
-def stored_documents_and_rows(resolution: Resolution, placed: DataFrame) -> dict[str, DataFrame]:
+def stored_documents_and_rows(
+    resolution: Resolution, placed: DataFrame, seq: int
+) -> dict[str, DataFrame]:
     """What the documents from :func:`assign_slots` add to each topic's two tables."""
     tables = {}
     for topic in TOPICS:
         tables[topic.documents_table] = placed.where(F.col("topic") == topic.label).selectExpr(
-            *_position("slot", "seq"), "cid", "'' AS content", "'true' AS verified"
+            *_position("slot", seq), "cid", "'' AS content", "'true' AS verified"
         )
         as_text = {name: to_text(F.col(name)) for name in (*EPOCHS, *topic.measures)}
         tables[topic.rows_table] = (
             resolution.rows(topic, placed)
             .withColumns(as_text)
             .selectExpr(
-                *_position("slot + 1 + element", "seq + 1 + element"),
+                *_position("slot + 1 + element", seq),
                 "cid",
                 "slot AS document_log_index",
                 "source_log_index",

@@ -16,6 +16,7 @@ from gaugeline.operators.calls import CALL_KEY, OWNER
 from gaugeline.operators.documents import Resolution
 from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.operators.relational import union_all
+from gaugeline.operators.trust import block_range
 from gaugeline.plans.ingest import landed_calls
 from gaugeline.plans.views import Views
 from gaugeline.sources.parquet import publish
@@ -26,23 +27,30 @@ from gaugeline.workspace import materialize, output_folder
 def _plan_commits(
     store: Tables, resolution: Resolution, new_calls: DataFrame | None = None, parts: int = 1
 ) -> Iterator[dict[str, DataFrame]]:
-    """The additions to the store, in up to ``parts`` commits of similar size and in block order.
+    """The additions to the store, as up to ``parts`` commits of consecutive stretches of blocks.
 
     The calls go into the first commit, because a document is trusted through its call.
     """
-    occupied = materialize(storing.occupancy(store))
+    occupied = storing.positions(store)
     first_seq = (occupied.agg(F.max("_seq")).first()[0] or 0) + 1
-    pending = {}
+    opening = {}
     if new_calls is not None and not new_calls.isEmpty():
-        pending["payload_calls"] = storing.stored_calls(new_calls, first_seq)
+        opening["payload_calls"] = storing.stored_calls(new_calls, first_seq)
         occupied = union_all([occupied, new_calls.select(*CALL_KEY)])
-    placed = storing.assign_slots(resolution.documents, occupied, first_seq, parts)
-    for part in sorted(row.part for row in placed.select("part").distinct().collect()):
-        in_part = placed.where(F.col("part") == part)
-        yield pending | storing.stored_documents_and_rows(resolution, in_part)
-        pending = {}
-    if pending:
-        yield pending
+
+    low, high = block_range(resolution.documents)
+    if low > high:
+        if opening:
+            yield opening
+        return
+    block = F.col("block_number")
+    nearby = occupied.where(block.between(low, high))
+    placed = materialize(storing.assign_slots(resolution.documents, nearby))
+    stretch = (high - low) // parts + 1
+    for seq, start in enumerate(range(low, high + 1, stretch), first_seq):
+        in_stretch = placed.where(block.between(start, start + stretch - 1))
+        tables = storing.stored_documents_and_rows(resolution, in_stretch, seq)
+        yield opening | tables if seq == first_seq else tables
 
 
 def merge_landing(

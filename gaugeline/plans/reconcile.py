@@ -3,12 +3,13 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators import checks, recompute, rollups
+from gaugeline.operators import checks, health, recompute, rollups
 from gaugeline.plans.ingest import landed_attempts, resolve_landed
 from gaugeline.plans.parameters import REPORT_DAY
 from gaugeline.plans.views import open_views
@@ -123,6 +124,17 @@ def run_checks(
     return publish(summary, output_dir, "check_summary")
 
 
+def _computed_once(build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
+    """An input of several checks, materialized by the first of their threads that asks for it."""
+    lock, compute = Lock(), cache(lambda: materialize(build()))
+
+    def get() -> DataFrame:
+        with lock:
+            return compute()
+
+    return get
+
+
 def check_suite(
     spark: SparkSession,
     data_dir: str,
@@ -132,11 +144,15 @@ def check_suite(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Run all four reconciliation checks and report which pass."""
-    source = (spark, data_dir)
+    views = open_views(spark, data_dir, settings)
+    days = _computed_once(lambda: views.feed_days)
+    buckets = _computed_once(lambda: views.counted_buckets)
     suite = {
-        "parity_check": partial(_parity_differences, *source, settings),
-        "freshness_check": partial(freshness_check, *source, settings=settings),
-        "day_resolution_check": partial(day_resolution_check, *source, settings=settings),
-        "day_complete_check": partial(day_complete_check, *source, day=day, settings=settings),
+        "parity_check": lambda: _parity_differences(spark, data_dir, settings),
+        "freshness_check": lambda: checks.freshness_check(
+            health.feed_freshness(days(), views.tables["feeds"]), buckets()
+        ),
+        "day_resolution_check": lambda: checks.day_resolution_check(days(), buckets()),
+        "day_complete_check": lambda: checks.day_complete_check(days(), day),
     }
     return run_checks(spark, suite, output_folder(spark, output_dir))

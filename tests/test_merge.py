@@ -43,8 +43,8 @@ def test_a_merge_that_is_stopped_and_resumed_becomes_part_of_the_store(spark, da
     resumed = fates(merge.merge_landing(spark, data, output_dir=data))
 
     others = {"refused": 1, "unresolved": 1}
-    assert stopped == {"already_present": 1, "stored": 1, "left_for_next_run": 2, **others}
-    assert resumed == {"already_present": 2, "stored": 2, **others}
+    assert stopped == {"already_present": 1, "stored": 2, "left_for_next_run": 1, **others}
+    assert resumed == {"already_present": 3, "stored": 1, **others}
     facts = tuples(daily.indexer_attempts(spark, data), "indexer", "query_count", "avg_latency_ms")
     assert facts == [("new", 2, 1e-7), ("old", 1, None), (None, None, None)]
 
