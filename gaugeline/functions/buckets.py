@@ -29,6 +29,12 @@ def utc_day(epoch: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch / DAY_SECONDS).try_cast("int"))
 
 
+def days_between(first: Column, last: Column) -> Column:
+    """The UTC dates from that of one epoch to that of a later one."""
+    midnights = F.sequence(first - F.pmod(first, F.lit(DAY_SECONDS)), last, F.lit(DAY_SECONDS))
+    return F.transform(midnights, utc_day)
+
+
 def day_start(day: Column) -> Column:
     """The first second of a UTC date, as an epoch."""
     return F.unix_date(day).cast("bigint") * DAY_SECONDS

@@ -5,6 +5,7 @@ was. A logistic regression weighs them against the indexer's record.
 """
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,9 +15,6 @@ from gaugeline.functions.measures import is_eligible
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.workspace import materialize
 
-# The ROC curve is drawn through this many steps of probability.
-_CURVE_STEPS = 10_000
-
 
 def examples(indexer_buckets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each judged bucket with ``is_bad`` and with ``clues`` from strictly earlier buckets.
@@ -76,17 +74,13 @@ def forecast(all_examples: DataFrame, cut: int) -> DataFrame:
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
     """The area under the ROC curve, and the mean squared error beside that of the baseline."""
-    steps = forecasts.groupBy(F.floor(F.col("probability") * _CURVE_STEPS).alias("step")).agg(
-        F.expr("count_if(is_bad) AS bad"),
-        F.expr("count_if(NOT is_bad) AS good"),
-        F.expr("sum(pow(probability - int(is_bad), 2)) AS error"),
-        F.expr("sum(pow(baseline - int(is_bad), 2)) AS baseline_error"),
-    )
-    outranked = F.sum("good").over(Window.orderBy("step")) - F.col("good") / 2
-    return steps.withColumn("outranked", outranked).selectExpr(
-        "sum(bad + good) AS buckets",
-        "sum(bad) AS bad_buckets",
-        "try_divide(try_divide(sum(bad * outranked), sum(bad)), sum(good)) AS area_under_roc",
-        "sum(error) / sum(bad + good) AS mean_squared_error",
-        "sum(baseline_error) / sum(bad + good) AS baseline_mean_squared_error",
+    outcome, chance = F.col("is_bad").cast("double"), F.col("probability")
+    scored = forecasts.select(outcome.alias("label"), chance.alias("rawPrediction"))
+    area = None if scored.isEmpty() else BinaryClassificationEvaluator().evaluate(scored)
+    return forecasts.agg(
+        F.count("*").alias("buckets"),
+        F.count_if("is_bad").alias("bad_buckets"),
+        F.lit(area).cast("double").alias("area_under_roc"),
+        F.avg((chance - outcome) ** 2).alias("mean_squared_error"),
+        F.avg((F.col("baseline") - outcome) ** 2).alias("baseline_mean_squared_error"),
     )

@@ -20,6 +20,7 @@ from gaugeline.functions.buckets import (
 )
 from gaugeline.functions.measures import totals
 from gaugeline.topics import TOPICS
+from gaugeline.workspace import materialize
 
 FEED_DAY = ["feed", "day", "topic"]
 DAY_COUNTS = ["buckets_posted", "buckets_stored", "unresolved_documents"]
@@ -122,11 +123,12 @@ def day_bounds(spark: SparkSession) -> DataFrame:
 
 def day_calendar(resolution: DataFrame) -> DataFrame:
     """Every day from a feed's first posting to its last, so that wholly silent days show."""
-    dated = resolution.where(on_calendar(day_start(F.col("day"))))
+    midnight = day_start(F.col("day"))
+    dated = materialize(resolution.where(on_calendar(midnight)))
     calendar = (
         dated.groupBy("feed")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-        .select("feed", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+        .agg(F.min(midnight).alias("first"), F.max(midnight).alias("last"))
+        .select("feed", F.explode(days_between(F.col("first"), F.col("last"))).alias("day"))
         .withColumn("topic", each_topic())
     )
     status = (

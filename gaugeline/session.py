@@ -10,6 +10,11 @@ TUNING = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ingestion keeps a little state for every document, which belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default of 100 generated classes is fewer than one streaming batch uses.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes seconds per JVM, and the names here are plain ASCII.

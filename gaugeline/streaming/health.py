@@ -8,7 +8,7 @@ from gaugeline.operators import cadence, health, postings
 from gaugeline.operators.relational import union_all
 from gaugeline.sources.parquet import PartitionedTable, publish
 from gaugeline.sources.published import day_table, whole_table
-from gaugeline.streaming.job import StreamingJob
+from gaugeline.streaming.job import StatefulJob, StreamingJob
 from gaugeline.topics import TOPICS
 
 # A posting and its document share a block, so both are journaled by stretches of this many blocks.
@@ -82,7 +82,7 @@ class FeedHealth(_PostingMatcher):
         return whole_table(self.spark, self.folder, "feed_freshness")
 
 
-class PostingGaps(StreamingJob):
+class PostingGaps(StatefulJob):
     """Keeps the open gaps in each feed's postings. A late posting shrinks, splits or closes one.
 
     Session windows hold the unbroken runs of buckets as state, and merge two runs when a posting

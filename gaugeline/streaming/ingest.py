@@ -10,12 +10,12 @@ from gaugeline.operators.relational import union_all
 from gaugeline.sources.ingested import IngestedDocuments
 from gaugeline.sources.parquet import listed_files, read_parquet
 from gaugeline.sources.schemas import SCHEMAS
-from gaugeline.streaming.job import StreamingJob
+from gaugeline.streaming.job import StatefulJob
 from gaugeline.topics import TOPICS
 from gaugeline.workspace import materialize
 
 
-class Ingest(StreamingJob):
+class Ingest(StatefulJob):
     """Stores each requested document with its typed rows exactly once.
 
     A stream-stream join lets a request wait for an intact fetch, or the fetch for a request, for
