@@ -58,13 +58,15 @@ def _pieces(length: Column, size: int) -> Column:
 def leaf_nodes(content: Column, block_bytes: int = BLOCK_BYTES) -> Column:
     """The bottom level of the tree over binary ``content``."""
 
-    def leaf(start: Column) -> Column:
-        size = F.least(F.length(content) - start + 1, F.lit(block_bytes))
-        data = F.when(size > 0, _field("12", F.substr(content, start, size))).otherwise(_raw(""))
+    def leaf(block: Column) -> Column:
+        size = F.length(block)
+        data = F.when(size > 0, _field("12", block)).otherwise(_raw(""))
         file_part = F.concat(_raw("0802"), data, _raw("18"), _varint(size))
         return _node(_field("0a", file_part), size, F.lit(0))
 
-    return F.transform(_pieces(F.length(content), block_bytes), leaf)
+    starts = _pieces(F.length(content), block_bytes)
+    blocks = F.transform(starts, lambda start: F.substr(content, start, F.lit(block_bytes)))
+    return F.transform(blocks, leaf)
 
 
 def parent_nodes(nodes: Column, links_per_node: int = LINKS_PER_NODE) -> Column:

@@ -75,6 +75,20 @@ def verify(requests: DataFrame, fetched: DataFrame, manifest: DataFrame) -> Data
     )
 
 
+def _has_bad_element(items: Column, content: Column, topic: Topic) -> Column:
+    """Whether the elements failed to parse, or did so with a fault that the parser lets pass."""
+
+    def is_misfit(item: Column) -> Column:
+        faults = [~json_type(item[name]).isin("STRING", "VOID") for name in topic.names]
+        faults += [item[name] < 0 for name in EPOCHS]
+        return reduce(or_, faults, item.isNull())
+
+    # An epoch is digits alone, and only the text can tell -0 from 0.
+    has_zero = F.exists(items, lambda item: F.least(*(item[name] for name in EPOCHS)) == 0)
+    signed_zero = has_zero & content.rlike(rf'"({"|".join(EPOCHS)})"\s*:\s*-0')
+    return items.isNull() | F.exists(items, is_misfit) | signed_zero
+
+
 def parse(texts: DataFrame, topic: Topic) -> DataFrame:
     """Explode each ``content`` into the topic's typed fields, numbered by ``element``.
 
@@ -82,22 +96,13 @@ def parse(texts: DataFrame, topic: Topic) -> DataFrame:
     the array's length as ``elements`` and a ``reason``, which is null unless refused.
     """
     content = F.col("content")
-
-    def is_signed(epoch: Column, name: str) -> Column:
-        return (epoch < 0) | ((epoch == 0) & content.rlike(rf'"{name}"\s*:\s*-0'))
-
-    def is_misfit(item: Column) -> Column:
-        faults = [~json_type(item[name]).isin("STRING", "VOID") for name in topic.names]
-        faults += [is_signed(item[name], name) for name in EPOCHS]
-        return reduce(or_, faults, item.isNull())
-
     # Names are read as variants, because the parser would quietly turn a number into a string.
     # Only a document that fails to parse as declared is parsed again, to learn its length.
     length = F.coalesce(F.array_size("items"), F.array_size(parse_array(content, "string")))
     reason = (
         F.when(F.col("elements").isNull(), "not_array")
         .when(F.col("elements") > topic.max_rows, "too_many_rows")
-        .when(F.col("items").isNull() | F.exists("items", is_misfit), "bad_element")
+        .when(_has_bad_element(F.col("items"), content, topic), "bad_element")
     )
     carried = [*texts.drop("content").columns, "elements", "reason"]
     admitted = F.when(F.col("reason").isNull(), F.col("items"))
