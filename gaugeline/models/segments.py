@@ -1,5 +1,7 @@
 """Service profiles: indexer-days clustered by success, latency, lag and volume."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Row
@@ -7,7 +9,10 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import is_credible
 from gaugeline.settings import DEFAULTS, Settings
-from gaugeline.workspace import materialize
+from gaugeline.workspace import in_parallel, materialize
+
+# K-means can settle in a poor optimum, so the best of this many starts is kept.
+_STARTS = 4
 
 # Latency, lag and volume span orders of magnitude, so they are compared on a log scale.
 _AXES = {
@@ -47,8 +52,12 @@ def segment(indexer_days: DataFrame, count: int = 5, settings: Settings = DEFAUL
     if not any(deviation for _, deviation in scales):
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=count, maxIter=40, tol=0.01, seed=1, predictionCol="segment").fit(vectors)
-    return model.transform(vectors).drop("features")
+    starts = [
+        partial(KMeans(k=count, maxIter=40, tol=0.02, seed=seed).fit, vectors)
+        for seed in range(_STARTS)
+    ]
+    best = min(in_parallel(days.sparkSession, starts), key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("segment").transform(vectors).drop("features")
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:

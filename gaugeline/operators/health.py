@@ -15,6 +15,7 @@ from gaugeline.functions.buckets import (
     FIRST_EPOCH,
     LAST_EPOCH,
     day_start,
+    days_between,
     on_calendar,
     utc_day,
 )

@@ -64,10 +64,11 @@ def with_offsets(
     shifted by the ranges before it, so only one total per range meets in one place.
     """
     weight = F.lit(1) if weight is None else weight
+    # A sum recomputed after a failure can differ in its last bit, and would then change ranges.
     ranged = materialize(
-        frame.repartitionByRange(*keys, *order).withColumns(
-            {"_range": F.spark_partition_id(), "_weight": weight}
-        )
+        materialize(frame)
+        .repartitionByRange(*keys, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_weight": weight})
     )
     group = Window.partitionBy(*keys)
     shifts = (

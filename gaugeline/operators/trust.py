@@ -28,15 +28,28 @@ NAMING_CALL = ("block_number", "source_log_index")
 LINEAGE = (*DOCUMENT, "source_log_index")
 
 
-def with_numbers(rows: DataFrame, topic: Topic) -> DataFrame:
-    """Stored rows with ``address`` as ``feed``, and with epochs and measures as numbers."""
-    text = {name for name, kind in rows.dtypes if kind == "string"}
-    casts = {name: to_integer(name) for name in EPOCHS if name in text}
-    casts |= {name: to_number(name) for name in topic.measures if name in text}
+def _text_columns(rows: DataFrame) -> set[str]:
+    return {name for name, kind in rows.dtypes if kind == "string"}
+
+
+def with_epochs(rows: DataFrame) -> DataFrame:
+    """Stored rows with ``address`` as ``feed``, and with their epochs as numbers."""
+    casts = {name: to_integer(name) for name in _text_columns(rows).intersection(EPOCHS)}
+    return rows.withColumns(casts).withColumnRenamed("address", "feed")
+
+
+def with_measures(rows: DataFrame, topic: Topic) -> DataFrame:
+    """Stored rows with their measures as numbers."""
+    casts = {name: to_number(name) for name in _text_columns(rows).intersection(topic.measures)}
     if "most_recent_query_ts" in topic.measures:
         milliseconds = casts.get("most_recent_query_ts", F.col("most_recent_query_ts"))
         casts["most_recent_query_ts"] = nearest_integer(milliseconds)
-    return rows.withColumns(casts).withColumnRenamed("address", "feed")
+    return rows.withColumns(casts)
+
+
+def with_numbers(rows: DataFrame, topic: Topic) -> DataFrame:
+    """Stored rows, fully typed."""
+    return with_measures(with_epochs(rows), topic)
 
 
 def with_day(rows: DataFrame) -> DataFrame:

@@ -67,22 +67,26 @@ class Views:
         choose = partial(self._choose_counted, topic)
         return trust.filter_by_claims(rows, trust.LINEAGE, choose, self.lazy)
 
+    def _dated(self, topic: Topic) -> DataFrame:
+        rows = trust.with_day(trust.with_epochs(self._read(topic.rows_table, topic)))
+        return rows if self.days is None else rows.where(F.col("day").isin(list(self.days)))
+
     def typed(self, topic: Topic) -> DataFrame:
         """All of a topic's rows that have a day, trusted or not, with numbers as numbers."""
-        rows = trust.with_day(trust.with_numbers(self._read(topic.rows_table, topic), topic))
-        return rows if self.days is None else rows.where(F.col("day").isin(list(self.days)))
+        return trust.with_measures(self._dated(topic), topic)
 
     def trusted_claims(self, topic: Topic) -> DataFrame:
         """The buckets and documents of a topic's trusted rows, without reading any measure."""
-        return self._choose_trusted(topic, trust.bucket_claims(self.typed(topic), trust.LINEAGE))
+        return self._choose_trusted(topic, trust.bucket_claims(self._dated(topic), trust.LINEAGE))
 
     def trusted(self, topic: Topic) -> DataFrame:
         """A topic's rows from accepted documents of listed publishers, reposts included."""
-        return self.keep_trusted(topic, self.typed(topic)).selectExpr(*facts.trusted_columns(topic))
+        rows = trust.with_measures(self.keep_trusted(topic, self._dated(topic)), topic)
+        return rows.selectExpr(*facts.trusted_columns(topic))
 
     def counted(self, topic: Topic) -> DataFrame:
         """A topic's trusted rows from the first document of each feed and bucket."""
-        return self.keep_counted(topic, self.typed(topic))
+        return trust.with_measures(self.keep_counted(topic, self._dated(topic)), topic)
 
     @cached_property
     def counted_buckets(self) -> DataFrame:

@@ -16,6 +16,7 @@ _SCHEMAS = {
     "namings": f"{_DOCUMENT}, source_log_index bigint, feed string",
     "documents": f"{_DOCUMENT}, row_count bigint",
     "refusals": f"{_DOCUMENT}, reason string, elements bigint",
+    "refusal_counts": "topic string, reason string, documents bigint",
     **{
         topic.rows_table: f"block_number bigint, cid string, element bigint, {topic.columns()}"
         for topic in TOPICS
@@ -45,6 +46,11 @@ class IngestedDocuments:
         """One row per intact document that did not fit."""
         return self._read("refusals")
 
+    def refusal_counts(self) -> DataFrame:
+        """How many documents were refused so far, per topic and reason."""
+        per_commit = self._read("refusal_counts")
+        return per_commit.groupBy("topic", "reason").agg(F.sum("documents").alias("documents"))
+
     def settled(self) -> DataFrame:
         """The topic, block and cid of all that was stored or refused."""
         return self._read("documents").select(*_KEY).union(self.refusals().select(*_KEY))
@@ -72,6 +78,8 @@ class IngestedDocuments:
     ) -> None:
         """Add to all tables in one commit. Columns that a table does not declare are dropped."""
         tables = {"namings": namings, "documents": documents, "refusals": refusals}
+        reasons = refusals.groupBy("topic", "reason")
+        tables["refusal_counts"] = reasons.agg(F.count("*").alias("documents"))
         tables |= {topic.rows_table: frame for topic, frame in rows.items()}
         declared = {
             table: frame.selectExpr(*StructType.fromDDL(_SCHEMAS[table]).names)

@@ -3,11 +3,12 @@
 import gzip
 import hashlib
 import json
+from collections import Counter
 
 import pytest
 
 from gaugeline.plans import ingest
-from gaugeline.sources.document_files import document_inventory, read_document_files
+from gaugeline.sources.ingested import IngestedDocuments
 from gaugeline.topics import INDEXER, QUERY
 from tests.compare import only, records, tuples
 from tests.folders import (
@@ -51,7 +52,11 @@ def test_a_misfitting_document_is_refused_whole(spark, folder, output_dir):
     }
     counts = spark.read.parquet(f"{output_dir}/refused_document_counts")
     assert tuples(counts) == [("query", len(refusals))]
-    assert ingest.ingest_result_documents(spark, data).count() == 2 + 1 + QUERY.max_rows
+
+    rows = ingest.ingest_result_documents(spark, data, output_dir=output_dir)
+    assert rows.count() == 2 + 1 + QUERY.max_rows
+    recorded = IngestedDocuments(spark, f"{output_dir}/ingested_documents").refusal_counts()
+    assert dict(tuples(recorded, "reason", "documents")) == Counter(filter(None, VERDICTS.values()))
 
 
 def test_one_intact_fetch_is_enough_whatever_came_before_or_after(spark, folder):
@@ -129,7 +134,7 @@ def test_files_are_read_whole_and_a_broken_one_stops_nothing(spark, documents_di
     }.items():
         (documents_dir / name).write_bytes(content)
 
-    inventory = document_inventory(read_document_files(spark, str(documents_dir.parent)))
+    inventory = ingest.scan_documents(spark, str(documents_dir.parent))
     whole = (len(text), hashlib.sha256(text).hexdigest(), 2)
     assert [row[:1] + row[2:] for row in tuples(inventory)] == [
         ("indexer", 300, "QmPlain", *whole),

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from gaugeline.cli import JOBS, STREAMS, build_parser, main
-from gaugeline.plans import daily, serving
+from gaugeline.plans import catalog, daily, serving
 from tests.compare import only, tuples
 from tests.folders import DAY, attempt, bucket
 
@@ -16,10 +16,10 @@ from tests.folders import DAY, attempt, bucket
 def test_all_tables_and_views_can_be_queried_by_name(spark, folder):
     folder.post(bucket(0), attempt("a", 60, 30))
     session = spark.newSession()
-    serving.register_views(session, folder.write())
+    catalog.register_views(session, folder.write())
 
     registered = {table.name for table in session.catalog.listTables()}
-    assert registered >= {*serving.DASHBOARD_NAMES, *serving.DASHBOARD_NAMES.values()}
+    assert registered >= {*catalog.DASHBOARD_NAMES, *catalog.DASHBOARD_NAMES.values()}
     assert tuples(session.sql("SELECT success_rate FROM qos_indexer_daily")) == [(0.5,)]
     assert tuples(session.sql("SELECT require_verified FROM settings")) == [(True,)]
     calendar = session.sql("SELECT min(day), max(last_start_epoch) FROM day_bounds")
@@ -66,10 +66,11 @@ def test_a_settings_table_can_be_a_csv_file(spark, folder):
 def test_the_command_line_runs_sql_with_changed_settings(spark, folder, output_dir):
     folder.post(bucket(0), attempt("unverified"), verified="false")
     options = ["--set", "require_verified=false", "--save", output_dir, "--format", "json"]
+    statement = "SELECT indexer, verified FROM QoS_Indexer_Attempt"
 
-    assert main(["run_sql", folder.write(), "SELECT indexer FROM Indexer_Bucket", *options]) == 0
+    assert main(["run_sql", folder.write(), statement, *options]) == 0
     (saved,) = Path(output_dir).glob("*.json")
-    assert json.loads(saved.read_text()) == {"indexer": "unverified"}
+    assert json.loads(saved.read_text()) == {"indexer": "unverified", "verified": False}
 
 
 def test_the_command_line_publishes_one_day(spark, folder, output_dir, capsys):
