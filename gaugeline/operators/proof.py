@@ -9,6 +9,8 @@ from gaugeline.operators.documents import fetches
 
 _VERSION_0_CID = rf"^Qm[{BASE58}]{{{CID_LENGTH - 2}}}\z"
 
+_COLUMNS = ("cid", "content_cid", "status", "sha256", "content_bytes", "blocks", "first_fetched_at")
+
 
 def prove(fetched: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per cid and distinct text fetched for it, with the identifier that the text has.
@@ -32,10 +34,10 @@ def prove(fetched: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         .otherwise("unsupported")
     )
     return (
-        tree.select("cid", "fetched_at", "blocks", F.inline(nodes))
-        .groupBy("cid", "hash", F.col("content").alias("content_bytes"), "blocks")
+        tree.select("cid", "sha256", "fetched_at", "blocks", F.inline(nodes))
+        .groupBy("cid", "sha256", "hash", F.col("content").alias("content_bytes"), "blocks")
         .agg(F.min("fetched_at").alias("first_fetched_at"))
         .withColumn("content_cid", content_ids.base58_identifier(F.col("hash")))
         .withColumn("status", status)
-        .select("cid", "content_cid", "status", "content_bytes", "blocks", "first_fetched_at")
+        .select(*_COLUMNS)
     )

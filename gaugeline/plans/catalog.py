@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,15 +90,17 @@ def register_views(
     spark: SparkSession,
     data_dir: str,
     names: Iterable[str] | None = None,
+    day: date | None = None,
     facts_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> None:
     """Make tables and derived results available to ``spark.sql`` as temporary views.
 
-    By default these are all :data:`SQL_NAMES` but the landing area's. Nothing is computed here,
-    and a statement's filter on ``day`` is applied before any row is aggregated.
+    By default these are all :data:`SQL_NAMES` but the landing area's. A statement's filter on
+    ``day`` is applied before any row is aggregated. Where statements need one ``day`` only, giving
+    it here settles that day's files and documents up front, and they read nothing else.
     """
-    views = open_views(spark, data_dir, settings, facts_dir=facts_dir, lazy=True)
+    views = open_views(spark, data_dir, settings, day, facts_dir, lazy=day is None)
     for name in SQL_NAMES - _LANDING_NAMES if names is None else names:
         own_name = DASHBOARD_NAMES.get(name, name)
         relation = _relation(spark, views, own_name)

@@ -88,6 +88,14 @@ def cid_proof(spark: SparkSession, data_dir: str, *, documents_dir: str | None =
     return proof.prove(Tables(spark, data_dir, documents_dir=documents_dir)["fetched_documents"])
 
 
+def proven_digests(
+    spark: SparkSession, data_dir: str, *, documents_dir: str | None = None
+) -> DataFrame:
+    """A digest manifest of the proven documents, for a feed whose publisher supplies none."""
+    proofs = cid_proof(spark, data_dir, documents_dir=documents_dir)
+    return proofs.where("status = 'proven'").select("cid", "sha256")
+
+
 def refused_documents(
     spark: SparkSession,
     data_dir: str,

@@ -68,6 +68,14 @@ def test_well_known_files_are_proven_and_altered_ones_are_not(spark, folder):
     ]
 
 
+def test_proofs_can_stand_in_for_a_manifest(spark, folder):
+    for content in ("hello world\n", "altered"):
+        folder.fetch(HELLO_WORLD, content)
+
+    digest = hashlib.sha256(b"hello world\n").hexdigest()
+    assert tuples(ingest.proven_digests(spark, folder.write())) == [(HELLO_WORLD, digest)]
+
+
 def test_texts_of_many_blocks_and_levels_are_proven(spark, folder):
     block_bytes = 512
     full_node = block_bytes * LINKS_PER_NODE
