@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gaugeline.operators import audit, facts, health, lag, postings, rollups, trust
 from gaugeline.operators.relational import union_all
 from gaugeline.settings import DEFAULTS, Settings
-from gaugeline.sources.published import fact_table
+from gaugeline.sources.published import read_facts
 from gaugeline.sources.tables import Tables
 from gaugeline.topics import INDEXER, QUERY, TOPICS, Topic
 
@@ -222,5 +222,5 @@ def open_views(
     tables = Tables(spark, data_dir, days=days)
     if not facts_dir:
         return Views(tables, settings, days, lazy)
-    trusted_rows = {topic: fact_table(spark, facts_dir, topic).read(days) for topic in TOPICS}
+    trusted_rows = {topic: read_facts(spark, facts_dir, topic, days) for topic in TOPICS}
     return TrustedViews(trusted_rows, tables, settings, days, lazy)

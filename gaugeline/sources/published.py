@@ -1,5 +1,8 @@
 """The published tables that later runs read again, with their declared schemas."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.sources import files
@@ -79,3 +82,13 @@ def fact_schema(topic: Topic) -> str:
 def fact_table(spark: SparkSession, facts_dir: str, topic: Topic) -> PartitionedTable:
     """A topic's trusted rows with native types, divided by day."""
     return PartitionedTable(spark, f"{facts_dir}/trusted_{topic.rows_table}", fact_schema(topic))
+
+
+def read_facts(
+    spark: SparkSession, facts_dir: str, topic: Topic, days: Collection[date] | None = None
+) -> DataFrame:
+    """Some or all days of a fact table. A missing table is an error, not a time without traffic."""
+    table = fact_table(spark, facts_dir, topic)
+    if not files.exists(spark, table.path):
+        raise FileNotFoundError(f"No fact table at {table.path}; write_facts makes one.")
+    return table.read(days)

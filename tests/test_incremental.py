@@ -3,6 +3,8 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from gaugeline.plans import daily, incremental
 from gaugeline.plans.views import open_views
 from gaugeline.sources import parquet
@@ -56,6 +58,11 @@ def test_one_day_reads_only_the_store_files_that_hold_it(large_spark, folder):
     assert len(views.tables["attempt_rows"].inputFiles()) == 2
 
 
+def test_a_mistyped_facts_folder_does_not_empty_the_published_table(spark, folder, output_dir):
+    with pytest.raises(FileNotFoundError):
+        daily.indexer_daily(spark, folder.write(), facts_dir=f"{output_dir}/nowhere")
+
+
 def test_a_day_without_rows_publishes_nothing(spark, noisy_folder):
     silent_day = DAY + timedelta(days=400)
     assert daily.indexer_daily(spark, str(noisy_folder.path), day=silent_day).isEmpty()
