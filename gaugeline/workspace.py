@@ -86,8 +86,6 @@ def is_tiny(frame: DataFrame) -> bool:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat, materialized frame and tell whether it is small enough to broadcast."""
-    if is_tiny(frame):
-        return True
     texts = [name for name, kind in frame.dtypes if kind == "string"]
     text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name in texts]
     row_bytes = sum(text_bytes, F.lit(8 * (len(frame.columns) + 1)))
@@ -102,7 +100,8 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
+    # Each action gets its own copy of the caller's job group and other thread-local properties.
+    tasks = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
-        inherit = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inherit(action)) for action in actions]
+        running = [pool.submit(copy_context().run, task) for task in tasks]
         return [future.result() for future in running]

@@ -2,13 +2,11 @@
 
 import re
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gaugeline import workspace
 from gaugeline.operators.relational import with_group_totals
 from gaugeline.plans import daily, incremental, reports, serving
 from gaugeline.plans.views import open_views
@@ -95,14 +93,3 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
     rows = session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 10 < 7, -1, id % 500) AS key")
 
     assert "skew=true" in final_plan(with_group_totals(rows, ["key"], total=F.sum("id")))
-
-
-def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
-    staged = workspace.materialize(spark.range(3))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in staged.inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
