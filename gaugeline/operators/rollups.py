@@ -146,12 +146,12 @@ def peer_days(attempts: DataFrame) -> DataFrame:
     return with_rates(sums_by(known, *COHORT, "indexer"))
 
 
-def period_rollup(allocation_days: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact figures at any grain coarser than an allocation-day, from its kept sums.
+def period_rollup(daily_sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact figures at any coarser grain from daily rows that kept their :data:`SUMS`.
 
-    ``days`` counts the allocation-days that went into a row.
+    ``days`` counts the daily rows that went into a row.
     """
-    periods = allocation_days.groupBy(*keys).agg(
+    periods = daily_sums.groupBy(*keys).agg(
         F.count("*").alias("days"), *totals(*SUMS, "buckets", "bad_buckets")
     )
     return with_rates(periods).select(*keys, "days", *FIGURES, "buckets", "bad_buckets")
@@ -163,18 +163,27 @@ def allocation_weekly(allocation_days: DataFrame) -> DataFrame:
     return period_rollup(dated, [*ALLOCATION, "week_start"])
 
 
+def _indexer_day_sums(attempts: DataFrame, settings: Settings) -> DataFrame:
+    return (
+        sums_by(attempts, "indexer", "day", "bucket_start")
+        .groupBy("indexer", "day")
+        .agg(*totals(*SUMS), *_judge_buckets(settings))
+    )
+
+
+def indexer_weekly(attempts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each indexer's figures per week from Monday, with buckets judged on its own totals."""
+    dated = _indexer_day_sums(attempts, settings).withColumn("week_start", week_start(F.col("day")))
+    return period_rollup(dated, ["indexer", "week_start"])
+
+
 def indexer_trailing(attempts: DataFrame, days: int, settings: Settings = DEFAULTS) -> DataFrame:
     """Each indexer's figures over the calendar ``days`` that end on each day it served.
 
     The window runs over daily sums, one row per indexer and day whatever its traffic.
     """
-    daily = (
-        sums_by(attempts, "indexer", "day", "bucket_start")
-        .groupBy("indexer", "day")
-        .agg(*totals(*SUMS), F.count_if(is_bad(settings)).alias("bad_buckets"))
-    )
     period = Window.partitionBy("indexer").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    trailing = daily.select(
+    trailing = _indexer_day_sums(attempts, settings).select(
         "indexer",
         "day",
         F.count("*").over(period).alias("days_seen"),

@@ -17,7 +17,7 @@ from gaugeline.plans.parameters import REPORT_DAY, SECOND_INSTALMENT_DAY
 from gaugeline.plans.views import Views, open_views
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.commits import Commits
-from gaugeline.sources.published import day_table, fact_table
+from gaugeline.sources.published import DAILY_SOURCES, day_table, fact_table
 from gaugeline.sources.tables import Tables
 from gaugeline.topics import INDEXER, TOPICS, Topic
 from gaugeline.workspace import in_parallel, materialize, output_folder
@@ -82,19 +82,20 @@ def apply_new_documents(
     spark: SparkSession,
     data_dir: str,
     output_dir: str,
+    table: str = "indexer_daily",
     before_seq: int | None = None,
     settings: Settings = DEFAULTS,
 ) -> list[date]:
-    """Apply the documents stored since the last refresh, and return the days they touched.
+    """Apply the documents stored since a daily table's last refresh; return the days touched.
 
     Those days are recomputed whole, because a late document can displace one already counted.
     The last ``_seq`` applied is recorded afterwards, so a run that fails is simply repeated.
     Documents from ``before_seq`` on are left for a later run.
     """
-    store = Tables(spark, data_dir)
-    progress = Commits(spark, f"{output_dir}/indexer_daily_progress")
+    store, topic = Tables(spark, data_dir), DAILY_SOURCES[table]
+    progress = Commits(spark, f"{output_dir}/{table}_progress")
     applied = progress.read("applied", "last_seq bigint").agg(F.max("last_seq")).first()[0]
-    visible = store[INDEXER.documents_table]
+    visible = store[topic.documents_table]
     if before_seq is not None:
         visible = visible.where(F.col("_seq") < before_seq)
     new = visible if applied is None else visible.where(F.col("_seq") > applied)
@@ -102,23 +103,28 @@ def apply_new_documents(
     if last_seq is None:
         return []
 
-    arrivals = ChainMap({INDEXER.documents_table: new}, store)
-    claims = Views(arrivals, settings, blocks=tuple(blocks)).trusted_claims(INDEXER)
+    arrivals = ChainMap({topic.documents_table: new}, store)
+    claims = Views(arrivals, settings, blocks=tuple(blocks)).trusted_claims(topic)
     days = sorted(row.day for row in claims.select("day").distinct().collect())
     if days:
-        tables = ChainMap({INDEXER.documents_table: visible}, Tables(spark, data_dir, days=days))
-        views = Views(tables, settings, days)
-        day_table(spark, output_dir, "indexer_daily").replace(views.indexer_daily, days)
-    progress.append({"applied": spark.range(last_seq, last_seq + 1, 1, 1).toDF("last_seq")})
+        tables = ChainMap({topic.documents_table: visible}, Tables(spark, data_dir, days=days))
+        figures = getattr(Views(tables, settings, days), table)
+        day_table(spark, output_dir, table).replace(figures, days)
+    progress.append({"applied": spark.sql(f"SELECT bigint({last_seq}) AS last_seq")})
     return days
 
 
-def refresh_indexer_daily(
-    spark: SparkSession, data_dir: str, output_dir: str, *, settings: Settings = DEFAULTS
+def refresh_daily_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    *,
+    table: str = "indexer_daily",
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Bring the published indexer-day table up to date, and return the days that were rewritten."""
-    days = apply_new_documents(spark, data_dir, output_dir, settings=settings)
-    return day_table(spark, output_dir, "indexer_daily").read(days)
+    """Bring one of the four daily tables up to date, and return the days that were rewritten."""
+    days = apply_new_documents(spark, data_dir, output_dir, table, settings=settings)
+    return day_table(spark, output_dir, table).read(days)
 
 
 def upsert_indexer_daily(
@@ -139,7 +145,7 @@ def upsert_indexer_daily(
     documents = Tables(spark, data_dir)[INDEXER.documents_table]
     cut = documents.where(F.col("block_timestamp") >= epoch_of(day)).agg(F.min("_seq")).first()[0]
 
-    apply_new_documents(spark, data_dir, output_dir, cut, settings)
+    apply_new_documents(spark, data_dir, output_dir, before_seq=cut, settings=settings)
     earlier = materialize(table.read().selectExpr(*INDEXER_DAY, "true AS existed"))
     touched = apply_new_documents(spark, data_dir, output_dir, settings=settings)
 

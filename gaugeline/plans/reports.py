@@ -23,6 +23,13 @@ def allocation_weekly(
     return rollups.allocation_weekly(open_views(spark, data_dir, settings).allocation_daily)
 
 
+def indexer_weekly(
+    spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Exact weekly figures per indexer, which a mean of its daily rates would misstate."""
+    return rollups.indexer_weekly(open_views(spark, data_dir, settings).indexer_attempts, settings)
+
+
 def served_share(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Each allocation's daily share of its deployment's queries as the gateway counted them."""
     views = open_views(spark, data_dir, settings)

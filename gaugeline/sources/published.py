@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.sources import files
 from gaugeline.sources.parquet import PartitionedTable, read_parquet
-from gaugeline.topics import Topic
+from gaugeline.topics import INDEXER, QUERY, Topic
 
 _SERIES = "deployment string, chain string, gateway string"
 _FIGURES = (
@@ -47,6 +47,14 @@ DAY_TABLES = {
     ),
 }
 
+# The daily tables, and the topic whose rows each derives from.
+DAILY_SOURCES = {
+    "allocation_daily": INDEXER,
+    "deployment_daily": QUERY,
+    "indexer_daily": INDEXER,
+    "indexer_seconds_behind": INDEXER,
+}
+
 WHOLE_TABLES = {
     "feed_freshness": (
         "feed string, topic string, newest_bucket_start bigint, newest_bucket_end bigint, "

@@ -18,11 +18,12 @@ from gaugeline.workspace import materialize
 class Ingest(StatefulJob):
     """Stores each requested document with its typed rows exactly once.
 
-    A stream-stream join lets a request wait for an intact fetch, or the fetch for a request, for
-    as long as it takes. Its state holds no text: a fetch is remembered as the file it came in,
+    A stream-stream join lets a request wait for a fetch, or the fetch for a request, for as long as
+    it takes. Its state holds no text: a fetch is remembered by its digest and the file it came in,
     which is read again once the two meet. Arrived files must therefore stay in place.
 
-    Feeds and digests are listed when the job starts, and a fetch is judged by those.
+    Each batch checks against the manifest as it is then, so a digest must be listed by the time
+    the later of the two arrives.
     """
 
     name = "ingest"
@@ -33,22 +34,23 @@ class Ingest(StatefulJob):
         return IngestedDocuments(self.spark, f"{self.folder}/documents")
 
     def source(self) -> DataFrame:
-        """Each request once, when it can be served, and every call that names a document."""
-        static = self.tables()
-        landed = calls.contract_calls(self.arrivals("landed_transactions"), static["feeds"])
+        """Each request once per distinct text fetched for it, and every call naming a document."""
+        landed = calls.contract_calls(self.arrivals("landed_transactions"), self.tables()["feeds"])
         namings = calls.namings(calls.decoded_calls(landed))
-        intact = (
+        texts = (
             documents.fetches(self.arrivals("fetched_documents"))
             .selectExpr("cid", "sha256", "_metadata.file_path AS file")
-            .join(documents.digests(static["digest_manifest"]), ["cid", "sha256"], "semi")
-            .dropDuplicates(["cid"])
+            .dropDuplicates(["cid", "sha256"])
         )
-        servable = namings.select(*DOCUMENT_KEY).dropDuplicates().join(intact, "cid")
-        return union_all([servable, namings.select(*DOCUMENT_KEY, "source_log_index", "feed")])
+        offers = namings.select(*DOCUMENT_KEY).dropDuplicates().join(texts, "cid")
+        return union_all([offers, namings.select(*DOCUMENT_KEY, "source_log_index", "feed")])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, self.spark)
-        servable = batch.where("file IS NOT NULL")
+        # At most one text of a cid is intact, so no request is served twice.
+        manifest = self.tables()["digest_manifest"]
+        intact = documents.digests(manifest).withColumn("intact", F.lit(True))
+        batch = materialize(batch.join(intact, ["cid", "sha256"], "left"), self.spark)
+        servable = batch.where("intact")
         paths = listed_files(servable.select("file"))
         fetched = read_parquet(self.spark, SCHEMAS["fetched_documents"], paths)
         resolution = documents.resolve(servable.select(*DOCUMENT_KEY, "sha256"), fetched)

@@ -76,8 +76,14 @@ def test_a_late_earlier_document_rewrites_its_day_alone(spark, folder, output_di
     untouched = files_of(table.path, NEXT_DAY)
 
     folder.post(bucket(0), attempt("late"), block_number=10)
-    rewritten = incremental.refresh_indexer_daily(spark, folder.write(), output_dir)
+    rewritten = incremental.refresh_daily_table(spark, folder.write(), output_dir)
     assert tuples(rewritten, "day") == [(DAY,)]
     assert incremental.apply_new_documents(spark, folder.write(), output_dir) == []
     assert tuples(table.read(), "indexer") == [("late",), ("tomorrow",)]
     assert files_of(table.path, NEXT_DAY) == untouched
+
+
+def test_the_gateway_side_is_refreshed_by_its_own_documents(spark, noisy_folder, output_dir):
+    data = str(noisy_folder.path)
+    refreshed = incremental.refresh_daily_table(spark, data, output_dir, table="deployment_daily")
+    assert_same(refreshed, open_views(spark, data).deployment_daily)
