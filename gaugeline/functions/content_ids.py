@@ -10,6 +10,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.binding import let
+
 BLOCK_BYTES = 262_144
 LINKS_PER_NODE = 174
 
@@ -34,20 +36,20 @@ def _varint(number: Column) -> Column:
 
 
 def _field(tag: str, body: Column) -> Column:
-    """A length-prefixed protobuf field. The one-element transform evaluates ``body`` once."""
-    return F.transform(F.array(body), lambda it: F.concat(_raw(tag), _varint(F.length(it)), it))[0]
+    """A length-prefixed protobuf field."""
+    return let(body, lambda it: F.concat(_raw(tag), _varint(F.length(it)), it))
 
 
 def _node(encoded: Column, content_bytes: Column, bytes_below: Column) -> Column:
     """What a parent must know of a node: its hash, and the content and storage under it."""
-    return F.transform(
-        F.array(encoded),
+    return let(
+        encoded,
         lambda it: F.struct(
             F.concat(F.lit(_SHA256_MULTIHASH), F.sha2(it, 256)).alias("hash"),
             content_bytes.cast("bigint").alias("content"),
             (bytes_below + F.length(it)).cast("bigint").alias("stored"),
         ),
-    )[0]
+    )
 
 
 def _pieces(length: Column, size: int) -> Column:
@@ -64,9 +66,11 @@ def leaf_nodes(content: Column, block_bytes: int = BLOCK_BYTES) -> Column:
         file_part = F.concat(_raw("0802"), data, _raw("18"), _varint(size))
         return _node(_field("0a", file_part), size, F.lit(0))
 
-    starts = _pieces(F.length(content), block_bytes)
-    blocks = F.transform(starts, lambda start: F.substr(content, start, F.lit(block_bytes)))
-    return F.transform(blocks, leaf)
+    def blocks(whole: Column) -> Column:
+        starts = _pieces(F.length(whole), block_bytes)
+        return F.transform(starts, lambda start: F.substr(whole, start, F.lit(block_bytes)))
+
+    return F.transform(let(content, blocks), leaf)
 
 
 def parent_nodes(nodes: Column, links_per_node: int = LINKS_PER_NODE) -> Column:

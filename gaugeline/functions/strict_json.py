@@ -7,6 +7,8 @@ mistyped field into a null that looks like an absent one. These wrappers close b
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeline.functions.binding import let
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,8 +34,7 @@ def parse_value(text: Column) -> Column:
 def parse_array(text: Column, element_type: str) -> Column:
     """A JSON array; null if malformed or if any element does not convert to ``element_type``."""
     parsed = F.from_json(_in_object(text), f"value array<{element_type}>, fault string", _STRICT)
-    # The one-element transform binds the result to a name, so that the text is parsed once.
-    return F.transform(F.array(parsed), lambda it: F.when(it["fault"].isNull(), it["value"]))[0]
+    return let(parsed, lambda it: F.when(it["fault"].isNull(), it["value"]))
 
 
 def json_type(value: Column) -> Column:

@@ -21,8 +21,7 @@ def prove(fetched: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     nodes = F.col("nodes")
     tree = (
         fetches(fetched)
-        .withColumn("bytes", F.col("content").cast("binary"))
-        .withColumn("nodes", content_ids.leaf_nodes(F.col("bytes"), block_bytes))
+        .withColumn("nodes", content_ids.leaf_nodes(F.col("content").cast("binary"), block_bytes))
         .withColumn("blocks", F.size(nodes).cast("bigint"))
     )
     level_above = content_ids.parent_nodes(nodes)
