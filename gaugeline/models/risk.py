@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.buckets import BUCKET_SECONDS, HOUR_SECONDS
+from gaugeline.functions.buckets import BUCKET_SECONDS, HOUR_SECONDS, week_start
 from gaugeline.functions.measures import is_eligible
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.workspace import materialize
@@ -19,10 +19,11 @@ from gaugeline.workspace import materialize
 def examples(indexer_buckets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each judged bucket with ``is_bad`` and with ``clues`` from strictly earlier buckets.
 
-    Thin buckets are not predicted, but do serve as clues. The windows run over bucket totals, of
-    which an indexer has 288 a day whatever its traffic.
+    Thin buckets are not predicted, but do serve as clues. A bucket's clues reach back to the start
+    of the week before its own, so a window holds two weeks of one indexer's bucket totals at most.
     """
-    series = Window.partitionBy("indexer").orderBy("bucket_start")
+    own_week = week_start(F.col("day"))
+    series = Window.partitionBy("indexer", "week").orderBy("bucket_start")
     history = series.rowsBetween(Window.unboundedPreceding, -1)
     failed = F.col("is_bad").cast("double")
     silence = F.col("bucket_start") - F.lag("bucket_start").over(series) - BUCKET_SECONDS
@@ -40,8 +41,9 @@ def examples(indexer_buckets: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return (
         indexer_buckets.where("indexer IS NOT NULL AND query_count > 0 AND num_200 IS NOT NULL")
         .withColumn("is_bad", F.col("num_200") < settings.min_success_rate * F.col("query_count"))
+        .withColumn("week", F.explode(F.array(own_week, F.date_add(own_week, 7))))
         .withColumn("clues", clues)
-        .where(is_eligible(settings))
+        .where(is_eligible(settings) & (F.col("week") == own_week))
         .select("indexer", "bucket_start", "is_bad", "clues")
     )
 

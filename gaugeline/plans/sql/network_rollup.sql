@@ -8,3 +8,4 @@ SELECT ['day_chain', 'day', 'chain', 'all'][1 + grouping(day, chain)] AS grain,
        count(DISTINCT indexer) AS indexers, count(DISTINCT deployment) AS deployments
 FROM indexer_attempts
 GROUP BY CUBE (day, chain)
+HAVING count(*) > 0

@@ -60,10 +60,14 @@ class PartitionedTable:
         folders = [self._folder(value) for value in sorted(self.partitions(values))]
         return read_parquet(self.spark, self.schema, folders, basePath=self.path)
 
-    def write(self, frame: DataFrame) -> None:
-        """Replace the partitions that ``frame`` has rows for, and leave the others alone."""
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        writer = bounded_writer(frame.hint("rebalance", *self.by)).partitionBy(*self.by)
+    def write(self, frame: DataFrame, gather: bool = True) -> None:
+        """Replace the partitions that ``frame`` has rows for, and leave the others alone.
+
+        With ``gather``, a shuffle brings a small partition into one file and spreads a large one
+        over tasks. Without, every task writes a file in each partition that it has rows for.
+        """
+        rows = frame.hint("rebalance", *self.by) if gather else frame
+        writer = bounded_writer(rows).partitionBy(*self.by)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
     def replace(self, frame: DataFrame, values: Collection[PartitionValue] | None = None) -> None:
@@ -73,7 +77,7 @@ class PartitionedTable:
         ones whose files the write left as they were.
         """
         before = {value: self._files(value) for value in self.partitions(values)}
-        self.write(frame)
+        self.write(frame, gather=values is None or len(values) > 1)
         stale = [value for value, names in before.items() if self._files(value) == names]
         in_parallel(self.spark, [partial(self._empty, value) for value in stale])
 
