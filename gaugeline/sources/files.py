@@ -34,6 +34,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a finished file or folder its final name, which must be free."""
+    system, location = _locate(spark, path)
+    destination = _locate(spark, target)[1]
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"Cannot rename {path} to {target}.")
+
+
 def discard(spark: SparkSession, scratch_folder: str) -> None:
     """Remove a scratch folder that this run has made."""
     system, location = _locate(spark, scratch_folder)
