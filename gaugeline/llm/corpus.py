@@ -1,9 +1,12 @@
 """The corpus tables, and the rules for ids and text that all operators share."""
 
+import json
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeline.llm.scratch import lasting
 from gaugeline.sources.tables import table_path
@@ -14,6 +17,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """An operator's few settings as a table to broadcast, made without any Python task."""
+    names = StructType.fromDDL(schema).names
+    text = json.dumps([dict(zip(names, row, strict=True)) for row in rows])
+    parsed = F.from_json(F.lit(text), f"array<struct<{schema}>>")
+    return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(parsed)))
+
+
 def one_row_per_id(frame: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without ``key``, and of those that share it keep the greatest ``content``.
 

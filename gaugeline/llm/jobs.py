@@ -3,12 +3,18 @@
 Where an operator yields bulky content, its job reports a digest in its place.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.corpus import read_table
+from gaugeline.llm.corpus import in_fold, read_table
+from gaugeline.llm.decontamination import contamination
 from gaugeline.llm.exact_dedup import exact_duplicates
+from gaugeline.llm.language_id import identify_languages, train_classifier
+from gaugeline.llm.language_model import train_language_model
+from gaugeline.llm.licenses import scan_licenses
+from gaugeline.llm.near_dedup import Similarity, near_duplicates
 from gaugeline.llm.packing import pack_documents
+from gaugeline.llm.page_diff import extract_main_text
 from gaugeline.llm.sentence_dedup import remove_repeated_sentences
 from gaugeline.llm.suffix_dedup import remove_repeated_bytes
 
@@ -40,3 +46,40 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, and whether it is the one that stays."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumnRenamed("digest", "text_sha256")
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that are 85% alike, and whether it is the one that stays."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), Similarity(percent=85))
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).drop("matches")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, perhaps with words changed."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, benchmark)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a model that learned from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds=7, fold=2)
+    return _marked(train_language_model(docs.where(~held_out)).score(docs), held_out)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that saw none of a quarter of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(folds=4, fold=2)
+    return _marked(identify_languages(docs, train_classifier(docs.where(~held_out))), held_out)
+
+
+def _marked(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.columns[1:])
