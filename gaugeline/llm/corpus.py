@@ -48,10 +48,19 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *others))
 
 
+def beside_texts(findings: DataFrame) -> DataFrame:
+    """Mark a narrow table for joining to texts.
+
+    It grows with the corpus, so it is never broadcast, and hashing it spares the texts a sort.
+    """
+    return findings.hint("shuffle_hash")
+
+
 def rows_named(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns and once each, that ``verdicts`` has ids of."""
     docs, wanted = one_row_per_id(docs).alias("docs"), verdicts.select("doc_id").alias("wanted")
-    return docs.join(wanted, F.col("docs.doc_id") == F.col("wanted.doc_id"), "left_semi")
+    same_id = F.col("docs.doc_id") == F.col("wanted.doc_id")
+    return docs.join(beside_texts(wanted), same_id, "left_semi")
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.binding import let
-from gaugeline.llm.corpus import texts_of
+from gaugeline.llm.corpus import beside_texts, texts_of
 from gaugeline.llm.scratch import lasting, scratch_space
+from gaugeline.operators.sieve import sifted
 from gaugeline.workspace import broadcast_if_small, materialize
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -98,7 +99,8 @@ def benchmark_overlaps(
             .groupBy("doc_id")
             .agg(F.collect_set(alignment).alias("hits"))
         )
-        facing = texts.join(hits, "doc_id").select("doc_id", F.inline(let(words, _facing_words)))
+        suspects = sifted(texts, hits, "doc_id").join(beside_texts(hits), "doc_id")
+        facing = suspects.select("doc_id", F.inline(let(words, _facing_words)))
         return lasting(_verified(facing.join(broadcast_if_small(items), ["item", "size"]), seeds))
 
 

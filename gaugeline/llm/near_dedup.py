@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gaugeline.llm.batches import Columns, lists, map_batches, starts_of
-from gaugeline.llm.corpus import texts_of
+from gaugeline.llm.corpus import beside_texts, texts_of
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.llm.sketching import band_buckets, fast_sketches, shingle_sets
 from gaugeline.models.components import connected_components
 from gaugeline.operators.relational import attach
+from gaugeline.operators.sieve import sifted
 from gaugeline.workspace import materialize
 
 # What a document costs in a tile beyond its shingles, so that tiny ones do not crowd it.
@@ -86,7 +87,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> Da
         circles = _circles(members.where("doc_id = node"))
         sets = materialize(
             map_batches(
-                texts.join(circles, "doc_id", "left_semi"),
+                sifted(texts, circles, "doc_id").join(beside_texts(circles), "doc_id", "left_semi"),
                 partial(_full_sets, width=similarity.shingle_words),
                 "doc_id bigint, shingles array<bigint>",
             )

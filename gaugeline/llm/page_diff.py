@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gaugeline.llm.batches import Columns, as_columns, map_batches, values
-from gaugeline.llm.corpus import one_row_per_id
+from gaugeline.llm.corpus import beside_texts, one_row_per_id
 from gaugeline.llm.html_lines import page_lines
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.operators.relational import with_offsets
@@ -75,7 +75,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
     kept = "filter(texts, (text, at) -> prose[at] OR NOT nvl(shared[at], false))"
     return (
-        lines.join(differences, "page_id", "left")
+        lines.join(beside_texts(differences), "page_id", "left")
         .withColumn("text", F.array_join(F.expr(kept), "\n\n"))
         .selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "partner_id")
     )
