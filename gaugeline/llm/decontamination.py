@@ -1,10 +1,10 @@
 """Finding benchmark passages in a corpus by spaced seeds, in built-in functions alone.
 
 A *seed* is the hash of the words under the ones of a mask; the words under its zeros may be
-anything (Ma, Tromp and Li, "PatternHunter", 2002). The masks are chosen so that wherever the allowed
-substitutions fall in a window, some mask fits around them, and so no overlap is missed. The seeds of
-documents and benchmark items are joined. A hit fixes how the two are aligned, and the words around
-it are then compared one by one.
+anything (Ma, Tromp and Li, "PatternHunter", 2002). The masks are chosen so that wherever the
+allowed substitutions fall in a window, some mask fits around them, and so no overlap is missed. The
+seeds of documents and benchmark items are joined. A hit fixes how the two are aligned, and the
+words around it are then compared one by one.
 
 The benchmark's seeds are measured and, if small, broadcast; otherwise the same joins shuffle.
 """

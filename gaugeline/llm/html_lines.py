@@ -41,8 +41,8 @@ _CIRCUMSTANCE = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 class Line(NamedTuple):
     """The text of a block, with single spaces and character references decoded.
 
-    ``furniture`` means that the markup sets it apart from the article, and ``prose`` that the markup
-    calls it a paragraph or heading of the article. Of many lines it says neither.
+    ``furniture`` means that the markup sets it apart from the article, and ``prose`` that the
+    markup calls it a paragraph or heading of the article. Of many lines it says neither.
     """
 
     text: str
@@ -63,7 +63,7 @@ class _Element(NamedTuple):
         if attribute_text and name not in ("html", "body", "main"):
             found = _ATTRIBUTE.findall(attribute_text.lower())
             attributes = {key: value.strip("\"'") for key, value in found}
-            named = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
+            named = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
             words = re.findall("[a-z]+", _CIRCUMSTANCE.sub("", named)) if named else ()
             furniture |= "hidden" in attributes or not _FURNITURE_WORDS.isdisjoint(words)
             furniture |= "display:none" in attributes.get("style", "").replace(" ", "")
@@ -119,7 +119,9 @@ def page_lines(html: str) -> list[Line]:
     marked = any(where.in_article and not where.furniture for where, _ in texts)
     return [
         Line(
-            text, where.furniture or (marked and not where.in_article), where.in_article and where.prose
+            text,
+            furniture=where.furniture or (marked and not where.in_article),
+            prose=where.in_article and where.prose,
         )
         for where, text in texts
     ]

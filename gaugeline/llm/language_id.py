@@ -173,7 +173,9 @@ def train_classifier(
     ]
     spark = labelled.sparkSession
     # Thinning by hash comes first, so that a common language's texts never meet in one task.
-    shares = [(language, (2 * sample_per_language + 100) / size) for language, size in sizes.items()]
+    shares = [
+        (language, (2 * sample_per_language + 100) / size) for language, size in sizes.items()
+    ]
     sample = (
         candidates.join(literal_table(spark, shares, "lang string, share double"), "lang")
         .where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= F.col("share"))

@@ -80,7 +80,9 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         head = spark.sparkContext.broadcast(list(self.head))
-        model = spark.sparkContext.broadcast((self.masses, frequency_bins(self.masses), self.weights))
+        model = spark.sparkContext.broadcast(
+            (self.masses, frequency_bins(self.masses), self.weights)
+        )
         with scratch_space(spark):
             scored = materialize(
                 map_partitions(
@@ -137,14 +139,17 @@ def train_language_model(
         encode = partial(_encode, head=spark.sparkContext.broadcast(list(head)))
         step_of = F.pmod(F.xxhash64("doc_id"), F.lit(steps))
         shares = PartitionedTable(spark, folder, f"{schema}, step bigint", by=["step"])
-        shares.write(map_partitions(texts, encode, schema).withColumn("step", step_of), gather=False)
+        shares.write(
+            map_partitions(texts, encode, schema).withColumn("step", step_of), gather=False
+        )
 
         slot_bits = max((tokens // _TOKENS_PER_SLOT).bit_length(), _MIN_SLOT_BITS)
         weights, bins = new_weights(min(slot_bits, max_slot_bits)), frequency_bins(masses)
         curvature = np.full_like(weights, _DAMPING)
         for step in sorted(shares.partitions(), key=int):
             model = spark.sparkContext.broadcast((masses, bins, weights))
-            observed, expected = _event_counts(shares.read([step]), model).reshape(2, *weights.shape)
+            events = _event_counts(shares.read([step]), model)
+            observed, expected = events.reshape(2, *weights.shape)
             model.destroy()
             # Dividing by the evidence so far gives each weight a step of the right size for it.
             curvature += (observed + expected) / 2
@@ -185,7 +190,9 @@ def _encode(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[Colu
         yield [doc_ids, [own.tobytes() for own in np.split(ids, starts_of(lengths)[1:])]]
 
 
-def _score(batches: Iterator[pa.RecordBatch], head: Broadcast, model: Broadcast) -> Iterator[Columns]:
+def _score(
+    batches: Iterator[pa.RecordBatch], head: Broadcast, model: Broadcast
+) -> Iterator[Columns]:
     masses, softmax = model.value[0], FactoredSoftmax(*model.value)
     head_logs = np.append(np.log10(masses[:-1]), 0)
     for doc_ids, ids, lengths, rare_words in _token_ids(batches, head):

@@ -41,9 +41,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Label each document with the licences that it names or quotes.
 
-    A null or empty text has no words and no labels, and a long one is searched to its end. Templates
-    that tie all count. Rows without an id are left out, repeated rows count once, other columns are
-    ignored, and an empty table gives no rows.
+    A null or empty text has no words and no labels, and a long one is searched to its end.
+    Templates that tie all count. Rows without an id are left out, repeated rows count once, other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -96,7 +96,10 @@ def _scan(texts: DataFrame, vocabulary: Sequence[str], phrases: Wordings) -> Dat
         texts.select("doc_id", blocks.alias("blocks"))
         .withColumn("words", F.flatten("blocks"))
         .select(
-            "doc_id", F.size("words").alias("n_words"), places.alias("places"), known.alias("blocks")
+            "doc_id",
+            F.size("words").alias("n_words"),
+            places.alias("places"),
+            known.alias("blocks"),
         )
     )
 

@@ -144,7 +144,9 @@ def _circles(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _compared_with_leaders(circles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _compared_with_leaders(
+    circles: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Add ``linked``: whether a member's full set is similar enough to its leader's."""
     sizes = [
         F.size(shingles).cast("bigint")
@@ -163,7 +165,9 @@ def _links_among_members(circles: DataFrame, sets: DataFrame, similarity: Simila
     """The links ``(one, other)`` within circles that those to the leaders may not imply."""
     # Documents with the same label are known to be connected.
     best_link = F.max(F.when(F.col("linked"), F.col("rank")))["doc_id"]
-    labels = materialize(circles.groupBy("doc_id").agg(F.coalesce(best_link, "doc_id").alias("label")))
+    labels = materialize(
+        circles.groupBy("doc_id").agg(F.coalesce(best_link, "doc_id").alias("label"))
+    )
     members = materialize(
         circles.where("crowded AND doc_id != leader")
         .join(labels, "doc_id")
@@ -181,7 +185,9 @@ def _links_among_members(circles: DataFrame, sets: DataFrame, similarity: Simila
         return F.ceil(F.sum(weight) / similarity.tile_shingles)
 
     layouts = members.groupBy("leader").agg(
-        unsettled, blocks("NOT inside").alias("outer_blocks"), blocks("inside").alias("inner_blocks")
+        unsettled,
+        blocks("NOT inside").alias("outer_blocks"),
+        blocks("inside").alias("inner_blocks"),
     )
     # Every block of outsiders meets every block. Two blocks of insiders need not meet.
     tiles = (

@@ -67,7 +67,9 @@ def pack_documents(
     cut = partial(_cut_into_pieces, definition=definition, capacity=capacity, end_id=end_id)
 
     def pack_group(pieces: pa.Table) -> pa.Table:
-        doc_ids, starts, lengths = (pieces[name].to_numpy() for name in ("doc_id", "start", "length"))
+        doc_ids, starts, lengths = (
+            pieces[name].to_numpy() for name in ("doc_id", "start", "length")
+        )
         order = np.lexsort((starts, doc_ids, -lengths))
         places = np.empty((2, len(order)), np.int64)
         places[:, order] = np.transpose(first_fit(lengths[order].tolist(), capacity))
@@ -90,7 +92,9 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 1024, pad_id: int = 0)
     ``sequence_id``, the padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces in order.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    gathered = pieces.groupBy("sequence_id").agg(parts.alias("parts"), F.sum("length").alias("used"))
+    gathered = pieces.groupBy("sequence_id").agg(
+        parts.alias("parts"), F.sum("length").alias("used")
+    )
     padded_length = F.when(F.bit_count("used") == 1, F.col("used")).otherwise(capacity)
     ids = F.rpad(
         F.aggregate("parts.ids", F.lit(b""), lambda done, part: F.concat(done, part)),

@@ -71,7 +71,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             )
         )
     lines = map_batches(
-        pages, _candidate_lines, "page_id long, url string, texts array<string>, prose array<boolean>"
+        pages,
+        _candidate_lines,
+        "page_id bigint, url string, texts array<string>, prose array<boolean>",
     )
     kept = "filter(texts, (text, at) -> prose[at] OR NOT nvl(shared[at], false))"
     return (

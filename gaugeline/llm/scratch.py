@@ -41,7 +41,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def lasting(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` into a table in the shared folder that stays until the application exits."""
+    """Compute ``frame`` into a shared table that stays until the application exits."""
     spark = frame.sparkSession
     path = new_folder(spark, "result")
     frame.write.parquet(path, compression="zstd")

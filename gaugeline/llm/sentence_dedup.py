@@ -24,8 +24,8 @@ from gaugeline.llm.corpus import texts_of
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.workspace import materialize
 
-# A sentence ends at a line end, at a full-width stop, or at a stop that white space follows, perhaps
-# after closing quotes or brackets. The white space belongs to the sentence before it.
+# A sentence ends at a line end, at a full-width stop, or at a stop that white space follows,
+# perhaps after closing quotes or brackets. The white space belongs to the sentence before it.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
 
 

@@ -59,7 +59,10 @@ def fast_sketches(sets: Sequence[np.ndarray], size: int) -> np.ndarray:
         if not len(elements):
             break
         hashed = mix(elements + salt)
-        bins = ((hashed & 0xFFFFFFFF) * size >> 32).view(np.int64) if number < size else number - size
+        if number < size:
+            bins = ((hashed & 0xFFFFFFFF) * size >> 32).view(np.int64)
+        else:
+            bins = number - size
         offers = hashed >> round_bits | number << (64 - round_bits)
         np.minimum.at(sketches.reshape(-1), owners * size + bins, offers)
         unfilled[unfilled] = sketches[unfilled].max(axis=1) == _EMPTY
