@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in turn, each to the Parquet table of the one before, and give the pieces."""
+    """Apply the stages in turn, each to the Parquet table of the one before."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, finish) = STAGES
     with scratch_space(spark):
