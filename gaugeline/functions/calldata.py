@@ -34,11 +34,6 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(hex_bytes(payload, skip=2).cast("string"))
 
 
-def message_members(message: Column) -> Column:
-    """The members of an array message, or else the message alone."""
-    return F.coalesce(F.try_variant_get(message, "$", "array<variant>"), F.array(message))
-
-
 def topic_label(wire_name: Column) -> Column:
     """A topic's short name; null for an unknown topic."""
     labels = [F.lit(text) for topic in TOPICS for text in (topic.wire_name, topic.label)]

@@ -3,15 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+
 
 def to_number(column: str) -> Column:
     """The named text column as a double; an exponent is allowed.
 
-    Spark's cast also accepts ``NaN``, ``Infinity`` and ``1d``. All of those end in a letter, and
-    testing the last character costs far less than matching a regular expression.
+    Spark's cast alone would also accept ``NaN``, ``Infinity``, ``1d`` and ``0x1p3``.
     """
-    plausible = f"`{column}` != '' AND substring(rtrim(`{column}`), -1) <= '9'"
-    return F.expr(f"CASE WHEN {plausible} THEN try_cast(`{column}` AS double) END")
+    cast = f"try_cast(`{column}` AS double)"
+    return F.expr(f"CASE WHEN `{column}` RLIKE r'{_DECIMAL}' THEN {cast} END")
 
 
 def to_integer(column: str) -> Column:

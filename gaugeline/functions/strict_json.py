@@ -14,6 +14,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "fault",
 }
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 
 
 def _in_object(text: Column) -> Column:
@@ -26,17 +27,29 @@ def _in_object(text: Column) -> Column:
     return F.when(alone, F.concat(F.lit('{"value":'), text, F.lit("}")))
 
 
-def parse_value(text: Column) -> Column:
-    """Any JSON value as a variant; null if malformed or if an object repeats a key."""
-    return F.try_variant_get(F.try_parse_json(_in_object(text)), "$.value", "variant")
-
-
 def parse_array(text: Column, element_type: str) -> Column:
     """A JSON array; null if malformed or if any element does not convert to ``element_type``."""
     parsed = F.from_json(_in_object(text), f"value array<{element_type}>, fault string", _STRICT)
     return let(parsed, lambda it: F.when(it["fault"].isNull(), it["value"]))
 
 
+def object_texts(text: Column) -> Column:
+    """The texts of the objects in a JSON array, or of a lone object; null if malformed.
+
+    Each can then be parsed on its own, so that an odd member cannot spoil the others.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    lone = (F.json_array_length(wrapped) == 1) & text.rlike(r"^\s*\{")
+
+    def objects(array_text: Column) -> Column:
+        # The parser unquotes a string, which may then look like an object unless it was emptied.
+        emptied = F.from_json(F.regexp_replace(array_text, _STRING, '""'), "array<string>")
+        members = parse_array(array_text, "string")
+        return F.zip_with(members, emptied, lambda it, shape: F.when(shape.startswith("{"), it))
+
+    return F.array_compact(let(F.when(lone, wrapped).otherwise(text), objects))
+
+
 def json_type(value: Column) -> Column:
     """A variant's type, such as ``STRING``, or ``VOID`` for JSON null."""
     return F.schema_of_variant(value)

@@ -16,7 +16,7 @@ def posted_runs(postings: DataFrame) -> DataFrame:
     """Each day's unbroken runs of posted buckets, as ``first_start`` and ``last_start``."""
     buckets = postings.dropna(subset="bucket_start").select(*_SERIES, "day", "bucket_start")
     in_day = Window.partitionBy(*_SERIES, "day").orderBy("bucket_start")
-    step = F.col("bucket_start") - F.lag("bucket_start").over(in_day)
+    step = F.col("bucket_start").cast("decimal(20)") - F.lag("bucket_start").over(in_day)
     return (
         buckets.distinct()
         .withColumn("after_gap", step > BUCKET_SECONDS)
@@ -34,7 +34,7 @@ def gaps_between(runs: DataFrame) -> DataFrame:
         (F.lag("last_start").over(in_order) + BUCKET_SECONDS).alias("gap_start"),
         F.col("first_start").alias("gap_end"),
     )
-    length = F.col("gap_end") - F.col("gap_start")
+    length = F.col("gap_end").cast("double") - F.col("gap_start")
     return gaps.where(length > 0).withColumn("missing_buckets", F.ceil(length / BUCKET_SECONDS))
 
 
@@ -50,13 +50,14 @@ def posting_delays(postings: DataFrame) -> DataFrame:
     """
     in_day = Window.partitionBy(*_SERIES, "day")
     posted_at = F.col("posted_at")
+    delay = F.try_subtract(posted_at - BUCKET_SECONDS, "bucket_start")
 
     def earliest_after(window: Window, order: str) -> Column:
         later = window.orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
         return F.min(posted_at).over(later)
 
     def delay_at(percent: int) -> Column:
-        return F.element_at("delays", F.ceil(F.size("delays") * percent / 100).cast("int"))
+        return F.get("delays", F.ceil(F.size("delays") * percent / 100).cast("int") - 1)
 
     # The two lists hold at most one number for each of a day's buckets.
     days = (
@@ -67,9 +68,7 @@ def posting_delays(postings: DataFrame) -> DataFrame:
         .groupBy(*_SERIES, "day")
         .agg(
             F.count("*").alias("buckets"),
-            F.sort_array(F.collect_list(posted_at - F.col("bucket_start") - BUCKET_SECONDS)).alias(
-                "delays"
-            ),
+            F.sort_array(F.collect_list(delay)).alias("delays"),
             F.collect_list(F.struct("posted_at", "overtaken")).alias("posts"),
             F.min(posted_at).alias("posted_at"),
         )

@@ -100,13 +100,14 @@ def feed_freshness(days: DataFrame, feeds: DataFrame) -> DataFrame:
             "feed",
             "topic",
             "newest_bucket_start",
-            (F.col("newest_bucket_start") + BUCKET_SECONDS).alias("newest_bucket_end"),
+            F.try_add("newest_bucket_start", F.lit(BUCKET_SECONDS)).alias("newest_bucket_end"),
             F.coalesce("buckets", F.lit(0)).alias("buckets"),
             F.max("last_block").over(both_topics).alias("last_post_block"),
             F.max("last_time").over(both_topics).alias("last_post_time"),
         )
         .withColumn(
-            "post_ahead_of_newest_bucket_secs", F.col("last_post_time") - F.col("newest_bucket_end")
+            "post_ahead_of_newest_bucket_secs",
+            F.try_subtract("last_post_time", "newest_bucket_end"),
         )
     )
 

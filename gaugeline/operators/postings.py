@@ -1,15 +1,14 @@
 """Who posted what: calls, their postings, and the documents held for them."""
 
 from collections.abc import Mapping
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.buckets import BUCKET_SECONDS, DAY_SECONDS, epoch_of, utc_day
-from gaugeline.functions.calldata import message_members, payload_text, topic_label
+from gaugeline.functions.buckets import BUCKET_SECONDS, utc_day
+from gaugeline.functions.calldata import payload_text, topic_label
 from gaugeline.functions.numbers import nearest_integer, to_number
-from gaugeline.functions.strict_json import json_type, parse_value
+from gaugeline.functions.strict_json import json_type, object_texts
 from gaugeline.operators.relational import attach, union_all
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.topics import TOPICS
@@ -27,9 +26,6 @@ POSTING_COLUMNS = (
     "day",
 )
 
-# A timestamp is usable if its bucket starts on a date that has a four-digit year.
-_DATED_EPOCHS = (epoch_of(date.min), epoch_of(date.max) + DAY_SECONDS - 1)
-
 
 def _with_sender(calls: DataFrame) -> DataFrame:
     return calls.selectExpr("*", "address AS feed", "lower(tx_from) AS sender")
@@ -58,28 +54,22 @@ def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
     A posting is stamped with its bucket's end, but belongs to the day on which the bucket starts.
     Undecodable payloads and stray array members yield nothing.
     """
-
-    def field(name: str, kind: str = "string") -> Column:
-        return F.try_variant_get("member", f"$.{name}", kind)
-
-    start = nearest_integer(to_number("bucket_end") - BUCKET_SECONDS)
+    member = F.from_json("member", "topic string, hash variant, timestamp string")
     return (
         calls.withColumn("message", payload_text(F.col(payload)))
-        .withColumn("message", parse_value(F.col("message")))
-        .withColumn("member", F.explode(message_members(F.col("message"))))
+        .withColumn("member", F.explode(object_texts(F.col("message"))))
+        .select("*", F.inline(F.array(member)))
         .withColumns(
             {
-                "topic": topic_label(field("topic")),
-                "cid": field("hash"),
-                "cid_is_string": json_type(field("hash", "variant")) == "STRING",
-                "bucket_end": field("timestamp"),
+                "topic": topic_label(F.col("topic")),
+                "cid": F.try_variant_get("hash", "$", "string"),
+                "cid_is_string": json_type(F.col("hash")) == "STRING",
+                "bucket_start": nearest_integer(to_number("timestamp") - BUCKET_SECONDS),
             }
         )
         .where("topic IS NOT NULL")
-        .withColumn("start", start)
-        .withColumn("bucket_start", F.when(F.col("start").between(*_DATED_EPOCHS), F.col("start")))
         .withColumn("day", utc_day(F.col("bucket_start")))
-        .drop(payload, "message", "member", "bucket_end", "start")
+        .drop(payload, "message", "member", "hash", "timestamp")
     )
 
 

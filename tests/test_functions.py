@@ -23,6 +23,7 @@ def word(number: int) -> str:
 def test_only_decimal_text_is_a_number(spark):
     expected = {"12": 12.0, "-0.5": -0.5, "1e-3": 0.001, "2.5E+2": 250.0, "7.": 7.0, " 3 ": 3.0}
     expected |= dict.fromkeys(["", " ", None, "n/a", "NaN", "-Infinity", "inf ", "1d", "2f", "1,5"])
+    expected |= dict.fromkeys(["NaN\t", "Infinity\n", "0x1p3", "1d\t", ".", "1e"])
     assert evaluated(spark, numbers.to_number("text"), expected) == expected
 
 
