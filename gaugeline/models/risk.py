@@ -7,43 +7,73 @@ was. A logistic regression weighs them against the indexer's record.
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.buckets import BUCKET_SECONDS, HOUR_SECONDS, week_start
+from gaugeline.functions.buckets import BUCKET_SECONDS, HOUR_SECONDS
 from gaugeline.functions.measures import is_eligible
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.workspace import materialize
 
 
+def _days_before(buckets: DataFrame) -> DataFrame:
+    """Per indexer-day, the buckets ``seen`` and ``failed`` before it and the ``latest`` ones."""
+    newest_first = F.sort_array(F.collect_list(F.struct("bucket_start", "is_bad")), asc=False)
+    days = buckets.groupBy("indexer", "day").agg(
+        F.count("*").alias("seen"),
+        F.count_if("is_bad").alias("failed"),
+        F.slice(newest_first, 1, 2).alias("latest"),
+    )
+    series = Window.partitionBy("indexer").orderBy("day")
+    history = series.rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumns(
+        {
+            "seen": F.coalesce(F.sum("seen").over(history), F.lit(0)),
+            "failed": F.coalesce(F.sum("failed").over(history), F.lit(0)),
+            "latest": F.flatten(
+                F.reverse(F.collect_list("latest").over(series.rowsBetween(-2, -1)))
+            ),
+        }
+    )
+
+
 def examples(indexer_buckets: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each judged bucket with ``is_bad`` and with ``clues`` from strictly earlier buckets.
+    """Each judged bucket with ``is_bad`` and with ``clues`` from all strictly earlier buckets.
 
-    Thin buckets are not predicted, but do serve as clues. A bucket's clues reach back to the start
-    of the week before its own, so a window holds two weeks of one indexer's bucket totals at most.
+    Thin buckets are not predicted, but do serve as clues. A window holds one day of an indexer's
+    buckets, and the days before reach it as one summary row.
     """
-    own_week = week_start(F.col("day"))
-    series = Window.partitionBy("indexer", "week").orderBy("bucket_start")
-    history = series.rowsBetween(Window.unboundedPreceding, -1)
-    failed = F.col("is_bad").cast("double")
-    silence = F.col("bucket_start") - F.lag("bucket_start").over(series) - BUCKET_SECONDS
+    buckets = materialize(
+        indexer_buckets.where("indexer IS NOT NULL AND query_count > 0 AND num_200 IS NOT NULL")
+        .withColumn("is_bad", F.col("num_200") < settings.min_success_rate * F.col("query_count"))
+    )
+    in_day = Window.partitionBy("indexer", "day").orderBy("bucket_start")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, -1)
+
+    def earlier(steps: int) -> Column:
+        carried = F.get("latest", steps - F.row_number().over(in_day))
+        return F.coalesce(F.lag(F.struct("bucket_start", "is_bad"), steps).over(in_day), carried)
+
+    def has_failed(bucket: str) -> Column:
+        return F.coalesce(F.col(bucket)["is_bad"].cast("double"), F.lit(0.0))
+
+    silence = F.col("bucket_start") - F.col("last.bucket_start") - BUCKET_SECONDS
     recency = F.coalesce(F.exp(-silence / HOUR_SECONDS), F.lit(0.0))
-    last_failed = F.lag(failed, default=0.0).over(series)
-    record = (F.count_if("is_bad").over(history) + 0.1) / (F.count("*").over(history) + 2)
+    failures = F.col("failed") + F.count_if("is_bad").over(so_far)
+    record = (failures + 0.1) / (F.col("seen") + F.count("*").over(so_far) + 2)
     clues = F.array(
         recency,
-        last_failed,
-        last_failed * recency,
-        F.lag(failed, 2, 0.0).over(series) * recency,
+        has_failed("last"),
+        has_failed("last") * recency,
+        has_failed("last_but_one") * recency,
         record,
         record * (1 - recency),
     )
     return (
-        indexer_buckets.where("indexer IS NOT NULL AND query_count > 0 AND num_200 IS NOT NULL")
-        .withColumn("is_bad", F.col("num_200") < settings.min_success_rate * F.col("query_count"))
-        .withColumn("week", F.explode(F.array(own_week, F.date_add(own_week, 7))))
+        buckets.join(_days_before(buckets), ["indexer", "day"])
+        .withColumns({"last": earlier(1), "last_but_one": earlier(2)})
         .withColumn("clues", clues)
-        .where(is_eligible(settings) & (F.col("week") == own_week))
+        .where(is_eligible(settings))
         .select("indexer", "bucket_start", "is_bad", "clues")
     )
 
