@@ -60,16 +60,34 @@ def _with_crowded_overlap(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-    """In how many buckets two nodes ``met``, where the smaller's ``unseen`` ones allow a link."""
+def _encounters(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """A row for each bucket that two nodes share, unless their sizes are far too unlike for a link.
+
+    Linked sizes differ at most fivefold, so the larger lies in the same power of five or the next.
+    """
     partitions = int(smaller.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    others = larger.selectExpr("node AS other", "size AS other_size", "bucket_start", "lanes")
-    ones = smaller.selectExpr("node AS one", "size", "unseen", "bucket_start", "lanes")
+    band = f"length(conv(size, 10, {UNION_PER_SHARED}))"
+    others = larger.selectExpr(
+        "node AS other",
+        "size AS other_size",
+        "unseen AS other_unseen",
+        f"struct(bucket_start, {band} AS band) AS place",
+        "lanes",
+    )
+    ones = smaller.selectExpr("*", f"explode(array({band}, {band} + 1)) AS band").selectExpr(
+        "node AS one", "size", "unseen", "struct(bucket_start, band) AS place", "lanes"
+    )
     return (
-        salted_join(ones, others, "bucket_start", salt="one", partitions=partitions)
+        salted_join(ones, others, "place", salt="one", partitions=partitions)
         .where("size < other_size OR (size = other_size AND one < other)")
         .where(F.col("other_size") <= UNION_PER_SHARED * F.col("size"))
-        .groupBy("one", "other", "size", "other_size", "unseen")
+    )
+
+
+def _meetings(encounters: DataFrame, unseen: Column) -> DataFrame:
+    """In how many buckets two nodes ``met``, where so many ``unseen`` ones more allow a link."""
+    return (
+        encounters.groupBy("one", "other", "size", "other_size", unseen.alias("unseen"))
         .agg(F.count("*").alias("met"))
         .where(_is_link(F.col("met") + F.col("unseen")))
     )
@@ -78,18 +96,21 @@ def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
 def _links_between_kinds(kinds: DataFrame, crowd: int) -> DataFrame:
     """The pairs of kinds that their crowded buckets alone link.
 
-    The smaller kind leaves its commonest buckets out of the search. It holds back fewer than any
-    link needs, so a linked pair still meets, and pairs that met too rarely are never compared.
+    Both kinds leave their commonest buckets out of the search. As all order their buckets alike,
+    a pair misses no more than one of them holds back. That is less than a link needs, so a linked
+    pair still meets, and pairs that met too rarely are never compared.
     """
-    size, lanes = F.col("size"), F.ceil(F.col("crowd") / crowd)
-    least_shared = F.greatest(F.ceil(2 * size / (UNION_PER_SHARED + 1)), F.lit(MIN_SHARED))
-    held_back = F.greatest(F.floor(least_shared / 2), F.lit(MIN_SHARED - 1)).cast("int")
-    rarest = F.slice("crowded", 1, F.greatest(F.size("crowded") - held_back, F.lit(0)))
-    searching = kinds.where(F.size("crowded") >= least_shared).select(
-        "node", "size", held_back.alias("unseen"), F.inline(rarest)
-    )
-    searched = kinds.select("node", "size", F.inline("crowded"))
-    candidates = _meetings(*(side.withColumn("lanes", lanes) for side in (searching, searched)))
+    size, parts = F.col("size"), UNION_PER_SHARED + 1
+
+    def rarest(least_shared: Column) -> DataFrame:
+        held_back = F.greatest(F.floor(size / parts), F.lit(MIN_SHARED - 1)).cast("int")
+        able = kinds.where(F.size("crowded") >= F.greatest(least_shared, held_back + 1))
+        searched = F.inline(F.slice("crowded", 1, F.size("crowded") - held_back))
+        rows = able.select("node", "size", held_back.alias("unseen"), searched)
+        return rows.withColumn("lanes", F.ceil(F.col("crowd") / crowd))
+
+    encounters = _encounters(rarest(2 * size / parts), rarest(size / UNION_PER_SHARED))
+    candidates = _meetings(encounters, F.greatest("unseen", "other_unseen"))
     linked = _with_crowded_overlap(candidates, kinds).where(_is_link(F.col("overlap")))
     return linked.select("one", "other")
 
@@ -100,8 +121,9 @@ def _links_through_rare_buckets(profiles: DataFrame) -> DataFrame:
         "node", "size", "size(crowded) AS unseen", "explode(rare) AS bucket_start", "1 AS lanes"
     )
     overlap = F.col("overlap")
+    candidates = _meetings(_encounters(failures, failures), F.least("unseen", "other_unseen"))
     return (
-        _with_crowded_overlap(_meetings(failures, failures), profiles)
+        _with_crowded_overlap(candidates, profiles)
         .where(_is_link(F.col("met") + overlap) & ~_is_link(overlap))
         .select("one", "other")
     )
