@@ -28,7 +28,7 @@ from gaugeline.session import build_session
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.streaming.figures import BadBucketAlerts, BucketTotals, DailyRefresh
 from gaugeline.streaming.health import FeedHealth, PostingGaps, UnresolvedPostings
-from gaugeline.streaming.ingest import Ingest
+from gaugeline.streaming.ingest import Ingest, IntoStore
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
@@ -45,6 +45,7 @@ STREAMS = {
     f"stream_{job.name}": job
     for job in (
         Ingest,
+        IntoStore,
         BucketTotals,
         DailyRefresh,
         BadBucketAlerts,

@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.strict_json import json_type, parse_array
 from gaugeline.operators.postings import DOCUMENT_KEY
-from gaugeline.operators.relational import attach, salted_join, union_all
+from gaugeline.operators.relational import attach, union_all
+from gaugeline.operators.sieve import bit_of, has_bit, word_of
 from gaugeline.topics import EPOCHS, TOPICS, Topic
-from gaugeline.workspace import fits_broadcast, materialize
+from gaugeline.workspace import materialize
 
 _FETCH_NAME = r"(?s)^[0-9]+_(.*)\.json(\.gz)?\z"
 
+# A cid that more blocks than this name is parsed in several tasks, each for its share of them.
+REQUESTS_PER_LANE = 32
+
 
 def fetches(fetched: DataFrame) -> DataFrame:
     """The tries that got some text under a well-formed name, with ``cid`` and ``sha256``."""
@@ -75,64 +79,170 @@ def verify(requests: DataFrame, fetched: DataFrame, manifest: DataFrame) -> Data
     )
 
 
+def _declared_items(content: Column, topic: Topic) -> Column:
+    # Names are read as variants, because the parser would quietly turn a number into a string.
+    return parse_array(content, f"struct<{topic.columns(name='variant')}>")
+
+
 def _has_bad_element(items: Column, content: Column, topic: Topic) -> Column:
     """Whether the elements failed to parse, or did so with a fault that the parser lets pass."""
 
+    def least_epoch(item: Column) -> Column:
+        return F.least(*(item[name] for name in EPOCHS))
+
     def is_misfit(item: Column) -> Column:
         faults = [~json_type(item[name]).isin("STRING", "VOID") for name in topic.names]
-        faults += [item[name] < 0 for name in EPOCHS]
-        return reduce(or_, faults, item.isNull())
+        return reduce(or_, faults, item.isNull() | (least_epoch(item) < 0))
 
-    # An epoch is digits alone, and only the text can tell -0 from 0.
-    has_zero = F.exists(items, lambda item: F.least(*(item[name] for name in EPOCHS)) == 0)
-    signed_zero = has_zero & content.rlike(rf'"({"|".join(EPOCHS)})"\s*:\s*-0')
+    # An epoch is digits alone, but the parser reads -0 as 0. Spelled -1, its sign shows.
+    respelled = _declared_items(F.replace(content, F.lit("-0"), F.lit("-1")), topic)
+    signed_zero = F.when(
+        F.exists(items, lambda item: least_epoch(item) == 0) & content.rlike(r":\s*-0"),
+        F.exists(respelled, lambda item: least_epoch(item) < 0),
+    )
     return items.isNull() | F.exists(items, is_misfit) | signed_zero
 
 
-def parse(texts: DataFrame, topic: Topic) -> DataFrame:
-    """Explode each ``content`` into the topic's typed fields, numbered by ``element``.
-
-    A document that is empty or refused keeps one row with a null ``element``. Every row also has
-    the array's length as ``elements`` and a ``reason``, which is null unless refused.
-    """
+def _with_fit(texts: DataFrame, topic: Topic) -> DataFrame:
+    """In place of ``content``: its ``elements``, and a ``reason`` or else the ``items``."""
     content = F.col("content")
-    # Names are read as variants, because the parser would quietly turn a number into a string.
     # Only a document that fails to parse as declared is parsed again, to learn its length.
     length = F.coalesce(F.array_size("items"), F.array_size(parse_array(content, "string")))
     reason = (
-        F.when(F.col("elements").isNull(), "not_array")
+        F.when(F.col("elements").isNull(), F.when(content.isNotNull(), "not_array"))
         .when(F.col("elements") > topic.max_rows, "too_many_rows")
         .when(_has_bad_element(F.col("items"), content, topic), "bad_element")
     )
-    carried = [*texts.drop("content").columns, "elements", "reason"]
-    admitted = F.when(F.col("reason").isNull(), F.col("items"))
     return (
-        texts.withColumn("items", parse_array(content, f"struct<{topic.columns(name='variant')}>"))
+        texts.withColumn("items", _declared_items(content, topic))
         .withColumn("elements", length.cast("bigint"))
         .withColumn("reason", reason)
-        .select(*carried, F.posexplode_outer(admitted).alias("element", "item"))
-        .selectExpr(
-            *carried,
-            "cast(element AS bigint) AS element",
-            *(f"cast(item.{name} AS string) AS {name}" for name in topic.names),
-            *(f"item.{name}" for name in (*EPOCHS, *topic.measures)),
+        .withColumn("items", F.when(F.col("reason").isNull(), F.col("items")))
+        .drop("content")
+    )
+
+
+def _exploded(judged: DataFrame, topic: Topic) -> DataFrame:
+    carried = judged.drop("items").columns
+    return judged.select(*carried, F.posexplode_outer("items").alias("element", "item")).selectExpr(
+        *carried,
+        "cast(element AS bigint) AS element",
+        *(f"cast(item.{name} AS string) AS {name}" for name in topic.names),
+        *(f"item.{name}" for name in (*EPOCHS, *topic.measures)),
+    )
+
+
+def parse(texts: DataFrame, topic: Topic) -> DataFrame:
+    """Explode each ``content`` into the topic's typed fields, numbered by ``element``.
+
+    A document that is empty or refused keeps one row with a null ``element``. Every row also has
+    the array's length as ``elements`` and a ``reason``, which is null unless refused.
+    """
+    return _exploded(_with_fit(texts, topic), topic)
+
+
+def _with_texts(requests: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Lanes of ``requests`` for one document, with its intact ``content`` and if any was ``seen``.
+
+    A sieve of the requests drops other cids before their text is hashed, and blanks texts of the
+    wrong digest, so that the one shuffle carries little but wanted text. Copies are dropped on the
+    map side.
+    """
+    sieve = (
+        requests.groupBy("cid", "sha256")
+        .count()
+        .groupBy(word_of("cid").alias("word"))
+        .agg(
+            F.bit_or(bit_of("cid")).alias("named"),
+            F.bit_or(bit_of("sha256")).alias("expected"),
+            F.ceil(F.max("count") / REQUESTS_PER_LANE).alias("lanes"),
         )
     )
 
+    def looked_up(frame: DataFrame) -> DataFrame:
+        passes = (word_of("cid") == F.col("word")) & has_bit("named", "cid")
+        return frame.join(F.broadcast(sieve), passes)
+
+    text = F.when(has_bit("expected", "sha256"), F.struct("sha256", "content"))
+    texts = (
+        looked_up(fetches(fetched).drop("sha256"))
+        .withColumn("sha256", F.sha2("content", 256))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+        .groupBy("cid", "lane")
+        .agg(F.collect_set(text).alias("texts"))
+    )
+    details = F.struct(*requests.drop("topic", "cid", "sha256").columns)
+    lanes = (
+        looked_up(requests)
+        .groupBy("topic", "cid", "sha256", F.pmod(F.hash("block_number"), "lanes").alias("lane"))
+        .agg(F.collect_list(details).alias("requests"))
+    )
+    intact = F.get(F.filter("texts", lambda it: it["sha256"] == F.col("sha256")), 0)
+    return lanes.hint("shuffle_hash").join(texts, ["cid", "lane"], "left").select(
+        *lanes.drop("lane").columns,
+        F.when(F.col("texts").isNotNull(), True).alias("seen"),
+        intact["content"].alias("content"),
+    )
+
+
+def _judged(lanes: DataFrame, topic: Topic) -> DataFrame:
+    """Each request of a topic with its ``outcome``, and the columns of :func:`_with_fit`."""
+    of_topic = lanes.where(F.col("topic") == topic.label)
+    fault = _integrity_fault(F.col("content").isNotNull())
+    fit = F.when(F.col("reason").isNull(), "resolved").otherwise("refused")
+    return _with_fit(of_topic.withColumn("fault", fault), topic).select(
+        "topic",
+        "cid",
+        F.inline("requests"),
+        F.coalesce("fault", fit).alias("outcome"),
+        "reason",
+        "elements",
+        "items",
+    )
+
+
+def judge_requested(requests: DataFrame, fetched: DataFrame) -> DataFrame:
+    """The :attr:`Resolution.outcomes` of requests that have their digests; no typed rows."""
+    lanes = _with_texts(requests, fetched)
+    return materialize(union_all(_judged(lanes, topic).drop("items") for topic in TOPICS))
+
+
+def parse_requested(
+    requests: DataFrame, fetched: DataFrame, topics: Sequence[Topic] = TOPICS
+) -> DataFrame:
+    """Verify and parse what ``requests`` ask for. They are of ``topics`` and have their digests.
+
+    A document meets its requests before it is exploded, so no typed row is shuffled. Write the
+    result once, and read it through a :class:`Resolution`.
+    """
+    lanes = _with_texts(requests, fetched)
+    return union_all(_exploded(_judged(lanes, topic), topic) for topic in topics)
+
+
+def refusals(outcomes: DataFrame) -> DataFrame:
+    """The intact documents that misfit, and why."""
+    return outcomes.where("outcome = 'refused'").select(*DOCUMENT_KEY, "reason", "elements")
+
 
 @dataclass(frozen=True)
 class Resolution:
     """What became of a set of requests.
 
     Attributes:
-        outcomes: The requests with ``outcome`` (unfetched, no_digest, mismatch, refused or
-            resolved), a refusal's ``reason`` and the array's length as ``elements``.
-        parsed: The elements of the resolved documents, once per topic and cid.
+        parsed: A written table with a row per request and ``element``, or one where there are none.
     """
 
-    outcomes: DataFrame
     parsed: DataFrame
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """The requests with ``outcome``, a refusal's ``reason`` and the number of ``elements``.
+
+        The outcome is unfetched, no_digest, mismatch, refused or resolved.
+        """
+        fields = {field for topic in TOPICS for field in topic.fields}
+        return self.parsed.where("element IS NULL OR element = 0").drop("element", *fields)
+
     @property
     def documents(self) -> DataFrame:
         """The resolved requests, with their ``row_count``."""
@@ -142,64 +252,15 @@ class Resolution:
     @property
     def refusals(self) -> DataFrame:
         """The intact documents that misfit, and why."""
-        refused = self.outcomes.where("outcome = 'refused'")
-        return refused.select(*DOCUMENT_KEY, "reason", "elements")
+        return refusals(self.outcomes)
 
-    def rows(self, topic: Topic, documents: DataFrame | None = None) -> DataFrame:
-        """A topic's typed rows, each with the columns of its document.
-
-        ``documents`` may be some of :attr:`documents`, or those with more columns.
-        """
-        of_topic = F.col("topic") == topic.label
-        elements = self.parsed.where(of_topic & F.col("element").isNotNull())
-        return salted_join(
-            (self.documents if documents is None else documents).where(of_topic),
-            elements.selectExpr("cid", "lanes", "element", *topic.fields),
-            key="cid",
-            salt="block_number",
-        )
+    def rows(self, topic: Topic) -> DataFrame:
+        """A topic's typed rows, each with the columns of its request."""
+        return self.parsed.where((F.col("topic") == topic.label) & F.col("element").isNotNull())
 
 
 def resolve(
     requests: DataFrame, fetched: DataFrame, topics: Sequence[Topic] = TOPICS
 ) -> Resolution:
-    """Verify and parse what ``requests`` ask for. They are of ``topics`` and have their digests.
-
-    The fetched text is read, hashed, shuffled and parsed once, however often it was fetched and
-    in however many blocks it is named. A cid named in n blocks later fans out over √n lanes.
-    """
-    wanted = requests.groupBy("topic", "cid", "sha256").agg(
-        F.floor(F.sqrt(F.count("*"))).alias("lanes")
-    )
-    tries = fetches(fetched)
-    cids = requests.select("cid")
-    if fits_broadcast(cids):
-        tries = tries.join(F.broadcast(cids), "cid", "semi")
-    texts = distinct_texts(tries)
-
-    def parsed_as(topic: Topic) -> DataFrame:
-        """The topic's intact texts parsed, and a bare row for each other text that was seen."""
-        of_topic = wanted.where(F.col("topic") == topic.label)
-        matched = texts.join(of_topic, ["cid", "sha256"], "left").select(
-            F.lit(topic.label).alias("topic"),
-            "cid",
-            "lanes",
-            F.when(F.col("lanes").isNotNull(), F.col("content")).alias("content"),
-        )
-        return parse(matched, topic)
-
-    parsed = materialize(union_all(parsed_as(topic) for topic in topics))
-    intact = F.col("lanes").isNotNull()
-    of_intact = ("lanes", "reason", "elements")
-    verdicts = (
-        parsed.where("element IS NULL OR element = 0")
-        .groupBy("topic", "cid")
-        .agg(
-            F.lit(True).alias("seen"),
-            *(F.max(F.when(intact, F.col(name))).alias(name) for name in of_intact),
-        )
-    )
-    fits = F.col("reason").isNull()
-    outcome = _integrity_fault(intact).when(fits, "resolved").otherwise("refused")
-    outcomes = attach(requests, verdicts, ["topic", "cid"]).withColumn("outcome", outcome)
-    return Resolution(materialize(outcomes.drop("seen", "sha256")), parsed)
+    """:func:`parse_requested`, written to an intermediate table."""
+    return Resolution(materialize(parse_requested(requests, fetched, topics)))

@@ -15,15 +15,15 @@ _SERIES = (
     "lower(gateway_id) AS gateway",
 )
 _FEES = ("avg_query_fee", "max_query_fee", "total_query_fees")
-_STORED_AT = ("cid", "block_number", "log_index")
+STORED_AT = ("cid", "block_number", "log_index")
 
 
 def trusted_columns(topic: Topic) -> tuple[str, ...]:
     """The columns of a topic's trusted rows."""
-    return ("feed", *_STORED_AT, "document_log_index", "element", *topic.fields, "day")
+    return ("feed", *STORED_AT, "document_log_index", "element", *topic.fields, "day")
 
 
-def indexer_attempts(rows: DataFrame, lineage: tuple[str, ...] = _STORED_AT) -> DataFrame:
+def indexer_attempts(rows: DataFrame, lineage: tuple[str, ...] = STORED_AT) -> DataFrame:
     """What each allocation served in each bucket.
 
     Successes are the count that the gateway observed, and are derived from the proportion only
@@ -47,7 +47,7 @@ def indexer_attempts(rows: DataFrame, lineage: tuple[str, ...] = _STORED_AT) ->
     )
 
 
-def query_results(rows: DataFrame) -> DataFrame:
+def query_results(rows: DataFrame, lineage: tuple[str, ...] = STORED_AT) -> DataFrame:
     """What users got from a gateway for each deployment in each bucket."""
     return rows.selectExpr(
         *_BUCKET,
@@ -60,5 +60,5 @@ def query_results(rows: DataFrame) -> DataFrame:
         "stdev_gateway_latency_ms",
         *_FEES,
         "most_recent_query_ts",
-        *_STORED_AT,
+        *lineage,
     )

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions import content_ids
 from gaugeline.functions.content_ids import BASE58, BLOCK_BYTES, CID_LENGTH
 from gaugeline.operators.documents import fetches
+from gaugeline.operators.relational import union_all
+from gaugeline.sources.document_files import DOCUMENT_NAME
 
 _VERSION_0_CID = rf"^Qm[{BASE58}]{{{CID_LENGTH - 2}}}\z"
 
@@ -40,3 +42,24 @@ def prove(fetched: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         .withColumn("status", status)
         .select(*_COLUMNS)
     )
+
+
+def verdicts(fetched: DataFrame) -> DataFrame:
+    """One row per cid of letters and digits: unfetched, mismatch, or proven since ``proven_at``."""
+    named = fetched.where(F.col("file_name").rlike(DOCUMENT_NAME))
+    cids = named.select(F.regexp_extract("file_name", DOCUMENT_NAME, 2).alias("cid"))
+    proves = F.col("status") == "proven"
+    details = {
+        "proven_at": "first_fetched_at",
+        "content_bytes": "content_bytes",
+        "chunks": "blocks",
+    }
+    status = F.when(F.bool_or(proves), "proven").when(~F.bool_or(proves), "mismatch")
+    return (
+        union_all([prove(named), cids])
+        .groupBy("cid")
+        .agg(
+            status.otherwise("unfetched").alias("status"),
+            *(F.min(F.when(proves, F.col(own))).alias(name) for name, own in details.items()),
+        )
+    )

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.buckets import DAY_SECONDS, epoch_of
 from gaugeline.operators.documents import distinct_texts, fetches, parse
 from gaugeline.operators.trust import with_day
 from gaugeline.settings import DEFAULTS, Settings
@@ -17,12 +18,28 @@ from gaugeline.topics import INDEXER
 _SUBTOTALS = ("queries", "successes", "waited_ms", "blocks", "fees")
 
 
-def document_subtotals(fetched: DataFrame, day: date | None = None) -> DataFrame:
-    """Per distinct fitting indexer document, what each indexer served in each bucket."""
-    texts = distinct_texts(fetches(fetched.where(F.col("folder") == INDEXER.label)))
+def archived_elements(fetched: DataFrame, day: date | None = None) -> DataFrame:
+    """The dated elements of each distinct fitting document in the indexer folder."""
+    tries = fetches(mentioning(fetched.where(F.col("folder") == INDEXER.label), day))
+    return dated_elements(distinct_texts(tries), day)
+
+
+def mentioning(fetched: DataFrame, day: date | None) -> DataFrame:
+    """Leave out, unparsed, the texts that lack the leading digits of any epoch of the day."""
+    if day is None:
+        return fetched
+    first, last = (str(epoch_of(day) + second)[:5] for second in (0, DAY_SECONDS - 1))
+    return fetched.where(F.col("content").contains(first) | F.col("content").contains(last))
+
+
+def dated_elements(texts: DataFrame, day: date | None = None) -> DataFrame:
+    """The elements of indexer documents that fall on one day, or on any."""
     elements = with_day(parse(texts, INDEXER))
-    if day is not None:
-        elements = elements.where(F.col("day") == day)
+    return elements if day is None else elements.where(F.col("day") == day)
+
+
+def document_subtotals(elements: DataFrame) -> DataFrame:
+    """Per document, what each indexer served in each bucket."""
     return elements.groupBy(
         "cid", "sha256", F.lower("indexer_wallet").alias("indexer"), "day", "start_epoch"
     ).agg(

@@ -1,8 +1,8 @@
 """Dropping most rows that a join would not match, where they are read.
 
 A *sieve* is a Bloom filter with one hash, kept as a table of 64-bit words. It has at most
-:data:`WORDS` rows however many keys it is made from, so it can always be broadcast. It never drops a
-row that matches; with many millions of keys it just lets more of the others through.
+:data:`WORDS` rows however many keys it is made from, so it can always be broadcast. It never drops
+a row that matches; with many millions of keys it just lets more of the others through.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +21,16 @@ def bit_of(*key: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(*key))
 
 
-def sifted(frame: DataFrame, keys: DataFrame, *key: str) -> DataFrame:
-    """The rows of ``frame`` whose ``key`` occurs in ``keys``, and a few more, without a shuffle."""
+def has_bit(bits: str, *key: str) -> Column:
+    """Whether a key's bit is set in the named column, which holds its word."""
+    return F.col(bits).bitwiseAND(bit_of(*key)) != 0
+
+
+def sifted(frame: DataFrame, keys: DataFrame, *key: str, spare: Column | None = None) -> DataFrame:
+    """The rows whose ``key`` occurs in ``keys``, those to ``spare``, and a few more."""
     sieve = keys.groupBy(word_of(*key).alias("_word")).agg(F.bit_or(bit_of(*key)).alias("_bits"))
-    passes = (word_of(*key) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit_of(*key)) != 0)
-    return frame.join(F.broadcast(sieve), passes, "left_semi")
+    passes = (word_of(*key) == F.col("_word")) & has_bit("_bits", *key)
+    if spare is None:
+        return frame.join(F.broadcast(sieve), passes, "left_semi")
+    looked_up = frame.join(F.broadcast(sieve), passes, "left")
+    return looked_up.where(spare | F.col("_word").isNotNull()).drop("_word", "_bits")

@@ -6,16 +6,16 @@ of storing, so that incremental jobs can tell what is new. All rows of one commi
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.numbers import to_text
-from gaugeline.operators.calls import CALL_KEY
-from gaugeline.operators.documents import Resolution
+from gaugeline.operators.calls import CALL_KEY, OWNER, document_requests
 from gaugeline.operators.postings import DOCUMENT_KEY, document_records
-from gaugeline.operators.relational import union_all
+from gaugeline.operators.relational import union_all, with_offsets
 from gaugeline.sources.schemas import STORE_TABLES
-from gaugeline.topics import EPOCHS, TOPICS
+from gaugeline.topics import EPOCHS, TOPICS, Topic
+from gaugeline.workspace import broadcast_if_small
 
 
 def _position(slot: str, seq: int) -> list[str]:
@@ -31,8 +31,8 @@ def _position(slot: str, seq: int) -> list[str]:
 
 
 def positions(store: Mapping[str, DataFrame]) -> DataFrame:
-    """The block, slot and ``_seq`` of the rows of all store tables."""
-    return union_all(store[name].select(*CALL_KEY, "_seq") for name in STORE_TABLES)
+    """The block and slot of the rows of all store tables."""
+    return union_all(store[name].select(*CALL_KEY) for name in STORE_TABLES)
 
 
 def stored_calls(calls: DataFrame, seq: int) -> DataFrame:
@@ -43,39 +43,105 @@ def stored_calls(calls: DataFrame, seq: int) -> DataFrame:
 def assign_slots(documents: DataFrame, occupied: DataFrame) -> DataFrame:
     """Give each document a ``slot`` above all ``occupied`` in its block, and the next to its rows.
 
+    Slots follow the order of the naming calls, because the lowest slot wins a bucket.
     The window holds one row per document named in a block, which the chain's block size limits.
     """
     width = F.col("row_count") + 1
-    earlier = F.sum(width).over(Window.partitionBy("block_number").orderBy("topic", "cid")) - width
+    in_block = Window.partitionBy("block_number").orderBy("source_log_index", "cid", "topic")
+    earlier = F.sum(width).over(in_block) - width
     free = occupied.groupBy("block_number").agg((F.max("log_index") + 1).alias("first_free"))
     return documents.join(free, "block_number").withColumn("slot", F.col("first_free") + earlier)
 
 
+def overtaken(placed: DataFrame, named: DataFrame, new_documents: DataFrame) -> DataFrame:
+    """The placed documents of blocks where something new precedes one, with their owners now."""
+    order, series = F.struct("source_log_index", "cid"), ["topic", "block_number"]
+    news = union_all([named, new_documents]).groupBy(*series).agg(F.min(order).alias("first_new"))
+    disturbed = placed.groupBy(*series).agg(F.max(order).alias("last_placed")).join(news, series)
+    moving = placed.join(disturbed.where("first_new < last_placed"), series, "semi")
+    owners = document_requests(union_all([moving, named]))
+    return moving.drop(*OWNER).join(owners, DOCUMENT_KEY)
+
+
+def as_text(rows: DataFrame, topic: Topic) -> DataFrame:
+    """Block, cid, position and fields of typed rows, with numbers as the store spells them."""
+    numbers = {name: to_text(F.col(name)) for name in (*EPOCHS, *topic.measures)}
+    return rows.withColumns(numbers).select("block_number", "cid", "element", *topic.fields)
+
+
 def stored_documents_and_rows(
-    resolution: Resolution, placed: DataFrame, seq: int
+    elements: Mapping[Topic, DataFrame], placed: DataFrame, seq: int
 ) -> dict[str, DataFrame]:
-    """What the documents from :func:`assign_slots` add to each topic's two tables."""
-    tables = {}
-    for topic in TOPICS:
-        tables[topic.documents_table] = placed.where(F.col("topic") == topic.label).selectExpr(
+    """What documents from :func:`assign_slots` and rows from :func:`as_text` add to the store."""
+    tables, slots = {}, broadcast_if_small(placed.select(*DOCUMENT_KEY, *OWNER, "slot"))
+    for topic, rows in elements.items():
+        of_topic = F.col("topic") == topic.label
+        tables[topic.documents_table] = placed.where(of_topic).selectExpr(
             *_position("slot", seq), "cid", "'' AS content", "'true' AS verified"
         )
-        as_text = {name: to_text(F.col(name)) for name in (*EPOCHS, *topic.measures)}
-        tables[topic.rows_table] = (
-            resolution.rows(topic, placed)
-            .withColumns(as_text)
-            .selectExpr(
-                *_position("slot + 1 + element", seq),
-                "cid",
-                "slot AS document_log_index",
-                "source_log_index",
-                "element",
-                *topic.fields,
-            )
+        placed_rows = rows.join(slots.where(of_topic), ["block_number", "cid"])
+        tables[topic.rows_table] = placed_rows.selectExpr(
+            *_position("slot + 1 + element", seq),
+            "cid",
+            "slot AS document_log_index",
+            "source_log_index",
+            "element",
+            *topic.fields,
         )
     return tables
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """Eight bytes for each number of a stored row, and the length of each text."""
+    sizes = [
+        F.coalesce(F.octet_length(name), F.lit(0)) if kind == "string" else F.lit(8)
+        for name, kind in table.drop("segment").dtypes
+    ]
+    return sum(sizes, F.lit(0).cast("bigint"))
+
+
+def _sized(tables: Mapping[str, DataFrame], *columns: str) -> DataFrame:
+    return union_all(
+        tables[name].select(
+            F.lit(name).alias("table_name"), *columns, _row_bytes(tables[name]).alias("bytes")
+        )
+        for name in STORE_TABLES
+    )
+
+
+def in_segments(store: Mapping[str, DataFrame], segment_bytes: int) -> dict[str, DataFrame]:
+    """Each store table gathered by ``segment``: how many times that size its lower blocks fill.
+
+    The number is padded with zeros, so that folders named by it sort in the order of their blocks.
+    """
+    blocks = _sized(store, "block_number").groupBy("table_name", "block_number")
+    sizes = blocks.agg(F.sum("bytes").alias("bytes"))
+    offsets = with_offsets(sizes, ["table_name"], [F.col("block_number")], F.col("bytes"))
+    segment = f"format_string('%019d', offset DIV {segment_bytes}) AS segment"
+    segments = broadcast_if_small(offsets.selectExpr("table_name", "block_number", segment))
+    return {
+        name: store[name]
+        .join(segments.where(F.col("table_name") == name).drop("table_name"), "block_number")
+        .hint("rebalance", "segment")
+        .sortWithinPartitions("segment", *CALL_KEY)
+        for name in STORE_TABLES
+    }
+
+
+def segment_summary(sealed: Mapping[str, DataFrame]) -> DataFrame:
+    """The blocks, rows and bytes of each segment of each store table."""
+    return (
+        _sized(sealed, "segment", "block_number")
+        .groupBy("table_name", "segment")
+        .agg(
+            F.min("block_number").alias("first_block"),
+            F.max("block_number").alias("last_block"),
+            F.count("*").alias("row_count"),
+            F.sum("bytes").alias("row_bytes"),
+        )
+    )
+
+
 def inventory(store: Mapping[str, DataFrame], before: Mapping[str, DataFrame]) -> DataFrame:
     """Each document of ``store`` with its rows counted, and whether ``before`` had it already."""
     old = document_records(before).selectExpr(*DOCUMENT_KEY, "'store' AS origin").distinct()

@@ -9,18 +9,17 @@ on *claims*, one per document and bucket, which are thousands of times fewer tha
 """
 
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.buckets import DAY_SECONDS, epoch_of, on_calendar, utc_day
+from gaugeline.functions.buckets import on_calendar, utc_day
 from gaugeline.functions.numbers import nearest_integer, to_integer, to_number
 from gaugeline.operators.postings import is_accepted
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.topics import EPOCHS, Topic
-from gaugeline.workspace import broadcast_if_small, is_tiny, materialize
+from gaugeline.workspace import broadcast_if_small, materialize
 
 FEED_BUCKET = ("feed", "day", "start_epoch")
 DOCUMENT = ("block_number", "document_log_index")
@@ -68,12 +67,6 @@ def block_range(rows: DataFrame) -> tuple[int, int]:
     return (0, -1) if low is None else (low, high)
 
 
-def blocks_of_days(rows: DataFrame, first: date, last: date) -> tuple[int, int]:
-    """The range of blocks that hold stored rows of the given days, from two narrow columns."""
-    start = to_integer("start_epoch")
-    return block_range(rows.where(start.between(epoch_of(first), epoch_of(last) + DAY_SECONDS - 1)))
-
-
 def named_by(rows: DataFrame, calls: DataFrame, how: str = "left_semi") -> DataFrame:
     """The rows or claims whose naming call is among ``calls``; with ``left_anti``, the others."""
     naming = calls.selectExpr("block_number", "log_index AS source_log_index")
@@ -90,6 +83,14 @@ def trusted_claims(
     return named_by(claims.join(accepted, list(DOCUMENT), "left_semi"), published)
 
 
+def unrecorded(rows: DataFrame, documents: DataFrame, calls: DataFrame) -> DataFrame:
+    """The rows that cannot be judged yet, because their document or its call is not stored."""
+    sources = rows.select(*LINEAGE).distinct()
+    recorded = trusted_claims(sources, documents, calls, Settings(require_verified=False))
+    missing = materialize(sources.join(recorded, list(LINEAGE), "left_anti"))
+    return rows.join(missing, list(LINEAGE), "left_semi")
+
+
 def first_claims(claims: DataFrame, order: Sequence[str] = DOCUMENT) -> DataFrame:
     """The claims of each bucket's first document.
 
@@ -117,11 +118,10 @@ def filter_by_claims(
     can be broadcast the rows are filtered where they are read and never shuffled; otherwise the
     same anti-join runs as a shuffle.
 
-    A row carries its own claim, so ``choose`` can also judge the rows directly. That is done for
-    input too small to repay the extra jobs, and with ``lazy``, which runs no job here so that
-    filters added later still reach the scan.
+    A row carries its own claim, so ``choose`` can also judge the rows directly. That is done
+    with ``lazy``, which runs no job here so that filters added later still reach the scan.
     """
-    if lazy or is_tiny(rows):
+    if lazy:
         return choose(rows)
     claims = materialize(bucket_claims(rows, lineage))
     left_out = broadcast_if_small(claims.join(choose(claims), claims.columns, "left_anti"))

@@ -7,11 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators import calls, health
+from gaugeline.operators import calls, facts, health
+from gaugeline.operators.trust import DOCUMENT
 from gaugeline.plans.views import Views, open_views
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.schemas import LANDING_TABLES, SCHEMAS
-from gaugeline.topics import INDEXER, QUERY, Topic
+from gaugeline.topics import INDEXER, QUERY
 
 # The names under which QoS dashboards already know these results.
 DASHBOARD_NAMES = {
@@ -54,6 +55,7 @@ _ROW_VIEWS = {
     "trusted_results": QUERY,
     "query_results": QUERY,
 }
+_FACTS = {"indexer_attempts": facts.indexer_attempts, "query_results": facts.query_results}
 
 
 def _relation(spark: SparkSession, views: Views, name: str) -> DataFrame:
@@ -70,20 +72,32 @@ def _relation(spark: SparkSession, views: Views, name: str) -> DataFrame:
     return getattr(views, name)
 
 
-def _with_verified(rows: DataFrame, views: Views, topic: Topic) -> DataFrame:
+def _with_verified(views: Views, name: str) -> DataFrame:
+    """One of the views of rows, with whether each row's own document record is verified."""
+    topic = _ROW_VIEWS[name]
     if views.settings.require_verified:
-        return rows.withColumn("verified", F.lit(True))
-    key = ["block_number", "cid"]
-    records = views.tables[topic.documents_table].groupBy(*key)
-    flags = records.agg(F.expr("bool_or(verified = 'true') AS verified"))
-    return rows.join(flags, key, "left").select(*rows.columns, "verified")
-
-
-def _for_dashboards(relation: DataFrame, views: Views, name: str) -> DataFrame:
-    """A result with the few further columns that dashboards expect of it."""
-    if name in _ROW_VIEWS:
-        return _with_verified(relation, views, _ROW_VIEWS[name])
-    return relation.withColumnRenamed("row_count", "rows")
+        return getattr(views, name).withColumn("verified", F.lit(True))
+    flags = views.tables[topic.documents_table].selectExpr(
+        "block_number", "log_index AS document_log_index", "verified = 'true' AS verified"
+    )
+    if name in _FACTS:
+        flagged = views.counted(topic).join(flags, list(DOCUMENT), "left")
+        return _FACTS[name](flagged, (*facts.STORED_AT, "verified"))
+    rows = views.trusted(topic)
+    return rows.join(flags, list(DOCUMENT), "left").select(*rows.columns, "verified")
+
+
+def register(spark: SparkSession, views: Views, names: Iterable[str]) -> None:
+    """Make temporary views of the named results. Dashboards expect a few columns of their own."""
+    for name in names:
+        own_name = DASHBOARD_NAMES.get(name)
+        if own_name is None:
+            relation = _relation(spark, views, name)
+        elif own_name in _ROW_VIEWS:
+            relation = _with_verified(views, own_name)
+        else:
+            relation = _relation(spark, views, own_name).withColumnRenamed("row_count", "rows")
+        relation.createOrReplaceTempView(name)
 
 
 def register_views(
@@ -101,9 +115,4 @@ def register_views(
     it here settles that day's files and documents up front, and they read nothing else.
     """
     views = open_views(spark, data_dir, settings, day, facts_dir, lazy=day is None)
-    for name in SQL_NAMES - _LANDING_NAMES if names is None else names:
-        own_name = DASHBOARD_NAMES.get(name, name)
-        relation = _relation(spark, views, own_name)
-        if name in DASHBOARD_NAMES:
-            relation = _for_dashboards(relation, views, own_name)
-        relation.createOrReplaceTempView(name)
+    register(spark, views, SQL_NAMES - _LANDING_NAMES if names is None else names)

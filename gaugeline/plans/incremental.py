@@ -1,6 +1,5 @@
 """Jobs that keep day-partitioned tables current without rewriting history."""
 
-from collections import ChainMap
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -103,11 +102,11 @@ def apply_new_documents(
     if last_seq is None:
         return []
 
-    arrivals = ChainMap({topic.documents_table: new}, store)
+    arrivals = store.with_table(topic.documents_table, new)
     claims = Views(arrivals, settings, blocks=tuple(blocks)).trusted_claims(topic)
     days = sorted(row.day for row in claims.select("day").distinct().collect())
     if days:
-        tables = ChainMap({topic.documents_table: visible}, Tables(spark, data_dir, days=days))
+        tables = store.with_table(topic.documents_table, visible)
         figures = getattr(Views(tables, settings, days), table)
         day_table(spark, output_dir, table).replace(figures, days)
     progress.append({"applied": spark.sql(f"SELECT bigint({last_seq}) AS last_seq")})

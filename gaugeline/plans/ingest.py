@@ -16,7 +16,11 @@ from gaugeline.operators.documents import Resolution
 from gaugeline.operators.postings import DOCUMENT_KEY
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.commits import Commits
-from gaugeline.sources.document_files import document_inventory, read_document_files
+from gaugeline.sources.document_files import (
+    document_inventory,
+    read_document_files,
+    report_unreadable,
+)
 from gaugeline.sources.ingested import IngestedDocuments
 from gaugeline.sources.parquet import publish, publish_by_day
 from gaugeline.sources.tables import Tables
@@ -24,7 +28,9 @@ from gaugeline.topics import INDEXER, QUERY, TOPICS, Topic
 from gaugeline.workspace import in_parallel, materialize, output_folder
 
 # Landed documents have no storage slot yet, so their order is that of the calls naming them.
-_LANDED_DOCUMENT = ("block_number", "source_log_index", "cid")
+LANDED_DOCUMENT = ("block_number", "source_log_index", "cid")
+
+_OWNED_DOCUMENT = [*DOCUMENT_KEY, "source_log_index"]
 
 
 def landed_calls(landing: Tables) -> DataFrame:
@@ -38,10 +44,8 @@ def landed_requests(landing: Tables, topics: Sequence[Topic] = TOPICS) -> DataFr
     return calls.document_requests(named.where(F.col("topic").isin([it.label for it in topics])))
 
 
-def resolve_landed(landing: Tables, topics: Sequence[Topic] = TOPICS) -> Resolution:
-    """What becomes of those requests, given what has been fetched so far."""
-    requests = documents.with_digests(landed_requests(landing, topics), landing["digest_manifest"])
-    return documents.resolve(requests, landing["fetched_documents"], topics)
+def _digested_requests(landing: Tables, topics: Sequence[Topic] = TOPICS) -> DataFrame:
+    return documents.with_digests(landed_requests(landing, topics), landing["digest_manifest"])
 
 
 def contract_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +73,14 @@ def document_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select(*DOCUMENT_KEY, "source_log_index", "feed", "tx_from", "naming_calls")
 
 
-def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List a folder of plain and gzipped JSON documents with their sizes, digests and lengths."""
+def scan_documents(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """List a folder of plain and gzipped JSON documents with their sizes, digests and lengths.
+
+    Archives that cannot be unpacked are published as ``unreadable_documents``.
+    """
+    report_unreadable(spark, data_dir, output_dir)
     return document_inventory(read_document_files(spark, data_dir))
 
 
@@ -84,15 +94,16 @@ def verified_documents(
 
 
 def cid_proof(spark: SparkSession, data_dir: str, *, documents_dir: str | None = None) -> DataFrame:
-    """Prove each fetched text against its content identifier itself, with no manifest."""
-    return proof.prove(Tables(spark, data_dir, documents_dir=documents_dir)["fetched_documents"])
+    """Prove each archived document against its content identifier itself, with no manifest."""
+    archive = Tables(spark, data_dir, documents_dir=documents_dir)["archived_documents"]
+    return proof.verdicts(archive)
 
 
 def proven_digests(
     spark: SparkSession, data_dir: str, *, documents_dir: str | None = None
 ) -> DataFrame:
     """A digest manifest of the proven documents, for a feed whose publisher supplies none."""
-    proofs = cid_proof(spark, data_dir, documents_dir=documents_dir)
+    proofs = proof.prove(Tables(spark, data_dir, documents_dir=documents_dir)["fetched_documents"])
     return proofs.where("status = 'proven'").select("cid", "sha256")
 
 
@@ -106,7 +117,8 @@ def refused_documents(
     """Quarantine the intact documents that do not fit their topic, and count them per topic."""
     output_dir = output_folder(spark, output_dir)
     landing = Tables(spark, data_dir, documents_dir=documents_dir)
-    refusals = publish(resolve_landed(landing).refusals, output_dir, "refused_documents")
+    outcomes = documents.judge_requested(_digested_requests(landing), landing["fetched_documents"])
+    refusals = publish(documents.refusals(outcomes), output_dir, "refused_documents")
     counts = refusals.groupBy("topic").agg(F.count("*").alias("documents"))
     publish(counts, output_dir, "refused_document_counts")
     return refusals
@@ -124,13 +136,10 @@ def ingest_topic(landing: Tables, topic: Topic, output_dir: str | None = None) -
         landed_requests(landing, [topic]).join(settled, DOCUMENT_KEY, "left"),
         landing["digest_manifest"],
     )
-    pending = requests.where("settled IS NULL").select(*DOCUMENT_KEY, "sha256")
-    resolution = documents.resolve(pending, landing["fetched_documents"], [topic])
-    ingested.append(
-        namings=requests.join(ingested.namings(), [*DOCUMENT_KEY, "source_log_index"], "anti"),
-        documents=resolution.documents,
-        refusals=resolution.refusals,
-        rows={topic: resolution.rows(topic)},
+    pending = requests.where("settled IS NULL").select(*_OWNED_DOCUMENT, "feed", "sha256")
+    ingested.add(
+        namings=requests.join(ingested.namings(), _OWNED_DOCUMENT, "anti"),
+        parsed=documents.parse_requested(pending, landing["fetched_documents"], [topic]),
     )
     return ingested.rows(topic)
 
@@ -157,16 +166,16 @@ def ingest_result_documents(
     return ingest_topic(Tables(spark, data_dir, documents_dir=documents_dir), QUERY, output_dir)
 
 
-def _by_publishers(resolution: Resolution, publishers: DataFrame, how: str) -> DataFrame:
-    return resolution.documents.join(publishers.selectExpr("address AS tx_from"), "tx_from", how)
+def by_publishers(owned: DataFrame, publishers: DataFrame, how: str = "semi") -> DataFrame:
+    """The requests or rows that a listed publisher's call owns; with ``anti``, the others."""
+    return owned.join(publishers.selectExpr("address AS tx_from"), "tx_from", how)
 
 
 def landed_attempts(resolution: Resolution, publishers: DataFrame) -> DataFrame:
     """The five-minute facts of resolved documents, under the same rules as for the store."""
-    published = _by_publishers(resolution, publishers, "semi")
-    trusted = trust.with_day(resolution.rows(INDEXER, published))
-    counted = trust.first_documents(materialize(trusted), order=_LANDED_DOCUMENT)
-    return facts.indexer_attempts(counted, (*_LANDED_DOCUMENT, "element"))
+    trusted = trust.with_day(by_publishers(resolution.rows(INDEXER), publishers))
+    counted = trust.first_documents(trusted, order=LANDED_DOCUMENT)
+    return facts.indexer_attempts(counted, (*LANDED_DOCUMENT, "element"))
 
 
 def landed_indexer_daily(
@@ -183,8 +192,9 @@ def landed_indexer_daily(
     """
     output_dir = output_folder(spark, output_dir)
     landing = Tables(spark, data_dir, documents_dir=documents_dir)
-    resolution = resolve_landed(landing, [INDEXER])
-    strangers = _by_publishers(resolution, landing["publishers"], "anti")
+    requests = _digested_requests(landing, [INDEXER])
+    resolution = documents.resolve(requests, landing["fetched_documents"], [INDEXER])
+    strangers = by_publishers(resolution.documents, landing["publishers"], "anti")
     rejected = strangers.select(*DOCUMENT_KEY, "tx_from", "row_count")
     counted = landed_attempts(resolution, landing["publishers"])
     attempts, *_ = in_parallel(

@@ -5,10 +5,11 @@ The store's own files are never changed. New calls, documents and rows are commi
 sees them as part of the store.
 """
 
+import uuid
 from collections.abc import Iterator
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.operators import calls, documents, postings, storing
@@ -19,20 +20,23 @@ from gaugeline.operators.relational import union_all
 from gaugeline.operators.trust import block_range
 from gaugeline.plans.ingest import landed_calls
 from gaugeline.plans.views import Views
-from gaugeline.sources.parquet import publish
-from gaugeline.sources.tables import Tables, store_additions
+from gaugeline.sources.day_index import GIVEN
+from gaugeline.sources.parquet import publish, read_parquet
+from gaugeline.sources.schemas import STORE_TABLES
+from gaugeline.sources.tables import SEALED, Tables, add_to_store
+from gaugeline.topics import TOPICS
 from gaugeline.workspace import materialize, output_folder
 
 
 def _plan_commits(
     store: Tables, resolution: Resolution, new_calls: DataFrame | None = None, parts: int = 1
-) -> Iterator[dict[str, DataFrame]]:
+) -> Iterator[tuple[dict[str, DataFrame], int]]:
     """The additions to the store, as up to ``parts`` commits of consecutive stretches of blocks.
 
-    The calls go into the first commit, because a document is trusted through its call.
+    Each comes with its ``_seq``. The calls go into the first, because a document is trusted through
+    its call.
     """
-    occupied = storing.positions(store)
-    first_seq = (occupied.agg(F.max("_seq")).first()[0] or 0) + 1
+    occupied, first_seq = storing.positions(store), store.last_seq() + 1
     opening = {}
     if new_calls is not None and not new_calls.isEmpty():
         opening["payload_calls"] = storing.stored_calls(new_calls, first_seq)
@@ -41,16 +45,17 @@ def _plan_commits(
     low, high = block_range(resolution.documents)
     if low > high:
         if opening:
-            yield opening
+            yield opening, first_seq
         return
     block = F.col("block_number")
     nearby = occupied.where(block.between(low, high))
     placed = materialize(storing.assign_slots(resolution.documents, nearby))
     stretch = (high - low) // parts + 1
+    elements = {topic: storing.as_text(resolution.rows(topic), topic) for topic in TOPICS}
     for seq, start in enumerate(range(low, high + 1, stretch), first_seq):
         in_stretch = placed.where(block.between(start, start + stretch - 1))
-        tables = storing.stored_documents_and_rows(resolution, in_stretch, seq)
-        yield opening | tables if seq == first_seq else tables
+        tables = storing.stored_documents_and_rows(elements, in_stretch, seq)
+        yield opening | tables if seq == first_seq else tables, seq
 
 
 def merge_landing(
@@ -68,27 +73,29 @@ def merge_landing(
     """
     output_dir = output_folder(spark, output_dir)
     store = Tables(spark, data_dir, merged_dir=output_dir)
-    known_calls = store["payload_calls"].selectExpr(*CALL_KEY, "true AS known")
-    decoded = calls.decoded_calls(landed_calls(store)).distinct()
-    landed = materialize(decoded.join(known_calls, CALL_KEY, "left"))
+    landed = materialize(calls.decoded_calls(landed_calls(store)).distinct())
+    nearby = F.col("block_number").between(*block_range(landed))
+    new_calls = landed.join(store["payload_calls"].where(nearby), CALL_KEY, "anti")
     requests = documents.with_digests(
-        _flag_held(calls.document_requests(calls.namings(landed)), store, "present"),
+        _flag_held(calls.document_requests(calls.namings(landed)), store, nearby, "present"),
         store["digest_manifest"],
     )
     resolution = documents.resolve(requests.where("present IS NULL"), store["fetched_documents"])
 
-    commits = _plan_commits(store, resolution, landed.where("known IS NULL"), parts)
-    for tables in islice(commits, max_commits):
-        store_additions(spark, output_dir).append(tables)
+    commits = _plan_commits(store, resolution, new_calls, parts)
+    for tables, seq in islice(commits, max_commits):
+        add_to_store(store, tables, seq)
 
     examined = union_all([requests.where("present"), resolution.outcomes])
     merged = Tables(spark, data_dir, merged_dir=output_dir)
-    return publish(_merge_report(_flag_held(examined, merged, "held")), output_dir, "merge_report")
+    report = _merge_report(_flag_held(examined, merged, nearby, "held"))
+    return publish(report, output_dir, "merge_report")
 
 
-def _flag_held(requests: DataFrame, store: Tables, flag: str) -> DataFrame:
+def _flag_held(requests: DataFrame, store: Tables, nearby: Column, flag: str) -> DataFrame:
     """Add a column that is true where the store has a record of the document, verified or not."""
-    held = postings.document_records(store).selectExpr(*DOCUMENT_KEY, f"true AS {flag}").distinct()
+    records = postings.document_records(store).where(nearby)
+    held = records.selectExpr(*DOCUMENT_KEY, f"true AS {flag}").distinct()
     return requests.join(held, DOCUMENT_KEY, "left")
 
 
@@ -141,11 +148,38 @@ def resolve_backlog(
     )
     requests = documents.with_digests(backlog, store["digest_manifest"])
     resolution = documents.resolve(requests, store["fetched_documents"])
-    for tables in _plan_commits(store, resolution):
-        store_additions(spark, output_dir).append(tables)
+    for tables, seq in _plan_commits(store, resolution):
+        add_to_store(store, tables, seq)
 
     outcomes = resolution.outcomes
     waiting = outcomes.where("outcome != 'resolved'")
     publish(waiting.select(*DOCUMENT_KEY, "feed", "outcome", "reason"), output_dir, "backlog")
     row_count = F.when(F.col("outcome") == "resolved", F.col("elements")).otherwise(0)
     return outcomes.select(*DOCUMENT_KEY, "outcome", row_count.alias("row_count"))
+
+
+def compact_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    segment_bytes: int = 4 * 1024 * 1024,
+) -> DataFrame:
+    """Seal the store and its additions into segments of consecutive blocks, and list the segments.
+
+    The segments are one commit that takes the place of all that it was made from, so readers see
+    each row once whenever they look. A store that is sealed already is left as it is.
+    """
+    output_dir = output_folder(spark, output_dir)
+    store, label = Tables(spark, data_dir, merged_dir=output_dir), f"{SEALED}{segment_bytes}-"
+    commits = [*store.snapshot.commits]
+    if len(commits) != 1 or not commits[0].startswith(label):
+        segments, name = storing.in_segments(store, segment_bytes), label + uuid.uuid4().hex
+        add_to_store(store, segments, store.last_seq(), name, [GIVEN, *commits], by=["segment"])
+    sealed = Tables(spark, data_dir, merged_dir=output_dir).snapshot
+    return storing.segment_summary(
+        {
+            name: read_parquet(spark, f"{schema}, segment bigint", sealed.parts(name))
+            for name, schema in STORE_TABLES.items()
+        }
+    )

@@ -9,10 +9,11 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.operators import checks, health, recompute, rollups
-from gaugeline.plans.ingest import landed_attempts, resolve_landed
+from gaugeline.operators import checks, documents, facts, health, recompute, rollups, trust
+from gaugeline.operators.sieve import sifted
+from gaugeline.plans.ingest import LANDED_DOCUMENT, by_publishers, landed_requests
 from gaugeline.plans.parameters import REPORT_DAY
-from gaugeline.plans.views import open_views
+from gaugeline.plans.views import Views, open_views
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.day_reports import read_day_reports, write_day_reports
 from gaugeline.sources.parquet import publish
@@ -22,6 +23,14 @@ from gaugeline.workspace import in_parallel, materialize, output_folder
 
 _log = logging.getLogger(__name__)
 
+_TEXT = ["cid", "sha256"]
+_UNCOMPARED_FIELDS = [
+    "indexer_url",
+    "end_epoch",
+    "avg_query_fee",
+    *(name for name in INDEXER.measures if name.startswith(("max_", "stdev_"))),
+]
+
 
 def indexer_daily_from_documents(
     spark: SparkSession,
@@ -33,7 +42,8 @@ def indexer_daily_from_documents(
 ) -> DataFrame:
     """Indexer-day figures straight from raw JSON documents, with no trust rule applied."""
     fetched = Tables(spark, data_dir, documents_dir=documents_dir)["fetched_documents"]
-    return recompute.indexer_days(recompute.document_subtotals(fetched, day), settings)
+    subtotals = recompute.document_subtotals(recompute.archived_elements(fetched, day))
+    return recompute.indexer_days(subtotals, settings)
 
 
 def day_report_export(
@@ -48,18 +58,34 @@ def day_report_export(
     """Export one JSON report per day from raw documents, and return the reports' entries."""
     folder = f"{output_folder(spark, output_dir)}/day_reports"
     fetched = Tables(spark, data_dir, documents_dir=documents_dir)["fetched_documents"]
-    subtotals = materialize(recompute.document_subtotals(fetched, day))
+    subtotals = materialize(recompute.document_subtotals(recompute.archived_elements(fetched, day)))
     figures = recompute.indexer_days(subtotals, settings)
-    write_day_reports(figures.join(recompute.documents_per_day(subtotals), "day"), folder)
-    return read_day_reports(spark, folder)
-
-
-def _parity_differences(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    landing = Tables(spark, data_dir)
-    resolution = resolve_landed(landing, [INDEXER])
-    served = rollups.indexer_daily(landed_attempts(resolution, landing["publishers"]), settings)
-    recomputed = indexer_daily_from_documents(spark, data_dir, settings=settings)
-    return checks.parity_check(recomputed, served)
+    write_day_reports(figures.join(recompute.documents_per_day(subtotals), "day"), folder, day)
+    return read_day_reports(spark, folder, day)
+
+
+def _parity_differences(landing: Tables, day: date | None, settings: Settings) -> DataFrame:
+    """Both sides read one narrow table of parsed elements, and share nothing after that."""
+    published = by_publishers(landed_requests(landing, [INDEXER]), landing["publishers"])
+    requests = documents.with_digests(
+        published.select(*LANDED_DOCUMENT, "feed"), landing["digest_manifest"]
+    )
+    filed = F.col("folder") == INDEXER.label
+    tries = documents.fetches(recompute.mentioning(landing["fetched_documents"], day))
+    texts = (
+        sifted(tries, requests, "cid", spare=filed)
+        .groupBy(*_TEXT)
+        .agg(F.any_value("content").alias("content"), F.bool_or(filed).alias("filed"))
+    )
+    elements = materialize(recompute.dated_elements(texts, day).drop(*_UNCOMPARED_FIELDS))
+    recomputed = recompute.document_subtotals(elements.where("filed"))
+
+    bucket = [*_TEXT, "day", "start_epoch"]
+    claims = elements.select(*bucket).distinct().join(requests, _TEXT)
+    counted = elements.join(trust.first_claims(claims, LANDED_DOCUMENT), bucket)
+    complete = counted.withColumns(dict.fromkeys(_UNCOMPARED_FIELDS, F.lit(None)))
+    served = rollups.indexer_daily(facts.indexer_attempts(complete, lineage=()), settings)
+    return checks.parity_check(recompute.indexer_days(recomputed, settings), served)
 
 
 def parity_check(
@@ -67,10 +93,30 @@ def parity_check(
     data_dir: str,
     *,
     output_dir: str | None = None,
+    day: date | None = None,
+    documents_dir: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish where the landing area's served figures differ from those of its raw documents."""
-    return publish(_parity_differences(spark, data_dir, settings), output_dir, "parity_check")
+    landing = Tables(spark, data_dir, documents_dir=documents_dir)
+    return publish(_parity_differences(landing, day, settings), output_dir, "parity_check")
+
+
+def store_parity_check(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    day: date = REPORT_DAY,
+    documents_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Publish where one day of the store's figures differs from its archived raw documents."""
+    tables = Tables(spark, data_dir, documents_dir=documents_dir)
+    elements = recompute.archived_elements(tables["archived_documents"], day)
+    recomputed = recompute.indexer_days(recompute.document_subtotals(elements), settings)
+    differences = checks.parity_check(recomputed, Views(tables, settings, [day]).indexer_daily)
+    return publish(differences, output_dir, "store_parity_check")
 
 
 def freshness_check(
@@ -148,7 +194,7 @@ def check_suite(
     days = _computed_once(lambda: views.feed_days)
     buckets = _computed_once(lambda: views.counted_buckets)
     suite = {
-        "parity_check": lambda: _parity_differences(spark, data_dir, settings),
+        "parity_check": lambda: _parity_differences(views.tables, None, settings),
         "freshness_check": lambda: checks.freshness_check(
             health.feed_freshness(days(), views.tables["feeds"]), buckets()
         ),

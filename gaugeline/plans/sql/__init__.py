@@ -1,13 +1,14 @@
 """What each job returns, stated plainly in DuckDB SQL, for tests to compare the jobs with.
 
 These statements aim to be obviously right rather than fast. A file's ``-- uses:`` line lists the
-other files whose results it reads.
+other files whose results it reads, and a ``-- reads:`` line gives them one table as another.
 """
 
 import re
 from importlib.resources import files
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_READS = re.compile(r"^-- reads: (\w+) as (\w+)$", re.MULTILINE)
 
 
 def _text(name: str) -> str:
@@ -28,5 +29,6 @@ def sql_names() -> list[str]:
 
 def sql_for(name: str) -> str:
     """One self-contained statement that computes the named result from the input tables."""
-    steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _with_prerequisites(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = [f"{alias} AS (FROM {table})" for table, alias in _READS.findall(_text(name))]
+    steps += [f"{step} AS (\n{_text(step)})" for step in _with_prerequisites(name)]
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"

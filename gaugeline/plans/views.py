@@ -11,6 +11,7 @@ from gaugeline.operators import audit, facts, health, lag, postings, rollups, tr
 from gaugeline.operators.relational import union_all
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.sources.published import read_facts
+from gaugeline.sources.schemas import SCHEMAS
 from gaugeline.sources.tables import Tables
 from gaugeline.topics import INDEXER, QUERY, TOPICS, Topic
 
@@ -28,7 +29,7 @@ class Views:
 
     def __init__(
         self,
-        tables: Mapping[str, DataFrame],
+        tables: Tables,
         settings: Settings = DEFAULTS,
         days: Collection[date] | None = None,
         lazy: bool = False,
@@ -38,16 +39,27 @@ class Views:
         self.settings = settings
         self.days = days
         self.lazy = lazy
-        self._blocks = dict.fromkeys(TOPICS, blocks)
+        self._blocks = blocks
+        self._around: dict[Topic, tuple[DataFrame, tuple[int, int]]] = {}
 
     def _read(self, table: str, topic: Topic) -> DataFrame:
-        """A store table, narrowed to the blocks that matter for the topic's rows."""
-        if self.days and not self._blocks[topic]:
-            rows = self.tables[topic.rows_table]
-            self._blocks[topic] = trust.blocks_of_days(rows, min(self.days), max(self.days))
-        frame, blocks = self.tables[table], self._blocks[topic]
+        """A store table, narrowed to the files and blocks that matter for the topic's rows."""
+        if self.days is None:
+            frame, blocks = self.tables[table], self._blocks
+        else:
+            if topic not in self._around:
+                self._around[topic] = self.tables.rows_around(topic.rows_table, self.days)
+            rows, blocks = self._around[topic]
+            frame = rows if table == topic.rows_table else self.tables[table]
         return frame.where(F.col("block_number").between(*blocks)) if blocks else frame
 
+    def unrecorded(self, topic: Topic, rows: DataFrame) -> DataFrame:
+        """Of typed rows, those whose document or naming call the store does not have yet."""
+        documents, calls = (
+            self._read(it, topic) for it in (topic.documents_table, "payload_calls")
+        )
+        return trust.unrecorded(rows, documents, calls)
+
     def _choose_trusted(self, topic: Topic, claims: DataFrame) -> DataFrame:
         calls = self._read("payload_calls", topic)
         published = postings.published_calls(calls, self.tables["publishers"])
@@ -206,6 +218,23 @@ class TrustedViews(Views):
         return trust.first_documents(self.trusted(topic), self.lazy)
 
 
+class TrialViews(Views):
+    """Views for planning alone, in which the small day index stands in for the typed rows.
+
+    The index has ``day`` as a real column, so a query's conditions on it arrive at the scan as
+    such.
+    """
+
+    MARKER = "first_file"
+
+    def __init__(self, tables: Tables, settings: Settings = DEFAULTS):
+        super().__init__(tables, settings, lazy=True)
+
+    def _dated(self, topic: Topic) -> DataFrame:
+        schema = f"{SCHEMAS[topic.rows_table]}, day date, {self.MARKER} string"
+        return trust.with_epochs(self.tables.day_index(topic.rows_table, schema))
+
+
 def open_views(
     spark: SparkSession,
     data_dir: str,
@@ -219,7 +248,7 @@ def open_views(
     With ``facts_dir`` the rows come from its fact tables, where a day is a folder of its own.
     """
     days = None if day is None else [day]
-    tables = Tables(spark, data_dir, days=days)
+    tables = Tables(spark, data_dir)
     if not facts_dir:
         return Views(tables, settings, days, lazy)
     trusted_rows = {topic: read_facts(spark, facts_dir, topic, days) for topic in TOPICS}

@@ -1,9 +1,11 @@
 """Appends to several tables that become visible together."""
 
 import uuid
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,74 @@ from gaugeline.sources import files
 from gaugeline.sources.parquet import Schema, bounded_writer, read_parquet
 from gaugeline.workspace import in_parallel
 
+COMMITS_PER_FOLD = 16
+
 _MARKER = "_COMMITTED"
+_REPLACED = "_REPLACED"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """What was committed at one moment.
+
+    Attributes:
+        commits: For each commit that counts, the folder of each of its tables.
+        replaced: The names of those that others have taken the place of.
+    """
+
+    spark: SparkSession
+    commits: Mapping[str, Mapping[str, str]]
+    replaced: frozenset[str]
+
+    def parts(self, table: str, among: Collection[str] | None = None) -> list[str]:
+        """A table's folders, in all commits or in the named ones."""
+        chosen = (own for name, own in self.commits.items() if among is None or name in among)
+        return [tables[table] for tables in chosen if table in tables]
+
+    def read(self, table: str, schema: Schema, among: Collection[str] | None = None) -> DataFrame:
+        """The rows in those folders."""
+        return read_parquet(
+            self.spark, schema, self.parts(table, among), recursiveFileLookup="true"
+        )
+
+
+def snapshot_of(spark: SparkSession, folders: Iterable[str]) -> Snapshot:
+    """The commits of some folders together.
+
+    Commits that replace many others have names that sort last. They are looked at first, so that
+    the replaced ones need no visit.
+    """
+    found = [(name, folder) for folder in folders for name in files.names_in(spark, folder)]
+    commits, replaced = {}, set()
+    for name, folder in sorted(found, reverse=True):
+        entries = set() if name in replaced else files.names_in(spark, f"{folder}/{name}")
+        if _MARKER in entries:
+            tables = entries - {_MARKER, _REPLACED}
+            commits[name] = {table: f"{folder}/{name}/{table}" for table in tables}
+            if _REPLACED in entries:
+                replaced.update(files.read_text(spark, f"{folder}/{name}/{_REPLACED}").split())
+    counting = {name: commits[name] for name in sorted(commits.keys() - replaced)}
+    return Snapshot(spark, counting, frozenset(replaced))
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A commit that is being written, and that nobody else sees yet."""
+
+    spark: SparkSession
+    name: str
+    folder: str
+
+    def write(self, table: str, frame: DataFrame, *by: str) -> DataFrame:
+        """Write one table, in folders ``by`` some columns, and return it as read back."""
+        path = f"{self.folder}/{table}"
+        bounded_writer(frame).partitionBy(*by).parquet(path, mode="overwrite")
+        return read_parquet(self.spark, frame.schema, [path])
+
+    def write_all(self, tables: Mapping[str, DataFrame], *by: str) -> dict[str, DataFrame]:
+        """Write several tables side by side."""
+        writes = [partial(self.write, table, frame, *by) for table, frame in tables.items()]
+        return dict(zip(tables, in_parallel(self.spark, writes), strict=True))
 
 
 class Commits:
@@ -19,7 +88,8 @@ class Commits:
 
     A marker file is created after all of a commit's tables are written, and readers skip commits
     without it. A job that dies half-way therefore leaves nothing visible, even on object stores
-    that cannot rename atomically.
+    that cannot rename atomically. A commit can replace others in the same instant. Their files
+    stay, since running queries may still be reading them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,32 +97,48 @@ class Commits:
         self.folder = folder
 
     def has(self, name: str) -> bool:
-        """Whether the commit of that name was completed."""
+        """Whether the commit of that name was completed, even if it has been replaced since."""
         return files.exists(self.spark, f"{self.folder}/{name}/{_MARKER}")
 
-    def snapshot(self) -> dict[str, list[str]]:
-        """For each table, the folders of its parts that are committed at this moment."""
-        parts = defaultdict(list)
-        for name in sorted(files.names_in(self.spark, self.folder)):
-            entries = files.names_in(self.spark, f"{self.folder}/{name}")
-            if _MARKER in entries:
-                for table in entries - {_MARKER}:
-                    parts[table].append(f"{self.folder}/{name}/{table}")
-        return parts
+    def snapshot(self) -> Snapshot:
+        """What is committed at this moment."""
+        return snapshot_of(self.spark, [self.folder])
 
     def read(self, table: str, schema: Schema) -> DataFrame:
         """All committed rows of a table."""
-        return read_parquet(self.spark, schema, self.snapshot()[table])
+        return self.snapshot().read(table, schema)
+
+    @contextmanager
+    def draft(self, name: str | None = None, replaces: Collection[str] = ()) -> Iterator[Draft]:
+        """Commit what is written inside. ``replaces`` must include all that those had replaced."""
+        name = name or uuid.uuid4().hex
+        draft = Draft(self.spark, name, f"{self.folder}/{name}")
+        yield draft
+        if replaces:
+            files.write_text(self.spark, f"{draft.folder}/{_REPLACED}", "\n".join(sorted(replaces)))
+        files.touch(self.spark, f"{draft.folder}/{_MARKER}")
 
     def append(self, tables: Mapping[str, DataFrame], name: str | None = None) -> None:
         """Add rows to all of ``tables`` or to none. Repeating a completed ``name`` does nothing."""
-        name = name or uuid.uuid4().hex
-        if self.has(name):
-            return
-        commit = f"{self.folder}/{name}"
-        writes = [
-            partial(bounded_writer(frame).parquet, f"{commit}/{table}", mode="overwrite")
-            for table, frame in tables.items()
-        ]
-        in_parallel(self.spark, writes)
-        files.touch(self.spark, f"{commit}/{_MARKER}")
+        if not (name and self.has(name)):
+            with self.draft(name) as draft:
+                draft.write_all(tables)
+
+    def fold(self, schemas: Mapping[str, Schema]) -> None:
+        """Replace many small commits by one, and many of those by one again.
+
+        Their number, and how often a row is rewritten, then grow only with the logarithm of time.
+        """
+        for level in count():
+            snapshot = self.snapshot()
+            names = {name for name in snapshot.commits if _fold_level(name) == level}
+            if len(names) < COMMITS_PER_FOLD:
+                return
+            tables = {table: snapshot.read(table, schemas[table], names) for table in schemas}
+            name = f"folded-{level + 1}-{uuid.uuid4().hex}"
+            with self.draft(name, names | snapshot.replaced) as draft:
+                draft.write_all(tables)
+
+
+def _fold_level(name: str) -> int:
+    return int(name.split("-")[1]) if name.startswith("folded-") else 0

@@ -1,9 +1,13 @@
 """One JSON report per day: ``{"day": ..., "documents": ..., "indexers": [...]}``."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gaugeline.sources import files
+
 _ENTRY = (
     "indexer string, query_count double, num_200 double, success_rate double, latency_ms double, "
     "blocks_behind double, total_query_fees double, buckets bigint, bad_buckets bigint, "
@@ -12,8 +16,13 @@ _ENTRY = (
 REPORT_SCHEMA = f"day date, documents bigint, indexers array<struct<{_ENTRY}>>"
 
 
-def write_day_reports(entries: DataFrame, folder: str) -> None:
-    """Write or replace the report of each day in ``entries``, ordered by indexer.
+def _day_folders(spark: SparkSession, folder: str, day: date | None) -> list[str]:
+    names = files.names_in(spark, folder)
+    return [f"{folder}/{name}" for name in sorted(names) if name.startswith(f"day={day or ''}")]
+
+
+def write_day_reports(entries: DataFrame, folder: str, day: date | None = None) -> None:
+    """Replace the report of one day, or of all; a day without entries is left without a report.
 
     ``entries`` has one row per indexer and day, with the day's ``documents``. A report is one file
     and so has one writer, but it is streamed a line per indexer and never built as one value.
@@ -31,13 +40,19 @@ def write_day_reports(entries: DataFrame, folder: str) -> None:
     )
     lines = entries.withColumn("line", line).sortWithinPartitions("day", order)
     writer = lines.select("day", "line").write.mode("overwrite").partitionBy("day")
+    spark = entries.sparkSession
+    before = {path: files.names_in(spark, path) for path in _day_folders(spark, folder, day)}
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0).text(folder)
+    for path, names in before.items():
+        if files.names_in(spark, path) == names:
+            lines.select("line").limit(0).write.mode("overwrite").text(path)
 
 
-def read_day_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per entry of each report, with its ``place`` from 1."""
+def read_day_reports(spark: SparkSession, folder: str, day: date | None = None) -> DataFrame:
+    """One row per entry of one day's report or of all, with its ``place`` from 1."""
+    paths = _day_folders(spark, folder, day)
     reports = spark.read.json(
-        folder, REPORT_SCHEMA, multiLine=True, mode="FAILFAST", recursiveFileLookup=True
+        paths, REPORT_SCHEMA, multiLine=True, mode="FAILFAST", recursiveFileLookup=True
     )
     return reports.select(
         "day", "documents", F.posexplode("indexers").alias("position", "entry")

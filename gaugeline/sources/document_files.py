@@ -1,11 +1,17 @@
 """Folders of fetched documents: ``<topic>/<bucket_end>_<cid>.json``, optionally gzipped."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.strict_json import parse_array
+from gaugeline.sources.parquet import publish
+from gaugeline.workspace import output_folder
+
+_log = logging.getLogger(__name__)
 
-_DOCUMENT_NAME = r"^([0-9]+)_([A-Za-z0-9]+)\.json(\.gz)?\z"
+DOCUMENT_NAME = r"^([0-9]+)_([A-Za-z0-9]+)\.json(\.gz)?\z"
 
 
 def _path_part(place: int) -> Column:
@@ -17,7 +23,7 @@ def _path_part(place: int) -> Column:
 def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each file under ``folder`` read whole, in the shape of the ``fetched_documents`` table.
 
-    A damaged archive is skipped like a fetch that failed.
+    A damaged archive is skipped like a fetch that failed; see :func:`report_unreadable`.
     """
     texts = spark.read.option("ignoreCorruptFiles", True).text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{json,json.gz}"
@@ -30,14 +36,29 @@ def read_document_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def report_unreadable(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Publish ``path`` and ``file_bytes`` of the damaged archives, and warn of them."""
+    archives = {"recursiveFileLookup": True, "pathGlobFilter": "*.json.gz"}
+    listed = spark.read.load(folder, "binaryFile", **archives).selectExpr(
+        "_metadata.file_path AS path", "length AS file_bytes"
+    )
+    texts = spark.read.option("ignoreCorruptFiles", True).text(folder, wholetext=True, **archives)
+    unpacked = texts.where("value IS NOT NULL").selectExpr("_metadata.file_path AS path")
+    output_dir = output_folder(spark, output_dir)
+    skipped = publish(listed.join(unpacked, "path", "anti"), output_dir, "unreadable_documents")
+    if number := skipped.count():
+        _log.warning("Skipping %d damaged files; see %s/unreadable_documents", number, output_dir)
+    return skipped
+
+
 def document_inventory(fetched: DataFrame) -> DataFrame:
     """Bucket, cid, size, digest and array length of each well-named document that has text."""
     content = F.col("content")
-    return fetched.where(F.col("file_name").rlike(_DOCUMENT_NAME) & (content != "")).select(
+    return fetched.where(F.col("file_name").rlike(DOCUMENT_NAME) & (content != "")).select(
         "folder",
         "file_name",
-        F.regexp_extract("file_name", _DOCUMENT_NAME, 1).try_cast("bigint").alias("bucket_end"),
-        F.regexp_extract("file_name", _DOCUMENT_NAME, 2).alias("cid"),
+        F.regexp_extract("file_name", DOCUMENT_NAME, 1).try_cast("bigint").alias("bucket_end"),
+        F.regexp_extract("file_name", DOCUMENT_NAME, 2).alias("cid"),
         F.octet_length(content).cast("bigint").alias("content_bytes"),
         F.sha2(content, 256).alias("sha256"),
         F.array_size(parse_array(content, "string")).cast("bigint").alias("elements"),

@@ -1,5 +1,8 @@
 """The few file-system calls that DataFrame readers and writers do not offer."""
 
+import hashlib
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,28 @@ def names_in(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in system.listStatus(location)}
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name that changes when the file is rewritten, or the folder gains or loses a file."""
+    system, location = _locate(spark, path)
+    status, content = system.getFileStatus(location), system.getContentSummary(location)
+    facts = status.getPath().toString(), status.getModificationTime(), content.getLength()
+    return hashlib.sha256(repr(facts).encode()).hexdigest()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must not exist yet."""
     system, location = _locate(spark, path)

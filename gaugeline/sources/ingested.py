@@ -1,34 +1,35 @@
 """Where ingestion keeps documents, their natively typed rows and its refusals."""
 
-from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from gaugeline.sources.commits import Commits
+from gaugeline.operators.documents import Resolution
+from gaugeline.operators.postings import DOCUMENT_KEY
+from gaugeline.sources.commits import Commits, Snapshot
 from gaugeline.topics import TOPICS, Topic
+from gaugeline.workspace import broadcast_if_small
 
-_KEY = ["topic", "block_number", "cid"]
-_DOCUMENT = "topic string, block_number bigint, cid string"
+_OWNED_KEY = [*DOCUMENT_KEY, "source_log_index", "feed"]
+_OWNED = "topic string, block_number bigint, cid string, source_log_index bigint, feed string"
+_FIELDS = dict.fromkeys(field for topic in TOPICS for field in topic.columns().split(", "))
 
 _SCHEMAS = {
-    "namings": f"{_DOCUMENT}, source_log_index bigint, feed string",
-    "documents": f"{_DOCUMENT}, row_count bigint",
-    "refusals": f"{_DOCUMENT}, reason string, elements bigint",
-    "refusal_counts": "topic string, reason string, documents bigint",
-    **{
-        topic.rows_table: f"block_number bigint, cid string, element bigint, {topic.columns()}"
-        for topic in TOPICS
-    },
+    "namings": _OWNED,
+    "documents": f"{_OWNED}, row_count bigint",
+    "refusals": "topic string, block_number bigint, cid string, reason string, elements bigint",
+    "elements": f"{_OWNED}, element bigint, {', '.join(_FIELDS)}",
 }
 
 
 class IngestedDocuments:
     """Append-only tables in which a document and its rows appear together. No raw text is kept.
 
+    An instance reads all tables as of one moment: that of its first read, or of its last addition.
+
     A document belongs to the first call in its block that names it, and that call may land after
-    the document was stored. Owners are therefore looked up on reading, and no row is rewritten.
+    the document was stored. Such owners are corrected on reading, and no row is rewritten.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,7 +41,10 @@ class IngestedDocuments:
 
     def documents(self) -> DataFrame:
         """One row per stored document, with its owner."""
-        return self._read("documents").join(self._owners(), _KEY)
+        stored = self._read("documents").select(*DOCUMENT_KEY, "row_count")
+        return stored.join(self._owners(), DOCUMENT_KEY).select(
+            *stored.columns, "owner.feed", "owner.source_log_index"
+        )
 
     def refusals(self) -> DataFrame:
         """One row per intact document that did not fit."""
@@ -48,49 +52,62 @@ class IngestedDocuments:
 
     def refusal_counts(self) -> DataFrame:
         """How many documents were refused so far, per topic and reason."""
-        per_commit = self._read("refusal_counts")
-        return per_commit.groupBy("topic", "reason").agg(F.sum("documents").alias("documents"))
+        return self.refusals().groupBy("topic", "reason").agg(F.count("*").alias("documents"))
 
     def settled(self) -> DataFrame:
         """The topic, block and cid of all that was stored or refused."""
-        return self._read("documents").select(*_KEY).union(self.refusals().select(*_KEY))
+        stored = self._read("documents").select(*DOCUMENT_KEY)
+        return stored.union(self.refusals().select(*DOCUMENT_KEY))
 
     def elements(self, topic: Topic) -> DataFrame:
-        """One row per element of the topic's stored documents."""
-        return self._read(topic.rows_table)
+        """One row per element of the topic's stored documents, as it was written."""
+        of_topic = self._read("elements").where(F.col("topic") == topic.label)
+        return of_topic.where("element IS NOT NULL").select(*_OWNED_KEY, "element", *topic.fields)
 
     def rows(self, topic: Topic) -> DataFrame:
-        """The topic's :meth:`elements` with the feed and the call that own them."""
-        owners = self._owners().where(F.col("topic") == topic.label)
+        """The topic's :meth:`elements` with the feed and the call that own them now."""
+        owners = self._read("documents").join(self._owners(), DOCUMENT_KEY)
+        changed = owners.where("owner.source_log_index < source_log_index")
+        corrections = broadcast_if_small(changed.select(*DOCUMENT_KEY, "owner"))
         return (
             self.elements(topic)
-            .join(owners, ["block_number", "cid"])
-            .selectExpr("feed", "block_number", "source_log_index", "cid", "element", *topic.fields)
+            .join(corrections, DOCUMENT_KEY, "left")
+            .selectExpr(
+                "nvl(owner.feed, feed) AS feed",
+                "block_number",
+                "nvl(owner.source_log_index, source_log_index) AS source_log_index",
+                "cid",
+                "element",
+                *topic.fields,
+            )
         )
 
-    def append(
-        self,
-        namings: DataFrame,
-        documents: DataFrame,
-        refusals: DataFrame,
-        rows: Mapping[Topic, DataFrame],
-        name: str | None = None,
-    ) -> None:
-        """Add to all tables in one commit. Columns that a table does not declare are dropped."""
-        tables = {"namings": namings, "documents": documents, "refusals": refusals}
-        reasons = refusals.groupBy("topic", "reason")
-        tables["refusal_counts"] = reasons.agg(F.count("*").alias("documents"))
-        tables |= {topic.rows_table: frame for topic, frame in rows.items()}
-        declared = {
-            table: frame.selectExpr(*StructType.fromDDL(_SCHEMAS[table]).names)
-            for table, frame in tables.items()
-        }
-        self.commits.append(declared, name)
+    def add(self, namings: DataFrame, parsed: DataFrame, name: str | None = None) -> None:
+        """Commit namings and the result of ``parse_requested``, unless that ``name`` is complete.
+
+        The typed rows are written straight into the commit, and its other tables read off them.
+        """
+        if name and self.commits.has(name):
+            return
+        with self.commits.draft(name) as draft:
+            resolution = Resolution(draft.write("elements", parsed))
+            draft.write_all(
+                {
+                    "namings": namings.select(*_OWNED_KEY),
+                    "documents": resolution.documents.select(*_OWNED_KEY, "row_count"),
+                    "refusals": resolution.refusals,
+                }
+            )
+        self.commits.fold(_SCHEMAS)
+        self._snapshot = self.commits.snapshot()
+
+    @cached_property
+    def _snapshot(self) -> Snapshot:
+        return self.commits.snapshot()
 
     def _owners(self) -> DataFrame:
-        first = F.min(F.struct("source_log_index", "feed")).alias("first")
-        owners = self.namings().groupBy(*_KEY).agg(first)
-        return owners.select(*_KEY, "first.feed", "first.source_log_index")
+        first = F.min(F.struct("source_log_index", "feed")).alias("owner")
+        return self.namings().groupBy(*DOCUMENT_KEY).agg(first)
 
     def _read(self, table: str) -> DataFrame:
-        return self.commits.read(table, _SCHEMAS[table])
+        return self._snapshot.read(table, _SCHEMAS[table])

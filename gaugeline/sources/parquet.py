@@ -3,7 +3,6 @@
 from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +13,8 @@ from gaugeline.workspace import in_parallel, output_folder
 
 MAX_ROWS_PER_FILE = 2_000_000
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 Schema = StructType | str
 PartitionValue = date | int | str
 
@@ -30,11 +31,6 @@ def read_parquet(
     return frame if frame.columns == declared.names else frame.select(*declared.names)
 
 
-def listed_files(paths: DataFrame) -> list[str]:
-    """The distinct files in a column of ``_metadata.file_path`` values, as readers take them."""
-    return sorted(unquote(row[0]) for row in paths.distinct().collect())
-
-
 def bounded_writer(frame: DataFrame) -> DataFrameWriter:
     """A writer that starts a new file before one grows too large."""
     return frame.write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
@@ -88,14 +84,10 @@ class PartitionedTable:
         present = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
         return present if among is None else present & {str(value) for value in among}
 
-    def partitions_holding(self, inner_values: Collection[PartitionValue]) -> set[str]:
-        """The values under which the second partition column has any of ``inner_values``."""
-        inner = [f"{self.by[1]}={value}" for value in inner_values]
-        return {
-            value
-            for value in self.partitions()
-            if any(files.exists(self.spark, f"{self._folder(value)}/{name}") for name in inner)
-        }
+    def partitions_for(self, frame: DataFrame) -> set[str]:
+        """The values that ``frame`` has rows for, as text."""
+        value = F.coalesce(F.col(self.by[0]).cast("string"), F.lit(_NULL_PARTITION))
+        return {row[0] for row in frame.select(value).distinct().collect()}
 
     def _files(self, value: str) -> set[str]:
         return files.names_in(self.spark, self._folder(value))

@@ -8,12 +8,15 @@ SETTINGS_TABLES = {
     "chain_block_times": "chain string, block_time_sec double",
 }
 
+_FETCH = "file_name string, folder string, fetched_at timestamp, content string"
+
 LANDING_TABLES = {
     "landed_transactions": (
         "block_number bigint, block_hash string, block_timestamp bigint, tx_hash string, "
         "log_index bigint, address string, tx_from string, call_depth int, input string"
     ),
-    "fetched_documents": "file_name string, folder string, fetched_at timestamp, content string",
+    "fetched_documents": _FETCH,
+    "archived_documents": _FETCH,
     "digest_manifest": "cid string, sha256 string",
 }
 

@@ -1,23 +1,25 @@
 """The input tables of a data folder, as batches and as streams."""
 
-from collections.abc import Collection, Iterator, Mapping
+import copy
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.functions.buckets import DAY_SECONDS, epoch_of, utc_day
-from gaugeline.functions.numbers import to_integer
-from gaugeline.sources import files
-from gaugeline.sources.commits import Commits
-from gaugeline.sources.document_files import read_document_files
-from gaugeline.sources.parquet import listed_files, read_parquet
+from gaugeline.sources import day_index, files
+from gaugeline.sources.commits import Commits, Snapshot, snapshot_of
+from gaugeline.sources.day_index import GIVEN
+from gaugeline.sources.document_files import read_document_files, report_unreadable
+from gaugeline.sources.parquet import Schema, read_parquet
 from gaugeline.sources.schemas import SCHEMAS, SETTINGS_TABLES, STORE_TABLES
 from gaugeline.topics import TOPICS
-from gaugeline.workspace import is_tiny
 
-_ROW_TABLES = {topic.rows_table for topic in TOPICS}
+# How the name of a commit begins that holds the whole store in place of all before it.
+SEALED = "sealed-"
+
+_FETCH_TABLES = ("fetched_documents", "archived_documents")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -40,8 +42,7 @@ class Tables(Mapping[str, DataFrame]):
         spark: The session to read with.
         folder: The data folder.
         merged_dir: A folder whose additions count too. The store may then start out empty.
-        documents_dir: A folder of JSON files to read in place of ``fetched_documents``.
-        days: Leave out the files of typed rows that hold nothing of these days.
+        documents_dir: A folder of JSON files to read in place of fetched or archived documents.
     """
 
     def __init__(
@@ -50,21 +51,16 @@ class Tables(Mapping[str, DataFrame]):
         folder: str,
         merged_dir: str | None = None,
         documents_dir: str | None = None,
-        days: Collection[date] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.merged_dir = merged_dir
         self.documents_dir = documents_dir
-        self.days = days
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            table = self._open(name)
-            if self.days and name in _ROW_TABLES and not is_tiny(table):
-                table = read_parquet(self.spark, table.schema, _files_holding(table, self.days))
-            self._opened[name] = table
+            self._opened[name] = self._open(name)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -74,36 +70,94 @@ class Tables(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
     @cached_property
-    def _additions(self) -> list[dict[str, list[str]]]:
-        folders = {self.folder, self.merged_dir or self.folder}
-        distinct = {files.qualified(self.spark, folder) for folder in folders}
-        return [store_additions(self.spark, folder).snapshot() for folder in sorted(distinct)]
+    def snapshot(self) -> Snapshot:
+        """The additions to the store."""
+        folders = {files.qualified(self.spark, it) for it in (self.folder, self.merged_dir) if it}
+        return snapshot_of(self.spark, [store_additions(self.spark, it).folder for it in folders])
+
+    def with_table(self, name: str, frame: DataFrame) -> "Tables":
+        """The same tables, but for one."""
+        other = copy.copy(self)
+        other.snapshot, other._opened = self.snapshot, {**self._opened, name: frame}
+        return other
+
+    def last_seq(self) -> int:
+        """The highest ``_seq`` in the store. This takes a scan only before its first addition."""
+        noted = self.snapshot.parts("last_seq")
+        tables = [read_parquet(self.spark, "_seq bigint", noted)]
+        tables += [] if noted else [self[name].select("_seq") for name in STORE_TABLES]
+        return reduce(DataFrame.union, tables).agg(F.max("_seq")).first()[0] or 0
+
+    def day_index(self, name: str, schema: Schema = day_index.SCHEMA) -> DataFrame:
+        """Index files that cover a table of typed rows, and perhaps the other one too."""
+        given = [day_index.given_index(self.spark, name, path) for path in self._given(name)]
+        return read_parquet(self.spark, schema, given + self.snapshot.parts(day_index.TABLE))
+
+    def rows_around(self, name: str, days: Collection[date]) -> tuple[DataFrame, tuple[int, int]]:
+        """The files of typed rows that may hold some days, and the range of their blocks.
+
+        Additions that lack the days are not even listed. Of the store's own or sealed files, those
+        outside the days' range of names are not opened.
+        """
+        bulk = next((it for it in self.snapshot.commits if it.startswith(SEALED)), GIVEN)
+        in_bulk, wanted = F.col("commit") == bulk, F.col("day").isin(list(days))
+        low, high, first, last, commits = (
+            self.day_index(name)
+            .where((F.col("table_name") == name) & wanted)
+            .agg(
+                F.coalesce(F.min("first_block"), F.lit(0)),
+                F.coalesce(F.max("last_block"), F.lit(-1)),
+                F.min(F.when(in_bulk, F.col("first_file"))),
+                F.max(F.when(in_bulk, F.col("last_file"))),
+                F.collect_set("commit"),
+            )
+            .first()
+        )
+        rows = self.snapshot.read(name, SCHEMAS[name], set(commits) - {bulk})
+        if bulk in commits:
+            given = read_parquet(self.spark, SCHEMAS[name], self._given(name))
+            whole = given if bulk == GIVEN else self.snapshot.read(name, SCHEMAS[name], [bulk])
+            rows = whole.where(day_index.file_name(name).between(first, last)).union(rows)
+        return rows, (low, high)
+
+    def _given(self, name: str) -> list[str]:
+        """A store table's own files, unless they are sealed or the store began without any."""
+        path = table_path(self.folder, name)
+        optional = self.merged_dir or self.snapshot.commits
+        absent = optional and not files.exists(self.spark, path)
+        return [] if absent or GIVEN in self.snapshot.replaced else [path]
 
     def _open(self, name: str) -> DataFrame:
         schema, base = SCHEMAS[name], table_path(self.folder, name)
-        if name == "fetched_documents" and self.documents_dir:
+        if name in _FETCH_TABLES and self.documents_dir:
+            report_unreadable(self.spark, self.documents_dir)
             return read_document_files(self.spark, self.documents_dir)
         if name in SETTINGS_TABLES and not files.exists(self.spark, base):
             path = f"{self.folder}/{name}.csv"
             return self.spark.read.csv(path, schema, header=True, comment="#", mode="FAILFAST")
-        if name in STORE_TABLES and (self.merged_dir or any(self._additions)):
-            paths = [base] if files.exists(self.spark, base) else []
-            paths += [path for parts in self._additions for path in parts.get(name, ())]
-            return read_parquet(self.spark, schema, paths)
-        return read_parquet(self.spark, schema, [base])
-
-
-def _files_holding(rows: DataFrame, days: Collection[date]) -> list[str]:
-    """The files with stored rows of the given days, found in one pass over one column.
-
-    Parquet statistics can test only the epoch's text. Ten digits sort like their number, and any
-    sign or padding sorts below "1".
-    """
-    text = F.col("start_epoch")
-    first, end = epoch_of(min(days)), epoch_of(max(days)) + DAY_SECONDS
-    plausible = text.between(str(first), str(end)) | (text < "1")
-    holding = rows.where(plausible & utc_day(to_integer("start_epoch")).isin(list(days)))
-    return listed_files(holding.select("_metadata.file_path"))
+        if name not in STORE_TABLES:
+            return read_parquet(self.spark, schema, [base])
+        given = read_parquet(self.spark, schema, self._given(name))
+        return given.union(self.snapshot.read(name, schema)) if self.snapshot.parts(name) else given
+
+
+def add_to_store(
+    store: Tables,
+    tables: Mapping[str, DataFrame],
+    seq: int,
+    name: str | None = None,
+    replaces: Collection[str] = (),
+    by: Sequence[str] = (),
+) -> None:
+    """Commit rows under the store's ``merged_dir``, with their day index and their last ``seq``."""
+    replaced = replaces and {*replaces, *store.snapshot.replaced}
+    with store_additions(store.spark, store.merged_dir).draft(name, replaced) as draft:
+        written = draft.write_all(tables, *by)
+        notes = {"last_seq": store.spark.sql(f"SELECT bigint({seq}) AS _seq")}
+        if typed := [topic.rows_table for topic in TOPICS if topic.rows_table in written]:
+            indexes = (day_index.index_of(written[table], table, draft.name) for table in typed)
+            notes[day_index.TABLE] = reduce(DataFrame.union, indexes)
+        draft.write_all(notes)
 
 
 def read_stream(

@@ -14,6 +14,8 @@ from gaugeline.topics import TOPICS
 # A posting and its document share a block, so both are journaled by stretches of this many blocks.
 BLOCKS_PER_SPAN = 100_000
 
+_ERA_SECONDS = 10**12
+
 _WAITING = (
     "feed string, block_number bigint, log_index bigint, topic string, cid string, "
     "bucket_start bigint, day date, reason string, span bigint"
@@ -60,12 +62,12 @@ class FeedHealth(_PostingMatcher):
     name = "feed_health"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        spans, resolved = self.resolved(batch, batch_id)
+        _, resolved = self.resolved(batch, batch_id)
         # A day's postings can lie in several spans, so each span's part of a day is kept apart.
         marks = health.merge_marks(health.posting_marks(resolved), also_by=["span"])
         buckets = self.partitioned("buckets", marks.schema, "day", "span")
         buckets.write(marks)
-        touched = buckets.partitions_holding(spans)
+        touched = buckets.partitions_for(marks)
         days = day_table(self.spark, self.folder, "feed_days")
         refreshed = health.feed_days(buckets.read(touched))
         days.write(refreshed.withColumn("is_final", health.is_final()))
@@ -93,8 +95,11 @@ class PostingGaps(StatefulJob):
 
     def source(self) -> DataFrame:
         named = postings.postings(self.arrivals("payload_calls"), self.tables()["publishers"])
-        run = F.session_window(F.timestamp_seconds("bucket_start"), f"{BUCKET_SECONDS} seconds")
-        return named.groupBy("feed", "topic", run).agg(
+        # A posted number need not fit a timestamp, so runs are formed within eras that do.
+        era = F.expr(f"bucket_start DIV {_ERA_SECONDS} AS era")
+        moment = F.timestamp_seconds(F.col("bucket_start") % _ERA_SECONDS)
+        run = F.session_window(moment, f"{BUCKET_SECONDS} seconds")
+        return named.groupBy("feed", "topic", era, run).agg(
             F.min("bucket_start").alias("first_start"), F.max("bucket_start").alias("last_start")
         )
 

@@ -1,29 +1,116 @@
-"""Continuous ingestion of transactions and fetched documents."""
+"""Continuous ingestion of transactions, fetched documents and digests.
 
-from pyspark.sql import DataFrame
+A document needs a call, an intact fetch and a digest, which come in any order and however far
+apart. The only state that a batch carries over is the list of requests still waiting. Beside it a
+*ledger* notes in a few narrow columns which namings, fetches and digests have arrived, and a batch
+looks up just its own cids there. The ledger holds no text: a fetch is found again in the file that
+it came in, so arrived files must stay in place.
+"""
+
+import json
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import totals
-from gaugeline.operators import calls, documents
-from gaugeline.operators.postings import DOCUMENT_KEY
+from gaugeline.operators import calls, documents, storing
+from gaugeline.operators.calls import CALL_KEY, OWNER
+from gaugeline.operators.documents import Resolution
+from gaugeline.operators.postings import DOCUMENT_KEY, document_records
 from gaugeline.operators.relational import union_all
+from gaugeline.operators.sieve import sifted
+from gaugeline.operators.trust import block_range
+from gaugeline.plans.views import Views
+from gaugeline.sources import files
+from gaugeline.sources.commits import Commits
 from gaugeline.sources.ingested import IngestedDocuments
-from gaugeline.sources.parquet import listed_files, read_parquet
 from gaugeline.sources.schemas import SCHEMAS
-from gaugeline.streaming.job import StatefulJob
+from gaugeline.sources.tables import Tables, add_to_store, store_additions
+from gaugeline.streaming.job import StreamingJob
 from gaugeline.topics import TOPICS
 from gaugeline.workspace import materialize
 
+_DOCUMENT = "topic string, block_number bigint, cid string"
+_NAMING = (
+    f"{_DOCUMENT}, source_log_index bigint, feed string, tx_from string, block_hash string, "
+    "block_timestamp bigint, tx_hash string"
+)
+_LEDGER = {
+    "namings": _NAMING,
+    "fetches": "cid string, sha256 string, shelf int",
+    "digests": SCHEMAS["digest_manifest"],
+}
+_PLACEMENT = f"{_NAMING}, row_count bigint, slot bigint, commit string"
+_REFUSALS = {"refusals": f"{_DOCUMENT}, reason string, elements bigint"}
+
+_SHELVES = 1 << 16
+
+
+def _shelf() -> Column:
+    """One of a bounded number of groups of files. A filter on it opens no file of the others."""
+    return F.pmod(F.hash("_metadata.file_name"), F.lit(_SHELVES))
+
+
+class _Resolving(StreamingJob):
+    """A job that parses each requested document once it can be verified."""
 
-class Ingest(StatefulJob):
-    """Stores each requested document with its typed rows exactly once.
+    @abstractmethod
+    def settled(self) -> DataFrame:
+        """The topic, block and cid of all that is stored or refused already."""
 
-    A stream-stream join lets a request wait for a fetch, or the fetch for a request, for as long as
-    it takes. Its state holds no text: a fetch is remembered by its digest and the file it came in,
-    which is read again once the two meet. Arrived files must therefore stay in place.
+    @abstractmethod
+    def keep(self, new_calls: DataFrame, named: DataFrame, parsed: DataFrame, name: str) -> None:
+        """Commit a batch's calls, their namings and the documents parsed, once per ``name``."""
+
+    def manifest(self, arrived: DataFrame) -> DataFrame:
+        """The digests to verify against, given those that have arrived as a stream."""
+        return arrived
+
+    def source(self) -> DataFrame:
+        landed = calls.contract_calls(self.arrivals("landed_transactions"), self.tables()["feeds"])
+        tries = documents.fetches(self.arrivals("fetched_documents"))
+        noted = tries.select("cid", "sha256", _shelf().alias("shelf"))
+        return union_all([calls.decoded_calls(landed), noted])
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        batch, name = materialize(batch, self.spark), f"batch-{batch_id}"
+        new_calls = batch.where("payload IS NOT NULL").drop("cid", "sha256", "shelf")
+        ledger = Commits(self.spark, f"{self.folder}/ledger")
+        entries = {
+            "namings": calls.namings(new_calls),
+            "fetches": batch.where("shelf IS NOT NULL").select("cid", "sha256", "shelf"),
+            "digests": batch.where("payload IS NULL AND shelf IS NULL").select("cid", "sha256"),
+        }
+        ledger.append(entries, name)
+        ledger.fold(_LEDGER)
+        known = ledger.snapshot()
+        namings, fetches, digests = (known.read(*table) for table in _LEDGER.items())
 
-    Each batch checks against the manifest as it is then, so a digest must be listed by the time
-    the later of the two arrives.
+        asked = entries["namings"].select(*DOCUMENT_KEY)
+        asked = materialize(asked.union(self.left_over("waiting", _DOCUMENT, batch_id)).distinct())
+        wanted = asked.join(sifted(self.settled(), asked, "cid"), DOCUMENT_KEY, "left_anti")
+        intact = (
+            documents.digests(sifted(self.manifest(digests), asked, "cid"))
+            .join(sifted(fetches, asked, "cid"), ["cid", "sha256"])
+            .groupBy("cid", "sha256")
+            .agg(F.min("shelf").alias("shelf"))
+        )
+        owned = calls.document_requests(sifted(namings, asked, "cid"))
+        requests = materialize(owned.join(wanted, DOCUMENT_KEY).join(intact, "cid", "left"))
+        self.leave_over("waiting", requests.where("shelf IS NULL").select(*DOCUMENT_KEY), batch_id)
+
+        servable = requests.where("shelf IS NOT NULL")
+        shelves = [row.shelf for row in servable.select("shelf").distinct().collect()]
+        arrived = Tables(self.spark, self.arrivals_dir)["fetched_documents"]
+        parsed = documents.parse_requested(servable, arrived.where(_shelf().isin(shelves)))
+        self.keep(new_calls, entries["namings"], parsed, name)
+
+
+class Ingest(_Resolving):
+    """Stores each requested document with its natively typed rows exactly once.
+
+    Each batch checks all waiting requests against the data folder's manifest as it is then.
     """
 
     name = "ingest"
@@ -33,45 +120,101 @@ class Ingest(StatefulJob):
         """The documents, typed rows and refusals written so far."""
         return IngestedDocuments(self.spark, f"{self.folder}/documents")
 
-    def source(self) -> DataFrame:
-        """Each request once per distinct text fetched for it, and every call naming a document."""
-        landed = calls.contract_calls(self.arrivals("landed_transactions"), self.tables()["feeds"])
-        namings = calls.namings(calls.decoded_calls(landed))
-        texts = (
-            documents.fetches(self.arrivals("fetched_documents"))
-            .selectExpr("cid", "sha256", "_metadata.file_path AS file")
-            .dropDuplicates(["cid", "sha256"])
-        )
-        offers = namings.select(*DOCUMENT_KEY).dropDuplicates().join(texts, "cid")
-        return union_all([offers, namings.select(*DOCUMENT_KEY, "source_log_index", "feed")])
+    def manifest(self, arrived: DataFrame) -> DataFrame:
+        return self.tables()["digest_manifest"]
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # At most one text of a cid is intact, so no request is served twice.
-        manifest = self.tables()["digest_manifest"]
-        intact = documents.digests(manifest).withColumn("intact", F.lit(True))
-        batch = materialize(batch.join(intact, ["cid", "sha256"], "left"), self.spark)
-        servable = batch.where("intact")
-        paths = listed_files(servable.select("file"))
-        fetched = read_parquet(self.spark, SCHEMAS["fetched_documents"], paths)
-        resolution = documents.resolve(servable.select(*DOCUMENT_KEY, "sha256"), fetched)
-        self.ingested.append(
-            namings=batch.where("file IS NULL"),
-            documents=resolution.documents,
-            refusals=resolution.refusals,
-            rows={topic: resolution.rows(topic) for topic in TOPICS},
-            name=f"batch-{batch_id}",
-        )
+    def settled(self) -> DataFrame:
+        return self.ingested.settled()
+
+    def keep(self, new_calls: DataFrame, named: DataFrame, parsed: DataFrame, name: str) -> None:
+        self.ingested.add(named, parsed, name)
 
     def result(self) -> DataFrame:
         """Each stored document with its owner, and the rows and queries written for it."""
-        rows = union_all(
-            self.ingested.elements(topic).select(
-                F.lit(topic.label).alias("topic"), "block_number", "cid", "query_count"
-            )
-            for topic in TOPICS
-        )
+        ingested = self.ingested
+        rows = union_all(ingested.elements(topic) for topic in TOPICS)
         written = rows.groupBy(*DOCUMENT_KEY).agg(
             F.count("*").alias("row_count"), *totals("query_count")
         )
-        stored = self.ingested.documents().drop("row_count")
+        stored = ingested.documents().drop("row_count")
         return stored.join(written, DOCUMENT_KEY, "left").fillna(0, "row_count")
+
+
+class IntoStore(_Resolving):
+    """Adds arriving calls, documents and rows to the store, one commit per batch.
+
+    Give the data folder as ``output_dir``, and SQL and every job follow each batch.
+
+    A late call can take a document over, and a late document can precede one that this job has
+    stored. The batch then also takes the place of the commits that hold that block's documents,
+    with their owners and order put right. What has been sealed since stays as it is.
+    """
+
+    name = "into_store"
+
+    def source(self) -> DataFrame:
+        return union_all([super().source(), self.arrivals("digest_manifest")])
+
+    def store(self) -> Tables:
+        """The store as it has grown so far."""
+        return Tables(self.spark, self.data_dir, merged_dir=self.output_dir)
+
+    def refusals(self) -> DataFrame:
+        """The intact documents that did not fit."""
+        return self._quarantine().read("refusals", _REFUSALS["refusals"])
+
+    def settled(self) -> DataFrame:
+        return union_all([document_records(self.store()), self.refusals()]).select(*DOCUMENT_KEY)
+
+    def keep(self, new_calls: DataFrame, named: DataFrame, parsed: DataFrame, name: str) -> None:
+        stream_id = json.loads(files.read_text(self.spark, f"{self.checkpoint}/metadata"))["id"]
+        store, prefix = self.store(), f"live-{stream_id}-"
+        if store_additions(self.spark, self.output_dir).has(prefix + name):
+            return
+        resolution = Resolution(materialize(parsed))
+        self._quarantine().append({"refusals": resolution.refusals}, name)
+        self._quarantine().fold(_REFUSALS)
+
+        low, high = block_range(union_all([new_calls, resolution.documents]))
+        if low > high:
+            return
+        nearby, snapshot = F.col("block_number").between(low, high), store.snapshot
+        new_calls = new_calls.distinct().join(
+            store["payload_calls"].where(nearby), CALL_KEY, "anti"
+        )
+        own = [commit for commit in snapshot.commits if commit.startswith(prefix)]
+        earlier = snapshot.read("placements", _PLACEMENT, own).where(nearby)
+        moving = materialize(storing.overtaken(earlier, named, resolution.documents))
+        revised = {row.commit for row in moving.select("commit").distinct().collect()}
+
+        def in_revised(table: str) -> DataFrame:
+            return snapshot.read(table, SCHEMAS[table], revised)
+
+        occupied = union_all([storing.positions(store).where(nearby), new_calls.select(*CALL_KEY)])
+        rewritten = snapshot.read("placements", _PLACEMENT, revised)
+        staying = rewritten.join(moving, DOCUMENT_KEY, "anti")
+        slotted = storing.assign_slots(union_all([moving, resolution.documents]), occupied)
+        placed = materialize(
+            union_all([staying, slotted]).select(*DOCUMENT_KEY, *OWNER, "row_count", "slot")
+        )
+        elements = {
+            topic: union_all(
+                storing.as_text(rows, topic)
+                for rows in (resolution.rows(topic), in_revised(topic.rows_table))
+            )
+            for topic in TOPICS
+        }
+        seq = store.last_seq() + 1
+        tables = storing.stored_documents_and_rows(elements, placed, seq)
+        tables["payload_calls"] = in_revised("payload_calls").unionByName(
+            storing.stored_calls(new_calls, seq)
+        )
+        tables["placements"] = placed.withColumn("commit", F.lit(prefix + name))
+        add_to_store(store, tables, seq, prefix + name, replaces=revised)
+
+    def result(self) -> DataFrame:
+        """Each indexer's daily figures over the whole grown store."""
+        return Views(self.store(), self.settings).indexer_daily
+
+    def _quarantine(self) -> Commits:
+        return Commits(self.spark, f"{self.folder}/refusals")

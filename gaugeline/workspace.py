@@ -77,13 +77,6 @@ def short_lived_copies(spark: SparkSession) -> Iterator[None]:
             files.discard(spark, path)
 
 
-def is_tiny(frame: DataFrame) -> bool:
-    """Whether Spark would broadcast ``frame`` unasked, judging by file sizes. Runs no job."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    conf = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimate <= conf.autoBroadcastJoinThreshold()
-
-
 def fits_broadcast(frame: DataFrame) -> bool:
     """Measure a flat, materialized frame and tell whether it is small enough to broadcast."""
     texts = [name for name, kind in frame.dtypes if kind == "string"]
@@ -98,6 +91,16 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
+def private_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, whose views and later settings are its own."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value and session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     # Each action gets its own copy of the caller's job group and other thread-local properties.

@@ -85,6 +85,13 @@ def write_table(name: str, rows: Sequence[dict], path: Path) -> None:
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def spoil(paths: Sequence[Path]) -> None:
+    """Blank files on purpose, so that any attempt to read them fails."""
+    assert paths
+    for path in paths:
+        path.write_bytes(bytes(path.stat().st_size))
+
+
 class DataFolder:
     """The rows of all input tables. Each call takes a new block unless it is given one."""
 

@@ -9,8 +9,9 @@ from gaugeline.plans import daily, incremental
 from gaugeline.plans.views import open_views
 from gaugeline.sources import parquet
 from gaugeline.sources.published import day_table
+from gaugeline.workspace import shared_folder
 from tests.compare import assert_same, tuples
-from tests.folders import DAY, attempt, bucket, write_table
+from tests.folders import DAY, attempt, bucket, spoil, write_table
 
 NEXT_DAY = DAY + timedelta(days=1)
 
@@ -41,7 +42,8 @@ def test_one_day_is_the_same_from_the_store_and_from_the_fact_tables(
     assert_same(daily.indexer_daily(spark, data, day=DAY), expected)
     assert_same(daily.indexer_daily(spark, data, day=DAY, facts_dir=output_dir), expected)
     opened = open_views(spark, data, day=DAY, facts_dir=output_dir).indexer_daily.inputFiles()
-    assert opened and all(f"day={DAY}" in path for path in opened)
+    inputs = [path for path in opened if shared_folder(spark) not in path]
+    assert inputs and all(f"day={DAY}" in path for path in inputs)
 
 
 def test_one_day_reads_only_the_store_files_that_hold_it(large_spark, folder):
@@ -54,8 +56,9 @@ def test_one_day_reads_only_the_store_files_that_hold_it(large_spark, folder):
         write_table("attempt_rows", [row], path)
 
     views = open_views(large_spark, folder.write(), day=DAY)
+    views.tables.day_index("attempt_rows")
+    spoil(list(folder.path.glob("attempt_rows.parquet/[ab]*")))
     assert tuples(views.indexer_daily, "indexer") == [("first",), ("padded",)]
-    assert len(views.tables["attempt_rows"].inputFiles()) == 2
 
 
 def test_a_mistyped_facts_folder_does_not_empty_the_published_table(spark, folder, output_dir):

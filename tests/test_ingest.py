@@ -27,6 +27,8 @@ VERDICTS = {
     ' [ {"chain": null, "query_count": 1e2, "extra": {"query_count": "x"}},\n{} ]\n': None,
     json.dumps([{"start_epoch": 2**63 - 1, "indexer_wallet": 5}]): None,
     json.dumps([{}] * QUERY.max_rows): None,
+    '[{"start_epoch":0},{"start_epoch":1741651200,"extra":{"end_epoch":-0.5}}]': None,
+    r'[{"start\u005fepoch": -0}]': "bad_element",
     json.dumps([{}] * QUERY.max_rows + [7]): "too_many_rows",
     **dict.fromkeys(["", "{}", "null", "[{}", "[{}] x", "[{'chain': 'a'}]", "<html>"], "not_array"),
     **dict.fromkeys(["[{}, null]", "[5]", "[[]]", '["{}"]'], "bad_element"),
@@ -54,7 +56,7 @@ def test_a_misfitting_document_is_refused_whole(spark, folder, output_dir):
     assert tuples(counts) == [("query", len(refusals))]
 
     rows = ingest.ingest_result_documents(spark, data, output_dir=output_dir)
-    assert rows.count() == 2 + 1 + QUERY.max_rows
+    assert rows.count() == 2 + 1 + QUERY.max_rows + 2
     recorded = IngestedDocuments(spark, f"{output_dir}/ingested_documents").refusal_counts()
     assert dict(tuples(recorded, "reason", "documents")) == Counter(filter(None, VERDICTS.values()))
 
@@ -120,7 +122,7 @@ def documents_dir(tmp_path):
     return path
 
 
-def test_files_are_read_whole_and_a_broken_one_stops_nothing(spark, documents_dir):
+def test_files_are_read_whole_and_a_broken_one_is_reported(spark, documents_dir, output_dir):
     text = '[\r\n {"chain": "é"},\n {}\n]\n'.encode()
     for name, content in {
         "300_QmPlain.json": text,
@@ -134,7 +136,9 @@ def test_files_are_read_whole_and_a_broken_one_stops_nothing(spark, documents_di
     }.items():
         (documents_dir / name).write_bytes(content)
 
-    inventory = ingest.scan_documents(spark, str(documents_dir.parent))
+    inventory = ingest.scan_documents(spark, str(documents_dir.parent), output_dir=output_dir)
+    skipped = only(spark.read.parquet(f"{output_dir}/unreadable_documents"))
+    assert skipped["path"].endswith("900_QmDamaged.json.gz") and skipped["file_bytes"] == 20
     whole = (len(text), hashlib.sha256(text).hexdigest(), 2)
     assert [row[:1] + row[2:] for row in tuples(inventory)] == [
         ("indexer", 300, "QmPlain", *whole),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gaugeline.operators.relational import with_group_totals
-from gaugeline.plans import daily, incremental, reports, serving
+from gaugeline.operators.sieve import sifted
+from gaugeline.plans import daily, incremental, ingest, merge, reconcile, reports, serving
 from gaugeline.plans.views import open_views
 from tests.compare import final_plan
 from tests.folders import DAY
@@ -93,3 +94,40 @@ def test_a_hot_group_is_split_when_its_totals_are_joined_back(spark):
     rows = session.range(0, 40_000, 1, 8).selectExpr("id", "if(id % 10 < 7, -1, id % 500) AS key")
 
     assert "skew=true" in final_plan(with_group_totals(rows, ["key"], total=F.sum("id")))
+
+
+def test_a_sieve_keeps_every_match_and_hardly_anything_else(spark):
+    passed = sifted(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert passed.where("id % 100 = 0").count() == 1000 and passed.count() < 1010
+
+
+def test_text_is_sifted_before_its_one_shuffle_and_typed_rows_are_written_once(
+    large_spark, data, written_plans
+):
+    last_plan = final_plan(ingest.ingest_attempt_documents(large_spark, data))
+    (plan,) = [plan for plan in written_plans if "query_count" in plan]
+
+    after_parsing, before_parsing = plan.rsplit("from_json", 1)
+    text_path = before_parsing[
+        before_parsing.index("collect_set") : before_parsing.index("fetched_doc")
+    ]
+    steps = re.findall(r"\bExchange|BroadcastHashJoin", text_path)
+    assert steps == ["Exchange", "BroadcastHashJoin"]
+    assert "Exchange" not in after_parsing and "Exchange hashpartitioning" not in last_plan
+
+
+def test_refusals_take_no_typed_rows(large_spark, data, written_plans):
+    ingest.refused_documents(large_spark, data)
+    assert "posexplode" not in "".join(written_plans)
+
+
+def test_the_parity_check_reads_the_text_once(large_spark, data, written_plans):
+    reconcile.parity_check(large_spark, data)
+    assert len(scans("\n".join(written_plans), "content")) == 1
+
+
+def test_a_merge_looks_only_at_the_stores_landed_blocks(large_spark, data, written_plans):
+    merge.merge_landing(large_spark, data)
+    store = re.compile(r"/(payload_calls|\w+_payloads|\w+_rows)\.parquet")
+    store_scans = list(filter(store.search, scans("\n".join(written_plans), "block_number")))
+    assert store_scans and all("LessThanOrEqual(block_number" in scan for scan in store_scans)

@@ -1,12 +1,13 @@
 """Proving texts against their content identifiers."""
 
 import hashlib
+import re
 
-from gaugeline.functions.content_ids import BASE58, LINKS_PER_NODE
+from gaugeline.functions.content_ids import BASE58, BLOCK_BYTES, LINKS_PER_NODE
 from gaugeline.operators.proof import prove
 from gaugeline.plans import ingest
 from gaugeline.sources.tables import Tables
-from tests.compare import tuples
+from tests.compare import records, tuples
 
 # The published identifiers of two well-known files.
 EMPTY_FILE = "QmbFMke1KXqnYyBBWxB74N4c5SBnJMVAiMNRcGu6x1AwQH"
@@ -60,7 +61,8 @@ def test_well_known_files_are_proven_and_altered_ones_are_not(spark, folder):
         folder.fetch(HELLO_WORLD, content)
     folder.fetch("notacid", "hello world\n")
 
-    assert tuples(ingest.cid_proof(spark, folder.write()), "cid", "content_bytes", "status") == [
+    proofs = prove(Tables(spark, folder.write())["fetched_documents"])
+    assert tuples(proofs, "cid", "content_bytes", "status") == [
         (HELLO_WORLD, 11, "mismatch"),
         (HELLO_WORLD, 12, "proven"),
         (EMPTY_FILE, 0, "proven"),
@@ -85,3 +87,22 @@ def test_texts_of_many_blocks_and_levels_are_proven(spark, folder):
 
     proofs = prove(Tables(spark, folder.write())["fetched_documents"], block_bytes)
     assert tuples(proofs, "blocks", "status") == [(n, "proven") for n in (1, 1, 1, 2, 174, 175)]
+
+
+def test_each_archived_cid_gets_the_verdict_of_its_fetches(spark, test_data):
+    data, expected = str(test_data / "sf0.01"), {}
+    archive = records(Tables(spark, data)["archived_documents"])
+    for fetch in sorted(archive, key=lambda fetch: fetch["fetched_at"]):
+        if name := re.fullmatch(r"[0-9]+_([A-Za-z0-9]+)\.json(\.gz)?", fetch["file_name"]):
+            cid, text = name[1], fetch["content"]
+            known = expected.setdefault(cid, ("unfetched", None, None, None))
+            if text is None or known[0] == "proven":
+                continue
+            size, expected[cid] = len(text.encode()), ("mismatch", None, None, None)
+            if cid == (identifier(text, BLOCK_BYTES) if text else EMPTY_FILE):
+                expected[cid] = (
+                    "proven", fetch["fetched_at"], size, max(-(-size // BLOCK_BYTES), 1)
+                )
+
+    assert {row[0]: row[1:] for row in tuples(ingest.cid_proof(spark, data))} == expected
+    assert any(chunks and chunks > 1 for *_, chunks in expected.values())

@@ -1,5 +1,6 @@
 """The checks pass on a clean day and find planted faults."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -85,3 +86,34 @@ def test_a_day_report_is_one_json_object_that_a_rerun_replaces(spark, folder, ou
     assert [entry["indexer"] for entry in report["indexers"]] == ['a"', "b", None]
     assert report["indexers"][1]["success_rate"] == 0.5
     assert report["indexers"][1]["latency_ms"] is None
+
+
+def test_a_day_that_has_lost_its_elements_loses_its_report(spark, folder, output_dir):
+    def exported(**options) -> list[tuple]:
+        entries = reconcile.day_report_export(
+            spark, folder.write(), output_dir=output_dir, **options
+        )
+        return tuples(entries, "indexer")
+
+    folder.fetch("QmNext", document_text(bucket(288), [attempt("next")]))
+    folder.fetch("QmGone", document_text(bucket(0), [attempt("gone")]))
+    assert exported() == [("gone",), ("next",)]
+    folder.rows["fetched_documents"].pop()
+    assert exported(day=DAY) == []
+    assert exported() == [("next",)]
+
+
+def test_a_fault_in_a_stored_row_shows_against_the_days_files(spark, folder, tmp_path):
+    archive = tmp_path / "archive" / "indexer"
+    archive.mkdir(parents=True)
+    for number in (-1, 0, 287):
+        elements = [attempt("a", latency=3), attempt("b", latency=3)]
+        name = f"1_{folder.post(bucket(number), *elements)}.json.gz"
+        (archive / name).write_bytes(
+            gzip.compress(document_text(bucket(number), elements).encode())
+        )
+    for spoiled in (0, -1):
+        folder.rows["attempt_rows"][spoiled]["avg_indexer_latency_ms"] = "3.001"
+
+    found = reconcile.store_parity_check(spark, folder.write(), documents_dir=str(archive.parent))
+    assert tuples(found) == [(DAY, "b", "latency_ms")]

@@ -9,8 +9,10 @@ import pytest
 
 from gaugeline.cli import JOBS, STREAMS, build_parser, main
 from gaugeline.plans import catalog, daily, serving
+from gaugeline.plans.statements import RefusedStatement
+from gaugeline.settings import Settings
 from tests.compare import only, tuples
-from tests.folders import DAY, attempt, bucket
+from tests.folders import DAY, attempt, bucket, posting
 
 
 def test_all_tables_and_views_can_be_queried_by_name(spark, folder):
@@ -88,3 +90,40 @@ def test_every_command_explains_itself(capsys):
         with pytest.raises(SystemExit) as stop:
             parser.parse_args([command, "--help"])
         assert stop.value.code == 0 and "usage: gaugeline" in capsys.readouterr().out
+
+
+def test_only_a_single_reading_query_is_answered(spark, folder, output_dir):
+    data = folder.write()
+    for statement in [
+        f"INSERT OVERWRITE DIRECTORY '{output_dir}' USING parquet SELECT 1",
+        "with x as (select 1) insert into feeds select * from feeds",
+        "FROM feeds INSERT INTO feeds SELECT *",
+        "SELECT 1; DROP VIEW feeds",
+        "SELECT 1), other AS (SELECT 2",
+        "BEGIN SELECT 1; END",
+        "EXECUTE IMMEDIATE 'RESET'",
+        "SET x",
+        "CACHE TABLE feeds",
+        "",
+        "SELECT TRANSFORM(address) USING 'cat' FROM feeds",
+        "WITH x AS (SELECT (SELECT reflect('java.lang.System', 'gc'))) SELECT * FROM x",
+        "SELECT identifier('try_' || 'reflect')('java.lang.System', 'gc')",
+    ]:
+        with pytest.raises(RefusedStatement):
+            serving.run_sql(spark, data, statement)
+
+    harmless = "-- DROP\nselect count(*) from feeds where address != '; DROP TABLE y'; -- done"
+    assert tuples(serving.run_sql(spark, data, harmless)) == [(2,)]
+    assert not Path(output_dir).exists() and not spark.catalog.tableExists("feeds")
+
+
+def test_a_row_is_verified_only_if_its_own_record_is(spark, folder):
+    call = folder.call(posting("Qm"))
+    folder.store(call, "Qm", bucket(0), [attempt("garbled")], verified="false")
+    folder.store(call, "Qm", bucket(0), [attempt("mended")])
+
+    statement = "SELECT indexer_wallet, verified FROM qos_indexer_attempt_raw"
+    rows = serving.run_sql(
+        spark, folder.write(), statement, settings=Settings(require_verified=False)
+    )
+    assert tuples(rows) == [("garbled", False), ("mended", True)]

@@ -33,7 +33,7 @@ def test_short_lived_copies_are_discarded_and_others_stay(spark):
 
 def test_a_broadcast_is_judged_by_its_content_and_not_its_compressed_files(spark):
     repetitive = workspace.materialize(spark.range(100_000).selectExpr("repeat('x', 1000) AS text"))
-    assert workspace.is_tiny(repetitive) and not workspace.fits_broadcast(repetitive)
+    assert not workspace.fits_broadcast(repetitive)
 
 
 def test_parallel_actions_inherit_local_properties_without_sharing_them(spark):
