@@ -4,6 +4,7 @@ Each operator takes DataFrames and returns one; :mod:`gaugeline.llm.jobs` applie
 folder. All of them treat untidy input alike:
 
 * A null text counts as empty, and no text is ever shortened.
+* Bytes that are not UTF-8 count as the replacement character.
 * A row without an id cannot be named in a result and is left out.
 * Rows that share an id count once; if they differ, the one with the greatest text counts.
 * Columns that an operator does not ask for are ignored, whatever their names.

@@ -35,17 +35,24 @@ def one_row_per_id(frame: DataFrame, key: str = "doc_id", content: str = "text")
     if repeated.isEmpty():
         return frame
     repeated = lasting(repeated)
-    ranked = F.struct(F.col(content).alias("rank"), F.struct("*").alias("row"))
-    rivals = frame.join(repeated, key, "left_semi").select(key, ranked.alias("ranked"))
-    winners = rivals.groupBy(key).agg(F.max("ranked").alias("ranked")).select("ranked.row.*")
+    # The row's JSON settles ties, and can be ordered whatever the types of its columns.
+    rank = F.struct(F.col(content), F.to_json(F.struct("*")))
+    rivals = frame.join(repeated, key, "left_semi").select(key, F.struct("*"), rank)
+    best = rivals.toDF("key", "row", "rank").groupBy("key").agg(
+        F.max_by("row", "rank").alias("row")
+    )
     others = frame.join(repeated, frame[key] == repeated[key], "left_anti")
-    return others.unionByName(winners)
+    return others.unionByName(best.select("row.*"))
+
+
+def valid_text(name: str) -> Column:
+    """The named column, empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
-    """One row per ``doc_id`` with a ``text`` that is never null, and the ``others``."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
-    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), text, *others))
+    """One row per ``doc_id`` with its :func:`valid_text`, and the ``others``."""
+    return one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), valid_text("text"), *others))
 
 
 def beside_texts(findings: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from gaugeline.llm.batches import Columns, as_columns, map_batches, values
-from gaugeline.llm.corpus import beside_texts, one_row_per_id
+from gaugeline.llm.corpus import beside_texts, one_row_per_id, valid_text
 from gaugeline.llm.html_lines import page_lines
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.operators.relational import with_offsets
@@ -46,8 +46,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         Per page ``page_id``; ``url``; ``text``, its blocks with a blank line between them;
         ``n_chars``; and the ``partner_id`` that it was compared with, or null.
     """
-    pages = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "nvl(string(html), '') AS html"
+    pages = pages.select(
+        F.col("page_id").cast("bigint"), F.make_valid_utf8("url").alias("url"), valid_text("html")
     )
     pages = one_row_per_id(pages, "page_id", "html")
     with scratch_space(pages.sparkSession):
