@@ -123,7 +123,7 @@ def train_language_model(
     Args:
         docs: ``doc_id`` and ``text``.
         steps: The number of updates, and of random shares into which the documents are dealt.
-        head_words: How many of the commonest words are broadcast and told apart as context.
+        head_words: At most so many common words are broadcast and told apart as context.
         max_slot_bits: The hash table of each feature grows with the corpus up to this many bits.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
@@ -157,10 +157,17 @@ def train_language_model(
     return LanguageModel(counts, tokens, list(head), masses, weights)
 
 
-def _commonest(counts: DataFrame, how_many: int) -> dict[bytes, int]:
-    """The counts of the end and of the commonest words, in that order."""
-    order = [F.col("word") != F.lit(END), F.desc("count"), "word"]
-    top = counts.orderBy(*order).limit(how_many).toArrow()
+def _commonest(counts: DataFrame, most: int) -> dict[bytes, int]:
+    """The counts of the end and of at ``most`` so many words, commonest first.
+
+    The cut is read off the histogram of counts, so that no task has to rank the vocabulary.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*").alias("words"))
+    levels = histogram.orderBy(F.desc("count")).limit(most).toArrow()
+    fitting = levels["count"].to_numpy()[np.cumsum(levels["words"].to_numpy()) <= most]
+    common = F.col("count") >= int(fitting[-1]) if len(fitting) else F.lit(False)
+    top = counts.where(common | (F.col("word") == F.lit(END))).toArrow()
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
     return dict(zip(top["word"].to_pylist(), top["count"].to_pylist(), strict=True))
 
 
