@@ -8,7 +8,7 @@ sort by the rest of their phrase and then by the suffix of the parse that follow
 a phrase are sorted once however often it occurs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -123,6 +123,21 @@ class SuffixOrder:
         flags[self.order] = np.append(self.ties, False) | np.append(False, self.ties)
         return flags
 
+    def firsts(self) -> np.ndarray:
+        """For each suffix, whether none with a lower number starts with the same bytes."""
+        flags = np.zeros(len(self.order), bool)
+        flags[np.minimum.reduceat(self.order, np.flatnonzero(np.append(True, ~self.ties)))] = True
+        return flags
+
+    def runs(self, flags: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, and the bytes that they were sorted by, of each run of flagged suffixes."""
+        offsets = ranges(np.zeros_like(self.counts), self.counts)
+        continued = np.append(False, flags[:-1]) & flags & (offsets > 0)
+        heads = np.flatnonzero(flags & ~continued)
+        stops = offsets[flags & ~np.append(continued[1:], False)] + self._depth
+        texts = np.searchsorted(np.cumsum(self.counts), heads, "right")
+        return zip(texts.tolist(), offsets[heads].tolist(), stops.tolist(), strict=True)
+
     def _cut_into_phrases(self, ends: np.ndarray) -> None:
         data = self._data
         triggers = np.flatnonzero(rolling_hashes(data, TRIGGER_BYTES) < 2**64 // MEAN_PHRASE_BYTES)

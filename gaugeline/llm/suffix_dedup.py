@@ -9,22 +9,25 @@ order, but one array over a whole corpus would be many times its size. So it is
    *excerpts*. Of equal excerpts two are as good as many, so the map side combines them.
 3. Excerpts with one anchor go to one shard. A shard is thus highly repetitive text, whose suffixes
    :mod:`gaugeline.llm.prefix_free` sorts and compares.
-4. The excerpts of an anchor that would overfill a shard are divided again with longer seeds, at
-   last as long as a window, when only equal windows share an anchor.
+4. An anchor that would overfill a shard is spread over several. Each passes on one of every set of
+   equal windows, and those are searched again with longer seeds. The last seed is as long as a
+   window, so that only equal windows share an anchor.
 
 Anchors only decide where windows meet. Whether they are equal is decided on their bytes.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.binding import let
-from gaugeline.llm.batches import Columns, as_columns, map_batches, map_partitions, ranges, values
+from gaugeline.llm.batches import Columns, as_columns, map_batches, map_partitions, values
 from gaugeline.llm.corpus import texts_of
 from gaugeline.llm.prefix_free import SuffixOrder, rolling_hashes
 from gaugeline.llm.scratch import lasting, scratch_space
@@ -78,26 +81,48 @@ def _repeats(texts: DataFrame, width: int, seeds: Sequence[int], shard_bytes: in
             F.sum("copies").alias("copies")
         )
     )
-    deeper = None
-    if len(seeds) > 1:
-        sizes = distinct.groupBy("anchor").agg(F.sum(F.length("data")).alias("bytes"))
-        crowded = materialize(sizes.where(F.col("bytes") > shard_bytes))
-        if not crowded.isEmpty():
-            crowds = materialize(distinct.join(crowded, "anchor", "left_semi").drop("anchor"))
-            deeper = _repeats(crowds, width, seeds[1:], shard_bytes)
-            distinct = distinct.join(crowded, "anchor", "left_anti")
-    # Shards are dealt by a key of their own, so that the join above stays free to split hot anchors.
-    found = map_partitions(
-        distinct.repartition(F.xxhash64("anchor")).sortWithinPartitions("anchor"),
-        partial(_search_shards, width=width, shard_bytes=shard_bytes),
-        "id binary, start bigint, stop bigint",
+    lanes = F.ceil(F.sum(F.length("data")) / shard_bytes) if len(seeds) > 1 else F.lit(1)
+    crowded = materialize(distinct.groupBy("anchor").agg(lanes.alias("lanes")).where("lanes > 1"))
+    dealt = distinct.join(crowded, "anchor", "left").selectExpr(
+        "xxhash64(anchor, pmod(hash(id), lanes)) AS lane",
+        "lanes IS NOT NULL AS spread",
+        "id",
+        "data",
+        "copies",
     )
-    found = materialize(found if deeper is None else found.union(deeper))
-    return excerpts.join(found.withColumnRenamed("id", "excerpt"), "excerpt").selectExpr(
+    searched = materialize(
+        map_partitions(
+            dealt.repartition("lane").sortWithinPartitions("spread", "lane"),
+            partial(_search_shards, width=width, shard_bytes=shard_bytes),
+            "excerpt binary, start bigint, stop bigint, passed_on binary",
+        )
+    )
+    found = searched.where("passed_on IS NULL").drop("passed_on")
+    if not crowded.isEmpty():
+        passed_on = searched.where("passed_on IS NOT NULL").selectExpr(
+            "struct(excerpt, start) AS id", "passed_on AS data", "1L AS copies"
+        )
+        deeper = _repeats(passed_on, width, seeds[1:], shard_bytes)
+        shifted = deeper.selectExpr("id.excerpt", "id.start + start", "id.start + stop")
+        found = materialize(_merged(found.union(shifted)))
+    return excerpts.join(found, "excerpt").selectExpr(
         "id", "offset + start AS start", "offset + stop AS stop"
     )
 
 
+def _merged(found: DataFrame) -> DataFrame:
+    """Unite each excerpt's overlapping ranges, before they are handed to all of its copies."""
+    in_order = Window.partitionBy("excerpt").orderBy("start", "stop")
+    reach = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        found.withColumn("apart", F.col("start") > reach)
+        .withColumn("run", F.count_if("apart").over(in_order))
+        .groupBy("excerpt", "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
+        .drop("run")
+    )
+
+
 def _excerpts(texts: DataFrame, width: int, seed: int) -> DataFrame:
     """The stretches that may hold a repeated window, with their ``data`` and its digest."""
     texts = texts.where(F.length("data") >= width)
@@ -154,33 +179,36 @@ def _sliding_minima(numbers: np.ndarray, span: int) -> np.ndarray:
 def _search_shards(
     batches: Iterator[pa.RecordBatch], width: int, shard_bytes: int
 ) -> Iterator[Columns]:
-    """Gather excerpts sorted by anchor into shards, which never divide an anchor."""
-    ids, texts, size, previous = [], [], 0, None
-    for batch in batches:
-        columns = [values(batch[name]).tolist() for name in ("anchor", "id", "data", "copies")]
-        for anchor, excerpt, data, copies in zip(*columns, strict=True):
-            if size >= shard_bytes and anchor != previous:
-                yield _search_shard(ids, texts, width)
+    """Gather sorted excerpts into shards, which never divide a lane, and search each."""
+    rows = chain.from_iterable(
+        zip(
+            *(values(column).tolist() for column in batch.columns), strict=True
+        ) for batch in batches
+    )
+    for spread, alike in groupby(rows, itemgetter(1)):
+        ids, texts, size = [], [], 0
+        for _, lane in groupby(alike, itemgetter(0)):
+            for *_, excerpt, data, copies in lane:
+                ids += [excerpt, None][:copies]
+                texts += [data, data][:copies]
+                size += len(data)
+            if size >= shard_bytes:
+                yield as_columns(_search_shard(ids, texts, width, spread))
                 ids, texts, size = [], [], 0
-            ids += [excerpt, None][:copies]
-            texts += [data, data][:copies]
-            size, previous = size + len(data), anchor
-    if texts:
-        yield _search_shard(ids, texts, width)
+        if texts:
+            yield as_columns(_search_shard(ids, texts, width, spread))
 
 
-def _search_shard(ids: list[bytes | None], texts: list[bytes], width: int) -> Columns:
-    """The byte ranges of the runs of repeated windows, in those texts that have an id."""
+def _search_shard(
+    ids: list[bytes | None], texts: list[bytes], width: int, spread: bool
+) -> Iterator[tuple]:
+    """The runs of repeated windows in the texts that have an id, and any runs to pass on."""
     suffixes = SuffixOrder(texts, width)
-    repeated = suffixes.repeated()
-    offsets = ranges(np.zeros_like(suffixes.counts), suffixes.counts)
-    continued = np.append(False, repeated[:-1]) & repeated & (offsets > 0)
-    firsts = np.flatnonzero(repeated & ~continued)
-    lasts = np.flatnonzero(repeated & ~np.append(continued[1:], False))
-    text = np.searchsorted(np.cumsum(suffixes.counts), firsts, "right")
-    owners = pa.array(ids, pa.binary()).take(text)
-    named = values(owners.is_valid())
-    return [owners.drop_null(), offsets[firsts][named], offsets[lasts][named] + width]
+    for text, start, stop in suffixes.runs(suffixes.repeated()):
+        if ids[text]:
+            yield ids[text], start, stop, None
+    for text, start, stop in suffixes.runs(suffixes.firsts()) if spread else ():
+        yield ids[text], start, stop, texts[text][start:stop]
 
 
 def _cut_out(batch: pa.RecordBatch) -> Columns:
