@@ -52,7 +52,7 @@ def index_of(rows: DataFrame, table: str, commit: str) -> DataFrame:
     )
 
 
-def given_index(spark: SparkSession, table: str, path: str) -> str:
+def index_beside(spark: SparkSession, table: str, commit: str, path: str) -> str:
     """The folder with the index of files that came without one, and that may be read-only.
 
     It is made on first use and kept in the cluster's shared folder for as long as they stay the
@@ -61,8 +61,7 @@ def given_index(spark: SparkSession, table: str, path: str) -> str:
     kept = Commits(spark, f"{shared_folder(spark)}/{TABLE}/{files.fingerprint(spark, path)}")
     with _indexing:
         if not (parts := kept.snapshot().parts(TABLE)):
-            kept.append(
-                {TABLE: index_of(read_parquet(spark, SCHEMAS[table], [path]), table, GIVEN)}
-            )
+            rows = read_parquet(spark, SCHEMAS[table], [path])
+            kept.append({TABLE: index_of(rows, table, commit)})
             parts = kept.snapshot().parts(TABLE)
     return parts[0]

@@ -90,8 +90,13 @@ class Tables(Mapping[str, DataFrame]):
 
     def day_index(self, name: str, schema: Schema = day_index.SCHEMA) -> DataFrame:
         """Index files that cover a table of typed rows, and perhaps the other one too."""
-        given = [day_index.given_index(self.spark, name, path) for path in self._given(name)]
-        return read_parquet(self.spark, schema, given + self.snapshot.parts(day_index.TABLE))
+        bare = [(GIVEN, path) for path in self._given(name)] + [
+            (commit, tables[name])
+            for commit, tables in self.snapshot.commits.items()
+            if name in tables and day_index.TABLE not in tables
+        ]
+        beside = [day_index.index_beside(self.spark, name, *part) for part in bare]
+        return read_parquet(self.spark, schema, beside + self.snapshot.parts(day_index.TABLE))
 
     def rows_around(self, name: str, days: Collection[date]) -> tuple[DataFrame, tuple[int, int]]:
         """The files of typed rows that may hold some days, and the range of their blocks.
