@@ -7,14 +7,16 @@ When a digest is seen again, the first text is fetched by its locator and compar
 so not even a collision of digests can merge different texts.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeline.llm.corpus import texts_of
+from gaugeline.llm.corpus import beside_texts, texts_of
 from gaugeline.llm.scratch import lasting, scratch_folder, scratch_space
 from gaugeline.operators.relational import join_matching_nulls
+from gaugeline.operators.sieve import sifted
 from gaugeline.sources import files
 from gaugeline.sources.commits import Commits
 from gaugeline.sources.parquet import read_parquet
@@ -76,10 +78,9 @@ class DedupStream:
             self._drain()
         text = F.regexp_replace("text", _ODD_SPACING, " ").alias("text")
         content = texts_of(docs).select(F.lit(number).alias("delivery"), "doc_id", text)
-        incoming = f"{self.folder}/incoming"
-        content.withColumn("digest", self.digest(F.col("text"))).write.parquet(
-            incoming, mode="overwrite", compression="zstd"
-        )
+        incoming = f"{self.folder}/incoming-{uuid.uuid4().hex}"
+        digested = content.withColumn("digest", self.digest(F.col("text")))
+        digested.write.parquet(incoming, compression="zstd")
         # A delivery appears at once, and so is exactly one batch of the stream.
         files.rename(self.spark, incoming, self._delivery(number))
         self._drain()
@@ -133,7 +134,8 @@ class DedupStream:
             paths = [self._delivery(number) for number in sorted(holders | {delivery})]
             stored = read_parquet(spark, _CONTENT, paths).withColumn("locator", _locator())
             is_first, is_new = F.col("locator") == F.col("first"), F.col("delivery") == delivery
-            involved = materialize(stored.join(hits, "digest").where(is_first | is_new))
+            with_hit = sifted(stored, hits, "digest").join(beside_texts(hits), "digest")
+            involved = materialize(with_hit.where(is_first | is_new))
             firsts = involved.where(is_first).select("digest", F.col("text").alias("first_text"))
             collisions = (
                 involved.where(~is_first)
