@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import Columns, as_columns, map_partitions
 from gaugeline.llm.corpus import texts_of
-from gaugeline.llm.tokenizing import CachingTokenizer
+from gaugeline.llm.tokenizing import WordwiseTokenizer
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECE = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
 _ID_TYPE = np.dtype("<u4")
+_TEXT_BYTES_AT_ONCE = 40 * 1024 * 1024
 
 
 def pack_documents(
@@ -129,17 +130,26 @@ def first_fit(lengths: Sequence[int], capacity: int) -> list[tuple[int, int]]:
     return places
 
 
+def _take(batches: Iterator[pa.RecordBatch], enough_bytes: int) -> list[pa.RecordBatch]:
+    taken, size = [], 0
+    while size < enough_bytes and (batch := next(batches, None)):
+        taken.append(batch)
+        size += batch.nbytes
+    return taken
+
+
 def _cut_into_pieces(
     batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
 ) -> Iterator[Columns]:
     tokenizer = None
-    for batch in batches:
-        tokenizer = tokenizer or CachingTokenizer(definition.value)
-        pieces = []
-        encoded = tokenizer.encode(batch["text"])
-        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-            ids = np.append(text_ids, end_id).astype(_ID_TYPE)
-            for start in range(0, len(ids), capacity):
-                piece = ids[start : start + capacity]
-                pieces.append((doc_id, start, len(piece), piece.tobytes(), len(ids)))
-        yield as_columns(pieces)
+    while some := _take(batches, _TEXT_BYTES_AT_ONCE):
+        tokenizer = tokenizer or WordwiseTokenizer(definition.value)
+        encoded = tokenizer.encode([batch["text"] for batch in some])
+        for batch, texts in zip(some, encoded, strict=True):
+            pieces = []
+            for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), texts, strict=True):
+                ids = np.append(text_ids, np.uint32(end_id)).astype(_ID_TYPE, copy=False)
+                for start in range(0, len(ids), capacity):
+                    piece = ids[start : start + capacity]
+                    pieces.append((doc_id, start, len(piece), piece.tobytes(), len(ids)))
+            yield as_columns(pieces)

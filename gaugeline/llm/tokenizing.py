@@ -1,26 +1,27 @@
-"""Token ids of many texts, running the tokenizer only on words that it has not met."""
+"""Token ids of many texts, running the tokenizer only once on each distinct word."""
 
 import json
 import os
+from collections.abc import Iterator, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gaugeline.llm.batches import ranges, starts_of, values
+from gaugeline.llm.batches import ranges, values
 
 # In UTF-8, every white-space character starts with one of these bytes.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 
 
-class CachingTokenizer:
+class WordwiseTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     A byte-level BPE tokenizer always starts a token at a space that stands before a visible
-    character. Its texts are cut there into *words*, each of which is encoded once and remembered.
+    character. Its texts are cut there into *words*, and equal words are encoded only once.
     Any other tokenizer gets the texts whole.
     """
 
@@ -42,57 +43,52 @@ class CachingTokenizer:
             spelling = added["content"].encode()
             self._token_bytes[added["id"]] = len(spelling)
             self._visible[spelling[0]] = False
-        self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text."""
+    def encode(self, batches: Sequence[pa.Array]) -> Iterator[list[np.ndarray]]:
+        """For each batch, the ids of each text. The more batches are given, the more is saved."""
         if not self._by_word:
-            return [np.array(ids, np.uint32) for ids in self._run(texts.to_pylist())]
-        sizes = values(pc.binary_length(texts)).astype(np.int64)
-        data, begins = b"".join(values(texts.cast(pa.binary()))), starts_of(sizes)
+            for texts in batches:
+                yield [np.array(self._run(text), np.uint32) for text in texts.to_pylist()]
+            return
+        words, firsts = zip(*map(self._cut, batches), strict=True)
+        coded = pa.chunked_array(words).dictionary_encode()
+        ids, bounds = self._encode_words(coded.chunks[-1].dictionary)
+        counts = np.diff(bounds)
+        for chunk, first_words in zip(coded.chunks, firsts, strict=True):
+            texts = np.split(values(chunk.indices), first_words)[1:-1]
+            yield [ids[ranges(bounds[own], counts[own])] for own in texts]
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of all texts and a closing space, and which of them begins each of those."""
+        begins = np.append(0, np.cumsum(values(pc.binary_length(texts))))
+        data = b"".join([*values(texts.cast(pa.binary())), b" "])
         codes = np.frombuffer(data, np.uint8)
+        spaces = np.flatnonzero(codes[:-1] == ord(" "))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (codes[:-1] == ord(" ")) & self._visible[codes[1:]]
-        is_cut[begins + sizes - 1] = False
+        is_cut[spaces] = self._visible[codes[spaces + 1]]
+        is_cut[begins - 1] = False
         is_cut[begins] = is_cut[-1] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers), cuts.searchsorted(begins)
 
-        entries = self._look_up(values(words.dictionary).tolist())
-        counts, which = np.fromiter(map(len, entries), np.int64) // 4, values(words.indices)
-        places = ranges(starts_of(counts)[which], counts[which])
-        ids = np.frombuffer(b"".join(entries), np.uint32)[places]
-        ids_before = np.append(0, np.cumsum(counts[which]))
-        return np.split(ids, ids_before[np.searchsorted(cuts, begins[1:])])
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids end to end, and their bounds.
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, four bytes to an id."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        known, visible = self._known, self._visible.tolist()
-        joinable, groups = [], []
-        for word in words:
-            if word in known:
-                continue
-            if len(word) > 1 and word[0] == ord(" ") and visible[word[1]]:
-                joinable.append(word)
-            else:
-                groups.append([word])
-        for first in range(0, len(joinable), _WORDS_PER_CALL):
-            groups.append(joinable[first : first + _WORDS_PER_CALL])
-        for group in groups:
-            ids = np.array(self._run([b"".join(group).decode(errors="replace")])[0], np.uint32)
-            word_ends = np.cumsum([len(word) for word in group[:-1]])
-            cuts = (4 * np.cumsum(self._token_bytes[ids]).searchsorted(word_ends, "right")).tolist()
-            packed = ids.tobytes()
-            for word, start, stop in zip(group, [0, *cuts], [*cuts, None], strict=True):
-                known[word] = packed[start:stop]
-        return [known[word] for word in words]
+        Words that begin at a cut can be joined into one call, and told apart again by their bytes.
+        """
+        sizes, data = values(pc.binary_length(words)), words.buffers()[2].to_pybytes()
+        offsets, codes = np.append(0, np.cumsum(sizes)), np.frombuffer(data + b" ", np.uint8)
+        starts = offsets[:-1]
+        joinable = (sizes > 1) & (codes[starts] == ord(" ")) & self._visible[codes[starts + 1]]
+        joinable[::_WORDS_PER_CALL] = False
+        calls = pairwise([*starts[~joinable].tolist(), offsets[-1]])
+        encoded = chain.from_iterable(self._run(data[start:stop].decode()) for start, stop in calls)
+        ids = np.fromiter(encoded, np.uint32)
+        return ids, np.append(0, np.cumsum(self._token_bytes[ids])).searchsorted(offsets)
 
-    def _run(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _run(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _splits_at_spaces(settings: dict) -> bool:

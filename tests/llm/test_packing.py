@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from gaugeline.llm import jobs
 from gaugeline.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, first_fit, pack_documents
-from gaugeline.llm.tokenizing import CachingTokenizer
+from gaugeline.llm.tokenizing import WordwiseTokenizer
 from tests.llm.corpora import Texts, by_id, documents, prose, untidy
 
 
@@ -38,14 +38,15 @@ def fills(pieces: list) -> list[int]:
 
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
-def test_remembering_words_changes_no_id(name):
+def test_encoding_word_by_word_changes_no_id(name):
     parts = [*"  \n\t\r\0.'<é語😀\x85\xa0 　\x1c", " the", "'s", "12", "<|endoftext|>", " ©"]
-    plain, caching = Tokenizer.from_str(definition(name)), CachingTokenizer(definition(name))
+    plain, wordwise = Tokenizer.from_str(definition(name)), WordwiseTokenizer(definition(name))
     random = Random(0)
-    for size in (1, 1, 2, 300, 300):
-        texts = ["".join(random.choices(parts, k=at % 12)) for at in range(size)]
-        expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
-        assert [ids.tolist() for ids in caching.encode(pa.array(texts))] == expected
+    drawn = [["".join(random.choices(parts, k=at % 12)) for at in range(300)] for _ in range(3)]
+    for batches in ([[""]], [["a "], ["", ""], *drawn, [" "]]):
+        for texts, ids in zip(batches, wordwise.encode([*map(pa.array, batches)]), strict=True):
+            expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+            assert [own.tolist() for own in ids] == expected
 
 
 @pytest.mark.parametrize("count", [1, 2, 3, 64, 300])
