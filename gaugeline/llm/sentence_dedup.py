@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from gaugeline.llm.batches import Columns, as_columns, map_batches, values
-from gaugeline.llm.corpus import texts_of
+from gaugeline.llm.corpus import beside_texts, texts_of
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.workspace import materialize
 
@@ -100,7 +100,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule | None = None) ->
             repeats.groupBy("doc_id").agg(ordered).select("doc_id", "found.start", "found.stop")
         )
     return map_batches(
-        texts.join(cuts, "doc_id", "left"),
+        texts.join(beside_texts(cuts), "doc_id", "left"),
         _remove_sentences,
         "doc_id bigint, text string, n_removed bigint, n_spans bigint",
     )

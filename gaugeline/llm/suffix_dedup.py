@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.binding import let
 from gaugeline.llm.batches import Columns, as_columns, map_batches, map_partitions, values
-from gaugeline.llm.corpus import texts_of
+from gaugeline.llm.corpus import beside_texts, texts_of
 from gaugeline.llm.prefix_free import SuffixOrder, rolling_hashes
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.workspace import materialize
@@ -66,7 +66,7 @@ def remove_repeated_bytes(
         ordered = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found")
         cuts = lasting(found.groupBy("id").agg(ordered).select("id", "found.start", "found.stop"))
     return map_batches(
-        texts.join(cuts, "id", "left"),
+        texts.join(beside_texts(cuts), "id", "left"),
         _cut_out,
         "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, "
         "kept binary",
