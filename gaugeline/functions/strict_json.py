@@ -15,6 +15,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "fault",
 }
 _STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
+# One pair of braces around the whole text, and no other outside its strings.
+_FLAT_OBJECT = rf'\A\{{(?:[^"{{}}]++|{_STRING})*+\}}\z'
 
 
 def _in_object(text: Column) -> Column:
@@ -33,11 +35,21 @@ def parse_array(text: Column, element_type: str) -> Column:
     return let(parsed, lambda it: F.when(it["fault"].isNull(), it["value"]))
 
 
-def object_texts(text: Column) -> Column:
-    """The texts of the objects in a JSON array, or of a lone object; null if malformed.
+def parse_objects(text: Column, fields: str) -> Column:
+    """The ``fields`` of the objects in a JSON array, or of a lone object; none if malformed.
 
-    Each can then be parsed on its own, so that an odd member cannot spoil the others.
+    Each object is parsed on its own, so that an odd member cannot spoil the others. A flat object,
+    the usual case, can have nothing trailing it and takes a single parse.
     """
+    schema = f"{fields}, fault string"
+    lone = F.filter(F.array(F.from_json(text, schema, _STRICT)), lambda it: it["fault"].isNull())
+    each = F.transform(_object_texts(text), lambda member: F.from_json(member, schema, _STRICT))
+    flat = F.when(text.rlike(_FLAT_OBJECT), lone)
+    return F.coalesce(let(flat, lambda parsed: F.when(F.array_size(parsed) == 1, parsed)), each)
+
+
+def _object_texts(text: Column) -> Column:
+    """The texts of the objects in a JSON array, or of a lone object; null if malformed."""
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
     lone = (F.json_array_length(wrapped) == 1) & text.rlike(r"^\s*\{")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.buckets import BUCKET_SECONDS, utc_day
 from gaugeline.functions.calldata import payload_text, topic_label
 from gaugeline.functions.numbers import nearest_integer, to_number
-from gaugeline.functions.strict_json import json_type, object_texts
+from gaugeline.functions.strict_json import json_type, parse_objects
 from gaugeline.operators.relational import attach, union_all
 from gaugeline.settings import DEFAULTS, Settings
 from gaugeline.topics import TOPICS
@@ -54,11 +54,10 @@ def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
     A posting is stamped with its bucket's end, but belongs to the day on which the bucket starts.
     Undecodable payloads and stray array members yield nothing.
     """
-    member = F.from_json("member", "topic string, hash variant, timestamp string")
+    members = parse_objects(F.col("message"), "topic string, hash variant, timestamp string")
     return (
         calls.withColumn("message", payload_text(F.col(payload)))
-        .withColumn("member", F.explode(object_texts(F.col("message"))))
-        .select("*", F.inline(F.array(member)))
+        .select("*", F.inline(members))
         .withColumns(
             {
                 "topic": topic_label(F.col("topic")),
@@ -69,7 +68,7 @@ def unpack_payloads(calls: DataFrame, payload: str = "_payload") -> DataFrame:
         )
         .where("topic IS NOT NULL")
         .withColumn("day", utc_day(F.col("bucket_start")))
-        .drop(payload, "message", "member", "hash", "timestamp")
+        .drop(payload, "message", "fault", "hash", "timestamp")
     )
 
 

@@ -1,6 +1,8 @@
 """Column expressions on awkward text. The corrupted inputs are made up for the tests."""
 
+from contextlib import suppress
 from datetime import date
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -27,6 +29,16 @@ def test_only_decimal_text_is_a_number(spark):
     assert evaluated(spark, numbers.to_number("text"), expected) == expected
 
 
+def test_every_short_text_is_a_number_exactly_if_python_reads_it_as_one(spark):
+    def read(text: str) -> float | None:
+        with suppress(ValueError):
+            return float(text)
+
+    texts = ["".join(letters) for size in range(4) for letters in product("09.e-dF é", repeat=size)]
+    expected = {text: read(text) for text in [*texts, "0X1P3", "0x.8p1", "1x1p3", "1e5f", "1e1e1"]}
+    assert evaluated(spark, numbers.to_number("text"), expected) == expected
+
+
 def test_only_whole_text_is_an_integer(spark):
     expected = {"1741651200": 1741651200, "-3": -3}
     expected |= dict.fromkeys(["", None, "1.5", "1e3", "soon", str(2**63)])
@@ -78,3 +90,16 @@ def test_an_array_must_be_the_whole_text(spark):
     )
     length = F.array_size(strict_json.parse_array(F.col("text"), "string"))
     assert evaluated(spark, length, expected) == expected
+
+
+def test_an_object_must_be_the_whole_text_whether_it_is_flat_or_not(spark):
+    sound = ['{"a":"x"}', ' {"a":"x"}\n', '{"b":{},"a":"x"}', '[{"a":"x"},1]']
+    expected = dict.fromkeys(sound, "x")
+    expected |= {'{"a":"}{\\""}': '}{"', '{"a":"w","a":"x","fault":1}': "x"}
+    expected |= dict.fromkeys(
+        ['{"a":"x"}{}', '{"a":"x"}}', '{"a":"x"} y', '{"a":"x",}', '{"a":"x","b":NaN}', "{'a':'x'}"]
+        + ['{"a":"x","b":[}', '{"a":"x" "b":1}', '{"a":"x","b":"\n"}', '{"a":"x"', "", None],
+        "",
+    )
+    found = F.concat_ws(",", strict_json.parse_objects(F.col("text"), "a string")["a"])
+    assert evaluated(spark, found, expected) == expected
