@@ -15,6 +15,8 @@ TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # On a large heap every aggregate, sort and hash table would start by zeroing a page of 64 MB.
+    "spark.buffer.pageSize": "2m",
     # The default of 100 generated classes is fewer than one streaming batch uses.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Loading the ICU case tables takes seconds per JVM, and the names here are plain ASCII.
