@@ -7,7 +7,7 @@ so a passage that a third of the corpus shares overloads no task.
 """
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -33,12 +33,15 @@ _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[.!?])["')\]”’»]*\s+|
 class SpanRule:
     """How far the span that starts at each sentence reaches.
 
+    One more span grows backwards from the end of the text by the same rule, so a text that has any
+    span has every sentence in one.
+
     Attributes:
         sentences: The usual number of sentences in a span.
         min_words: A span takes more sentences until it has this many words, because a few short
             sentences recur by chance.
         enough_words: A span ends early once it has this many words, so that a passage of one or two
-            long sentences is found too.
+            long sentences is found too. The usual number of sentences is then a span as well.
     """
 
     sentences: int = 3
@@ -58,12 +61,19 @@ class SpanRule:
                 bounds.append((start, stop))
                 sentences.append(" ".join(words))
                 counts.append(len(words))
-        before = [0, *accumulate(counts)]
-        for first, (start, _) in enumerate(bounds):
+        for first, after in self._runs(counts):
+            yield bounds[first][0], bounds[after - 1][1], " ".join(sentences[first:after])
+
+    def _runs(self, counts: list[int]) -> list[tuple[int, int]]:
+        """The spans over sentences of so many words, as distinct ranges in order."""
+        before, total, runs = [0, *accumulate(counts)], len(counts), set()
+        for first in range(total):
             usual = max(first + self.sentences, bisect_left(before, before[first] + self.min_words))
-            after = min(usual, bisect_left(before, before[first] + self.enough_words))
-            if after <= len(sentences):
-                yield start, bounds[after - 1][1], " ".join(sentences[first:after])
+            early = min(usual, bisect_left(before, before[first] + self.enough_words))
+            runs.update(((first, early), (first, usual)))
+        usual = min(total - self.sentences, bisect_right(before, before[-1] - self.min_words) - 1)
+        runs.add((max(usual, bisect_right(before, before[-1] - self.enough_words) - 1), total))
+        return sorted(run for run in runs if run[0] >= 0 and run[1] <= total)
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule | None = None) -> DataFrame:

@@ -53,3 +53,16 @@ def test_a_repetitive_corpus_matches_brute_force(large_spark):
 
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_sentences(documents(spark, {})).collect() == []
+
+
+def sentence(seed, words: int) -> str:
+    return prose(seed, words).replace(".", "") + ". "
+
+
+def test_short_sentences_after_a_long_one_go_with_it(spark):
+    closing = sentence("a", 12) + sentence("b", 45) + sentence("c", 4)
+    pair = sentence("d", 35) + sentence("e", 3)
+    run = sentence("f", 32) + sentence("g", 3) + sentence("h", 4)
+    texts = {1: closing, 2: closing, 3: pair, 4: pair, 5: f"{run}One.", 6: f"{run}Two."}
+    result = remove_repeated_sentences(documents(spark, texts))
+    assert by_id(result, "text") == texts | {2: "", 4: "", 6: "Two."}
