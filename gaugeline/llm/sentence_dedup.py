@@ -4,11 +4,14 @@ After the three-sentence rule of Raffel et al., "Exploring the limits of transfe
 Only digests and positions are shuffled to find the repeats. A digest's first document comes from an
 aggregation that the map side combines, and the join back is one that adaptive execution can split,
 so a passage that a third of the corpus shares overloads no task.
+
+A long passage need not hold a span: it may begin and end inside sentences, with few whole ones
+between. Such passages are found by their words (see :mod:`gaugeline.llm.passages`).
 """
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -21,6 +24,7 @@ from xxhash import xxh3_128_digest
 
 from gaugeline.llm.batches import Columns, as_columns, map_batches, values
 from gaugeline.llm.corpus import beside_texts, texts_of
+from gaugeline.llm.passages import find_seeds, hash_windows, word_starts, words_of
 from gaugeline.llm.scratch import lasting, scratch_space
 from gaugeline.workspace import materialize
 
@@ -28,6 +32,8 @@ from gaugeline.workspace import materialize
 # perhaps after closing quotes or brackets. The white space belongs to the sentence before it.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
 
+_HASHED = "doc_id bigint, start int, stop int, seen_above boolean, high bigint, low bigint"
+
 
 @dataclass(frozen=True)
 class SpanRule:
@@ -42,22 +48,26 @@ class SpanRule:
             sentences recur by chance.
         enough_words: A span ends early once it has this many words, so that a passage of one or two
             long sentences is found too. The usual number of sentences is then a span as well.
+        passage_words: A repeated passage of this many words is found whatever its sentences.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 51
 
     def __post_init__(self):
         if self.sentences < 1 or not 1 <= self.min_words <= self.enough_words:
             raise ValueError("a span needs a sentence, and 1 <= min_words <= enough_words")
+        if self.passage_words < 1:
+            raise ValueError("a passage needs a word")
 
     def spans(self, text: str) -> Iterator[tuple[int, int, str]]:
         """The character range of each span, and its words with single spaces between them."""
         stops = [end.end() for end in _SENTENCE_END.finditer(text)] + [len(text)]
         bounds, sentences, counts = [], [], []
         for start, stop in zip([0, *stops], stops, strict=False):
-            if words := text[start:stop].split():
+            if words := words_of(text[start:stop]):
                 bounds.append((start, stop))
                 sentences.append(" ".join(words))
                 counts.append(len(words))
@@ -77,7 +87,11 @@ class SpanRule:
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule | None = None) -> DataFrame:
-    """Remove every sentence that lies in a span which has occurred before.
+    """Remove every sentence that lies in a span or a long passage which has occurred before.
+
+    A sentence that lies only partly in a passage stays whole, unless ``passage_words`` of the
+    passage would stay that way; then just the repeated words go. In scripts that are written
+    without spaces, each character counts as a word.
 
     "Before" means in a document with a smaller id or earlier in the same one, which settles all
     ties. Spans are equal if their words are, whatever the spacing. A null text is empty, a text too
@@ -88,34 +102,66 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule | None = None) ->
         Per document ``doc_id``; the remaining ``text``; ``n_removed``, in characters; and
         ``n_spans``, the number of separate passages removed.
     """
-    texts = texts_of(docs)
-    digest = ["high", "low"]
+    texts, rule = texts_of(docs), rule or SpanRule()
     with scratch_space(docs.sparkSession):
-        spans = materialize(
-            map_batches(
-                texts,
-                partial(_hash_spans, rule=rule or SpanRule()),
-                "doc_id bigint, start int, stop int, seen_above boolean, high bigint, low bigint",
-            )
-        )
-        shared = materialize(
-            spans.groupBy(*digest)
-            .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-            .where("first_id < last_id")
-            .drop("last_id")
-        )
-        repeats = spans.join(shared, digest, "left").where("seen_above OR doc_id > first_id")
-        ordered = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found")
-        cuts = lasting(
-            repeats.groupBy("doc_id").agg(ordered).select("doc_id", "found.start", "found.stop")
+        windows = _per_document(_repeated_words(texts, rule.passage_words))
+        passages = lasting(
+            map_batches(windows, _join_windows, "doc_id bigint, passages array<array<int>>")
         )
+    with scratch_space(docs.sparkSession):
+        spans = map_batches(texts, partial(_hash_spans, rule=rule), _HASHED)
+        cuts = lasting(_per_document(_repeats(spans)))
+    for findings in (cuts, passages):
+        texts = texts.join(beside_texts(findings), "doc_id", "left")
     return map_batches(
-        texts.join(beside_texts(cuts), "doc_id", "left"),
-        _remove_sentences,
+        texts,
+        partial(_remove_sentences, rule=rule),
         "doc_id bigint, text string, n_removed bigint, n_spans bigint",
     )
 
 
+def _repeated_words(texts: DataFrame, width: int) -> DataFrame:
+    """Ranges of words that together cover every window of ``width`` which has occurred before.
+
+    A stretch that an earlier document holds whole is repeated throughout and has no window's first
+    occurrence, so only the others are hashed word by word.
+    """
+    schema = "doc_id bigint, start int, stop int, seed bigint, times int, digest bigint"
+    hits = materialize(_recurring(map_batches(texts, partial(find_seeds, width=width), schema)))
+    firsts = materialize(hits.groupBy("seed", "digest").agg(F.min("doc_id").alias("first_id")))
+    hits = materialize(hits.join(firsts, ["seed", "digest"], "left").drop("digest"))
+    unsettled = materialize(_per_document(_recurring(hits.where("doc_id = first_id"))))
+    seeded = texts.join(beside_texts(unsettled), "doc_id")
+    windows = _repeats(map_batches(seeded, partial(hash_windows, width=width), _HASHED))
+    return windows.union(hits.where("doc_id > first_id").select(*windows.columns))
+
+
+def _recurring(stretches: DataFrame) -> DataFrame:
+    """The stretches whose seed occurs more than once in all of them."""
+    stretches = materialize(stretches)
+    seeds = stretches.groupBy("seed").agg(F.sum("times").alias("times"))
+    return stretches.join(materialize(seeds.where("times > 1").select("seed")), "seed", "semi")
+
+
+def _repeats(hashed: DataFrame) -> DataFrame:
+    """The ranges whose digest has occurred before."""
+    hashed, digest = materialize(hashed), ["high", "low"]
+    shared = materialize(
+        hashed.groupBy(*digest)
+        .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+        .where("first_id < last_id")
+        .drop("last_id")
+    )
+    repeats = hashed.join(shared, digest, "left").where("seen_above OR doc_id > first_id")
+    return repeats.select("doc_id", "start", "stop")
+
+
+def _per_document(found: DataFrame) -> DataFrame:
+    """Each document's ranges in order, as a list of starts and a list of stops."""
+    ordered = F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found")
+    return found.groupBy("doc_id").agg(ordered).select("doc_id", "found.start", "found.stop")
+
+
 def _hash_spans(batch: pa.RecordBatch, rule: SpanRule) -> Columns:
     rows, digests = [], []
     for doc_id, text in zip(batch["doc_id"].to_pylist(), values(batch["text"]), strict=True):
@@ -129,15 +175,46 @@ def _hash_spans(batch: pa.RecordBatch, rule: SpanRule) -> Columns:
     return [*as_columns(rows), halves[0::2], halves[1::2]] if rows else []
 
 
-def _remove_sentences(batch: pa.RecordBatch) -> Columns:
+def _join_windows(batch: pa.RecordBatch) -> Columns:
+    columns = zip(batch["start"].to_pylist(), batch["stop"].to_pylist(), strict=True)
+    return [batch["doc_id"], [_merged(zip(*windows, strict=True)) for windows in columns]]
+
+
+def _merged(ordered: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Sorted ranges, with those that touch or overlap made one."""
+    merged = []
+    for start, stop in ordered:
+        if merged and start <= merged[-1][1]:
+            merged[-1][1] = max(merged[-1][1], stop)
+        else:
+            merged.append([start, stop])
+    return merged
+
+
+def _passage_cuts(text: str, passages: list[list[int]], width: int) -> Iterator[tuple[int, int]]:
+    """The character range to remove for each repeated range of words."""
+    starts = word_starts(text)
+    ends = (bisect_left(starts, end.end()) for end in _SENTENCE_END.finditer(text))
+    breaks = [0, *ends, len(starts) - 1]
+    for first, after in passages:
+        opening = breaks[bisect_left(breaks, first)]
+        closing = breaks[bisect_right(breaks, after) - 1]
+        if (opening - first) + (after - closing) < width:
+            first, after = opening, closing
+        yield starts[first], starts[after]
+
+
+def _remove_sentences(batch: pa.RecordBatch, rule: SpanRule) -> Columns:
     rows = []
-    columns = values(batch["text"]), batch["start"].to_pylist(), batch["stop"].to_pylist()
-    for text, starts, stops in zip(*columns, strict=True):
+    findings = (batch[name].to_pylist() for name in ("start", "stop", "passages"))
+    for text, starts, stops, passages in zip(values(batch["text"]), *findings, strict=True):
+        cuts = list(zip(starts or (), stops or (), strict=True))
+        if passages:
+            cuts += _passage_cuts(text, passages, rule.passage_words)
         kept, done = [], 0
-        for start, stop in zip(starts or (), stops or (), strict=True):
-            if not kept or start > done:
-                kept.append(text[done:start])
-            done = max(done, stop)
+        for start, stop in _merged(sorted(cuts)):
+            kept.append(text[done:start])
+            done = stop
         rest = "".join([*kept, text[done:]])
         rows.append((rest, len(text) - len(rest), len(kept)))
     return [batch["doc_id"], *as_columns(rows)]

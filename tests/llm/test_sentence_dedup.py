@@ -66,3 +66,45 @@ def test_short_sentences_after_a_long_one_go_with_it(spark):
     texts = {1: closing, 2: closing, 3: pair, 4: pair, 5: f"{run}One.", 6: f"{run}Two."}
     result = remove_repeated_sentences(documents(spark, texts))
     assert by_id(result, "text") == texts | {2: "", 4: "", 6: "Two."}
+
+
+def test_a_passage_of_over_fifty_words_goes_whatever_its_sentences(large_spark):
+    texts, expected = {}, {}
+    shapes = [(16, [9, 3, 6], 17), (24, [2], 25), (16, [9, 3, 6], 16)]
+    for key, (lead, lengths, trail) in enumerate(shapes):
+        opening, closing = sentence(f"a{key}", lead), sentence(f"z{key}", trail).rstrip(". ")
+        whole = "".join(sentence(f"{key}-{words}", words) for words in lengths)
+        texts[key] = f"One {opening}{whole}{closing} here."
+        texts[10 + key] = f"Two {opening}{whole}{closing} there."
+        if lead + sum(lengths) + trail > 50:
+            expected[10 + key] = f"Two {opening}{closing} there."
+    unbroken = prose("unbroken", 51).replace(".", "")
+    texts[20], expected[20] = f"A {unbroken} b {unbroken} c.", f"A {unbroken} b c."
+
+    result = remove_repeated_sentences(documents(large_spark, texts))
+    assert by_id(result, "text") == texts | expected
+
+
+def test_repeated_windows_of_words_match_brute_force(spark):
+    random, seen, expected = Random(5), set(), {}
+    words = {key: random.choices("abc", k=random.randrange(40)) for key in range(100)}
+    words[100] = ["d"] * 9
+    for key, own in words.items():
+        gone = set()
+        for at in range(len(own) - 7):
+            if tuple(own[at : at + 8]) in seen:
+                gone.update(range(at, at + 8))
+            seen.add(tuple(own[at : at + 8]))
+        expected[key] = [word for at, word in enumerate(own) if at not in gone]
+
+    docs = documents(spark, {key: " ".join(own) for key, own in words.items()})
+    result = by_id(remove_repeated_sentences(docs, SpanRule(passage_words=8)), "text")
+    assert {key: text.split() for key, text in result.items()} == expected
+
+
+def test_characters_count_as_words_in_a_script_without_spaces(spark):
+    # Made up for the test: three sentences of ten arbitrary Han characters.
+    run = "".join(chr(0x4E00 + 7 * at) + "。" * (at % 10 == 9) for at in range(30))
+    texts = {1: f"甲。{run}", 2: f"乙。{run}丙。", 3: "是。不。好。", 4: "是。不。好。"}
+    result = remove_repeated_sentences(documents(spark, texts))
+    assert by_id(result, "text") == texts | {2: "乙。丙。"}
