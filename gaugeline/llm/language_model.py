@@ -6,8 +6,8 @@ distribution over all training words and one unknown word.
 
 Training is synchronous mini-batch gradient ascent. Each step's tasks sum the gradient over their
 share of the documents, the sums are combined block by block on the executors, and the step is
-applied to weights of bounded size. The commonest words' counts are broadcast; the counts of all
-others stay a table and are joined, and being rare they make no hot keys.
+applied to weights whose number grows with the corpus. The commonest words' counts are broadcast;
+the counts of all others stay a table and are joined, and being rare they make no hot keys.
 """
 
 import math
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from gaugeline.llm.batches import (
     Columns,
@@ -113,7 +114,7 @@ class LanguageModel:
 
 
 def train_language_model(
-    docs: DataFrame, steps: int = 8, head_words: int = 1 << 18, max_slot_bits: int = 16
+    docs: DataFrame, steps: int = 8, head_words: int = 1 << 18
 ) -> LanguageModel:
     """Learn from every token of ``docs``, in one pass of gradient steps.
 
@@ -123,8 +124,8 @@ def train_language_model(
     Args:
         docs: ``doc_id`` and ``text``.
         steps: The number of updates, and of random shares into which the documents are dealt.
-        head_words: At most so many common words are broadcast and told apart as context.
-        max_slot_bits: The hash table of each feature grows with the corpus up to this many bits.
+        head_words: At most so many common words are broadcast. The others are predicted as one
+            frequency bin, and told apart as context by their hashes.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     with scratch_folder(spark, "token-ids") as folder, scratch_space(spark):
@@ -143,8 +144,7 @@ def train_language_model(
             map_partitions(texts, encode, schema).withColumn("step", step_of), gather=False
         )
 
-        slot_bits = max((tokens // _TOKENS_PER_SLOT).bit_length(), _MIN_SLOT_BITS)
-        weights, bins = new_weights(min(slot_bits, max_slot_bits)), frequency_bins(masses)
+        weights, bins = new_weights(slot_bits(tokens)), frequency_bins(masses)
         curvature = np.full_like(weights, _DAMPING)
         for step in sorted(shares.partitions(), key=int):
             model = spark.sparkContext.broadcast((masses, bins, weights))
@@ -157,6 +157,11 @@ def train_language_model(
     return LanguageModel(counts, tokens, list(head), masses, weights)
 
 
+def slot_bits(tokens: int) -> int:
+    """The bits of each feature's hash table for a corpus of so many tokens."""
+    return max((tokens // _TOKENS_PER_SLOT).bit_length(), _MIN_SLOT_BITS)
+
+
 def _commonest(counts: DataFrame, most: int) -> dict[bytes, int]:
     """The counts of the end and of at ``most`` so many words, commonest first.
 
@@ -180,16 +185,23 @@ def _count_words(batch: pa.RecordBatch) -> Columns:
 def _token_ids(
     batches: Iterator[pa.RecordBatch], head: Broadcast
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, pa.Array]]:
-    """Per batch: the documents, their token ids end to end, their lengths, and the rare words."""
+    """Per batch: the documents, their token ids end to end, their lengths, and the rare words.
+
+    A rare word's id is its hash, moved to the 32-bit numbers that the head leaves free.
+    """
     id_of = None
     for batch in batches:
         id_of = id_of or {word: number for number, word in enumerate(head.value)}
         words, counts = split_words(batch["text"])
         coded, rare = words.dictionary_encode(), len(id_of)
-        distinct = np.array([id_of.get(word, rare) for word in values(coded.dictionary)], np.uint32)
-        ids = distinct[values(coded.indices)]
+        free = np.iinfo(np.uint32).max - rare
+        distinct = [
+            id_of.get(word, rare + xxh3_64_intdigest(word) % free)
+            for word in values(coded.dictionary)
+        ]
+        ids = np.array(distinct, np.uint32)[values(coded.indices)]
         ended = np.insert(ids, np.cumsum(counts), id_of[END])
-        yield batch["doc_id"], ended, counts + 1, words.filter(ids == rare)
+        yield batch["doc_id"], ended, counts + 1, words.filter(ids >= rare)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], head: Broadcast) -> Iterator[Columns]:
@@ -203,9 +215,10 @@ def _score(
     masses, softmax = model.value[0], FactoredSoftmax(*model.value)
     head_logs = np.append(np.log10(masses[:-1]), 0)
     for doc_ids, ids, lengths, rare_words in _token_ids(batches, head):
-        per_token = head_logs[ids] > 0, head_logs[ids], softmax.log10_lift(ids, lengths)
+        logs = head_logs.take(ids, mode="clip")
+        per_token = logs > 0, logs, softmax.log10_lift(ids, lengths)
         sums = [np.add.reduceat(figure, starts_of(lengths)) for figure in per_token]
-        rare = lists(rare_words, np.add.reduceat(ids == len(masses) - 1, starts_of(lengths)))
+        rare = lists(rare_words, np.add.reduceat(ids >= len(masses) - 1, starts_of(lengths)))
         yield [doc_ids, lengths, *sums, rare]
 
 

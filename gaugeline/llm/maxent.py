@@ -47,7 +47,8 @@ class FactoredSoftmax:
     """Predicts the bin of each word from the words before it.
 
     Args:
-        masses: Each word id's unigram mass. The last id stands for all rarer words.
+        masses: Each word id's unigram mass. The last stands for all rarer words, which have that
+            id or any greater one and are told apart by it as context.
         bins: Each word id's bin.
         weights: As from :func:`new_weights`.
     """
@@ -61,7 +62,7 @@ class FactoredSoftmax:
 
     def log10_lift(self, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """For each token of texts laid end to end, how much likelier it is than as a unigram."""
-        lift = -np.log10(self.shares)[self.bins[ids]]
+        lift = -np.log10(self.shares)[self.bins.take(ids, mode="clip")]
         for _, part, _, targets, chances in self._predictions(ids, lengths):
             lift[part] += np.log10(chances[targets, np.arange(len(targets))])
         return lift
@@ -74,13 +75,17 @@ class FactoredSoftmax:
         observed, expected = counts
         size = self.weights.shape[2]
         for level, _, slots, targets, chances in self._predictions(ids, lengths):
+            chances = chances.astype(np.float64)
             for feature, slot in enumerate(slots):
-                events = np.bincount(slot * WIDTH + targets, minlength=size * WIDTH)
-                observed[level, feature] += events.reshape(size, WIDTH)
-            for output, row in enumerate(chances):
-                chance = row.astype(np.float64)
-                for feature, slot in enumerate(slots):
-                    expected[level, feature, :, output] += np.bincount(slot, chance, size)
+                rows, used = slice(None), size
+                # Of a large table only the rows in use are visited, so its size costs no time.
+                if size > len(slot):
+                    rows, slot = np.unique(slot, return_inverse=True)
+                    used = len(rows)
+                events = np.bincount(slot * WIDTH + targets, minlength=used * WIDTH)
+                observed[level, feature, rows] += events.reshape(used, WIDTH)
+                sums = [np.bincount(slot, chance, used) for chance in chances]
+                expected[level, feature, rows] += np.array(sums).T
 
     def _predictions(self, ids: np.ndarray, lengths: np.ndarray) -> Iterator[Prediction]:
         """Per level and part of the tokens: the features' slots, true outputs and all chances."""
@@ -92,7 +97,7 @@ class FactoredSoftmax:
         shift = 65 - self.weights.shape[2].bit_length()
         for first in range(0, len(ids), _TOKENS_AT_ONCE):
             part = slice(first, first + _TOKENS_AT_ONCE)
-            classes, members = np.divmod(self.bins[ids[part]], WIDTH)
+            classes, members = np.divmod(self.bins.take(ids[part], mode="clip"), WIDTH)
             keys = [_hash_words([earlier[back][part] for back in backs]) for backs in FEATURES]
             salt = (classes.astype(np.uint64) + 1) * _SPREAD
             for level, targets in enumerate((classes, members)):

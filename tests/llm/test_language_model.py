@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gaugeline.llm import jobs
-from gaugeline.llm.language_model import train_language_model
+from gaugeline.llm.language_model import slot_bits, train_language_model
 from gaugeline.llm.maxent import FactoredSoftmax, frequency_bins, new_weights
 from gaugeline.llm.statements import UNIGRAM_SCORES_SQL
 from tests.llm.corpora import assert_agrees, by_id, documents, prose, untidy
@@ -73,3 +73,16 @@ def test_a_model_of_no_documents_is_certain_of_everything(spark):
     assert model.score(documents(spark, {})).collect() == []
     scores = by_id(model.score(documents(spark, {1: "a b"})), "n_tokens", "n_known", "score")
     assert scores == {1: (3, 0, pytest.approx(0, abs=1e-4))}
+
+
+def test_words_outside_the_head_are_told_apart_as_context(spark):
+    training = {key: f"rare{key % 20} {'xy'[key % 2]}" for key in range(1000)}
+    model = train_language_model(documents(spark, training), steps=2, head_words=3)
+    assert set(model.head) == {b"", b"x", b"y"}
+    texts = {0: "rare0 x", 1: "rare1 x", 2: "rare1 y", 3: "rare0 y"}
+    scores = by_id(model.score(documents(spark, texts)), "score")
+    assert scores[0] > scores[1] + 0.1 and scores[2] > scores[3] + 0.1
+
+
+def test_the_weight_table_keeps_growing_with_the_corpus():
+    assert [slot_bits(1 << power) for power in (0, 28, 29, 32)] == [11, 16, 17, 20]
