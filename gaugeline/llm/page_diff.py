@@ -5,11 +5,15 @@ paired with the neighbour whose path is nearest, their lines are aligned by long
 subsequence, and the aligned lines are deleted. Only hashes of lines are shuffled for this, and the
 sort is by ranges, so a host of any size is spread over tasks.
 
+A run of recrawls or copies counts as one place in that order. A page that finds no partner beside
+it looks past the ends of its run, and on from run to run, to the nearest page that differs.
+
 Differencing alone would keep adverts that change from page to page, and delete a paragraph that two
 articles happen to share. Where the markup is explicit about either, it has the last word.
 """
 
 import re
+from collections.abc import Iterator
 from os.path import commonprefix
 
 import numpy as np
@@ -22,12 +26,15 @@ from gaugeline.llm.batches import Columns, as_columns, map_batches, values
 from gaugeline.llm.corpus import beside_texts, one_row_per_id, valid_text
 from gaugeline.llm.html_lines import page_lines
 from gaugeline.llm.scratch import lasting, scratch_space
-from gaugeline.operators.relational import with_offsets
+from gaugeline.operators.relational import union_all, with_offsets
+from gaugeline.workspace import materialize
 
 # A neighbour with this share of a page's text, its longest line included, is a copy of the page.
 COPY_SHARE = 0.9
 
 _URL = re.compile(r"\s*(?:(?:[a-zA-Z][\w+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)")
+_OUTLINE = ["page_id", "path", "hashes", "lengths"]
+_DIFFERENCE = "page_id bigint, partner_id bigint, shared array<boolean>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -59,17 +66,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         ranked = with_offsets(outlines.where("host != ''"), ["host"], ["path", "page_id"])
         # Each page is sent to its own place in the host's order and to the two beside it.
         sides = ranked.select("*", F.explode(F.lit([-1, 0, 1])).alias("side"))
-        page = F.struct("side", "page_id", "path", "hashes", "lengths")
+        page = F.struct("side", *_OUTLINE)
         trios = sides.groupBy("host", F.col("offset") - F.col("side")).agg(
             F.collect_list(page).alias("pages")
         )
-        differences = lasting(
-            map_batches(
-                trios.select("pages"),
-                _difference,
-                "page_id bigint, partner_id bigint, shared array<boolean>",
-            )
-        )
+        schema = f"{_DIFFERENCE}, unpaired boolean, ends_run boolean"
+        compared = materialize(map_batches(trios.select("pages"), _difference, schema))
+        paired = compared.where("partner_id IS NOT NULL").drop("unpaired", "ends_run")
+        differences = lasting(union_all([paired, *_distant_differences(ranked, compared)]))
     lines = map_batches(
         pages,
         _candidate_lines,
@@ -83,6 +87,39 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     )
 
 
+def _distant_differences(ranked: DataFrame, compared: DataFrame) -> Iterator[DataFrame]:
+    """The differences of pages that no neighbour suits.
+
+    They try the pages that end a run, twice as far out each time, until one suits or the host has
+    no more. The inside of a run is skipped, so its length adds no steps.
+    """
+    if compared.where("unpaired").isEmpty():
+        return
+    roles = compared.where("unpaired OR ends_run").select("page_id", "unpaired", "ends_run")
+    pages = ranked.select("host", "path", "page_id", F.struct(*_OUTLINE).alias("page"))
+    pages = pages.join(beside_texts(roles), "page_id")
+    pages = materialize(
+        with_offsets(pages, ["host"], ["path", "page_id"], F.col("ends_run").cast("int"))
+    )
+    ends = pages.where("ends_run").selectExpr("host", "offset AS target", "page AS other")
+    waiting, near, far = pages.where("unpaired"), 1, 2
+    while not waiting.isEmpty():
+        steps = F.expr(f"explode(concat(sequence({-far}, {-near}), sequence({near}, {far})))")
+        pairs = (
+            waiting.withColumn("step", steps)
+            .withColumn("target", F.expr("offset + step - int(step > 0 AND NOT ends_run)"))
+            .join(beside_texts(ends), ["host", "target"])
+            .select("page", "other", "step")
+        )
+        suitable = map_batches(pairs, _difference_pairs, f"{_DIFFERENCE}, distance array<int>")
+        nearest = F.min_by(F.struct("partner_id", "shared"), "distance").alias("nearest")
+        found = materialize(suitable.groupBy("page_id").agg(nearest).select("page_id", "nearest.*"))
+        yield found
+        untried = waiting.where(F.col("group_weight") > far)
+        waiting = materialize(untried.join(beside_texts(found), "page_id", "anti"))
+        near, far = far + 1, 2 * far
+
+
 def shared_lines(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
     """Which of our lines belong to a longest common subsequence with theirs."""
     both = set(ours.tolist()) & set(theirs.tolist())
@@ -130,23 +167,57 @@ def _difference(batch: pa.RecordBatch) -> Columns:
     for trio in batch["pages"].to_pylist():
         by_side = {page["side"]: page for page in trio}
         page = by_side.pop(0, None)
-        if page is None or not page["hashes"]:
+        if page is None:
             continue
-        hashes = np.frombuffer(page["hashes"], np.uint64)
-        lengths = np.frombuffer(page["lengths"], np.int32)
-        distances = [
-            (-len(commonprefix([page["path"], other["path"]])), side)
-            for side, other in by_side.items()
-            if other["path"] != page["path"]
-        ]
-        for _, side in sorted(distances):
-            shared = shared_lines(hashes, np.frombuffer(by_side[side]["hashes"], np.uint64))
-            if not shared[lengths.argmax()] or lengths[shared].sum() < COPY_SHARE * lengths.sum():
-                rows.append((page["page_id"], by_side[side]["page_id"], shared.tolist()))
-                break
+        searching, partner_id, shared = bool(page["hashes"] and by_side), None, None
+        if searching:
+            for side in sorted(by_side, key=lambda side: _distance(page, by_side[side], side)):
+                if shared := _template(page, by_side[side]):
+                    searching, partner_id = False, by_side[side]["page_id"]
+                    break
+        ends_run = partner_id is not None or not _inside_run(page, list(by_side.values()))
+        rows.append((page["page_id"], partner_id, shared, searching, ends_run))
+    return as_columns(rows)
+
+
+def _difference_pairs(batch: pa.RecordBatch) -> Columns:
+    rows = []
+    for page, other, step in zip(*batch.to_pydict().values(), strict=True):
+        if shared := _template(page, other):
+            rows.append((page["page_id"], other["page_id"], shared, _distance(page, other, step)))
     return as_columns(rows)
 
 
+def _distance(page: dict, other: dict, step: int) -> list[int]:
+    """A key that sorts the nearest path first, then the nearest place, then the earlier one."""
+    return [-len(commonprefix([page["path"], other["path"]])), abs(step), step]
+
+
+def _template(page: dict, other: dict) -> list[bool] | None:
+    """Which of the page's lines the other shares; ``None`` if that is a recrawl or a copy."""
+    return None if other["path"] == page["path"] else _shared_unless_copy(page, other)
+
+
+def _shared_unless_copy(page: dict, other: dict) -> list[bool] | None:
+    if page["hashes"] == other["hashes"] or not page["hashes"]:
+        return None
+    shared = shared_lines(*(np.frombuffer(it["hashes"], np.uint64) for it in (page, other)))
+    lengths = np.frombuffer(page["lengths"], np.int32)
+    copied = shared[lengths.argmax()] and lengths[shared].sum() >= COPY_SHARE * lengths.sum()
+    return None if copied else shared.tolist()
+
+
+def _inside_run(page: dict, neighbours: list[dict]) -> bool:
+    """Whether the page lies between two recrawls of its path, or between two mutual copies."""
+    return len(neighbours) == 2 and (
+        all(other["path"] == page["path"] for other in neighbours)
+        or not any(
+            _shared_unless_copy(page, other) or _shared_unless_copy(other, page)
+            for other in neighbours
+        )
+    )
+
+
 def _candidate_lines(batch: pa.RecordBatch) -> Columns:
     """Each page's lines, with null in place of furniture, so that it need not be shuffled."""
     pages = [page_lines(html) for html in values(batch["html"])]

@@ -111,3 +111,23 @@ def test_the_job_returns_each_generated_pages_article(spark, data_dir):
 
 def test_no_pages_give_no_rows(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
+
+
+def test_runs_of_copies_and_recrawls_are_paired_with_the_nearest_different_page(spark):
+    story = prose("story", 80)
+    copy, other = page("news", story), page("news", "Other")
+    rows = [(1, "//a.example/about", other), (2, "//a.example/news/z", other)]
+    rows += [(key, f"//a.example/news/{key}", copy) for key in range(10, 40)]
+    expected = {10: (story, 1)} | dict.fromkeys(range(11, 40), (story, 2))
+    # Copies follow the recrawls, so the first recrawl has to look past both runs.
+    versions = {40: story, 41: "Second", 42: "Third", 43: story}
+    rows += [(key, "//b.example/a", page("news", text)) for key, text in versions.items()]
+    rows += [(key, f"//b.example/b{key}", copy) for key in (44, 45, 46)]
+    rows += [(3, "//b.example/c", other)]
+    expected |= {key: (versions.get(key, story), 3) for key in (40, 43, 44, 45, 46)}
+    rows += [(key, f"//c.example/{key}", f"<div>{story}</div>") for key in (50, 51, 52)]
+    expected |= dict.fromkeys((50, 51, 52), (story, None))
+
+    result = by_id(extract_main_text(pages(spark, rows)), "text", "partner_id")
+    assert {key: result[key] for key in expected} == expected
+    assert [result[key][0] for key in (41, 42)] == ["Second", "Third"]
