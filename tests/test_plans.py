@@ -11,8 +11,10 @@ from gaugeline.operators.relational import with_group_totals
 from gaugeline.operators.sieve import sifted
 from gaugeline.plans import daily, incremental, ingest, merge, reconcile, reports, serving
 from gaugeline.plans.views import open_views
+from gaugeline.streaming.figures import DailyRefresh
 from tests.compare import final_plan
 from tests.folders import DAY
+from tests.test_streaming import Deliveries
 
 
 @pytest.fixture
@@ -131,3 +133,17 @@ def test_a_merge_looks_only_at_the_stores_landed_blocks(large_spark, data, writt
     store = re.compile(r"/(payload_calls|\w+_payloads|\w+_rows)\.parquet")
     store_scans = list(filter(store.search, scans("\n".join(written_plans), "block_number")))
     assert store_scans and all("LessThanOrEqual(block_number" in scan for scan in store_scans)
+
+
+def test_allocation_days_take_one_shuffle(large_spark, data):
+    plan = final_plan(open_views(large_spark, data).allocation_daily)
+    assert len(re.findall(r"\bExchange", plan)) == 1
+
+
+def test_a_daily_refresh_writes_arriving_rows_once_and_unshuffled(
+    large_spark, noisy_folder, tmp_path, written_plans
+):
+    Deliveries(large_spark, DailyRefresh, noisy_folder, tmp_path).deliver(**noisy_folder.rows)
+    assert not scans("\n".join(written_plans), "max_query_fee")
+    journals = [plan for plan in written_plans if "max_query_fee" in plan and "LeftAnti" in plan]
+    assert len(journals) == 2 and not re.search(r"\bExchange", "\n".join(journals))
