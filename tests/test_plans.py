@@ -11,7 +11,7 @@ from gaugeline.operators.relational import with_group_totals
 from gaugeline.operators.sieve import sifted
 from gaugeline.plans import daily, incremental, ingest, merge, reconcile, reports, serving
 from gaugeline.plans.views import open_views
-from gaugeline.streaming.figures import DailyRefresh
+from gaugeline.streaming.figures import BucketTotals, DailyRefresh
 from tests.compare import final_plan
 from tests.folders import DAY
 from tests.test_streaming import Deliveries
@@ -147,3 +147,11 @@ def test_a_daily_refresh_writes_arriving_rows_once_and_unshuffled(
     assert not scans("\n".join(written_plans), "max_query_fee")
     journals = [plan for plan in written_plans if "max_query_fee" in plan and "LeftAnti" in plan]
     assert len(journals) == 2 and not re.search(r"\bExchange", "\n".join(journals))
+
+
+def test_bucket_totals_are_shuffled_once_for_each_table_they_are_written_to(
+    large_spark, noisy_folder, tmp_path, written_plans
+):
+    Deliveries(large_spark, BucketTotals, noisy_folder, tmp_path).deliver(**noisy_folder.rows)
+    summing = [plan for plan in written_plans if "sum(query_count" in plan]
+    assert [len(re.findall(r"\bExchange", plan)) for plan in summing] == [1, 1]
